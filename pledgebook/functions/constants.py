@@ -1,0 +1,36 @@
+"""Small rule tables written in Python, as constants of the Spark plan."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def constant(value: Any, data_type: str) -> Column:
+    """Nested lists and dicts as one literal of the given array, map or struct type."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})
+
+
+def constant_table(
+    spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: str
+) -> DataFrame:
+    """A few rows as a DataFrame whose small size the optimizer can see."""
+    values = constant(rows, f"array<struct<{columns}>>")
+    table = spark.range(1, numPartitions=1).select(F.inline(values))
+    return table if rows else table.limit(0)
+
+
+def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The label of the first true condition. A null condition does not apply."""
+    labels = [F.when(condition, label) for label, condition in cases.items()]
+    return F.coalesce(*labels, F.lit(otherwise).cast("string"))
+
+
+def all_that_apply(cases: Mapping[str, Column]) -> Column:
+    """An array with the label of every true condition, in the order given."""
+    labels = [F.when(condition, label) for label, condition in cases.items()]
+    return F.array_compact(F.array(*labels))
