@@ -99,7 +99,7 @@ def change_feed(raw: DataFrame) -> DataFrame:
     )
     on_leaving = F.when(goes_absent, change("deleted", "load_after", "loaded_at"))
     changes = seen.select(row_id, F.inline(F.array(on_arrival, on_leaving)))
-    return changes.filter(F.col("change_kind").isNotNull())
+    return changes.dropna(subset="previous_loaded_at")
 
 
 def version_history(raw_contracts: DataFrame) -> DataFrame:

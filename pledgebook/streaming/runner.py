@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from pledgebook.sources.book import Book
+from pledgebook.sources.scratch import materialize
 from pledgebook.sources.table import Table, WriteMode
 
 Writes = Mapping[Table, DataFrame]
@@ -36,15 +37,12 @@ def run_stream(
         # The query id changes if the progress is ever lost, so old numbers then mean nothing.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"{name}-{query_id}-{batch_id}"
-        batch.persist()
-        try:
-            # Counting runs the stream's stateful part in full, which a repeated batch needs too.
-            if batch.count() and not warehouse.has_label(label):
-                writes = writes_for(batch)
-                warehouse.commit(writes, label)
-                _compact_if_due(book, writes)
-        finally:
-            batch.unpersist()
+        # This runs the stream's stateful part in full, which a repeated batch needs too.
+        arrived = materialize(batch, book.spark)
+        if not warehouse.has_label(label):
+            writes = writes_for(arrived)
+            warehouse.commit(writes, label)
+            _compact_if_due(book, writes)
 
     interval = book.settings.stream_interval
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
