@@ -13,7 +13,7 @@ from pledgebook.functions.constants import constant
 from pledgebook.functions.status import STATUSES, UNKNOWN_STATUS, offset_days, status_at
 from pledgebook.operators import journal, messages
 from pledgebook.operators.catalog import is_synthetic
-from pledgebook.operators.groups import as_metrics, union_all, with_every_label
+from pledgebook.operators.frames import as_metrics, union_all, with_every_label
 
 
 def schedule(policy: Policy) -> list[tuple[int, str, messages.MessageKind]]:

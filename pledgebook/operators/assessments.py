@@ -14,8 +14,8 @@ from pledgebook.functions.factors import applied_factors, last_entered, summed_d
 from pledgebook.functions.money import FRACTION, MONEY_TOTAL, principal, ratio, to_money
 from pledgebook.functions.status import offset_days
 from pledgebook.functions.text import clean_identifier, is_filled, small_integer, vehicle_id
-from pledgebook.operators.catalog import with_entry_for_form
-from pledgebook.operators.groups import last_per, number_rows
+from pledgebook.operators.catalog import with_entry_for_inspection
+from pledgebook.operators.groups import first_per, last_per, number_rows
 
 # Assessments of one contract follow each other in this order.
 ORDER = ["created_at", "assessment_id"]
@@ -27,7 +27,10 @@ def judge_forms(requests: DataFrame, catalog: DataFrame, policy: Policy) -> Data
     Only a red model or a stop factor blocks a complete form. A model outside the catalog passes,
     and is reported to the owner afterwards.
     """
-    forms = requests.filter(F.col("kind") == "assess").dropDuplicates(["request_id"])
+    submitted = first_per(requests.filter(F.col("kind") == "assess"), ["request_id"], ["received_at"])
+    forms = submitted.select(
+        "*", "form.make", "form.model", assessment_id_for_request().alias("assessment_id")
+    )
     photos = F.col("form.photo_types")
     strange_photos = F.array_except(photos, F.lit(list(policy.photo_types)))
     has_surrogate = is_filled("form.no_vin_reason") & clean_identifier("form.plate").isNotNull()
@@ -42,7 +45,7 @@ def judge_forms(requests: DataFrame, catalog: DataFrame, policy: Policy) -> Data
         "red_class": F.col("liquidity_class") == "red",
         **{name: last_entered(F.col("form.factors"), name) == "1" for name in policy.stop_factors},
     }
-    return with_entry_for_form(forms, catalog, "form.make", "form.model").withColumn(
+    return with_entry_for_inspection(forms, catalog).withColumn(
         "verdict", first_that_applies(verdicts, "accepted")
     )
 
@@ -63,9 +66,6 @@ def assess(forms: DataFrame, policy: Policy) -> DataFrame:
         .withColumn("vehicle_id", vehicle_id(vin, clean_identifier("form.plate"), inspected_on))
         .withColumns(
             {
-                "assessment_id": assessment_id_for_request(),
-                "make": F.col("form.make"),
-                "model": F.col("form.model"),
                 "vin": vin,
                 "vehicle_year": F.col("form.vehicle_year"),
                 "mileage": small_integer(last_entered(factors, "mileage")),
@@ -154,7 +154,7 @@ def deviations(assessed_loans: DataFrame, catalog: DataFrame) -> DataFrame:
     excess = F.when(F.col("in_catalog"), to_money(principal() - F.col("max_loan")))
     reasons = {"outside_catalog": ~F.col("in_catalog"), "over_max_loan": excess > 0}
     return (
-        with_entry_for_form(assessed_loans, catalog, "make", "model")
+        with_entry_for_inspection(assessed_loans, catalog)
         .withColumns(
             {
                 "reason": first_that_applies(reasons),

@@ -1,8 +1,4 @@
-"""The liquidity catalog: which models the lender takes, and how much it lends on them.
-
-The catalog lists models, so it does not grow with the book. Spark sees its size on disk and
-broadcasts it in the joins below, which is why they carry no hints.
-"""
+"""The liquidity catalog: which models the lender takes, and how much it lends on them."""
 
 from __future__ import annotations
 
@@ -14,7 +10,9 @@ from pyspark.sql import functions as F
 from pledgebook.functions.constants import first_that_applies
 from pledgebook.functions.money import FRACTION, to_money
 from pledgebook.functions.text import name_key, normalize_name
-from pledgebook.operators.groups import last_per, number_rows, union_all
+from pledgebook.operators.frames import union_all
+from pledgebook.operators.groups import last_per, number_rows
+from pledgebook.operators.joins import dictionary_lookup
 from pledgebook.operators.similarity import nearest_names
 from pledgebook.operators.snapshots import latest_rows
 from pledgebook.operators.vehicles import MODEL_FIELD
@@ -33,25 +31,27 @@ def loan_ceiling() -> Column:
     return to_money(F.col("ltv_max") * F.col("buyout_price"))
 
 
-def with_model_key(rows: DataFrame, make: str = "make", model: str = "model") -> DataFrame:
-    """Add the key under which a typed make and model are found in the catalog."""
-    return rows.withColumns({"make_key": name_key(make), "model_key": name_key(model)})
+def with_model_key(rows: DataFrame) -> DataFrame:
+    """Add the key under which a typed ``make`` and ``model`` are found in the catalog."""
+    return rows.withColumns({"make_key": name_key("make"), "model_key": name_key("model")})
 
 
-def _with_entry(rows: DataFrame, keyed_catalog: DataFrame, key: list[str]) -> DataFrame:
-    entries = last_per(keyed_catalog.select(*key, "entry_no", *LENDING_TERMS), key, ["entry_no"])
-    return rows.join(entries, key, "left").withColumn("in_catalog", F.col("entry_no").isNotNull())
+def _with_entry(rows: DataFrame, catalog: DataFrame, key: list[str], row_id: str) -> DataFrame:
+    entries = last_per(catalog.select(*key, "entry_no", *LENDING_TERMS), key, ["entry_no"])
+    matched = dictionary_lookup(rows, entries, key, row_id)
+    return matched.withColumn("in_catalog", F.col("entry_no").isNotNull())
 
 
-def with_entry_for_form(rows: DataFrame, catalog: DataFrame, make: str, model: str) -> DataFrame:
-    """Add the latest catalog entry for a make and model typed into separate fields."""
-    return _with_entry(with_model_key(rows, make, model), with_model_key(catalog), MODEL_KEY)
+def with_entry_for_inspection(inspections: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the latest catalog entry for the ``make`` and ``model`` that an assessor typed."""
+    keyed, entries = with_model_key(inspections), with_model_key(catalog)
+    return _with_entry(keyed, entries, MODEL_KEY, "assessment_id")
 
 
 def with_entry_for_vehicle(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the latest catalog entry for a make and model parsed from free text."""
     names = {"vehicle_make": normalize_name("make"), "vehicle_model": normalize_name("model")}
-    return _with_entry(vehicles, catalog.withColumns(names), list(names))
+    return _with_entry(vehicles, catalog.withColumns(names), list(names), "contract_id")
 
 
 def with_reporting_types(entries: DataFrame) -> DataFrame:

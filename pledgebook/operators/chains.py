@@ -9,7 +9,7 @@ from pledgebook.functions.constants import first_that_applies
 from pledgebook.functions.money import principal, to_money
 from pledgebook.functions.status import is_open
 from pledgebook.operators.graph import connected_components, jump, walk_to_roots
-from pledgebook.operators.groups import salted_lookup
+from pledgebook.operators.joins import salted_lookup
 from pledgebook.operators.loans import is_reopened
 from pledgebook.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def with_predecessor(contracts: DataFrame, facts: DataFrame) -> DataFrame:
     renamed = facts.withColumnRenamed("contract_id", "prev_contract_id")
     predecessors = renamed.withColumn("id_prev_contract", F.col("prev_contract_id"))
     reopened = contracts.filter(is_reopened())
-    return salted_lookup(reopened, predecessors, "id_prev_contract", "contract_id")
+    return salted_lookup(reopened, predecessors, ["id_prev_contract"], "contract_id")
 
 
 def chain_edges(contracts: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def pledge_groups(vehicles: DataFrame) -> DataFrame:
     )
     marked = own.select("contract_id", F.explode(marks).alias("mark")).dropna(subset="mark")
     firsts = marked.groupBy("mark").agg(F.min("contract_id").alias("b"))
-    by_mark = salted_lookup(marked, firsts, "mark", "contract_id")
+    by_mark = salted_lookup(marked, firsts, ["mark"], "contract_id")
     by_reopening = with_predecessor(own, own.select("contract_id"))
     edges = by_mark.selectExpr("contract_id AS a", "b").unionByName(
         by_reopening.selectExpr("contract_id AS a", "prev_contract_id AS b")
@@ -179,6 +179,6 @@ def pledge_groups(vehicles: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_reopened")).alias("fresh_pledges"),
         F.count_if("is_open").alias("open_contracts"),
     )
-    return salted_lookup(members, sizes, "group_id", "contract_id").select(
+    return salted_lookup(members, sizes, ["group_id"], "contract_id").select(
         "contract_id", *sizes.columns
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgebook.operators.groups import union_all
+from pledgebook.operators.frames import union_all
 from pledgebook.sources.scratch import materialize
 
 JUMPS_PER_PASS = 3

@@ -1,58 +1,43 @@
 """Per-group work that stays balanced when one group holds a third of all rows.
 
-A dealer's revolving line can own most of the ledger, and a placeholder VIN can be shared by half
-the book. The usual window over such a key, or a plain join on it, sends the whole group to one
-task. The functions here give the same answers without doing that.
+A dealer's revolving line can own most of the ledger and of the journal. The usual window over such
+a key sends the whole group to one task. The functions here give the same answers without that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pledgebook.functions.constants import constant_table
 from pledgebook.sources.scratch import materialize
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each group's first row, nulls sorting first.
-
-    This is an aggregation, so every task sends on one candidate per group. Select the columns you
-    need beforehand, as the whole row is carried.
-    """
-    return _pick(rows, keys, order, F.min_by)
+    """Each group's first row, nulls sorting first. Works on a stream as well."""
+    return _pick(rows, keys, order, last=False)
 
 
 def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each group's last row; the counterpart of :func:`first_per`."""
-    return _pick(rows, keys, order, F.max_by)
+    """Each group's last row, nulls sorting first. Works on a stream as well."""
+    return _pick(rows, keys, order, last=True)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme) -> DataFrame:
-    others = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = rows.groupBy(*keys).agg(extreme(others, F.struct(*order)).alias("picked"))
-    return picked.select(*keys, "picked.*")
+def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool) -> DataFrame:
+    """One row per group. Every task sends only its own best candidate into the shuffle.
 
-
-def salted_lookup(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join rows, many of which may share a key, to a table with one row per key.
-
-    Rows are salted by the hash of ``spread_by``, a column of distinct values, so a hot key is
-    dealt over all partitions. The other side is copied only for the salts that its key really
-    has, so cold keys cost nothing extra. ``rows`` is evaluated twice.
+    Spark plans ``row_number() = 1`` as a group limit on both sides of the shuffle. Unlike an
+    aggregate over the whole row, that lets it drop unused columns from the scan. A stream has no
+    such windows and takes the aggregate.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
-    copies = salted.select(key, "salt").distinct().join(per_key, key)
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
+    if rows.isStreaming:
+        others = F.struct(*[name for name in rows.columns if name not in keys])
+        picked = (F.max_by if last else F.min_by)(others, F.struct(*order))
+        return rows.groupBy(*keys).agg(picked.alias("picked")).select(*keys, "picked.*")
+    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc if last else F.asc, order))
+    ranked = rows.select("*", F.row_number().over(best_first).alias("pick_rank"))
+    return ranked.filter("pick_rank = 1").drop("pick_rank")
 
 
 def number_rows(
@@ -78,26 +63,3 @@ def number_rows(
     shifts = runs.select(*run, (through - F.col("size") + 1 - F.col("first")).alias("shift"))
     position = F.col("slot") + F.col("shift")
     return placed.join(shifts, run).select(*rows.columns, position.alias(name))
-
-
-def with_every_label(
-    counted: DataFrame, column: str, labels: Sequence[str], zero_filled: Sequence[str]
-) -> DataFrame:
-    """One row for each label, with zero in the named counts where a label did not occur."""
-    wanted = [{column: label} for label in labels]
-    every = constant_table(counted.sparkSession, wanted, f"{column} string")
-    return every.join(counted, column, "left").fillna(0, subset=list(zero_filled))
-
-
-def as_metrics(one_row: DataFrame) -> DataFrame:
-    """Turn a row of counts into ``(metric, amount)`` rows named after its columns."""
-    return one_row.unpivot([], one_row.columns, "metric", "amount")
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, ahead of costly per-row work.
-
-    A large input already has enough splits and is left where it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

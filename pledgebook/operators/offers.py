@@ -10,7 +10,8 @@ from pledgebook.functions.clock import utc_date
 from pledgebook.functions.constants import first_that_applies
 from pledgebook.functions.money import ratio, to_money
 from pledgebook.functions.prices import offer_route
-from pledgebook.operators.groups import first_per, last_per, salted_lookup
+from pledgebook.operators.groups import first_per, last_per
+from pledgebook.operators.joins import salted_lookup
 
 # Requests follow each other in this order, whenever they happen to be delivered.
 ARRIVAL = ["received_at", "request_id"]
@@ -106,7 +107,7 @@ def route_offers(offers: DataFrame, floors: DataFrame) -> DataFrame:
         floors: One row per ``contract_id``, with ``floor_price``. Other columns are passed on.
     """
     amount, floor = F.col("offer_amount"), F.col("floor_price")
-    return salted_lookup(offers, floors, "contract_id", "offer_id").withColumns(
+    return salted_lookup(offers, floors, ["contract_id"], "offer_id").withColumns(
         {
             "offer_amount": to_money(amount),
             "vs_floor": to_money(amount - floor),

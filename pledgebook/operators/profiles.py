@@ -9,7 +9,7 @@ from pledgebook.config import Policy
 from pledgebook.functions.constants import constant
 from pledgebook.functions.money import from_cents, principal, ratio, total
 from pledgebook.functions.status import is_open, offset_range_labels
-from pledgebook.operators.groups import as_metrics, union_all, with_every_label
+from pledgebook.operators.frames import as_metrics, union_all, with_every_label
 from pledgebook.operators.loans import is_renewal, is_reopened
 from pledgebook.operators.vehicles import VIN_FIELD
 from pledgebook.sources.scratch import materialize

@@ -14,7 +14,8 @@ from pledgebook.config import Policy
 from pledgebook.functions.constants import all_that_apply
 from pledgebook.functions.money import principal, total
 from pledgebook.functions.status import STATUSES, UNKNOWN_STATUS, next_action
-from pledgebook.operators.groups import number_rows, with_every_label
+from pledgebook.operators.frames import with_every_label
+from pledgebook.operators.groups import number_rows
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,8 @@ from pledgebook.functions.clock import age_minutes, is_stale, utc_date
 from pledgebook.functions.constants import first_that_applies
 from pledgebook.functions.status import UNKNOWN_STATUS, is_open, offset_days, status_at
 from pledgebook.functions.text import is_filled
-from pledgebook.operators.groups import last_per, union_all
+from pledgebook.operators.frames import union_all
+from pledgebook.operators.groups import last_per
 from pledgebook.sources.inputs import LINEAGE_TYPES
 
 VERSIONED_COLUMNS = ("contract_state", "plan_close_date", "deposit_sum")
@@ -21,14 +22,8 @@ LEDGER_COLUMNS = ("deposit_id", "op_vid", "op_date", "op_sum", "op_perc_sum_main
 
 
 def latest_rows(raw: DataFrame) -> DataFrame:
-    """Each id's row from the last load that held it. The id is the first column.
-
-    Rows of one id and load are copies, so columns can be picked one by one. Unlike picking a
-    struct, that lets the optimizer drop unused columns from the scan and aggregate by hash.
-    """
-    row_id, *others = raw.columns
-    picks = [F.expr(f"max_by(`{name}`, loaded_at) AS `{name}`") for name in others]
-    return raw.groupBy(row_id).agg(*picks)
+    """Each id's row from the last load that held it. The id is the first column."""
+    return last_per(raw, raw.columns[:1], ["loaded_at"])
 
 
 def newest_load_time(raw: DataFrame) -> Column:
@@ -38,7 +33,8 @@ def newest_load_time(raw: DataFrame) -> Column:
 
 def newest_load(raw: DataFrame) -> DataFrame:
     """The source table as last seen: unlike :func:`latest_rows`, without ids it has deleted."""
-    return raw.filter(F.col("loaded_at") == newest_load_time(raw)).drop(*LINEAGE_TYPES).distinct()
+    newest = raw.filter(F.col("loaded_at") == newest_load_time(raw))
+    return latest_rows(newest).drop(*LINEAGE_TYPES)
 
 
 def id_lineage(raw: DataFrame) -> DataFrame:
@@ -153,28 +149,20 @@ def merge_load(ledger: DataFrame, load: DataFrame, newest: Column) -> DataFrame:
         newest: The time of the newest load applied, this one included. Operations that it lacks
             count as deleted, so a load that comes late is merged correctly too.
     """
-    incoming = load.select(
+    values = F.struct(*LEDGER_COLUMNS)
+    stored = ledger.withColumn("stored", values).drop(*LEDGER_COLUMNS)
+    incoming = latest_rows(load).select("op_id", "loaded_at", values.alias("incoming"))
+    last_loaded_at = F.greatest("last_loaded_at", "loaded_at")
+    latest = F.when(F.col("loaded_at") == last_loaded_at, F.col("incoming"))
+    differs = F.col("stored") != F.col("incoming")
+    return stored.join(incoming, "op_id", "full").select(
         "op_id",
-        *LEDGER_COLUMNS,
-        F.col("loaded_at").alias("first_loaded_at"),
-        F.col("loaded_at").alias("last_loaded_at"),
-        F.lit(False).alias("was_corrected"),
-    )
-    varies = " OR ".join(
-        f"count({name}) > 0 AND (count({name}) < count(*) OR min({name}) < max({name}))"
-        for name in LEDGER_COLUMNS
-    )
-    merged = (
-        incoming.unionByName(ledger.drop("is_deleted"))
-        .groupBy("op_id")
-        .agg(
-            *[F.max_by(name, "last_loaded_at").alias(name) for name in LEDGER_COLUMNS],
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
-            (F.bool_or("was_corrected") | F.expr(varies)).alias("was_corrected"),
-        )
+        *[F.coalesce(latest, "stored")[name].alias(name) for name in LEDGER_COLUMNS],
+        F.least("first_loaded_at", "loaded_at").alias("first_loaded_at"),
+        last_loaded_at.alias("last_loaded_at"),
+        (last_loaded_at < newest).alias("is_deleted"),
+        (F.col("was_corrected") | differs).eqNullSafe(True).alias("was_corrected"),
     )
-    return merged.withColumn("is_deleted", F.col("last_loaded_at") < newest)
 
 
 def rows_per_file(raw_tables: Mapping[str, DataFrame]) -> DataFrame:

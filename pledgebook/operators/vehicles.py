@@ -13,6 +13,7 @@ from pledgebook.functions.text import (
     null_if_empty,
     vehicle_id,
 )
+from pledgebook.operators.joins import dictionary_lookup
 from pledgebook.operators.snapshots import latest_rows
 
 # The source system's custom fields for make and model, VIN and number plate.
@@ -91,10 +92,11 @@ def with_make_and_model(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
         F.filter("makes", lambda name: F.concat(text, space).startswith(F.concat(name, space)))
     )
     outcomes = {"empty": text.isNull(), "unparsed": F.col("vehicle_make").isNull()}
+    spelled = vehicles.withColumn("spelled", normalize_name("model_text")).withColumn(
+        "first_word", F.substring_index(text, " ", 1)
+    )
     return (
-        vehicles.withColumn("spelled", normalize_name("model_text"))
-        .withColumn("first_word", F.substring_index(text, " ", 1))
-        .join(makes, "first_word", "left")
+        dictionary_lookup(spelled, makes, ["first_word"], "contract_id")
         .withColumn("vehicle_make", longest)
         .withColumns(
             {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.operators import balances, quality
 from pledgebook.operators.assessments import inspection_worklist
-from pledgebook.operators.groups import as_metrics, with_every_label
+from pledgebook.operators.frames import as_metrics, with_every_label
 from pledgebook.plans import views
 from pledgebook.plans.runs import labelled, report, tally
 from pledgebook.sources.book import Book

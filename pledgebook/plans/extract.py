@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.operators import exports, fingerprints
-from pledgebook.operators.groups import union_all
+from pledgebook.operators.frames import union_all
 from pledgebook.plans.guards import stop_on_mismatch
 from pledgebook.sources.book import Book
 from pledgebook.sources.files import glob_literal

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pledgebook.errors import PledgebookError
 from pledgebook.functions.status import roles_at, status_at
 from pledgebook.operators import exports, messages
-from pledgebook.operators.groups import as_metrics, union_all, use_all_cores, with_every_label
+from pledgebook.operators.frames import as_metrics, union_all, use_all_cores, with_every_label
 from pledgebook.plans.guards import guard_targets
 from pledgebook.plans.runs import report, step, unsent
 from pledgebook.sources.book import Book

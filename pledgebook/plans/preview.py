@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pledgebook.functions.clock import utc_date
 from pledgebook.operators import alerts, messages, offers
-from pledgebook.operators.catalog import with_entry_for_form
-from pledgebook.operators.groups import union_all
+from pledgebook.operators.catalog import with_entry_for_inspection
+from pledgebook.operators.frames import union_all
 from pledgebook.plans import daily, guards, views
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import ASSESSMENTS, LANDING_LINES, OFFERS, VEHICLE_CATALOG
@@ -30,11 +30,8 @@ def all_messages(book: Book) -> DataFrame:
     undecided = offers.current_offers(
         book.read(OFFERS), "offer_date", "offer_amount", "buyer_contact", "decision"
     ).filter("decision IS NULL AND offer_amount IS NOT NULL")
-    inspections = with_entry_for_form(
-        book.read(ASSESSMENTS).dropDuplicates(["assessment_id"]),
-        book.read(VEHICLE_CATALOG),
-        "make",
-        "model",
+    inspections = with_entry_for_inspection(
+        book.read(ASSESSMENTS).dropDuplicates(["assessment_id"]), book.read(VEHICLE_CATALOG)
     ).filter(F.col("liquidity_class").isin("green", "yellow"))
     inspections = inspections.withColumn("event_date", utc_date("created_at"))
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pledgebook.functions.clock import utc_date
 from pledgebook.operators import assessments, journal, messages, offers
-from pledgebook.operators.groups import first_per, union_all
+from pledgebook.operators.frames import union_all
+from pledgebook.operators.groups import first_per
 from pledgebook.plans import views
 from pledgebook.plans.catalogs import inspection_policy
 from pledgebook.sources.book import Book
@@ -42,6 +43,7 @@ def submit_assessments(book: Book) -> DataFrame:
         _not_yet_refused(book, "assess")
         .withColumn("assessment_id", assessments.assessment_id_for_request())
         .join(book.warehouse.read(ASSESSMENTS), "assessment_id", "anti")
+        .drop("assessment_id")
     )
     judged = assessments.judge_forms(unhandled, book.read(VEHICLE_CATALOG), policy)
     forms = materialize(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pledgebook.config import Settings
 from pledgebook.functions.constants import constant_table
 from pledgebook.operators import journal
-from pledgebook.operators.groups import use_all_cores
+from pledgebook.operators.frames import use_all_cores
 from pledgebook.plans import daily, preview, views
 from pledgebook.queries.defaults import DRY_RUN
 from pledgebook.sources.book import Book

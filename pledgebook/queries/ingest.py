@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pledgebook.config import Settings
 from pledgebook.errors import StepFailed
 from pledgebook.operators import exports
-from pledgebook.operators.groups import use_all_cores
+from pledgebook.operators.frames import use_all_cores
 from pledgebook.operators.snapshots import newest_load
 from pledgebook.plans import extract, guards, landing
 from pledgebook.plans.runs import log

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pledgebook.config import Settings
 from pledgebook.functions.money import principal
 from pledgebook.operators import snapshots
-from pledgebook.operators.groups import union_all
+from pledgebook.operators.frames import union_all
 from pledgebook.operators.loans import with_status
 from pledgebook.plans import canonical, views
 from pledgebook.queries.defaults import DRY_RUN

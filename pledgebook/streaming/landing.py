@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.functions.clock import same_time_on, start_of_day
 from pledgebook.operators import exports
-from pledgebook.operators.groups import union_all, use_all_cores
+from pledgebook.operators.frames import union_all, use_all_cores
 from pledgebook.plans.landing import landing_writes
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import EXPORTED_TABLES, LANDING_LINES

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pledgebook.functions.clock import utc_date
 from pledgebook.functions.status import is_open
 from pledgebook.operators import alerts, assessments, journal, messages
-from pledgebook.operators.groups import first_per, salted_lookup
+from pledgebook.operators.groups import first_per
+from pledgebook.operators.joins import salted_lookup
 from pledgebook.operators.snapshots import latest_rows
 from pledgebook.plans import views
 from pledgebook.plans.daily import alert_events
@@ -73,7 +74,7 @@ def flag_deviations(book: Book) -> DataFrame:
     )
 
     def writes_for(batch: DataFrame) -> Writes:
-        paired = salted_lookup(batch.distinct(), loans, "contract_id", "assessment_id")
+        paired = salted_lookup(batch.distinct(), loans, ["contract_id"], "assessment_id")
         found = assessments.deviations(paired.filter(is_open()), catalog)
         dated = found.withColumn("event_date", utc_date("created_at"))
         due = first_per(dated, ["contract_id", "event_date"], assessments.ORDER)
