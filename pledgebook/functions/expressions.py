@@ -1,9 +1,9 @@
-"""Small rule tables written in Python, as constants of the Spark plan."""
+"""Building blocks for rules: small tables as constants of the plan, and labelled cases."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,3 +34,11 @@ def all_that_apply(cases: Mapping[str, Column]) -> Column:
     """An array with the label of every true condition, in the order given."""
     labels = [F.when(condition, label) for label, condition in cases.items()]
     return F.array_compact(F.array(*labels))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once.
+
+    Spark repeats an expression for every branch of a condition and every lambda that mentions it.
+    """
+    return F.transform(F.array(value), use)[0]

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pledgebook.config import FactorBand
-from pledgebook.functions.constants import constant
+from pledgebook.functions.expressions import constant, once
 from pledgebook.functions.money import FRACTION
 from pledgebook.functions.text import small_integer
 
@@ -43,11 +43,7 @@ def applied_factors(factors: Column, bands: Sequence[FactorBand]) -> Column:
 
     def apply_scale(scale: Column) -> Column:
         entered = last_entered(factors, scale["key"])
-        value = small_integer(entered)
-        fitting = F.filter(
-            scale["value"],
-            lambda band: value.between(F.nvl(band["low"], value), F.nvl(band["high"], value)),
-        )
+        fitting = once(once(entered, small_integer), lambda x: _bands_holding(x, scale["value"]))
         return F.transform(
             F.slice(fitting, 1, 1),
             lambda band: F.struct(
@@ -61,6 +57,12 @@ def applied_factors(factors: Column, bands: Sequence[FactorBand]) -> Column:
     return F.flatten(F.transform(F.map_entries(constant(scales, _BANDS_TYPE)), apply_scale))
 
 
+def _bands_holding(value: Column, bands: Column) -> Column:
+    return F.filter(
+        bands, lambda band: value.between(F.nvl(band["low"], value), F.nvl(band["high"], value))
+    )
+
+
 def summed_discount(applied: Column, factor_id: str | None = None) -> Column:
     """The discounts in a list of applied factors added up, or those of one factor; 0 if none."""
     if factor_id is not None:

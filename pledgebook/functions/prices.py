@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
-from pledgebook.functions.constants import constant, first_that_applies
+from pledgebook.functions.expressions import constant, first_that_applies
 from pledgebook.functions.money import FRACTION, to_money
 
 

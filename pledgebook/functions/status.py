@@ -13,7 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
-from pledgebook.functions.constants import constant, first_that_applies
+from pledgebook.functions.expressions import constant, first_that_applies
 
 # The source system's contract states.
 OPEN, CLOSED, SOLD, ON_SALE = 0, 1, 2, 3

@@ -15,9 +15,13 @@ anything else  its JSON, tokenized
 =============  ===================
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pledgebook.functions.expressions import once
+
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
@@ -30,31 +34,44 @@ _STRICT = {
 }
 
 
+def _sole_object(text: Column, as_type: str) -> Column:
+    """The tokenized object as a map or struct, if the text is exactly one; otherwise null."""
+    tokenized = F.regexp_replace(text, _STRING_OR_NUMBER, '"$2:$1"')
+    # The end mark is the second item only if the text held one value and nothing else. The text
+    # cannot forge it, because all of its own keys now start with a colon.
+    wrapped = F.concat(F.lit('{"items":['), tokenized, F.lit(',{"end":"end"}]}'))
+
+    def first_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_alone = (F.size(items) == 2) & F.get(items, 1)["end"].isNotNull()
+        return F.when(parsed["corrupt"].isNull() & is_alone, F.get(items, 0))
+
+    schema = f"items array<{as_type}>, corrupt string"
+    return once(F.from_json(wrapped, schema, _STRICT), first_item)
+
+
 def object_members(text: Column) -> Column:
     """The ``(key, token)`` pairs of a text that is exactly one JSON object; otherwise null.
 
     Pairs come last to first, repeated keys included, so the first hit for a key is the one that
     counts.
     """
-    tokenized = F.regexp_replace(text, _STRING_OR_NUMBER, '"$2:$1"')
-    # The end mark is the second item only if the text held one value and nothing else. The text
-    # cannot forge it, because all of its own keys now start with a colon.
-    wrapped = F.concat(F.lit('{"items":['), tokenized, F.lit(',{"end":"end"}]}'))
-    parsed = F.from_json(wrapped, "items array<map<string, string>>, corrupt string", _STRICT)
-
-    def members(result: Column) -> Column:
-        items = result["items"]
-        alone = (F.size(items) == 2) & F.get(items, 1)["end"].isNotNull()
-        pairs = F.transform(
-            F.reverse(F.map_entries(F.get(items, 0))),
-            lambda entry: F.struct(
-                string_of(entry["key"]).alias("key"), entry["value"].alias("token")
-            ),
-        )
-        return F.when(result["corrupt"].isNull() & alone, pairs)
-
-    # Passing the result through a lambda has it parsed once, however often it is looked at.
-    return F.transform(F.array(parsed), members)[0]
+    return F.transform(
+        F.reverse(F.map_entries(_sole_object(text, "map<string, string>"))),
+        lambda entry: F.struct(string_of(entry["key"]).alias("key"), entry["value"].alias("token")),
+    )
+
+
+def named_members(text: Column, keys: Sequence[str]) -> Column:
+    """A struct with the token under each given key, if the text is exactly one JSON object.
+
+    The object's other members are passed over, which makes this cheaper than listing them all.
+    """
+
+    def struct_of(prefix: str) -> str:
+        return f"struct<{''.join(f'`{prefix}{key}` string, ' for key in keys)}`end` string>"
+
+    return _sole_object(text, struct_of(":")).cast(struct_of(""))
 
 
 def member(members: Column, key: Column | str) -> Column:

@@ -3,6 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The characters that have Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _CSV_CELL = r',((?:"[^"]*+"?|[^,"]++)*+)'
 _CSV_QUOTED = r'"((?:[^"]++|"")*+)"?'
 
@@ -24,7 +30,7 @@ def null_if_empty(text: Column) -> Column:
 
 def strip_white_space(text: Column) -> Column:
     """The text without Unicode white space, such as no-break spaces, at either end."""
-    return F.regexp_replace(text, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def name_key(text: Column | str) -> Column:
@@ -34,7 +40,7 @@ def name_key(text: Column | str) -> Column:
 
 def normalize_name(text: Column | str) -> Column:
     """Free text made comparable with the catalog: a name key with runs of spaces made one."""
-    return F.regexp_replace(name_key(text), " {2,}", " ")
+    return F.regexp_replace(name_key(text), "  +", " ")
 
 
 def clean_identifier(text: Column | str) -> Column:
@@ -59,7 +65,8 @@ def csv_cells(line: Column) -> Column:
     Unlike ``from_csv`` this keeps every cell of an over-long row, which header checks need.
     """
     cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL))
-    return F.transform(
+    unquoted = F.transform(
         cells,
         lambda cell: F.replace(F.regexp_replace(cell, _CSV_QUOTED, "$1"), F.lit('""'), F.lit('"')),
     )
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
 from pledgebook.functions.clock import age_minutes, is_stale
-from pledgebook.functions.constants import constant
+from pledgebook.functions.expressions import constant
 from pledgebook.functions.status import STATUSES, UNKNOWN_STATUS, offset_days, status_at
 from pledgebook.operators import journal, messages
 from pledgebook.operators.catalog import is_synthetic

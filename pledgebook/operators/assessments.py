@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
 from pledgebook.functions.clock import utc_date
-from pledgebook.functions.constants import first_that_applies
+from pledgebook.functions.expressions import first_that_applies
 from pledgebook.functions.factors import applied_factors, last_entered, summed_discount
 from pledgebook.functions.money import FRACTION, MONEY_TOTAL, principal, ratio, to_money
 from pledgebook.functions.status import offset_days
@@ -27,8 +27,8 @@ def judge_forms(requests: DataFrame, catalog: DataFrame, policy: Policy) -> Data
     Only a red model or a stop factor blocks a complete form. A model outside the catalog passes,
     and is reported to the owner afterwards.
     """
-    submitted = first_per(requests.filter(F.col("kind") == "assess"), ["request_id"], ["received_at"])
-    forms = submitted.select(
+    submitted = requests.filter(F.col("kind") == "assess")
+    forms = first_per(submitted, ["request_id"], ["received_at"]).select(
         "*", "form.make", "form.model", assessment_id_for_request().alias("assessment_id")
     )
     photos = F.col("form.photo_types")

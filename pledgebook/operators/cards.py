@@ -6,17 +6,22 @@ them. A longer history goes on in further pages, so that no task ever has to hol
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
-from pledgebook.functions.constants import constant
+from pledgebook.functions.expressions import constant
 from pledgebook.functions.money import principal
+from pledgebook.functions.prices import floor_share
 from pledgebook.functions.status import is_open, next_action
 from pledgebook.operators.assessments import ORDER, latest_assessments
-from pledgebook.operators.groups import number_rows
+from pledgebook.operators.catalog import has_synthetic_prices
+from pledgebook.operators.groups import number_rows, split_by_group_size
 from pledgebook.operators.messages import CHECKLISTS
 from pledgebook.operators.offers import current_offers
+from pledgebook.operators.registry import cycle_day
 from pledgebook.sources.outputs import LOAN_CARDS
 
 PAGE_SIZE = 10_000
@@ -28,42 +33,61 @@ def _fields(column: str) -> list[str]:
     return getattr(kind, "elementType", kind).fieldNames()
 
 
-def history_pages(journal: DataFrame, offers: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each contract's ``events`` and ``offers`` in order, cut into pages numbered from 0."""
-    event_entries = journal.select(
-        "contract_id",
-        F.lit("events").alias("section"),
-        F.unix_micros("event_ts").alias("at"),
-        F.col("event_id").alias("entry_id"),
-        F.struct(*_fields("events")).alias("events"),
-    ).distinct()
+def _history_entries(journal: DataFrame, offers: DataFrame) -> DataFrame:
+    """Events, copies included, and current offers, each with what puts it in order."""
+
+    def entries(rows: DataFrame, section: str, at: Column, entry_id: str) -> DataFrame:
+        return rows.select(
+            "contract_id",
+            F.lit(section).alias("section"),
+            at.isNull().alias("is_undated"),
+            at.cast("bigint").alias("at"),
+            F.col(entry_id).alias("entry_id"),
+            F.struct(*_fields(section)).alias(section),
+        )
+
     details = [name for name in _fields("offers") if name not in ("offer_id", "decided_at")]
-    offer_entries = current_offers(offers, *details).select(
-        "contract_id",
-        F.lit("offers").alias("section"),
-        F.unix_date("offer_date").cast("bigint").alias("at"),
-        F.col("offer_id").alias("entry_id"),
-        F.struct(*_fields("offers")).alias("offers"),
+    standing = current_offers(offers, *details)
+    return entries(journal, "events", F.unix_micros("event_ts"), "event_id").unionByName(
+        entries(standing, "offers", F.unix_date("offer_date"), "offer_id"), allowMissingColumns=True
     )
-    entries = event_entries.unionByName(offer_entries, allowMissingColumns=True)
-    numbered = number_rows(
-        entries, ["contract_id", "section"], [F.asc_nulls_last("at"), "entry_id"], "place"
+
+
+def history_pages(
+    journal: DataFrame, offers: DataFrame, page_size: int = PAGE_SIZE
+) -> tuple[DataFrame, DataFrame]:
+    """Each contract's first page of ``events`` and ``offers``, and the further pages, from 1."""
+    loan, order = ["contract_id"], ["is_undated", "at", "entry_id"]
+    entries = _history_entries(journal, offers)
+    short, long = split_by_group_size(entries, loan, page_size, "entry_id")
+    long = number_rows(long.distinct(), [*loan, "section"], order, "place").withColumn(
+        "page", F.floor((F.col("place") - 1) / page_size)
     )
 
     def in_order(section: str) -> Column:
-        entry = F.when(F.col("section") == section, F.struct("place", section))
+        entry = F.when(F.col("section") == section, F.struct(*order, section))
         return F.sort_array(F.collect_list(entry))[section].alias(section)
 
-    page = F.floor((F.col("place") - 1) / page_size).alias("page")
-    return numbered.groupBy("contract_id", page).agg(in_order("events"), in_order("offers"))
+    lists = [in_order("events"), in_order("offers")]
+    first = short.unionByName(long.filter("page = 0").select(*short.columns))
+    return (
+        first.repartition(*loan).distinct().groupBy(*loan).agg(*lists),
+        long.filter("page > 0").groupBy(*loan, "page").agg(*lists),
+    )
 
 
 def assemble(
-    loans: DataFrame, assessments: DataFrame, pages: DataFrame, policy: Policy
+    loans: DataFrame,
+    assessments: DataFrame,
+    first_pages: DataFrame,
+    catalog: DataFrame,
+    today: date,
+    policy: Policy,
 ) -> DataFrame:
-    """The card of each contract, which carries its status, vehicle and prices.
+    """The card of each contract, which carries its status, renewal, vehicle and prices.
 
-    The balance is left out on purpose: an unconfirmed figure on screen looks like a true one.
+    The balance is left out on purpose: an unconfirmed figure on screen looks like a true one. For
+    the same reason a card warns as long as the catalog has any made-up price.
     """
     details = [name for name in _fields("inspection") if name not in ORDER]
     inspections = latest_assessments(assessments, *details).select(
@@ -73,30 +97,30 @@ def assemble(
     status = F.struct(
         stage.alias("name"),
         offset,
+        cycle_day(today).alias("cycle_day"),
+        F.datediff(F.lit(today), "contract_date").alias("days_since_issue"),
         next_action(offset, policy).alias("next_action"),
         F.when(stage.isin(*CHECKLISTS), stage).alias("checklist"),
         constant(CHECKLISTS, "map<string, array<string>>")[stage].alias("checklist_items"),
     )
-    header = F.struct(
-        "contract_num",
-        principal().alias("loan_amount"),
-        F.col("contract_date").alias("issue_date"),
-        F.col("plan_close_date").alias("due_date"),
-        "vehicle_id",
-        "vehicle_make",
-        "vehicle_model",
-        "vin",
-        "plate",
+    described = loans.withColumns(
+        {
+            "loan_amount": principal(),
+            "issue_date": F.col("contract_date"),
+            "due_date": F.col("plan_close_date"),
+            "floor_pct": floor_share(F.col("liquidity_class"), policy),
+        }
     )
     return (
-        loans.join(inspections, "contract_id", "left")
-        .join(pages.filter(F.col("page") == 0), "contract_id", "left")
+        described.join(inspections, "contract_id", "left")
+        .join(first_pages, "contract_id", "left")
         .select(
             "contract_id",
-            header.alias("header"),
+            F.struct(*_fields("header")).alias("header"),
             F.when(is_open(), status).alias("status"),
             F.struct(*_fields("prices")).alias("prices"),
             "inspection",
+            has_synthetic_prices(catalog).alias("synthetic_marker"),
             F.coalesce("events", F.array()).alias("events"),
             F.coalesce("offers", F.array()).alias("offers"),
         )

@@ -7,14 +7,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgebook.functions.constants import first_that_applies
+from pledgebook.functions.expressions import first_that_applies
 from pledgebook.functions.money import FRACTION, to_money
 from pledgebook.functions.text import name_key, normalize_name
 from pledgebook.operators.frames import union_all
 from pledgebook.operators.groups import last_per, number_rows
-from pledgebook.operators.joins import dictionary_lookup
+from pledgebook.operators.joins import lookup
 from pledgebook.operators.similarity import nearest_names
-from pledgebook.operators.snapshots import latest_rows
 from pledgebook.operators.vehicles import MODEL_FIELD
 
 MODEL_KEY = ["make_key", "model_key"]
@@ -26,6 +25,11 @@ def is_synthetic() -> Column:
     return F.col("price_source").eqNullSafe("synthetic")
 
 
+def has_synthetic_prices(catalog: DataFrame) -> Column:
+    """Whether any price in the catalog is still made up, as a scalar subquery."""
+    return catalog.agg(F.count_if(is_synthetic()) > 0).scalar()
+
+
 def loan_ceiling() -> Column:
     """The most that a catalog row allows to lend, before any inspection discount."""
     return to_money(F.col("ltv_max") * F.col("buyout_price"))
@@ -38,7 +42,7 @@ def with_model_key(rows: DataFrame) -> DataFrame:
 
 def _with_entry(rows: DataFrame, catalog: DataFrame, key: list[str], row_id: str) -> DataFrame:
     entries = last_per(catalog.select(*key, "entry_no", *LENDING_TERMS), key, ["entry_no"])
-    matched = dictionary_lookup(rows, entries, key, row_id)
+    matched = lookup(rows, entries, key, row_id)
     return matched.withColumn("in_catalog", F.col("entry_no").isNotNull())
 
 
@@ -67,7 +71,6 @@ def with_reporting_types(entries: DataFrame) -> DataFrame:
 def listing(catalog: DataFrame) -> DataFrame:
     """The catalog in display order, with loan ceilings and the warning about synthetic prices."""
     ordered = number_rows(catalog, [], ["make", "model", "entry_no"], "list_position")
-    any_synthetic = catalog.agg(F.count_if(is_synthetic()) > 0).scalar()
     return with_reporting_types(ordered).select(
         "entry_no",
         "list_position",
@@ -76,7 +79,7 @@ def listing(catalog: DataFrame) -> DataFrame:
         *LENDING_TERMS,
         "price_source",
         loan_ceiling().alias("max_loan_by_catalog"),
-        any_synthetic.alias("synthetic_marker"),
+        has_synthetic_prices(catalog).alias("synthetic_marker"),
     )
 
 
@@ -153,14 +156,16 @@ def compare_defaults(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def spelling_suggestions(raw_values: DataFrame, catalog: DataFrame, max_edits: int) -> DataFrame:
-    """Model texts that are no catalog name, how often each occurs, and the nearest name."""
-    model_text = F.when(F.col("id_field") == MODEL_FIELD, F.col("field_value"))
+def spelling_suggestions(values: DataFrame, catalog: DataFrame, max_edits: int) -> DataFrame:
+    """Model texts that are no catalog name, how often each occurs, and the nearest name.
+
+    Args:
+        values: Current attribute values that hold more than spaces.
+    """
     texts = (
-        latest_rows(raw_values.select("id", "loaded_at", model_text.alias("typed")))
-        .groupBy(normalize_name("typed").alias("text"))
+        values.filter(F.col("id_field") == MODEL_FIELD)
+        .groupBy(normalize_name("field_value").alias("text"))
         .agg(F.count("*").alias("value_rows"))
-        .filter(F.col("text") != "")
     )
     names = catalog.select(normalize_name(F.concat_ws(" ", "make", "model")).alias("name"))
     misses = texts.join(names, F.col("text") == F.col("name"), "anti")

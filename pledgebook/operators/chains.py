@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgebook.functions.constants import first_that_applies
+from pledgebook.functions.expressions import first_that_applies
 from pledgebook.functions.money import principal, to_money
 from pledgebook.functions.status import is_open
 from pledgebook.operators.graph import connected_components, jump, walk_to_roots

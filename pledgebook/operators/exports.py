@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgebook.functions.constants import constant
+from pledgebook.functions.expressions import constant, once
 from pledgebook.functions.money import principal
 from pledgebook.functions.strict_json import (
     JSON_NUMBER,
@@ -225,7 +225,7 @@ def key_drift(lines: DataFrame, tables: Sequence[RawTable] = EXPORTED_TABLES) ->
     def drifted(keys: Column) -> Column:
         return F.concat(F.array_except(keys, expected), F.array_except(expected, keys))
 
-    examined = F.transform(F.array(object_members(F.col("line_text"))["key"]), drifted)[0]
+    examined = once(object_members(F.col("line_text"))["key"], drifted)
     keys = F.when(_is_evidently_sound(tables), F.array()).otherwise(examined)
     # Every object also yields one null key, so a single pass counts the objects as well.
     marks = F.explode(F.array_append(keys, F.lit(None).cast("string"))).alias("json_key")

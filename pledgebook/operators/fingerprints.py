@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from pledgebook.errors import SchemaMismatch
-from pledgebook.functions.constants import constant, first_that_applies
+from pledgebook.functions.expressions import constant, first_that_applies
 from pledgebook.functions.text import matches
 from pledgebook.sources.inputs import LINEAGE_TYPES
 

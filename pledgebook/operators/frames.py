@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pledgebook.functions.constants import constant_table
+from pledgebook.functions.expressions import constant_table
 
-# Spark does not cut files into smaller splits than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+# An input smaller than this, for each core, has too few splits to keep all of them busy.
+_EVEN_SCAN_BYTES_PER_CORE = 32 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,6 +28,16 @@ def with_every_label(
     return every.join(counted, column, "left").fillna(0, subset=list(zero_filled))
 
 
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    The optimizer copies a plain column's expression into every later filter that mentions it. It
+    does not look into a generator.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def as_metrics(one_row: DataFrame) -> DataFrame:
     """Turn a row of counts into ``(metric, amount)`` rows named after its columns."""
     return one_row.unpivot([], one_row.columns, "metric", "amount")
@@ -43,10 +54,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that is too small to fill half the cores, ahead of costly per-row work.
+    """Deal a modest scan out evenly, ahead of costly per-row work.
 
-    A large input already has enough splits and is left where it is.
+    Text compresses so well that one small split can hold minutes of parsing. A large input has
+    enough splits to even out by itself, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < _SMALLEST_SPLIT_BYTES * cores / 2
-    return rows.repartition(cores) if is_small else rows
+    is_modest = estimated_bytes(rows) < _EVEN_SCAN_BYTES_PER_CORE * cores
+    return rows.repartition(cores) if is_modest else rows

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pledgebook.operators.joins import lookup
 from pledgebook.sources.scratch import materialize
 
 
@@ -63,3 +64,17 @@ def number_rows(
     shifts = runs.select(*run, (through - F.col("size") + 1 - F.col("first")).alias("shift"))
     position = F.col("slot") + F.col("shift")
     return placed.join(shifts, run).select(*rows.columns, position.alias(name))
+
+
+def split_by_group_size(
+    rows: DataFrame, group: Sequence[str], limit: int, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of groups that have at most ``limit`` rows, and those of the larger groups.
+
+    The first part is safe to put through a plain window or list. Only the second needs more
+    shuffles. Counting reads the group columns alone.
+    """
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("large_size"))
+    size = F.col("large_size")
+    marked = lookup(rows, materialize(sizes.filter(size > limit)), group, spread_by)
+    return marked.filter(size.isNull()).drop(size), marked.filter(size.isNotNull()).drop(size)

@@ -1,4 +1,4 @@
-"""Lookups on keys that very many rows share: a state, a make, a dealer's contract."""
+"""Joins on keys that very many rows share: a state, a make, a dealer's contract."""
 
 from __future__ import annotations
 
@@ -9,27 +9,28 @@ from pyspark.sql import functions as F
 
 from pledgebook.operators.frames import estimated_bytes, shuffle_partitions
 
-# The largest dictionary, by its size on disk, that is sent whole to every executor.
+# The largest table, by its size on disk, that is sent whole to every executor.
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
 
-def dictionary_lookup(
-    rows: DataFrame, dictionary: DataFrame, keys: Sequence[str], spread_by: str
-) -> DataFrame:
-    """Left-join rows to a table with one row per key that does not grow with the book.
+def _may_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
 
-    The dictionary is broadcast if its size allows. Beyond the limit the join is salted, because a
-    dictionary's keys are few and some of them are sure to be hot.
+def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join rows, many of which may share a key, to a table with one row per key.
+
+    The table is broadcast if its size allows. Beyond the limit the join is salted.
     """
-    if estimated_bytes(dictionary) <= BROADCAST_LIMIT_BYTES:
-        return rows.join(F.broadcast(dictionary), list(keys), "left")
-    return salted_lookup(rows, dictionary, keys, spread_by)
+    if _may_broadcast(per_key):
+        return rows.join(F.broadcast(per_key), list(keys), "left")
+    return salted_lookup(rows, per_key, keys, spread_by)
 
 
 def salted_lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
-    """Left-join rows, many of which may share a key, to a table of any size with one row per key.
+    """The join of :func:`lookup` for a table of any size.
 
     Rows are salted by the hash of ``spread_by``, a column of distinct values, so a hot key is
     dealt over all partitions. The other side is copied only for the salts that its key really
@@ -38,3 +39,15 @@ def salted_lookup(
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
     copies = salted.select(*keys, "salt").distinct().join(per_key, list(keys))
     return salted.join(copies, [*keys, "salt"], "left").drop("salt")
+
+
+def missing_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose key a stored table lacks. Only that one column of the table is read.
+
+    The usual case is a small batch against a long history. Then the batch's keys go to the
+    history, which is scanned but not shuffled.
+    """
+    offered, known = rows.select(key), stored.select(key)
+    if not _may_broadcast(known) and _may_broadcast(offered):
+        known = known.join(F.broadcast(offered), key, "semi")
+    return rows.join(known.distinct(), key, "anti")

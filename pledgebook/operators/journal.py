@@ -4,20 +4,16 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgebook.functions.clock import start_of_day, utc_date
 from pledgebook.functions.money import MONEY, plain_decimal
-from pledgebook.functions.strict_json import (
-    member,
-    nested_member,
-    number_of,
-    object_members,
-    string_of,
-)
+from pledgebook.functions.strict_json import named_members, nested_member, number_of, string_of
 from pledgebook.functions.text import matches
-from pledgebook.operators.groups import number_rows
+from pledgebook.operators.frames import shuffle_partitions, union_all
+from pledgebook.operators.groups import number_rows, split_by_group_size
+from pledgebook.operators.joins import missing_from
 
 ALERT_SENT = "ALERT_SENT"
 STATUS_CHANGE = "STATUS_CHANGE"
@@ -31,6 +27,8 @@ DECISION_MADE = "DECISION_MADE"
 # Alerts and deviations happen at most once for these.
 DAILY_KEY = ["contract_id", "event_type", "event_date"]
 
+LONGEST_WINDOW = 10_000
+
 
 def with_event_date(events: DataFrame) -> DataFrame:
     """Add the UTC date under which an event is stored."""
@@ -102,8 +100,8 @@ def first_per_key(events: DataFrame) -> DataFrame:
 
 
 def unstored(rows: DataFrame, journal: DataFrame) -> DataFrame:
-    """The rows whose idempotency key the journal lacks. Only that one column of it is read."""
-    return rows.join(journal.select("idempotency_key").distinct(), "idempotency_key", "anti")
+    """The rows whose idempotency key the journal lacks."""
+    return missing_from(rows, journal, "idempotency_key")
 
 
 def duplicate_keys(journal: DataFrame) -> DataFrame:
@@ -129,29 +127,36 @@ def event_counts(distinct_events: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def event_feed(journal: DataFrame) -> DataFrame:
-    """Each distinct event with its place in its loan's history and the gist of its payload."""
-    members, attempts = F.col("members"), number_of(F.col("attempts"))
-    amount = F.coalesce(number_of(F.col("amount")), string_of(F.col("amount")))
-    events = (
-        journal.withColumn("members", object_members(F.col("payload")))
-        .withColumns(
-            {
-                "amount": member(members, "amount"),
-                "attempts": nested_member(member(members, "delivery"), "attempts"),
-            }
-        )
+def _with_gist(events: DataFrame) -> DataFrame:
+    """Events with the essential fields of the payload in its place."""
+    texts = ("offer_id", "reason", "note")
+    tokens, attempts = F.col("tokens"), number_of(F.col("attempts"))
+    amount = F.coalesce(number_of(tokens["amount"]), string_of(tokens["amount"]))
+    return (
+        events.withColumn("tokens", named_members(F.col("payload"), [*texts, "amount", "delivery"]))
+        .withColumn("attempts", nested_member(tokens["delivery"], "attempts"))
         .select(
-            "event_id",
-            "contract_id",
-            "event_ts",
-            "event_type",
-            "actor",
-            *[string_of(member(members, key)).alias(key) for key in ("offer_id", "reason", "note")],
+            *[name for name in events.columns if name != "payload"],
+            *[string_of(tokens[key]).alias(key) for key in texts],
             plain_decimal(amount).try_cast(MONEY).alias("amount"),
             F.when(matches(attempts, r"-?\d+"), attempts.try_cast("bigint")).alias("attempts"),
         )
-        .distinct()
     )
-    numbered = number_rows(events, ["contract_id"], ["event_ts", "event_id"], "seq")
-    return numbered.select(*events.columns[:2], "seq", *events.columns[2:])
+
+
+def event_feed(journal: DataFrame, longest_window: int = LONGEST_WINDOW) -> DataFrame:
+    """Each distinct event with its place in its loan's history and the gist of its payload.
+
+    An ordinary history is rid of copies and numbered in one shuffle. One of more than
+    ``longest_window`` rows is numbered by several tasks.
+    """
+    loan, order = ["contract_id"], ["event_ts", "event_id"]
+    details = ["event_ts", "event_type", "actor", "payload"]
+    events = journal.select("event_id", *loan, *details)
+    short, long = split_by_group_size(events, loan, longest_window, "event_id")
+    place = F.row_number().over(Window.partitionBy(*loan).orderBy(*order))
+    numbered = [
+        short.repartition(shuffle_partitions(short), *loan).distinct().withColumn("seq", place),
+        number_rows(long.distinct(), loan, order, "seq"),
+    ]
+    return _with_gist(union_all(numbered).select("event_id", *loan, "seq", *details))

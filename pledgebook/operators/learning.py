@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgebook.functions.constants import constant_table, first_that_applies
+from pledgebook.functions.expressions import constant_table, first_that_applies
 from pledgebook.functions.factors import summed_discount
 from pledgebook.functions.money import ratio
 from pledgebook.functions.status import CLOSED, ON_SALE, OPEN, SOLD, is_open

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pledgebook.config import Policy
 from pledgebook.functions.money import ratio
 from pledgebook.functions.status import offset_days, status_at
-from pledgebook.operators.joins import dictionary_lookup
+from pledgebook.operators.joins import lookup
 
 WINDOW_MONTHS = 12
 
@@ -64,7 +64,7 @@ def with_status(open_contracts: DataFrame, today: date, policy: Policy) -> DataF
 def with_state_code(contracts: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``status_raw``, the source system's own name for a contract's state."""
     codes = states.selectExpr("state_id AS contract_state", "code AS status_raw")
-    return dictionary_lookup(contracts, codes, ["contract_state"], "contract_id")
+    return lookup(contracts, codes, ["contract_state"], "contract_id")
 
 
 def canonical_layout(loans: DataFrame) -> DataFrame:

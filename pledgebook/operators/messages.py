@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
-from pledgebook.functions.constants import constant
+from pledgebook.functions.expressions import constant
 
 # What the assessor has to do in each stage of selling a pledge.
 CHECKLISTS = {

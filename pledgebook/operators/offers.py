@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
 from pledgebook.functions.clock import utc_date
-from pledgebook.functions.constants import first_that_applies
+from pledgebook.functions.expressions import first_that_applies
 from pledgebook.functions.money import ratio, to_money
 from pledgebook.functions.prices import offer_route
 from pledgebook.operators.groups import first_per, last_per
-from pledgebook.operators.joins import salted_lookup
+from pledgebook.operators.joins import lookup, missing_from
 
 # Requests follow each other in this order, whenever they happen to be delivered.
 ARRIVAL = ["received_at", "request_id"]
@@ -96,7 +96,7 @@ def first_offer_requests(requests: DataFrame) -> DataFrame:
 
 def unrecorded(requested: DataFrame, offers: DataFrame) -> DataFrame:
     """The requested offers that the offers table does not hold yet."""
-    return requested.join(offers.select("offer_id").distinct(), "offer_id", "anti")
+    return missing_from(requested, offers, "offer_id")
 
 
 def route_offers(offers: DataFrame, floors: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def route_offers(offers: DataFrame, floors: DataFrame) -> DataFrame:
         floors: One row per ``contract_id``, with ``floor_price``. Other columns are passed on.
     """
     amount, floor = F.col("offer_amount"), F.col("floor_price")
-    return salted_lookup(offers, floors, ["contract_id"], "offer_id").withColumns(
+    return lookup(offers, floors, ["contract_id"], "offer_id").withColumns(
         {
             "offer_amount": to_money(amount),
             "vs_floor": to_money(amount - floor),

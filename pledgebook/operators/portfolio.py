@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
-from pledgebook.functions.constants import first_that_applies
+from pledgebook.functions.expressions import first_that_applies
 from pledgebook.functions.money import principal, ratio, total
 from pledgebook.functions.status import CLOSED, ON_SALE, SOLD
 

@@ -11,6 +11,7 @@ from pledgebook.config import Policy
 from pledgebook.functions import prices
 from pledgebook.functions.money import FRACTION, principal, to_money
 from pledgebook.functions.status import is_open, milestone_advice, offset_days
+from pledgebook.operators.frames import shuffle_partitions
 
 
 def in_realization(today: date, policy: Policy) -> Column:
@@ -79,9 +80,8 @@ def history(priced: DataFrame, policy: Policy) -> DataFrame:
         base_price, prices.depreciation(day, policy), F.col("floor_price")
     )
     # A loan becomes hundreds of rows, so the loans are dealt out before they are multiplied.
-    tasks = int(priced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        priced.repartition(tasks, "contract_id")
+        priced.repartition(shuffle_partitions(priced), "contract_id")
         .withColumn("days_since_default", F.explode(F.sequence(F.lit(0), day)))
         .withColumn("calc_date", F.date_add("plan_close_date", day + policy.realization_from))
         .select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
-from pledgebook.functions.constants import constant
+from pledgebook.functions.expressions import constant
 from pledgebook.functions.money import from_cents, principal, ratio, total
 from pledgebook.functions.status import is_open, offset_range_labels
 from pledgebook.operators.frames import as_metrics, union_all, with_every_label

@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
-from pledgebook.functions.constants import all_that_apply, constant_table, first_that_applies
+from pledgebook.functions.expressions import all_that_apply, constant_table, first_that_applies
 from pledgebook.functions.money import ratio
 from pledgebook.functions.status import is_open
 from pledgebook.functions.text import is_filled
 from pledgebook.operators.chains import with_predecessor
 from pledgebook.operators.groups import last_per
 from pledgebook.operators.loans import with_renewal
-from pledgebook.operators.snapshots import latest_rows
 from pledgebook.sources.scratch import materialize
 
 ANOMALIES = (
@@ -67,17 +66,16 @@ def contract_anomalies(
     return of_dates.unionByName(of_links)
 
 
-def value_fill(raw_values: DataFrame) -> DataFrame:
-    """The current attribute values with ``is_filled`` in place of their possibly long text."""
-    flagged = raw_values.withColumn("is_filled", is_filled("field_value"))
-    return latest_rows(flagged.drop("field_value"))
+def fill_for_text(values: DataFrame) -> DataFrame:
+    """Attribute values with ``is_filled`` in place of their text."""
+    return values.withColumn("is_filled", is_filled("field_value")).drop("field_value")
 
 
 def field_integrity(values: DataFrame, subjects: DataFrame) -> DataFrame:
     """Per custom field: its fill, double entries, orphans, and the subjects left without it.
 
     Args:
-        values: The result of :func:`value_fill`.
+        values: The current attribute values, with ``is_filled``.
     """
     per_object = values.groupBy("id_field", "id_obj").agg(
         F.count("*").alias("entries"), F.count_if("is_filled").alias("filled")
@@ -111,7 +109,7 @@ def field_verdicts(fields: DataFrame, object_tables: DataFrame, values: DataFram
     Args:
         fields: Landed rows of the field dictionary, with their ``line_id``.
         object_tables: Landed rows of the dictionary of things that a field can describe.
-        values: The result of :func:`value_fill`.
+        values: The current attribute values, with ``is_filled``.
     """
 
     def current(rows: DataFrame, *columns: str) -> DataFrame:

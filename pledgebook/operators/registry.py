@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
-from pledgebook.functions.constants import all_that_apply
+from pledgebook.functions.expressions import all_that_apply
 from pledgebook.functions.money import principal, total
 from pledgebook.functions.status import STATUSES, UNKNOWN_STATUS, next_action
 from pledgebook.operators.frames import with_every_label

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgebook.functions.constants import constant
+from pledgebook.functions.expressions import constant
 from pledgebook.operators.groups import first_per
 from pledgebook.sources.scratch import materialize
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
 from pledgebook.functions.clock import age_minutes, is_stale, utc_date
-from pledgebook.functions.constants import first_that_applies
+from pledgebook.functions.expressions import first_that_applies
 from pledgebook.functions.status import UNKNOWN_STATUS, is_open, offset_days, status_at
 from pledgebook.functions.text import is_filled
 from pledgebook.operators.frames import union_all
@@ -37,13 +37,33 @@ def newest_load(raw: DataFrame) -> DataFrame:
     return latest_rows(newest).drop(*LINEAGE_TYPES)
 
 
+def load_sizes(raw: DataFrame) -> DataFrame:
+    """Each load's ``row_count``. Rows are only ever appended, so an equal count means no change."""
+    return raw.groupBy("loaded_at").agg(F.count("*").alias("row_count"))
+
+
+def rows_since(raw: DataFrame, known_sizes: DataFrame) -> DataFrame | None:
+    """The rows from the oldest load on that is new or has grown; none if no load has.
+
+    Args:
+        known_sizes: An earlier result of :func:`load_sizes`.
+    """
+    changed = load_sizes(raw).join(known_sizes, ["loaded_at", "row_count"], "anti")
+    since = changed.agg(F.min(F.unix_micros("loaded_at"))).first()[0]
+    if since is None:
+        return None
+    return raw.filter(F.col("loaded_at") >= F.timestamp_micros(F.lit(since)))
+
+
 def id_lineage(raw: DataFrame) -> DataFrame:
     """Per id: where its latest row came from, how often it was seen, and if it is still there."""
-    per_id = raw.groupBy(F.col(raw.columns[0]).alias("row_id")).agg(
+    # Rows equal in id and load are copies, so the first count leaves one row for each.
+    per_load = raw.groupBy(F.col(raw.columns[0]).alias("row_id"), *LINEAGE_TYPES).count()
+    per_id = per_load.groupBy("row_id").agg(
         F.max("loaded_at").alias("loaded_at"),
         F.max_by("source_blob", "loaded_at").alias("source_blob"),
-        F.count("*").alias("raw_rows"),
-        F.size(F.collect_set("loaded_at")).cast("bigint").alias("loads_seen"),
+        F.sum("count").alias("raw_rows"),
+        F.count("*").alias("loads_seen"),
     )
     return per_id.withColumn("in_newest_load", F.col("loaded_at") == newest_load_time(raw))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgebook.functions.constants import first_that_applies
+from pledgebook.functions.expressions import first_that_applies
 from pledgebook.functions.text import (
     clean_identifier,
     is_filled,
@@ -13,23 +13,29 @@ from pledgebook.functions.text import (
     null_if_empty,
     vehicle_id,
 )
-from pledgebook.operators.joins import dictionary_lookup
-from pledgebook.operators.snapshots import latest_rows
+from pledgebook.operators.joins import lookup
 
 # The source system's custom fields for make and model, VIN and number plate.
 MODEL_FIELD, VIN_FIELD, PLATE_FIELD = 10, 12, 15
 VEHICLE_FIELDS = (MODEL_FIELD, VIN_FIELD, PLATE_FIELD)
 
 
-def subject_attributes(raw_values: DataFrame) -> DataFrame:
-    """Per ``subject_id`` that has any: model text, VIN, plate and whether entries conflict.
+def blank_other_texts(values: DataFrame) -> DataFrame:
+    """Attribute values with null in place of any text that is not a model, a VIN or a plate.
 
-    A value may move to another field between loads, so rows cannot be filtered before the latest
-    is known. The long texts of other fields are blanked instead, and never reach the shuffle.
+    A value may move to another field between loads, so rows cannot be filtered out before the
+    latest is known. This keeps the long texts of other fields out of that shuffle.
     """
     wanted = F.col("id_field").isin(*VEHICLE_FIELDS) & is_filled("field_value")
-    narrowed = raw_values.withColumn("field_value", F.when(wanted, F.col("field_value")))
-    values = latest_rows(narrowed).dropna(subset="field_value")
+    return values.withColumn("field_value", F.when(wanted, F.col("field_value")))
+
+
+def subject_attributes(values: DataFrame) -> DataFrame:
+    """Per ``subject_id`` that has any: model text, VIN, plate and whether entries conflict.
+
+    Args:
+        values: Current attribute values that hold more than spaces.
+    """
 
     def within(field: int, column: str) -> Column:
         return F.when(F.col("id_field") == field, F.col(column))
@@ -96,7 +102,7 @@ def with_make_and_model(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
         "first_word", F.substring_index(text, " ", 1)
     )
     return (
-        dictionary_lookup(spelled, makes, ["first_word"], "contract_id")
+        lookup(spelled, makes, ["first_word"], "contract_id")
         .withColumn("vehicle_make", longest)
         .withColumns(
             {

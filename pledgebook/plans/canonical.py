@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from pledgebook.functions.status import register_sql_functions
 from pledgebook.operators import snapshots
+from pledgebook.operators.frames import union_all
 from pledgebook.operators.loans import canonical_layout
 from pledgebook.plans import views
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import CONTRACTS, OPERATIONS
 from pledgebook.sources.outputs import (
     CONTRACT_HISTORY,
+    CURRENT_LOADS,
     CURRENT_TABLES,
     LEDGER,
     LEDGER_LOADS,
@@ -40,10 +42,17 @@ def publish_vehicles(book: Book) -> DataFrame:
 
 
 def publish_current_tables(book: Book) -> None:
-    """Store each raw table with only the latest row per id, as ``current_<table>``."""
-    book.warehouse.commit(
-        {target: views.current(book, raw) for raw, target in CURRENT_TABLES.items()}
+    """Store each raw table with only the latest row per id, as ``current_<table>``.
+
+    The loads that went into them are recorded, so later jobs start from here. The loads are listed
+    first: one that lands meanwhile is then merged twice, which is harmless, and never missed.
+    """
+    loads = union_all(
+        snapshots.load_sizes(book.read(raw)).withColumn("table_name", F.lit(raw.name))
+        for raw in CURRENT_TABLES
     )
+    tables = {target: views.current(book, raw) for raw, target in CURRENT_TABLES.items()}
+    book.warehouse.commit({**tables, CURRENT_LOADS: loads})
 
 
 def publish_contract_history(book: Book) -> DataFrame:

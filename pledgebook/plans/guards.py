@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.errors import SchemaMismatch
-from pledgebook.functions.constants import constant_table
+from pledgebook.functions.expressions import constant_table
 from pledgebook.operators import fingerprints, messages
 from pledgebook.plans.runs import unsent
 from pledgebook.sources.book import Book

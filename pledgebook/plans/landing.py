@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -32,14 +31,9 @@ def export_of(book: Book, day: date, tables: Sequence[RawTable]) -> DataFrame:
     return exports.export_lines(book.landing.lines(f"{EXPORTS}{day}/"), tables)
 
 
-@contextmanager
-def checked_once(lines: DataFrame, tables: Sequence[RawTable]) -> Iterator[DataFrame]:
-    """Checked export lines, cached while they are written to their many targets."""
-    checked = exports.check_lines(use_all_cores(lines), tables).persist()
-    try:
-        yield checked
-    finally:
-        checked.unpersist()
+def checked_once(book: Book, lines: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
+    """Export lines with their verdicts, kept in a scratch table for their many targets."""
+    return materialize(exports.check_lines(use_all_cores(lines), tables), book.spark)
 
 
 def landing_writes(checked: DataFrame, loaded_at: Column) -> dict[Table, DataFrame]:
@@ -59,9 +53,22 @@ def land_snapshot(book: Book) -> DataFrame:
     """
     day = book.landing.newest_export_date()
     guard_targets(book, EXPORTED_TABLES)
-    with checked_once(export_of(book, day, EXPORTED_TABLES), EXPORTED_TABLES) as checked:
-        commit = book.warehouse.commit(landing_writes(checked, F.lit(book.now)))
+    checked = checked_once(book, export_of(book, day, EXPORTED_TABLES), EXPORTED_TABLES)
+    commit = book.warehouse.commit(landing_writes(checked, F.lit(book.now)), _export_label(day))
+    return _summary_of_load(book, commit, day)
 
+
+def is_newest_export_landed(book: Book) -> bool:
+    """Whether :func:`land_snapshot` has already landed the newest export in this warehouse."""
+    return book.warehouse.has_label(_export_label(book.landing.newest_export_date()))
+
+
+def _export_label(day: date) -> str:
+    return f"export-{day}"
+
+
+def _summary_of_load(book: Book, commit: str, day: date) -> DataFrame:
+    """Per table: what became of the export's lines, and what the table holds when read back."""
     line_counts = ["blank_lines", "rejected_lines", "loaded_rows"]
     files = (
         book.warehouse.read_commit(LANDED_FILES, commit)
@@ -96,17 +103,17 @@ def quarantine_exports(book: Book) -> DataFrame:
 def load_staging(book: Book) -> DataFrame:
     """Append the newest export of contracts to the staging table, and return those rows."""
     lines = export_of(book, book.landing.newest_export_date(), [CONTRACTS])
-    with checked_once(lines, [CONTRACTS]) as checked:
-        loans = exports.staged_loans(exports.typed_rows(checked, CONTRACTS))
-        loaded = as_metrics(loans.agg(F.count("*").alias("loaded_rows")))
-        stamp = {"loaded_at": F.lit(book.now)}
-        commit = book.warehouse.commit(
-            {
-                LOANS_STAGING: loans.withColumns(stamp),
-                QUARANTINE: exports.rejected_lines(checked).withColumns(stamp),
-                RUN_REPORTS: report(book, "load_staging", loaded),
-            }
-        )
+    checked = checked_once(book, lines, [CONTRACTS])
+    loans = exports.staged_loans(exports.typed_rows(checked, CONTRACTS))
+    loaded = as_metrics(loans.agg(F.count("*").alias("loaded_rows")))
+    stamp = {"loaded_at": F.lit(book.now)}
+    commit = book.warehouse.commit(
+        {
+            LOANS_STAGING: loans.withColumns(stamp),
+            QUARANTINE: exports.rejected_lines(checked).withColumns(stamp),
+            RUN_REPORTS: report(book, "load_staging", loaded),
+        }
+    )
     return book.warehouse.read_commit(LOANS_STAGING, commit)
 
 

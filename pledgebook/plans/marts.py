@@ -10,7 +10,7 @@ from pledgebook.operators.offers import sale_prices
 from pledgebook.plans import views
 from pledgebook.sources import outputs
 from pledgebook.sources.book import Book
-from pledgebook.sources.inputs import ASSESSMENTS, OFFERS, OPERATIONS
+from pledgebook.sources.inputs import ASSESSMENTS, OFFERS, OPERATIONS, VEHICLE_CATALOG
 from pledgebook.sources.scratch import materialize
 
 
@@ -34,14 +34,13 @@ def build_portfolio_mart(book: Book) -> DataFrame:
 
 def build_loan_cards(book: Book, page_size: int = cards.PAGE_SIZE) -> DataFrame:
     """Store the card of every contract, and return the index of the cards."""
-    loans = views.with_prices(book, with_status(views.contracts(book), book.today, book.policy))
-    pages = cards.history_pages(views.journal(book), book.read(OFFERS), page_size)
-    book.warehouse.commit(
-        {
-            outputs.LOAN_CARDS: cards.assemble(loans, book.read(ASSESSMENTS), pages, book.policy),
-            outputs.LOAN_CARD_PAGES: pages.filter("page > 0"),
-        }
+    contracts = with_status(views.contracts(book), book.today, book.policy)
+    loans = views.with_prices(book, views.with_renewal(book, contracts))
+    first, further = cards.history_pages(views.journal(book), book.read(OFFERS), page_size)
+    documents = cards.assemble(
+        loans, book.read(ASSESSMENTS), first, book.read(VEHICLE_CATALOG), book.today, book.policy
     )
+    book.warehouse.commit({outputs.LOAN_CARDS: documents, outputs.LOAN_CARD_PAGES: further})
     return cards.index(
         book.warehouse.read(outputs.LOAN_CARDS), book.warehouse.read(outputs.LOAN_CARD_PAGES)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.errors import MissingInput
-from pledgebook.functions.constants import constant_table
+from pledgebook.functions.expressions import constant_table
 from pledgebook.operators import learning
 from pledgebook.operators.offers import sale_prices
 from pledgebook.plans import views

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.errors import StepFailed
+from pledgebook.operators.joins import missing_from
 from pledgebook.sources.book import Book
 from pledgebook.sources.outputs import OUTBOX
 
@@ -48,4 +49,4 @@ def labelled(prefix: str, column: str) -> Column:
 
 def unsent(book: Book, messages: DataFrame) -> DataFrame:
     """The messages that the outbox does not hold yet."""
-    return messages.join(book.warehouse.read(OUTBOX), "message_id", "anti")
+    return missing_from(messages, book.warehouse.read(OUTBOX), "message_id")

@@ -1,4 +1,4 @@
-"""The views of a book that many jobs share. They are lazy and write nothing.
+"""The views of a book that many jobs share. They write nothing.
 
 Each ``with_`` function adds columns to a frame of contracts and keeps one row per contract. So a
 job scans the contracts once, every join reuses their partitioning, and the optimizer drops the
@@ -7,22 +7,51 @@ columns, and even the joins, that the job does not go on to use.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pledgebook.functions.status import is_open
-from pledgebook.operators import assessments, balances, catalog, loans, pricing, vehicles
+from pledgebook.operators import assessments, balances, catalog, loans, pricing, quality, vehicles
 from pledgebook.operators.journal import on_days, with_event_date
-from pledgebook.operators.snapshots import latest_rows
+from pledgebook.operators.snapshots import latest_rows, rows_since
 from pledgebook.sources import inputs
 from pledgebook.sources.book import Book
-from pledgebook.sources.outputs import JOURNAL
+from pledgebook.sources.outputs import CURRENT_LOADS, CURRENT_TABLES, JOURNAL
 
 
-def current(book: Book, table: inputs.RawTable) -> DataFrame:
-    """A raw table with only the latest row of each id."""
-    return latest_rows(book.read(table))
+def current(
+    book: Book,
+    table: inputs.RawTable,
+    slim: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """A raw table with only the latest row of each id.
+
+    The raw layer grows by a full copy every night. Once the current tables have been published,
+    only the loads that came later are merged in, and without any there is no shuffle at all.
+
+    Args:
+        slim: Shortens wide columns ahead of the shuffle. It must keep every row.
+    """
+    raw, published = book.read(table), CURRENT_TABLES[table]
+    if not book.warehouse.has_table(published):
+        return latest_rows(slim(raw))
+    merged = book.warehouse.read(CURRENT_LOADS).filter(F.col("table_name") == table.name)
+    stored, later = book.warehouse.read(published), rows_since(raw, merged)
+    return slim(stored) if later is None else latest_rows(slim(stored.unionByName(later)))
+
+
+def vehicle_texts(book: Book) -> DataFrame:
+    """The current attribute values that give a model, a VIN or a plate."""
+    values = current(book, inputs.FIELD_VALUES, vehicles.blank_other_texts)
+    return values.dropna(subset="field_value")
+
+
+def value_fill(book: Book) -> DataFrame:
+    """The current attribute values with ``is_filled`` in place of their possibly long text."""
+    return current(book, inputs.FIELD_VALUES, quality.fill_for_text)
 
 
 def contracts(book: Book) -> DataFrame:
@@ -74,7 +103,7 @@ def with_balance(book: Book, rows: DataFrame) -> DataFrame:
 
 def with_identity(book: Book, rows: DataFrame) -> DataFrame:
     """Add the pledge's VIN, plate and vehicle id."""
-    attributes = vehicles.subject_attributes(book.read(inputs.FIELD_VALUES))
+    attributes = vehicles.subject_attributes(vehicle_texts(book))
     return vehicles.with_identity(rows, current(book, inputs.SUBJECTS), attributes)
 
 

@@ -82,8 +82,7 @@ def custom_field_integrity(
 ) -> DataFrame:
     """Per custom field: how well it is filled, its double entries and its orphans."""
     book = Book(spark, data_dir, settings)
-    values = quality.value_fill(book.read(inputs.FIELD_VALUES))
-    return quality.field_integrity(values, views.current(book, inputs.SUBJECTS))
+    return quality.field_integrity(views.value_fill(book), views.current(book, inputs.SUBJECTS))
 
 
 def field_source_verdict(
@@ -95,8 +94,7 @@ def field_source_verdict(
     lines = landing.export_of(book, book.landing.newest_export_date(), dictionaries)
     checked = exports.check_lines(lines, dictionaries)
     fields, object_tables = (exports.typed_rows(checked, table) for table in dictionaries)
-    values = quality.value_fill(book.read(inputs.FIELD_VALUES))
-    return quality.field_verdicts(fields, object_tables, values)
+    return quality.field_verdicts(fields, object_tables, views.value_fill(book))
 
 
 def canonical_fill_report(

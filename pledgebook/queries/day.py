@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.config import Settings
-from pledgebook.functions.constants import constant_table
+from pledgebook.functions.expressions import constant_table
 from pledgebook.operators import journal
 from pledgebook.operators.frames import use_all_cores
 from pledgebook.plans import daily, preview, views

@@ -15,7 +15,7 @@ from pledgebook.operators.registry import Search
 from pledgebook.plans import canonical, marts, views
 from pledgebook.queries.defaults import DRY_RUN
 from pledgebook.sources.book import Book
-from pledgebook.sources.inputs import FIELD_VALUES, SUBJECTS
+from pledgebook.sources.inputs import SUBJECTS
 
 SAVED_SEARCHES = (
     Search("late_make", statuses=("overdue", "premarketing"), make="avrelo"),
@@ -35,7 +35,7 @@ def vehicle_attributes(
 ) -> DataFrame:
     """One row per pledged object with its model text, VIN and plate."""
     book = Book(spark, data_dir, settings)
-    attributes = vehicles.subject_attributes(book.read(FIELD_VALUES))
+    attributes = vehicles.subject_attributes(views.vehicle_texts(book))
     return vehicles.subjects_with_attributes(views.current(book, SUBJECTS), attributes)
 
 

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.config import Settings
 from pledgebook.operators import chains, loans, profiles
-from pledgebook.operators.quality import value_fill
 from pledgebook.plans import views
 from pledgebook.queries.defaults import DRY_RUN
 from pledgebook.sources.book import Book
-from pledgebook.sources.inputs import FIELD_VALUES, OPERATIONS, SUBJECTS
+from pledgebook.sources.inputs import OPERATIONS, SUBJECTS
 
 
 def renewal_detect(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
@@ -39,7 +38,7 @@ def renewal_discovery_report(
         views.contracts(book),
         views.current(book, OPERATIONS),
         views.current(book, SUBJECTS),
-        value_fill(book.read(FIELD_VALUES)),
+        views.value_fill(book),
         book.policy,
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.config import Settings
-from pledgebook.functions.money import MONEY, principal
+from pledgebook.functions.money import principal
 from pledgebook.functions.status import is_open, offset_days, status_at
 from pledgebook.queries.defaults import DRY_RUN
 from pledgebook.sources.book import Book
@@ -46,9 +46,9 @@ def stream_policy_deviations(
     spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN
 ) -> DataFrame:
     """Flag loans outside policy as inspections arrive, at most once per contract and day."""
-    details = F.from_json("payload", f"loan_amount {MONEY}, reason string")
-    flagged = loans.flag_deviations(Book(spark, data_dir, settings)).withColumn("details", details)
-    return flagged.select("contract_id", "event_date", "details.*", "idempotency_key")
+    return loans.flag_deviations(Book(spark, data_dir, settings)).select(
+        "contract_id", "event_date", "loan_amount", "reason", "idempotency_key"
+    )
 
 
 def stream_journal_dedup(

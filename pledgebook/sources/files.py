@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,44 +18,49 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._hadoop = self._jvm.org.apache.hadoop.fs
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = self._hadoop.Path
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system that holds a path, and the path as it wants it."""
         located = self._path_class(path)
         return located.getFileSystem(self._conf), located
 
     def exists(self, path: str) -> bool:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         return system.exists(located)
 
     def absolute_path(self, path: str) -> str:
         """The path from the root of its file system, without scheme or host."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         return system.makeQualified(located).toUri().getPath()
 
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder does not exist."""
-        system, located = self._locate(folder)
+        system, located = self.locate(folder)
         if not system.exists(located):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(located))
+        # Joined on the JVM side, a long listing crosses over to Python in one call.
+        paths = self._hadoop.FileUtil.stat2Paths(system.listStatus(located))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def make_folder(self, path: str) -> None:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         if not system.mkdirs(located):
             raise OSError(f"could not create {path}")
 
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a path that does not exist yet."""
-        system, located = self._locate(source)
+        system, located = self.locate(source)
         destination = self._path_class(target)
         system.mkdirs(destination.getParent())
         if system.exists(destination) or not system.rename(located, destination):
             raise OSError(f"could not rename {source} to {target}")
 
     def read_text(self, path: str) -> str:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         stream = system.open(located)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
@@ -63,7 +69,7 @@ class Files:
 
     def write_new_text(self, path: str, text: str) -> None:
         """Write a small file that must not exist yet."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         stream = system.create(located, False)
         try:
             stream.write(text.encode("utf-8"))

@@ -49,6 +49,9 @@ CURRENT_TABLES = {
     raw: Table(f"current_{raw.source_name.lower()}", raw.ddl, WriteMode.REPLACE)
     for raw in BOOK_TABLES
 }
+CURRENT_LOADS = Table(
+    "current_loads", "table_name string, loaded_at timestamp, row_count bigint", WriteMode.REPLACE
+)
 CONTRACT_HISTORY = Table(
     "contract_history",
     """contract_id bigint, version_no int, contract_state bigint, plan_close_date date,
@@ -155,18 +158,21 @@ LOAN_CARDS = Table(
     f"""contract_id bigint,
     header struct<
         contract_num string, loan_amount decimal(20,2), issue_date date, due_date date,
+        renewed boolean, renewed_date date,
         vehicle_id string, vehicle_make string, vehicle_model string, vin string, plate string>,
     status struct<
-        name string, offset_days int, next_action string, checklist string,
-        checklist_items array<string>>,
+        name string, offset_days int, cycle_day int, days_since_issue int, next_action string,
+        checklist string, checklist_items array<string>>,
     prices struct<
-        realization_price decimal(20,2), floor_price decimal(20,2), liquidity_class string>,
+        realization_price decimal(20,2), floor_price decimal(20,2), floor_pct decimal(12,4),
+        liquidity_class string>,
     inspection struct<
         assessment_id string, created_at timestamp, assessor string, vehicle_year bigint,
         base_price decimal(14,2), total_discount decimal(6,4), max_loan decimal(20,2),
         photos_path string,
         applied_factors array<struct<
             factor_id string, entered string, weight decimal(6,4), discount decimal(6,4)>>>,
+    synthetic_marker boolean,
     {_CARD_LISTS}""",
     WriteMode.REPLACE,
 )
@@ -202,6 +208,11 @@ LIVE_CONTRACTS = Table(
     WriteMode.UPSERT,
     key=("contract_id",),
 )
+FLAGGED_INSPECTIONS = Table(
+    "flagged_inspections",
+    """contract_id bigint, event_date date, assessment_id string, loan_amount decimal(20,2),
+    max_loan decimal(20,2), reason string, idempotency_key string""",
+)
 COUNTED_EVENTS = Table(
     "counted_events",
     "event_date date, event_type string, event_id string, contract_id bigint, event_ts timestamp",
@@ -226,7 +237,7 @@ CONFIRMED_PRESSES = Table(
     """press_id bigint, offer_id string, decision string, decided_at timestamp,
     confirmed_at timestamp""",
     WriteMode.UPSERT,
-    key=("press_id",),
+    key=("offer_id", "press_id"),
 )
 LIVE_DECISIONS = Table(
     "live_decisions",

@@ -7,16 +7,40 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.errors import ConfigError
+from pledgebook.sources.files import Files
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses, inside this application's part of the checkpoint folder."""
     application = spark.sparkContext.applicationId
-    return f"{_checkpoint_root(spark)}/pledgebook-{application}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_checkpoint_root(spark)}/pledgebook-{application}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that were made inside it.
+
+    Frames that were built in the block cannot be read after it.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for system, folder in map(Files(spark).locate, made):
+            system.delete(folder, True)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

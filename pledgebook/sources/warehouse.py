@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import date
 from typing import TypeVar
 
@@ -31,6 +32,9 @@ from pledgebook.sources.table import Table, WriteMode
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# A partition that gets more rows than this from one commit may be written by several tasks.
+ONE_FILE_ROWS = 200_000
+
 _COMPACTED = "-whole"
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -47,7 +51,10 @@ def side_by_side(
 ) -> list[Result]:
     """Run independent Spark actions at the same time, so that small ones leave no core idle."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in started]
 
 
@@ -167,11 +174,27 @@ class Warehouse:
             folder = f"{folder}/{table.partition_by}={partition}"
             rows, partition_columns = rows.drop(table.partition_by), []
         if table.cluster_by:
-            order = [*partition_columns, *table.cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            rows = _clustered(rows, table)
         rows.write.save(
             folder,
             format=table.file_format,
             partitionBy=partition_columns,
             **_FORMAT_OPTIONS[table.file_format],
         )
+
+
+def _clustered(rows: DataFrame, table: Table) -> DataFrame:
+    """Rows laid out for a partitioned table: one file per small partition, ranges for large ones.
+
+    A daily append is one small partition and a backfill is thousands of them. Left to adaptive
+    execution, which goes by bytes, one task would create all those files in turn.
+    """
+    sizes = rows.groupBy(table.partition_by).count()
+    partitions, largest = sizes.agg(F.count("*"), F.max("count")).first()
+    if not partitions:
+        return rows.limit(0)
+    order = [table.partition_by, *table.cluster_by]
+    if largest <= ONE_FILE_ROWS:
+        tasks = min(partitions, rows.sparkSession.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, table.partition_by).sortWithinPartitions(*order)
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.operators import journal
+from pledgebook.operators.joins import missing_from
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import LOAN_EVENTS
 from pledgebook.sources.outputs import COUNTED_EVENTS, JOURNAL, LIVE_EVENT_COUNTS
@@ -41,7 +42,7 @@ def count_events(book: Book) -> DataFrame:
         arrived = materialize(batch.distinct(), book.spark)
         days = arrived.agg(F.collect_set("event_date")).first()[0]
         known = book.warehouse.read(COUNTED_EVENTS).filter(F.col("event_date").isin(days))
-        new = arrived.join(known, "event_id", "anti")
+        new = missing_from(arrived, known, "event_id")
         counts = journal.event_counts(known.unionByName(new), list(LIVE_EVENT_COUNTS.key))
         return {COUNTED_EVENTS: new, LIVE_EVENT_COUNTS: counts}
 

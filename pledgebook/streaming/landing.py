@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from pledgebook.functions.clock import same_time_on, start_of_day
 from pledgebook.operators import exports
-from pledgebook.operators.frames import union_all, use_all_cores
-from pledgebook.plans.landing import landing_writes
+from pledgebook.operators.frames import union_all
+from pledgebook.plans.landing import checked_once, landing_writes
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import EXPORTED_TABLES, LANDING_LINES
 from pledgebook.sources.landing import EXPORTS, FileTree, LineTable, export_date, number_lines
 from pledgebook.sources.outputs import LANDED_FILES
-from pledgebook.sources.scratch import materialize
 from pledgebook.streaming.runner import Writes, run_stream
 
 
@@ -31,8 +30,8 @@ def land_exports(book: Book) -> DataFrame:
 
     def writes_for(batch: DataFrame) -> Writes:
         lines = batch if "line_id" in batch.columns else number_lines(batch)
-        checked = exports.check_lines(use_all_cores(exports.export_lines(lines)))
-        return landing_writes(materialize(checked, book.spark), loaded_at)
+        checked = checked_once(book, exports.export_lines(lines), EXPORTED_TABLES)
+        return landing_writes(checked, loaded_at)
 
     run_stream(book, "land_exports", arriving, writes_for)
     return landed_files(book)

@@ -9,14 +9,14 @@ from pledgebook.functions.clock import utc_date
 from pledgebook.functions.status import is_open
 from pledgebook.operators import alerts, assessments, journal, messages
 from pledgebook.operators.groups import first_per
-from pledgebook.operators.joins import salted_lookup
+from pledgebook.operators.joins import lookup
 from pledgebook.operators.snapshots import latest_rows
 from pledgebook.plans import views
 from pledgebook.plans.daily import alert_events
 from pledgebook.plans.runs import unsent
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import ASSESSMENTS, CONTRACTS, VEHICLE_CATALOG
-from pledgebook.sources.outputs import JOURNAL, LIVE_CONTRACTS, OUTBOX
+from pledgebook.sources.outputs import FLAGGED_INSPECTIONS, JOURNAL, LIVE_CONTRACTS, OUTBOX
 from pledgebook.sources.scratch import materialize
 from pledgebook.streaming.runner import Writes, run_stream
 
@@ -61,7 +61,7 @@ def raise_alerts(book: Book) -> DataFrame:
 
 
 def flag_deviations(book: Book) -> DataFrame:
-    """Judge each inspection of an open loan on its own; return the stored deviation events.
+    """Judge each inspection of an open loan on its own; return those that raised an event.
 
     The open loans and the catalog are taken as they stand when the stream starts.
     """
@@ -74,7 +74,7 @@ def flag_deviations(book: Book) -> DataFrame:
     )
 
     def writes_for(batch: DataFrame) -> Writes:
-        paired = salted_lookup(batch.distinct(), loans, ["contract_id"], "assessment_id")
+        paired = lookup(batch.distinct(), loans, ["contract_id"], "assessment_id")
         found = assessments.deviations(paired.filter(is_open()), catalog)
         dated = found.withColumn("event_date", utc_date("created_at"))
         due = first_per(dated, ["contract_id", "event_date"], assessments.ORDER)
@@ -84,7 +84,8 @@ def flag_deviations(book: Book) -> DataFrame:
         return {
             JOURNAL: journal.as_events(new, F.col("created_at"), payload),
             OUTBOX: messages.for_deviations(new, book.policy),
+            FLAGGED_INSPECTIONS: new,
         }
 
     run_stream(book, "flag_deviations", arriving, writes_for)
-    return book.warehouse.read(JOURNAL).filter(F.col("event_type") == journal.POLICY_DEVIATION)
+    return book.warehouse.read(FLAGGED_INSPECTIONS)

@@ -30,12 +30,12 @@ def route_offers(book: Book) -> DataFrame:
     recorded = book.read(OFFERS)
 
     def writes_for(batch: DataFrame) -> Writes:
-        requested = materialize(offers.unrecorded(batch, recorded), book.spark)
+        requested = offers.unrecorded(materialize(batch, book.spark), recorded)
         routed = materialize(LIVE_OFFERS.conform(offers.route_requests(requested, floors)))
         stored = book.warehouse.read(LIVE_OFFERS)
         displaced, kept = (stored.join(routed, "offer_id", how) for how in ("semi", "anti"))
         touched = routed.unionByName(displaced).select("contract_id").distinct()
-        board = offers.offer_board(routed.unionByName(kept))
+        board = offers.offer_board(routed.unionByName(kept.join(touched, "contract_id", "semi")))
         return {LIVE_OFFERS: routed, LIVE_OFFER_BOARD: touched.join(board, "contract_id", "left")}
 
     firsts = offers.first_offer_requests(book.stream(APP_REQUESTS))
@@ -52,13 +52,13 @@ def confirm_decisions(book: Book) -> DataFrame:
 
     def writes_for(batch: DataFrame) -> Writes:
         confirmed = materialize(CONFIRMED_PRESSES.conform(batch), book.spark)
-        others = book.warehouse.read(CONFIRMED_PRESSES).join(confirmed, "press_id", "anti")
-        decisions = offers.first_confirmed(confirmed.unionByName(others))
-        touched = confirmed.select("offer_id").distinct()
-        return {
-            CONFIRMED_PRESSES: confirmed,
-            LIVE_DECISIONS: decisions.join(touched, "offer_id", "semi"),
-        }
+        rivals = (
+            book.warehouse.read(CONFIRMED_PRESSES)
+            .join(confirmed.select("offer_id").distinct(), "offer_id", "semi")
+            .join(confirmed, "press_id", "anti")
+        )
+        decisions = offers.first_confirmed(confirmed.unionByName(rivals))
+        return {CONFIRMED_PRESSES: confirmed, LIVE_DECISIONS: decisions}
 
     paired = offers.pair_presses(book.stream(APP_REQUESTS))
     complete = paired.dropna(subset=["offer_id", "confirmed_at"])

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from pledgebook.sources.book import Book
-from pledgebook.sources.scratch import materialize
+from pledgebook.sources.scratch import scratch_scope
 from pledgebook.sources.table import Table, WriteMode
 
 Writes = Mapping[Table, DataFrame]
@@ -30,6 +30,11 @@ def run_stream(
 
     A batch is committed under its number, and the stream's progress is kept in the same warehouse.
     If Spark offers a batch again after a restart, its commit is found and it is passed over.
+
+    Args:
+        writes_for: Makes the writes of one batch. Reading a stateful batch updates the state, so
+            it must be read exactly once.
+        output_mode: ``update`` for a stream that keeps state.
     """
     warehouse = book.warehouse
 
@@ -37,12 +42,14 @@ def run_stream(
         # The query id changes if the progress is ever lost, so old numbers then mean nothing.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"{name}-{query_id}-{batch_id}"
-        # This runs the stream's stateful part in full, which a repeated batch needs too.
-        arrived = materialize(batch, book.spark)
         if not warehouse.has_label(label):
-            writes = writes_for(arrived)
-            warehouse.commit(writes, label)
+            with scratch_scope(book.spark):
+                writes = writes_for(batch)
+                warehouse.commit(writes, label)
             _compact_if_due(book, writes)
+        elif output_mode == "update":
+            # The tables have this batch already, but the state does not.
+            batch.write.format("noop").mode("append").save()
 
     interval = book.settings.stream_interval
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
