@@ -2,6 +2,7 @@
 
 Open a :class:`Book` on a folder of tables and hand it to a job in :mod:`pledgebook.plans` or
 :mod:`pledgebook.streaming`, or call a ready-made function from :mod:`pledgebook.queries`.
+``python -m pledgebook`` runs the same functions from the command line.
 """
 
 from pledgebook.config import FactorBand, Policy, Settings

@@ -134,7 +134,10 @@ class Policy:
     @classmethod
     def from_file(cls, path: str | Path) -> Policy:
         """Read overrides from a JSON object. An unknown key is an error, so typos are caught."""
-        values = json.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
+        try:
+            values = json.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
+        except (OSError, ValueError) as cause:
+            raise ConfigError(f"cannot read the policy in {path}: {cause}") from cause
         unknown = values.keys() - {setting.name for setting in fields(cls)}
         if unknown:
             raise ConfigError(f"unknown policy settings in {path}: {sorted(unknown)}")
@@ -143,14 +146,17 @@ class Policy:
 
 def _from_json(name: str, value: Any) -> Any:
     """Convert a JSON value to the type that the policy field of this name has."""
-    if name == "factor_bands":
-        return tuple(FactorBand(**band) for band in value)
-    if name == "digest_time_utc":
-        return time.fromisoformat(value)
     kind = type(getattr(Policy(), name))
     if kind is int and not isinstance(value, int):
         raise ConfigError(f"{name} must be a whole number, not {value!r}")
-    return kind(value)
+    if kind is tuple and not isinstance(value, list):
+        raise ConfigError(f"{name} must be a list, not {value!r}")
+    try:
+        if name == "factor_bands":
+            return tuple(FactorBand(**band) for band in value)
+        return time.fromisoformat(value) if kind is time else kind(value)
+    except (ArithmeticError, TypeError, ValueError) as cause:
+        raise ConfigError(f"{name} cannot be {value!r}: {cause}") from cause
 
 
 @dataclass(frozen=True)

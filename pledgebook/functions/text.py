@@ -3,12 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pledgebook.functions.expressions import first_that_applies
+
 # The characters that have Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Cyrillic in UTF-8 read as a one-byte code page, or in Windows-1251 read as Latin-1.
+_MISREAD_CYRILLIC = r"(?:[ÐÑРС][^\p{ASCII}А-я]){2}|[À-ÿ]{4}"
+# Latin and Cyrillic letters in one word, as when a look-alike slips into a VIN.
+_MIXED_WORD = r"[A-Za-z]\d*+\p{IsCyrillic}|\p{IsCyrillic}\d*+[A-Za-z]"
+
 _CSV_CELL = r',((?:"[^"]*+"?|[^,"]++)*+)'
 _CSV_QUOTED = r'"((?:[^"]++|"")*+)"?'
 
@@ -70,3 +77,14 @@ def csv_cells(line: Column) -> Column:
         lambda cell: F.replace(F.regexp_replace(cell, _CSV_QUOTED, "$1"), F.lit('""'), F.lit('"')),
     )
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
+def encoding_finding(text: Column) -> Column:
+    """What a text shows of the way it was decoded and typed; null if it is blank."""
+    findings = {
+        "ascii": F.octet_length(text) == F.length(text),
+        "lost_characters": text.contains("\N{REPLACEMENT CHARACTER}"),
+        "wrong_code_page": text.rlike(_MISREAD_CYRILLIC),
+        "mixed_alphabets": text.rlike(_MIXED_WORD),
+    }
+    return F.when(is_filled(text), first_that_applies(findings, "readable"))

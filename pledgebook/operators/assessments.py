@@ -13,7 +13,13 @@ from pledgebook.functions.expressions import first_that_applies
 from pledgebook.functions.factors import applied_factors, last_entered, summed_discount
 from pledgebook.functions.money import FRACTION, MONEY_TOTAL, principal, ratio, to_money
 from pledgebook.functions.status import offset_days
-from pledgebook.functions.text import clean_identifier, is_filled, small_integer, vehicle_id
+from pledgebook.functions.text import (
+    clean_identifier,
+    is_filled,
+    normalize_name,
+    small_integer,
+    vehicle_id,
+)
 from pledgebook.operators.catalog import with_entry_for_inspection
 from pledgebook.operators.groups import first_per, last_per, number_rows
 
@@ -86,6 +92,24 @@ def latest_assessments(assessments: DataFrame, *columns: str) -> DataFrame:
     return last_per(assessments.select("contract_id", *ORDER, *columns), ["contract_id"], ORDER)
 
 
+def compare_with_pledges(vehicles: DataFrame, assessments: DataFrame) -> DataFrame:
+    """The vehicle on each inspected contract beside the one that the assessor last saw."""
+    seen = latest_assessments(assessments, "vehicle_year", "vin", "make").select(
+        "contract_id",
+        "assessment_id",
+        "vehicle_year",
+        clean_identifier("vin").alias("inspected_vin"),
+        normalize_name("make").alias("inspected_make"),
+    )
+    verdicts = {
+        "other_vin": F.col("vin") != F.col("inspected_vin"),
+        "other_make": F.col("vehicle_make") != F.col("inspected_make"),
+        "vin_found": F.col("vin").isNull() & F.col("inspected_vin").isNotNull(),
+    }
+    paired = seen.join(vehicles.select("contract_id", "vin", "vehicle_make"), "contract_id")
+    return paired.withColumn("verdict", first_that_applies(verdicts, "no_conflict"))
+
+
 def with_valuation(
     loans: DataFrame, assessments: DataFrame, today: date, policy: Policy
 ) -> DataFrame:

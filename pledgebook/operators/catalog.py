@@ -106,13 +106,16 @@ def merge_sheets(catalog: DataFrame, accepted: DataFrame, now: datetime) -> Data
     """One row per model: its last accepted sheet row if it has one, else its last catalog row.
 
     A replaced model keeps its entry number, and new models are numbered after all others.
+    ``is_news`` tells whether a sheet says anything that the catalog does not say already.
     """
-    values = ["make", "model", *LENDING_TERMS, "remark", "price_source", "updated_at"]
+    content = ["make", "model", *LENDING_TERMS, "remark", "price_source"]
+    values = [*content, "updated_at"]
     stamped = accepted.withColumns({"price_source": F.lit("client"), "updated_at": F.lit(now)})
     old = _last_entry(with_reporting_types(catalog), "entry_no", "old")
     new = _last_entry(stamped.select("line_id", *values), "line_id", "new")
 
     is_kept = F.col("new").isNull()
+    is_same = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in content))
     actions = {"kept": is_kept, "inserted": F.col("old").isNull()}
     merged = old.join(new, MODEL_KEY, "full").select(
         *MODEL_KEY,
@@ -121,6 +124,7 @@ def merge_sheets(catalog: DataFrame, accepted: DataFrame, now: datetime) -> Data
             for name in values
         ],
         first_that_applies(actions, "replaced").alias("action"),
+        (~is_kept & ~is_same).alias("is_news"),
         "old.entry_no",
         "new.line_id",
     )

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from pledgebook.errors import SchemaMismatch
 from pledgebook.functions.expressions import constant, first_that_applies
@@ -129,6 +129,11 @@ def declared_type(type_code: Column, scale: Column) -> Column:
     )
 
 
+def _type_family(kind: DataType) -> str:
+    """A type's name without a decimal's precision or a timestamp's time zone."""
+    return kind.simpleString().partition("(")[0].removesuffix("_ntz")
+
+
 def compare_with_live(fingerprint_lines: DataFrame, live: Mapping[str, StructType]) -> DataFrame:
     """Per fingerprint and live table, the columns on which they disagree, and a verdict.
 
@@ -136,7 +141,7 @@ def compare_with_live(fingerprint_lines: DataFrame, live: Mapping[str, StructTyp
     table is wide.
     """
     live_columns = {
-        table: [f"{field.name} {field.dataType.simpleString().split('(')[0]}" for field in schema]
+        table: [f"{field.name} {_type_family(field.dataType)}" for field in schema]
         for table, schema in live.items()
     }
     cells = _cells(fingerprint_lines).withColumnRenamed("source_blob", "fingerprint")

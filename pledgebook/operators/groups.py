@@ -77,4 +77,5 @@ def split_by_group_size(
     sizes = rows.groupBy(*group).agg(F.count("*").alias("large_size"))
     size = F.col("large_size")
     marked = lookup(rows, materialize(sizes.filter(size > limit)), group, spread_by)
-    return marked.filter(size.isNull()).drop(size), marked.filter(size.isNotNull()).drop(size)
+    small, large = marked.filter(size.isNull()), marked.filter(size.isNotNull())
+    return small.select(*rows.columns), large.select(*rows.columns)

@@ -15,6 +15,7 @@ from pledgebook.operators.frames import shuffle_partitions, union_all
 from pledgebook.operators.groups import number_rows, split_by_group_size
 from pledgebook.operators.joins import missing_from
 
+IMPORT = "IMPORT"
 ALERT_SENT = "ALERT_SENT"
 STATUS_CHANGE = "STATUS_CHANGE"
 PRE_MARKETING_START = "PRE_MARKETING_START"

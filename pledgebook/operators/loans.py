@@ -90,14 +90,30 @@ def canonical_layout(loans: DataFrame) -> DataFrame:
     )
 
 
+def audit_due_dates(loans: DataFrame) -> DataFrame:
+    """How far past its last renewal payment each loan is due.
+
+    Status trusts the due date alone. If a renewal left it behind, a paying client looks late.
+    """
+    granted = F.datediff("plan_close_date", "payment_date")
+    return loans.dropna(subset="payment_date").select(
+        "contract_id",
+        F.col("plan_close_date").alias("due_date"),
+        "payment_date",
+        granted.alias("days_granted"),
+        "status",
+        (~(granted > 0).eqNullSafe(True)).alias("is_suspect"),
+    )
+
+
 def renewal_rate_flow(
     contracts: DataFrame, operations: DataFrame, since: date, today: date, policy: Policy
 ) -> DataFrame:
     """The renewed share of the contracts issued in a rolling year, month by month.
 
     Windows end on today's day of each month, from the month of ``since``. Dates are turned into
-    whole months before today, so a contract finds its twelve windows by counting, not by a range
-    join, and brings at most one number per month from the ledger.
+    whole months before today, so windows are found by counting and not by a range join. Contracts
+    that are alike in those months are counted together before they go to their twelve windows.
     """
     windows = (today.year - since.year) * 12 + today.month - since.month + 1
 
@@ -116,17 +132,24 @@ def renewal_rate_flow(
         .agg(F.collect_set("month").alias("paid_months"))
     )
     issued, window = F.col("issued"), F.col("window")
-    paid_inside = F.exists(
-        "paid_months", lambda month: month.between(window, window + WINDOW_MONTHS - 1)
-    )
-    counts = (
+    # A window that holds the issue holds a payment exactly if it holds the nearest on either side.
+    later = F.array_max(F.filter("paid_months", lambda month: month <= issued))
+    earlier = F.array_min(F.filter("paid_months", lambda month: month > issued))
+    alike = (
         contracts.withColumn("issued", months_back("contract_date"))
         .join(paid, "contract_id", "left")
-        .withColumn("window", F.explode(F.sequence(issued - WINDOW_MONTHS + 1, issued)))
+        .groupBy(
+            issued, is_reopened().alias("reopened"), later.alias("later"), earlier.alias("earlier")
+        )
+        .count()
+    )
+    paid_inside = (F.col("later") >= window) | (F.col("earlier") < window + WINDOW_MONTHS)
+    counts = (
+        alike.withColumn("window", F.explode(F.sequence(issued - WINDOW_MONTHS + 1, issued)))
         .groupBy("window")
         .agg(
-            F.count("*").alias("contracts"),
-            F.count_if(is_reopened() | paid_inside).alias("renewed"),
+            F.sum("count").alias("contracts"),
+            F.sum(F.when(F.col("reopened") | paid_inside, F.col("count"))).alias("renewed"),
         )
     )
     calendar = contracts.sparkSession.range(windows, numPartitions=1).toDF("window")

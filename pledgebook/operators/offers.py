@@ -195,17 +195,37 @@ def first_confirmed(presses: DataFrame) -> DataFrame:
     )
 
 
-def decide_offers(requests: DataFrame, offers: DataFrame) -> DataFrame:
-    """The decision row of every offer that was waiting and now has a confirmed press."""
+def _waiting_offers(offers: DataFrame) -> DataFrame:
+    """One row for each offer that no row has a decision for."""
     details = F.struct(
         "contract_id", "vehicle_id", "offer_date", "buyer_contact", "offer_amount", "message_id"
     )
-    waiting = (
+    return (
         offers.groupBy("offer_id")
         .agg(F.min(details).alias("offer"), F.count("decision").alias("decisions"))
         .filter(F.col("decisions") == 0)
         .select("offer_id", "offer.*")
     )
-    return waiting.join(first_confirmed(pair_presses(requests)), "offer_id").withColumn(
-        "ignored_presses", F.col("presses") - 1
+
+
+def decide_offers(requests: DataFrame, offers: DataFrame) -> DataFrame:
+    """The decision row of every offer that was waiting and now has a confirmed press."""
+    decided = _waiting_offers(offers).join(first_confirmed(pair_presses(requests)), "offer_id")
+    return decided.withColumn("ignored_presses", F.col("presses") - 1)
+
+
+def lost_decisions(requests: DataFrame, offers: DataFrame) -> DataFrame:
+    """The offers that go on waiting though the owner pressed, because no edit succeeded."""
+    unconfirmed = (
+        pair_presses(requests)
+        .groupBy("offer_id")
+        .agg(
+            F.count("*").alias("presses"),
+            F.max_by("decision", F.struct("decided_at", "press_id")).alias("last_decision"),
+            F.max("decided_at").alias("last_pressed_at"),
+            F.count("confirmed_at").alias("confirmed"),
+        )
+        .filter(F.col("confirmed") == 0)
+        .drop("confirmed")
     )
+    return _waiting_offers(offers).select("offer_id", "contract_id").join(unconfirmed, "offer_id")

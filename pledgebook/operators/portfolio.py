@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
 from pledgebook.functions.expressions import first_that_applies
-from pledgebook.functions.money import principal, ratio, total
-from pledgebook.functions.status import CLOSED, ON_SALE, SOLD
+from pledgebook.functions.money import from_cents, principal, ratio, total
+from pledgebook.functions.status import CLOSED, ON_SALE, SOLD, is_open
 
 MODEL = ["vehicle_make", "vehicle_model"]
 
@@ -56,6 +56,25 @@ def mart(vehicles: DataFrame, sale_prices: DataFrame, policy: Policy) -> DataFra
     )
 
 
+def cohorts(contracts: DataFrame, operations: DataFrame, policy: Policy) -> DataFrame:
+    """Per month of issue: what was lent, how those loans ended, and the interest they brought."""
+    earned = operations.groupBy(F.col("deposit_id").alias("contract_id")).agg(
+        F.sum(from_cents(F.col("op_perc_sum_main"))).alias("interest")
+    )
+    return (
+        contracts.join(earned, "contract_id", "left")
+        .groupBy(F.trunc("contract_date", "month").alias("issue_month"))
+        .agg(
+            F.count("*").alias("loans"),
+            total(principal()).alias("volume"),
+            F.count_if(is_open()).alias("still_open"),
+            *_redemption_record(policy),
+            total("interest").alias("interest_paid"),
+        )
+        .withColumn("interest_to_volume", ratio(F.col("interest_paid"), F.col("volume")))
+    )
+
+
 def makes_without_history(mart_rows: DataFrame) -> DataFrame:
     """The makes of which no loan has finished yet, so that nothing can be said about them."""
     return (

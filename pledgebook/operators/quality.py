@@ -11,10 +11,11 @@ from pledgebook.config import Policy
 from pledgebook.functions.expressions import all_that_apply, constant_table, first_that_applies
 from pledgebook.functions.money import ratio
 from pledgebook.functions.status import is_open
-from pledgebook.functions.text import is_filled
+from pledgebook.functions.text import encoding_finding, is_filled
 from pledgebook.operators.chains import with_predecessor
 from pledgebook.operators.groups import last_per
 from pledgebook.operators.loans import with_renewal
+from pledgebook.sources.inputs import LINEAGE_TYPES
 from pledgebook.sources.scratch import materialize
 
 ANOMALIES = (
@@ -182,3 +183,45 @@ def fill_report(vehicles: DataFrame) -> DataFrame:
 
     lines = F.array(*[line(scope, column) for scope in scopes for column in columns])
     return vehicles.agg(lines.alias("lines")).select(F.inline("lines"))
+
+
+def _text_columns(raw: DataFrame) -> list[str]:
+    return [name for name, kind in raw.dtypes if kind == "string" and name not in LINEAGE_TYPES]
+
+
+def findings_for_texts(raw: DataFrame) -> DataFrame:
+    """A raw table with what each text shows of its encoding in place of the text."""
+    return raw.withColumns({name: encoding_finding(F.col(name)) for name in _text_columns(raw)})
+
+
+def count_findings(judged: DataFrame) -> DataFrame:
+    """Per text column and finding of :func:`findings_for_texts`: how many, and a row to look at."""
+    row_id = judged.columns[0]
+    return (
+        judged.unpivot(row_id, _text_columns(judged), "column_name", "finding")
+        .dropna(subset="finding")
+        .groupBy("column_name", "finding")
+        .agg(F.count("*").alias("texts"), F.min(row_id).alias("first_row_id"))
+    )
+
+
+def check_reference(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """One row that counts how often a column names no parent, or one that does not exist.
+
+    Children are counted per parent before the join, so a parent of very many is one row in it. A
+    parent's id is its first column.
+    """
+    named = children.groupBy(F.col(column).alias("id")).count()
+    known = parents.select(F.col(parents.columns[0]).alias("id"), F.lit(True).alias("is_known"))
+    is_null, rows = F.col("id").isNull(), F.col("count")
+    is_broken = ~is_null & F.col("is_known").isNull()
+    return (
+        named.join(known, "id", "left")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(is_null, rows).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(is_broken, rows).otherwise(0)).alias("broken_rows"),
+            F.count_if(is_broken).alias("missing_ids"),
+        )
+        .dropna(subset="row_count")
+    )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from pledgebook.operators import balances, quality
 from pledgebook.operators.assessments import inspection_worklist
-from pledgebook.operators.frames import as_metrics, with_every_label
+from pledgebook.operators.frames import as_metrics, union_all, with_every_label
 from pledgebook.plans import views
 from pledgebook.plans.runs import labelled, report, tally
 from pledgebook.sources.book import Book
-from pledgebook.sources.inputs import ASSESSMENTS, OPERATIONS
+from pledgebook.sources.inputs import ASSESSMENTS, BOOK_TABLES, OPERATIONS, REFERENCES
 from pledgebook.sources.landing import SCREEN_BALANCES
 from pledgebook.sources.outputs import RUN_REPORTS, UNREADABLE_BALANCES
 from pledgebook.sources.scratch import materialize
@@ -73,3 +73,27 @@ def reconcile_closed_interest(book: Book) -> DataFrame:
         {RUN_REPORTS: report(book, "reconcile_closed_interest", tally(tested, outcome))}
     )
     return tested
+
+
+def audit_encodings(book: Book) -> DataFrame:
+    """Per text column of every raw table, how its texts came through the export's character set."""
+    return union_all(
+        quality.count_findings(views.current(book, table, quality.findings_for_texts)).select(
+            F.lit(table.name).alias("table_name"), "*"
+        )
+        for table in BOOK_TABLES
+    )
+
+
+def audit_references(book: Book) -> DataFrame:
+    """Per link between two raw tables, the rows that point nowhere."""
+    tables = {table: views.current(book, table) for table in BOOK_TABLES}
+    return union_all(
+        quality.check_reference(tables[child], column, tables[parent]).select(
+            F.lit(child.name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(parent.name).alias("parent_table"),
+            "*",
+        )
+        for child, column, parent in REFERENCES
+    )

@@ -7,15 +7,19 @@ leave an event without its message or the other way about.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.errors import ConfigError
-from pledgebook.functions.clock import is_stale, same_time_on
+from pledgebook.functions.clock import is_stale, same_time_on, utc_date
+from pledgebook.functions.expressions import constant_table
 from pledgebook.operators import alerts, assessments, journal, messages, pricing
+from pledgebook.operators.groups import first_per
+from pledgebook.operators.joins import missing_from
 from pledgebook.operators.offers import with_offer_summary
 from pledgebook.operators.registry import cycle_day
 from pledgebook.plans import views
@@ -63,6 +67,16 @@ class DaySummary:
     duration_ms: int
 
 
+def summary_table(spark: SparkSession, attempts: Sequence[DaySummary]) -> DataFrame:
+    """One row for each attempt at a day, numbered from 1."""
+    return constant_table(
+        spark,
+        [{"attempt": number, **asdict(summary)} for number, summary in enumerate(attempts, 1)],
+        """attempt int, contracts_processed bigint, is_stale boolean, events_written bigint,
+        events_skipped bigint, journal_events bigint, price_rows bigint, duration_ms bigint""",
+    )
+
+
 def loans_of_the_day(book: Book) -> DataFrame:
     """The open loans with everything that the day's alerts, deviations and prices need."""
     loans = with_offer_summary(views.with_prices(book, views.open_loans(book)), book.read(OFFERS))
@@ -89,12 +103,9 @@ def raise_alerts(book: Book, loans: DataFrame, first_day: date, last_day: date)
     logged = views.journal_between(book, first_day, last_day)
     checked = materialize(journal.with_already_logged(due, logged))
     new = checked.filter(~F.col("already_logged"))
-    book.warehouse.commit(
-        {
-            JOURNAL: alert_events(book, new),
-            OUTBOX: unsent(book, messages.for_alerts(new, book.policy)),
-        }
-    )
+    if not new.isEmpty():
+        notices = unsent(book, messages.for_alerts(new, book.policy))
+        book.warehouse.commit({JOURNAL: alert_events(book, new), OUTBOX: notices})
     return checked
 
 
@@ -117,12 +128,9 @@ def flag_deviations(book: Book, loans: DataFrame) -> DataFrame:
     logged = views.journal_between(book, book.today, book.today)
     checked = materialize(journal.with_already_logged(deviations_today(book, loans), logged))
     new = checked.filter(~F.col("already_logged"))
-    book.warehouse.commit(
-        {
-            JOURNAL: journal.as_events(new, F.lit(book.now), ["reason", "assessment_id", "excess"]),
-            OUTBOX: messages.for_deviations(new, book.policy),
-        }
-    )
+    if not new.isEmpty():
+        events = journal.as_events(new, F.lit(book.now), ["reason", "assessment_id", "excess"])
+        book.warehouse.commit({JOURNAL: events, OUTBOX: messages.for_deviations(new, book.policy)})
     return checked
 
 
@@ -156,8 +164,26 @@ def send_digest(book: Book, figures: DataFrame) -> None:
 
 def append_events(book: Book, events: DataFrame) -> None:
     """Store those events, at most one per idempotency key, whose key the stored journal lacks."""
-    new = journal.unstored(events, book.warehouse.read(JOURNAL))
-    book.warehouse.commit({JOURNAL: journal.with_event_date(new)})
+    if book.warehouse.has_table(JOURNAL):
+        events = materialize(journal.unstored(events, book.warehouse.read(JOURNAL)))
+    if not events.isEmpty():
+        book.warehouse.commit({JOURNAL: journal.with_event_date(events)})
+
+
+def journal_imports(book: Book) -> DataFrame:
+    """Open the history of each contract that has no import event yet, and return those events.
+
+    The event is dated by the first load that held the contract. It sends no message.
+    """
+    loads = book.read(CONTRACTS).selectExpr("contract_id", "loaded_at", "filial_id AS branch")
+    imports = views.journal(book).filter(F.col("event_type") == journal.IMPORT)
+    new = missing_from(first_per(loads, ["contract_id"], ["loaded_at"]), imports, "contract_id")
+    dated = new.withColumn("event_date", utc_date("loaded_at"))
+    keyed = journal.with_key(dated, journal.IMPORT, "event_date")
+    events = materialize(journal.as_events(keyed, F.col("loaded_at"), ["branch"]))
+    if not events.isEmpty():
+        book.warehouse.commit({JOURNAL: events})
+    return events
 
 
 def run_day(book: Book) -> DaySummary:

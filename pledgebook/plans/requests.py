@@ -22,8 +22,10 @@ from pledgebook.sources.scratch import materialize
 
 
 def _not_yet_refused(book: Book, kind: str) -> DataFrame:
+    """The distinct requests of a kind. Copies go first, so that no join meets a heap of them."""
     requests = book.read(APP_REQUESTS).filter(F.col("kind") == kind)
-    return requests.join(book.warehouse.read(REFUSED_REQUESTS), "request_id", "anti")
+    distinct = first_per(requests, ["request_id"], ["received_at"])
+    return distinct.join(book.warehouse.read(REFUSED_REQUESTS), "request_id", "anti")
 
 
 def _not_yet_journaled(book: Book, rows: DataFrame, event_type: str, occasion: str) -> DataFrame:
@@ -87,10 +89,8 @@ def record_offers(book: Book) -> DataFrame:
     new = offers.unrecorded(offers.first_offer_requests(unhandled), book.read(OFFERS))
     routed = materialize(offers.route_requests(materialize(new), views.floors(book)))
 
-    refused = (
-        unhandled.dropDuplicates(["request_id"])
-        .join(routed, "request_id", "anti")
-        .withColumn("verdict", F.coalesce(offers.offer_fault(), F.lit("offer_already_recorded")))
+    refused = unhandled.join(routed, "request_id", "anti").withColumn(
+        "verdict", F.coalesce(offers.offer_fault(), F.lit("offer_already_recorded"))
     )
     undecided = dict.fromkeys(["decision", "decided_by", "decided_at", "message_id"], F.lit(None))
     received = _not_yet_journaled(

@@ -5,3 +5,44 @@ a dry run on a fixed date: see :data:`pledgebook.queries.defaults.DRY_RUN`.
 
 ``sql/`` states the same results in DuckDB's SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+Query = Callable[..., DataFrame]
+
+TOPICS = (
+    "ingest",
+    "raw_layer",
+    "data_quality",
+    "loans",
+    "renewals",
+    "catalogs",
+    "inspections",
+    "accruals",
+    "realization",
+    "day",
+    "portfolio",
+    "streams",
+)
+
+
+def public_functions(module: ModuleType) -> dict[str, Query]:
+    """The functions that a module defines for others to call, in its order."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {name: query for module in modules for name, query in public_functions(module).items()}

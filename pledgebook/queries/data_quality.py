@@ -104,3 +104,17 @@ def canonical_fill_report(
     book = Book(spark, data_dir, settings)
     coded = views.with_state_code(book, views.contracts(book))
     return quality.fill_report(views.with_vehicle(book, coded))
+
+
+def text_encoding_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN
+) -> DataFrame:
+    """Find texts garbled by a wrong character set, or typed in two alphabets, in every column."""
+    return audits.audit_encodings(Book(spark, data_dir, settings))
+
+
+def broken_references(
+    spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN
+) -> DataFrame:
+    """For each link between the raw tables, how many rows name a parent that does not exist."""
+    return audits.audit_references(Book(spark, data_dir, settings))

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.config import Settings
-from pledgebook.functions.expressions import constant_table
 from pledgebook.operators import journal
-from pledgebook.operators.frames import use_all_cores
 from pledgebook.plans import daily, preview, views
 from pledgebook.queries.defaults import DRY_RUN
 from pledgebook.sources.book import Book
@@ -27,15 +24,7 @@ def daily_run(
 ) -> DataFrame:
     """Run the whole day, then again to show that a rerun adds nothing; one row per attempt."""
     book = Book(spark, data_dir, settings)
-    summaries = [
-        {"attempt": attempt, **asdict(daily.run_day(book))} for attempt in range(1, attempts + 1)
-    ]
-    return constant_table(
-        spark,
-        summaries,
-        """attempt int, contracts_processed bigint, is_stale boolean, events_written bigint,
-        events_skipped bigint, journal_events bigint, price_rows bigint, duration_ms bigint""",
-    )
+    return daily.summary_table(spark, [daily.run_day(book) for _ in range(attempts)])
 
 
 def daily_alerts(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
@@ -109,9 +98,15 @@ def journal_append_dedup(
     return stored.join(batch.select("idempotency_key", "dropped_rows"), "idempotency_key")
 
 
+def import_events(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
+    """Journal the arrival of every contract whose history does not start with one yet."""
+    events = daily.journal_imports(Book(spark, data_dir, settings))
+    return events.select("contract_id", "event_date", "idempotency_key")
+
+
 def event_feed(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
     """Each loan's history in order, with the essential fields of the events' payloads."""
-    return journal.event_feed(use_all_cores(views.journal(Book(spark, data_dir, settings))))
+    return journal.event_feed(views.journal(Book(spark, data_dir, settings)))
 
 
 def event_type_counts(

@@ -57,6 +57,15 @@ def latest_inspections(
     )
 
 
+def inspected_vehicles(
+    spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN
+) -> DataFrame:
+    """What inspections add to a pledge, its year and often its VIN, and where they contradict."""
+    book = Book(spark, data_dir, settings)
+    vehicles = views.with_vehicle(book, views.contracts(book))
+    return assessments.compare_with_pledges(vehicles, book.read(ASSESSMENTS))
+
+
 def assessment_discount_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pledgebook.operators import offers, portfolio, sketches
 from pledgebook.plans import marts, models, views
 from pledgebook.queries.defaults import DRY_RUN
 from pledgebook.sources.book import Book
-from pledgebook.sources.inputs import OFFERS
+from pledgebook.sources.inputs import OFFERS, OPERATIONS
 
 
 def portfolio_mart(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
@@ -17,6 +17,12 @@ def portfolio_mart(spark: SparkSession, data_dir: str, settings: Settings = DRY_
     return marts.build_portfolio_mart(Book(spark, data_dir, settings))
 
 
+def issue_cohorts(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
+    """Loans by month of issue, to see whether newer lending redeems and earns like older."""
+    book = Book(spark, data_dir, settings)
+    return portfolio.cohorts(views.contracts(book), views.current(book, OPERATIONS), book.policy)
+
+
 def nonredemption_reconcile(
     spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN
 ) -> DataFrame:

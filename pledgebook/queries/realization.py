@@ -9,7 +9,7 @@ from pledgebook.operators import offers
 from pledgebook.plans import daily, marts, requests, views
 from pledgebook.queries.defaults import DRY_RUN
 from pledgebook.sources.book import Book
-from pledgebook.sources.inputs import OFFERS
+from pledgebook.sources.inputs import APP_REQUESTS, OFFERS
 
 _ROUTED_OFFER = [
     "offer_id",
@@ -76,6 +76,12 @@ def offer_decisions(spark: SparkSession, data_dir: str, settings: Settings = DRY
     )
 
 
+def lost_decisions(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
+    """Offers that the owner believes decided, but whose presses were never confirmed."""
+    book = Book(spark, data_dir, settings)
+    return offers.lost_decisions(book.read(APP_REQUESTS), book.read(OFFERS))
+
+
 def offers_against_floor(
     spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,17 +31,32 @@ def renewal_detect(spark: SparkSession, data_dir: str, settings: Settings = DRY_
     )
 
 
-def renewal_discovery_report(
+def renewal_due_date_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN
 ) -> DataFrame:
-    """Named counts of both ways to renew, by the policy's renewal codes, and of missing VINs."""
-    book = Book(spark, data_dir, settings)
+    """Check on every open loan renewed by payment that the renewal really moved its due date."""
+    return loans.audit_due_dates(views.open_loans(Book(spark, data_dir, settings)))
+
+
+def renewal_discovery_report(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DRY_RUN,
+    renewal_codes: Sequence[int] | None = None,
+) -> DataFrame:
+    """Named counts of both ways to renew, and of missing VINs.
+
+    Give other renewal codes than the policy's to try them out. An empty list is an error.
+    """
+    book, policy = Book(spark, data_dir, settings), settings.policy
+    if renewal_codes is not None:
+        policy = replace(policy, renewal_codes=tuple(renewal_codes))
     return profiles.renewal_report(
         views.contracts(book),
         views.current(book, OPERATIONS),
         views.current(book, SUBJECTS),
         views.value_fill(book),
-        book.policy,
+        policy,
     )
 
 

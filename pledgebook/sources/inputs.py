@@ -95,6 +95,16 @@ PLEDGE_TYPES = RawTable.of("DEPOSIT_TYPES", "id bigint, code string")
 BOOK_TABLES = (CONTRACTS, TERMS, SUBJECTS, FIELD_VALUES, OPERATIONS, STATES)
 EXPORTED_TABLES = (*BOOK_TABLES, FIELDS, OBJECT_TABLES, PLEDGE_TYPES)
 
+# Each column that holds the id of a row in another table, with that table.
+REFERENCES = (
+    (CONTRACTS, "contract_state", STATES),
+    (CONTRACTS, "id_prev_contract", CONTRACTS),
+    (TERMS, "contract_id", CONTRACTS),
+    (SUBJECTS, "id_contract", CONTRACTS),
+    (FIELD_VALUES, "id_obj", SUBJECTS),
+    (OPERATIONS, "deposit_id", CONTRACTS),
+)
+
 LANDING_LINES = Table("landing_lines", "line_id bigint, source_blob string, line_text string")
 
 VEHICLE_CATALOG = Table(

@@ -81,7 +81,8 @@ class Warehouse:
 
     def compact(self, table: Table) -> None:
         """Write a table's rows anew as one commit, after which readers skip the earlier ones."""
-        self._publish(self._next_id() + _COMPACTED, {table: self.read(table)})
+        if self.has_table(table):
+            self._publish(self._next_id() + _COMPACTED, {table: self.read(table)})
 
     def has_label(self, label: str) -> bool:
         return label in self._commits().values()
