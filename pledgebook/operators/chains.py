@@ -18,16 +18,15 @@ VIN_LENGTH = 17
 MIN_PLATE_LENGTH = 6
 
 
-def _links(contracts: DataFrame, *carried: Column) -> DataFrame:
-    return contracts.select(
-        F.col("contract_id").alias("node"), F.col("id_prev_contract").alias("parent"), *carried
-    )
+def _as_nodes(contracts: DataFrame) -> DataFrame:
+    return contracts.withColumnsRenamed({"contract_id": "node", "id_prev_contract": "parent"})
 
 
-def _walk(contracts: DataFrame, **inherited: Column) -> DataFrame:
-    """Per contract, the ``length`` of its line and the farthest value of each given column."""
-    links = _links(contracts, *[value.alias(name) for name, value in inherited.items()])
-    return walk_to_roots(links, list(inherited)).withColumnRenamed("node", "contract_id")
+def _walk(contracts: DataFrame, kept: list[str], **inherited: Column) -> DataFrame:
+    """Per contract: the kept columns, its line's ``length`` and the farthest of each value."""
+    values = [value.alias(name) for name, value in inherited.items()]
+    nodes = _as_nodes(contracts.select("contract_id", "id_prev_contract", *kept, *values))
+    return walk_to_roots(nodes, list(inherited)).withColumnRenamed("node", "contract_id")
 
 
 def with_predecessor(contracts: DataFrame, facts: DataFrame) -> DataFrame:
@@ -73,14 +72,14 @@ def capped_lengths(contracts: DataFrame, cap: int) -> DataFrame:
 
     Paths are built by doubling, so the work grows with the logarithm of the cap.
     """
-    links = materialize(_links(contracts, F.lit(1).alias("length"), is_open().alias("is_open")))
-    paths = links
+    nodes = _as_nodes(contracts.select("contract_id", "id_prev_contract", "contract_state"))
+    paths = steps = materialize(nodes.withColumn("length", F.lit(1)))
     for digit in f"{cap:b}"[1:]:
         paths = jump(paths, paths)
-        paths = materialize(jump(paths, links) if digit == "1" else paths)
+        paths = materialize(jump(paths, steps) if digit == "1" else paths)
     return paths.groupBy(F.col("length").alias("chain_length")).agg(
         F.count("*").alias("contracts"),
-        F.count_if("is_open").alias("open_contracts"),
+        F.count_if(is_open()).alias("open_contracts"),
         F.count("parent").alias("saturated"),
     )
 
@@ -89,7 +88,7 @@ def chain_positions(contracts: DataFrame) -> DataFrame:
     """Each contract's place in its chain, the chain's first contract, and how the walk ended."""
     start = F.struct("contract_id", "contract_date", is_reopened().alias("is_broken"))
     ends = {"cycle": F.col("root").isNull(), "broken": F.col("root.is_broken")}
-    return _walk(contracts, root=start).select(
+    return _walk(contracts, [], root=start).select(
         "contract_id",
         first_that_applies(ends, "root").alias("chain_end"),
         F.col("root.contract_id").alias("root_id"),
@@ -100,7 +99,8 @@ def chain_positions(contracts: DataFrame) -> DataFrame:
 
 def chain_summaries(contracts: DataFrame) -> DataFrame:
     """Each chain of two or more contracts as one loan, from its root to its farthest member."""
-    members = contracts.join(_walk(contracts, root_id=F.col("contract_id")), "contract_id")
+    facts = ["contract_state", "contract_date", "plan_close_date", "deposit_sum"]
+    members = _walk(contracts, facts, root_id=F.col("contract_id"))
     chains = (
         members.dropna(subset="root_id")
         .groupBy("root_id")
@@ -130,12 +130,10 @@ def inherited_vehicles(vehicles: DataFrame) -> DataFrame:
 
     A VIN anywhere in the line beats a surrogate id. In or behind a cycle a contract keeps its own.
     """
-    own = materialize(vehicles.select("contract_id", "id_prev_contract", "vin", "vehicle_id"))
     identity = F.struct("contract_id", "vehicle_id")
-    with_any_id = F.when(F.col("vehicle_id").isNotNull(), identity)
-    lines = _walk(own, by_vin=F.when(F.col("vin").isNotNull(), identity), by_any=with_any_id)
-    donor = F.coalesce("by_vin", "by_any", with_any_id)
-    return own.join(lines, "contract_id").select(
+    with_vin, with_any = (F.when(F.col(x).isNotNull(), identity) for x in ("vin", "vehicle_id"))
+    donor = F.coalesce("by_vin", "by_any", with_any)
+    return _walk(vehicles, ["vin", "vehicle_id"], by_vin=with_vin, by_any=with_any).select(
         "contract_id",
         F.col("vehicle_id").alias("own_vehicle_id"),
         donor["contract_id"].alias("donor_id"),

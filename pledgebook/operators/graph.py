@@ -1,8 +1,7 @@
 """Walks and groups over links between rows, at any depth, in logarithmically many passes.
 
 Every pass is written to a scratch table, which keeps plans short and lets a job survive the loss
-of executors. Both sides of each join are read from such tables and shuffled afresh. That is the
-shape adaptive execution needs to split the partition of a node that very many others point at.
+of executors. Every join is a :func:`lookup`, since very many nodes may point at the same one.
 """
 
 from __future__ import annotations
@@ -13,66 +12,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.operators.frames import union_all
+from pledgebook.operators.joins import lookup, may_broadcast
 from pledgebook.sources.scratch import materialize
 
-JUMPS_PER_PASS = 3
+# Against a broadcast table a jump costs no shuffle, so one pass can make several.
+JUMPS_PER_BROADCAST = 7
 
 
-def jump(paths: DataFrame, onward: DataFrame, inherited: Sequence[str] = ()) -> DataFrame:
+def _by_start(onward: DataFrame, inherited: Sequence[str]) -> DataFrame:
+    ahead = F.struct("parent", "length", *inherited)
+    return onward.select(F.col("node").alias("parent"), ahead.alias("ahead"))
+
+
+def jump(
+    paths: DataFrame, onward: DataFrame, inherited: Sequence[str] = (), times: int = 1
+) -> DataFrame:
     """Extend each path by the path of ``onward`` that starts where it stops.
 
     A path starts at ``node``, covers ``length`` nodes and stops before ``parent``. Afterwards
     ``parent`` is null if it was null or names no node, and each inherited column holds its value
-    farthest along the path.
+    farthest along the path. Other columns are kept.
     """
-    ahead = onward.select(
-        F.col("node").alias("target"), F.struct("parent", "length", *inherited).alias("ahead")
-    )
-    # A finished path looks itself up, since null keys would all meet in one partition.
-    joined = paths.withColumn("target", F.coalesce("parent", "node")).join(ahead, "target", "left")
-    more = F.when(F.col("parent").isNotNull(), F.col("ahead"))
-    return joined.withColumns(
-        {
-            "parent": more["parent"],
-            "length": F.col("length") + F.coalesce(more["length"], F.lit(0)),
-            **{name: F.coalesce(more[name], name) for name in inherited},
-        }
-    ).select(*paths.columns)
+    extended = {
+        "parent": "ahead.parent",
+        "length": "length + coalesce(ahead.length, 0)",
+        **{name: f"coalesce(ahead.{name}, {name})" for name in inherited},
+    }
+    columns = [f"{extended.get(name, name)} AS {name}" for name in paths.columns]
+    ahead = _by_start(onward, inherited)
+    for _ in range(times):
+        paths = lookup(paths, ahead, ["parent"], "node").selectExpr(*columns)
+    return paths
 
 
-def walk_to_roots(nodes: DataFrame, inherited: Sequence[str]) -> DataFrame:
-    """Follow ``parent`` from every ``node`` until it is null or names no node.
-
-    Returns ``node``, the ``length`` of its line (itself and its ancestors) and, for each inherited
-    column, the non-null value that lies farthest up the line. A walk that runs into a cycle has
-    no end, and all of these are null.
+def _extend_fully(paths: DataFrame, inherited: Sequence[str]) -> DataFrame:
+    """Paths of one node each, extended until only those that go in circles have a ``parent``.
 
     This is pointer jumping: each pass multiplies the distance covered, and only unfinished paths
     take part in the next one.
     """
-    pending = materialize(nodes.select("node", "parent", F.lit(1).alias("length"), *inherited))
     is_finished = F.col("parent").isNull()
-    finished = [pending.filter(is_finished)]
-    everything, pending, reach = pending, pending.filter(~is_finished), 1
+    finished: list[DataFrame] = []
+    latest, reach = materialize(paths), 1
     while True:
-        extended = pending
-        for _ in range(JUMPS_PER_PASS):
-            extended = jump(extended, everything, inherited)
-        extended = materialize(extended)
-        reach *= JUMPS_PER_PASS + 1
-        everything = union_all([*finished, extended])
-        finished.append(extended.filter(is_finished))
-        pending = extended.filter(~is_finished)
-
-        left, longest = extended.agg(
+        everything = union_all([*finished, latest])
+        jumps = JUMPS_PER_BROADCAST if may_broadcast(_by_start(everything, inherited)) else 1
+        finished.append(latest.filter(is_finished))
+        latest = materialize(jump(latest.filter(~is_finished), everything, inherited, jumps))
+        reach *= jumps + 1
+
+        left, longest = latest.agg(
             F.count("parent"), F.max(F.when(is_finished, F.col("length")))
         ).first()
         # A line has ancestors of every shorter length. So if none came near the reach, no longer
-        # one exists, and whatever is still pending goes in circles.
+        # one exists, and whatever is still unfinished goes in circles.
         if left == 0 or (longest or 1) < reach - 1:
-            break
-    ended = union_all(finished).drop("parent")
-    return ended.unionByName(pending.select("node"), allowMissingColumns=True)
+            return union_all([*finished, latest])
+
+
+def walk_to_roots(nodes: DataFrame, inherited: Sequence[str]) -> DataFrame:
+    """Follow ``parent`` from every ``node`` until it is null or names no node.
+
+    In place of ``parent`` a node gets the ``length`` of its line, which is itself and its
+    ancestors. Each inherited column gets the non-null value that lies farthest up the line. A walk
+    that runs into a cycle has no end, and all of these are null.
+
+    Only nodes that have a child are walked pass by pass. The rest, nearly all, take one last jump.
+    """
+    start = materialize(nodes.withColumn("length", F.lit(1)))
+    parents = start.select(F.col("parent").alias("node")).distinct()
+    inner = start.select("node", "parent", "length", *inherited).join(parents, "node", "semi")
+    walked = jump(start, _extend_fully(inner, inherited), inherited)
+    has_ended = F.col("parent").isNull()
+    return walked.withColumns(
+        {name: F.when(has_ended, F.col(name)) for name in ("length", *inherited)}
+    ).drop("parent")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -89,13 +103,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), "b")
     hooks = ends.groupBy("node").agg(F.nullif(F.min("b"), F.col("node")).alias("parent"))
-    roots = walk_to_roots(hooks.withColumn("root", F.col("node")), ["root"]).drop("length")
+    trees = walk_to_roots(hooks.withColumn("root", F.col("node")), ["root"])
+    roots = materialize(trees.select("node", "root"))
 
-    between_roots = links
+    between_roots = links.withColumn("link", F.xxhash64("a", "b"))
     for end in ("a", "b"):
-        relabelled = between_roots.join(roots.withColumnRenamed("node", end), end)
+        relabelled = lookup(between_roots, roots.withColumnRenamed("node", end), [end], "link")
         between_roots = relabelled.withColumn(end, F.col("root")).drop("root")
     merged = connected_components(between_roots).withColumnRenamed("node", "root")
-    return roots.join(merged, "root", "left").select(
-        "node", F.coalesce("component", "root").alias("component")
+    return materialize(
+        lookup(roots, merged, ["root"], "node").select(
+            "node", F.coalesce("component", "root").alias("component")
+        )
     )

@@ -13,7 +13,8 @@ from pledgebook.operators.frames import estimated_bytes, shuffle_partitions
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
 
-def _may_broadcast(rows: DataFrame) -> bool:
+def may_broadcast(rows: DataFrame) -> bool:
+    """Whether a frame is known to be small. The result of a join never is."""
     return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
@@ -22,7 +23,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by:
 
     The table is broadcast if its size allows. Beyond the limit the join is salted.
     """
-    if _may_broadcast(per_key):
+    if may_broadcast(per_key):
         return rows.join(F.broadcast(per_key), list(keys), "left")
     return salted_lookup(rows, per_key, keys, spread_by)
 
@@ -48,6 +49,6 @@ def missing_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     history, which is scanned but not shuffled.
     """
     offered, known = rows.select(key), stored.select(key)
-    if not _may_broadcast(known) and _may_broadcast(offered):
+    if not may_broadcast(known) and may_broadcast(offered):
         known = known.join(F.broadcast(offered), key, "semi")
     return rows.join(known.distinct(), key, "anti")

@@ -5,12 +5,19 @@ from collections import Counter
 
 import pytest
 
+from pledgebook.operators import joins
 from pledgebook.operators.chains import capped_lengths
 from pledgebook.operators.graph import connected_components, walk_to_roots
 from pledgebook.operators.similarity import nearest_names
 from tests.support import by_key, frame
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request, monkeypatch):
+    if request.param == "salted":
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+
+
 def tangle(depth: int) -> dict[int, int | None]:
     """Parents that form one line of the given depth, a fan, a broken link and three cycles."""
     line = list(range(100, 100 + depth))
@@ -30,8 +37,8 @@ def line_of(node: int, parents: dict, limit: int) -> list[int]:
     return line
 
 
-@pytest.mark.parametrize("depth", [1, 3, 4, 5, 16, 17, 300])
-def test_walks_end_at_the_root_or_are_found_to_circle(spark, depth):
+@pytest.mark.parametrize("depth", [1, 8, 9, 10, 300])
+def test_walks_end_at_the_root_or_are_found_to_circle(spark, depth, either_join):
     parents = tangle(depth)
     rows = [(node, parents[node], node, None if node % 7 else node) for node in parents]
     nodes = frame(spark, "node bigint, parent bigint, root bigint, mark bigint", rows)
@@ -63,7 +70,7 @@ def test_capped_lengths_count_revisits_as_steps(spark, cap):
     assert by_key(found, "chain_length", "contracts", "saturated") == expected
 
 
-def test_components_of_a_long_path_a_hub_and_random_links(spark):
+def test_components_of_a_long_path_a_hub_and_random_links(spark, either_join):
     chance = random.Random(2)
     path = chance.sample(range(1_000, 1_150), 150)
     edges = [
