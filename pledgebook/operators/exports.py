@@ -25,9 +25,6 @@ from pledgebook.functions.text import is_filled, matches
 from pledgebook.sources.inputs import EXPORTED_TABLES, RawTable
 from pledgebook.sources.scratch import materialize
 
-# An export is a file named after its table, or a folder of that name with Spark's part files.
-_TABLE_IN_PATH = r"/([A-Z_]+)(?:\.ndjson|/part-[^/]+)\z"
-
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _DECIMAL_12_5 = r"-?0*\d{1,7}(?:\.\d{1,5}0*)?"
@@ -85,9 +82,15 @@ def describe_json_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def path_pattern(tables: Sequence[RawTable]) -> str:
+    """Finds the table in an export's path: a file named after it, or a folder of part files."""
+    names = "|".join(table.source_name for table in tables)
+    return rf"/({names})(?:\.ndjson|/part-[^/]+)\z"
+
+
 def export_lines(lines: DataFrame, tables: Sequence[RawTable] = EXPORTED_TABLES) -> DataFrame:
     """The lines of files that are exports of the given tables, with their ``target_table``."""
-    name = F.regexp_extract("source_blob", _TABLE_IN_PATH, 1)
+    name = F.regexp_extract("source_blob", path_pattern(tables), 1)
     targets = constant({table.source_name: table.name for table in tables}, "map<string, string>")
     return lines.withColumn("target_table", targets[name]).dropna(subset="target_table")
 

@@ -96,23 +96,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and the same is done to the graph of roots. At least half of the nodes are gone after any two
     such steps. Nodes only ever reduce over their neighbours, so a hub is never gathered.
     """
-    ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links = materialize(ordered.filter(F.col("a") != F.col("b")).distinct())
-    if links.isEmpty():
-        return links.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
-
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), "b")
-    hooks = ends.groupBy("node").agg(F.nullif(F.min("b"), F.col("node")).alias("parent"))
-    trees = walk_to_roots(hooks.withColumn("root", F.col("node")), ["root"])
-    roots = materialize(trees.select("node", "root"))
-
-    between_roots = links.withColumn("link", F.xxhash64("a", "b"))
-    for end in ("a", "b"):
-        relabelled = lookup(between_roots, roots.withColumnRenamed("node", end), [end], "link")
-        between_roots = relabelled.withColumn(end, F.col("root")).drop("root")
-    merged = connected_components(between_roots).withColumnRenamed("node", "root")
-    return materialize(
-        lookup(roots, merged, ["root"], "node").select(
-            "node", F.coalesce("component", "root").alias("component")
-        )
-    )
+    levels = []
+    links = _distinct_links(edges)
+    while not links.isEmpty():
+        ends = links.select(F.explode(F.array("a", "b")).alias("node"), "b")
+        hooks = ends.groupBy("node").agg(F.nullif(F.min("b"), F.col("node")).alias("parent"))
+        trees = _extend_fully(hooks.selectExpr("*", "1 AS length", "node AS root"), ["root"])
+        roots = trees.select("node", "root")
+        levels.append(roots)
+        links = links.withColumn("link", F.xxhash64("a", "b"))
+        links = _distinct_links(_to_root(_to_root(links, "a", roots, "link"), "b", roots, "link"))
+
+    components = levels.pop() if levels else links.toDF("node", "root")
+    for roots in reversed(levels):
+        components = materialize(_to_root(roots, "root", components, "node"))
+    return components.withColumnRenamed("root", "component")
+
+
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once, with the smaller node as ``b``."""
+    ordered = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+    return materialize(ordered.filter("a <> b").distinct())
+
+
+def _to_root(rows: DataFrame, column: str, roots: DataFrame, spread_by: str) -> DataFrame:
+    """Replace the nodes in a column by their roots, where ``(node, root)`` rows give one."""
+    found = lookup(rows, roots.toDF(column, "found"), [column], spread_by)
+    return found.withColumn(column, F.coalesce("found", column)).select(*rows.columns)

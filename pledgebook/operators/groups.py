@@ -36,9 +36,9 @@ def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool
         others = F.struct(*[name for name in rows.columns if name not in keys])
         picked = (F.max_by if last else F.min_by)(others, F.struct(*order))
         return rows.groupBy(*keys).agg(picked.alias("picked")).select(*keys, "picked.*")
-    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc if last else F.asc, order))
-    ranked = rows.select("*", F.row_number().over(best_first).alias("pick_rank"))
-    return ranked.filter("pick_rank = 1").drop("pick_rank")
+    best_first = ", ".join(f"{name} {'DESC' if last else 'ASC'}" for name in order)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {best_first})"
+    return rows.selectExpr("*", f"{rank} AS pick_rank").filter("pick_rank = 1").drop("pick_rank")
 
 
 def number_rows(

@@ -155,8 +155,8 @@ def _fill(template: str, supplied: Sequence[str]) -> Column | None:
     for text, field, _, _ in Formatter().parse(template):
         if field and field not in supplied:
             return None
-        parts += [F.lit(text), F.col(field).cast("string")] if field else [F.lit(text)]
-    return F.concat(*parts)
+        parts += [repr(text), f"string({field})"] if field else [repr(text)]
+    return F.expr(f"concat({', '.join(parts)})")
 
 
 def _content(kind: MessageKind, supplied: Sequence[str]) -> Column:

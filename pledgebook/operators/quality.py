@@ -205,7 +205,7 @@ def count_findings(judged: DataFrame) -> DataFrame:
     )
 
 
-def check_reference(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+def check_foreign_key(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """One row that counts how often a column names no parent, or one that does not exist.
 
     Children are counted per parent before the join, so a parent of very many is one row in it. A

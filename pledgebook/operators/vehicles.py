@@ -13,6 +13,7 @@ from pledgebook.functions.text import (
     null_if_empty,
     vehicle_id,
 )
+from pledgebook.operators.groups import first_per
 from pledgebook.operators.joins import lookup
 
 # The source system's custom fields for make and model, VIN and number plate.
@@ -69,12 +70,13 @@ def subjects_with_attributes(subjects: DataFrame, attributes: DataFrame) -> Data
 
 
 def with_identity(contracts: DataFrame, subjects: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Add the ``subject_id``, model text, VIN, plate and ``vehicle_id`` of the first pledge."""
-    first_pledges = (
-        subjects.groupBy(F.col("id_contract").alias("contract_id"))
-        .agg(F.min("id").alias("subject_id"))
-        .join(attributes.drop("has_conflict"), "subject_id", "left")
-    )
+    """Add the ``subject_id``, model text, VIN, plate and ``vehicle_id`` of the first pledge.
+
+    Attributes are joined while both sides are still partitioned by subject, so picking the first
+    pledge is the only shuffle here.
+    """
+    pledges = subjects_with_attributes(subjects, attributes).drop("has_conflict")
+    first_pledges = first_per(pledges, ["contract_id"], ["subject_id"])
     return contracts.join(first_pledges, "contract_id", "left").withColumn(
         "vehicle_id", vehicle_id(F.col("vin"), F.col("plate"), F.col("contract_date"))
     )

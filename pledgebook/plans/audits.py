@@ -11,7 +11,7 @@ from pledgebook.operators.frames import as_metrics, union_all, with_every_label
 from pledgebook.plans import views
 from pledgebook.plans.runs import labelled, report, tally
 from pledgebook.sources.book import Book
-from pledgebook.sources.inputs import ASSESSMENTS, BOOK_TABLES, OPERATIONS, REFERENCES
+from pledgebook.sources.inputs import ASSESSMENTS, BOOK_TABLES, FOREIGN_KEYS, OPERATIONS
 from pledgebook.sources.landing import SCREEN_BALANCES
 from pledgebook.sources.outputs import RUN_REPORTS, UNREADABLE_BALANCES
 from pledgebook.sources.scratch import materialize
@@ -85,15 +85,15 @@ def audit_encodings(book: Book) -> DataFrame:
     )
 
 
-def audit_references(book: Book) -> DataFrame:
+def audit_foreign_keys(book: Book) -> DataFrame:
     """Per link between two raw tables, the rows that point nowhere."""
     tables = {table: views.current(book, table) for table in BOOK_TABLES}
     return union_all(
-        quality.check_reference(tables[child], column, tables[parent]).select(
+        quality.check_foreign_key(tables[child], column, tables[parent]).select(
             F.lit(child.name).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.lit(parent.name).alias("parent_table"),
             "*",
         )
-        for child, column, parent in REFERENCES
+        for child, column, parent in FOREIGN_KEYS
     )

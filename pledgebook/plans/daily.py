@@ -79,10 +79,9 @@ def summary_table(spark: SparkSession, attempts: Sequence[DaySummary]) -> DataFr
 
 def loans_of_the_day(book: Book) -> DataFrame:
     """The open loans with everything that the day's alerts, deviations and prices need."""
-    loans = with_offer_summary(views.with_prices(book, views.open_loans(book)), book.read(OFFERS))
-    return loans.withColumn("cycle_day", cycle_day(book.today)).select(
-        *_ALERT_FACTS, *_PRICING_FACTS
-    )
+    loans = views.open_loans(book).withColumn("cycle_day", cycle_day(book.today))
+    priced = views.with_prices(book, with_offer_summary(loans, book.read(OFFERS)))
+    return priced.select(*_ALERT_FACTS, *_PRICING_FACTS)
 
 
 def alert_events(book: Book, due: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pledgebook.plans.guards import guard_targets
 from pledgebook.plans.runs import report, step, unsent
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import CONTRACTS, EXPORTED_TABLES, RawTable
-from pledgebook.sources.landing import EXPORTS
+from pledgebook.sources.landing import EXPORTS, store_lines
 from pledgebook.sources.outputs import LANDED_FILES, LOANS_STAGING, OUTBOX, QUARANTINE, RUN_REPORTS
 from pledgebook.sources.scratch import materialize
 from pledgebook.sources.table import Table
@@ -26,14 +26,16 @@ class NoDueDate(PledgebookError):
     """No loaded contract has a due date, so no status can be worked out."""
 
 
-def export_of(book: Book, day: date, tables: Sequence[RawTable]) -> DataFrame:
-    """The lines that one day's export, from all branches, has for the given tables."""
-    return exports.export_lines(book.landing.lines(f"{EXPORTS}{day}/"), tables)
+def checked_once(book: Book, scanned: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
+    """The lines that export these tables, with verdicts, stored for their many targets."""
+    lines = use_all_cores(exports.export_lines(scanned, tables))
+    return store_lines(exports.check_lines(lines, tables), book.spark)
 
 
-def checked_once(book: Book, lines: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
-    """Export lines with their verdicts, kept in a scratch table for their many targets."""
-    return materialize(exports.check_lines(use_all_cores(lines), tables), book.spark)
+def checked_export(book: Book, day: date, tables: Sequence[RawTable]) -> DataFrame:
+    """The checked lines that one day's export, from all branches, has for the given tables."""
+    scanned = book.landing.scan(f"{EXPORTS}{day}/", exports.path_pattern(tables))
+    return checked_once(book, scanned, tables)
 
 
 def landing_writes(checked: DataFrame, loaded_at: Column) -> dict[Table, DataFrame]:
@@ -53,7 +55,7 @@ def land_snapshot(book: Book) -> DataFrame:
     """
     day = book.landing.newest_export_date()
     guard_targets(book, EXPORTED_TABLES)
-    checked = checked_once(book, export_of(book, day, EXPORTED_TABLES), EXPORTED_TABLES)
+    checked = checked_export(book, day, EXPORTED_TABLES)
     commit = book.warehouse.commit(landing_writes(checked, F.lit(book.now)), _export_label(day))
     return _summary_of_load(book, commit, day)
 
@@ -102,8 +104,7 @@ def quarantine_exports(book: Book) -> DataFrame:
 
 def load_staging(book: Book) -> DataFrame:
     """Append the newest export of contracts to the staging table, and return those rows."""
-    lines = export_of(book, book.landing.newest_export_date(), [CONTRACTS])
-    checked = checked_once(book, lines, [CONTRACTS])
+    checked = checked_export(book, book.landing.newest_export_date(), [CONTRACTS])
     loans = exports.staged_loans(exports.typed_rows(checked, CONTRACTS))
     loaded = as_metrics(loans.agg(F.count("*").alias("loaded_rows")))
     stamp = {"loaded_at": F.lit(book.now)}

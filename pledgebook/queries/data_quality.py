@@ -91,8 +91,7 @@ def field_source_verdict(
     """Search the field dictionary for vehicle and price fields, and reject those left empty."""
     book = Book(spark, data_dir, settings)
     dictionaries = [inputs.FIELDS, inputs.OBJECT_TABLES]
-    lines = landing.export_of(book, book.landing.newest_export_date(), dictionaries)
-    checked = exports.check_lines(lines, dictionaries)
+    checked = landing.checked_export(book, book.landing.newest_export_date(), dictionaries)
     fields, object_tables = (exports.typed_rows(checked, table) for table in dictionaries)
     return quality.field_verdicts(fields, object_tables, views.value_fill(book))
 
@@ -113,8 +112,6 @@ def text_encoding_audit(
     return audits.audit_encodings(Book(spark, data_dir, settings))
 
 
-def broken_references(
-    spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN
-) -> DataFrame:
+def broken_links(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
     """For each link between the raw tables, how many rows name a parent that does not exist."""
-    return audits.audit_references(Book(spark, data_dir, settings))
+    return audits.audit_foreign_keys(Book(spark, data_dir, settings))

@@ -96,7 +96,7 @@ BOOK_TABLES = (CONTRACTS, TERMS, SUBJECTS, FIELD_VALUES, OPERATIONS, STATES)
 EXPORTED_TABLES = (*BOOK_TABLES, FIELDS, OBJECT_TABLES, PLEDGE_TYPES)
 
 # Each column that holds the id of a row in another table, with that table.
-REFERENCES = (
+FOREIGN_KEYS = (
     (CONTRACTS, "contract_state", STATES),
     (CONTRACTS, "id_prev_contract", CONTRACTS),
     (TERMS, "contract_id", CONTRACTS),

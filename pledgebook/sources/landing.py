@@ -41,6 +41,13 @@ class LandingZone(Protocol):
     def lines(self, place: str) -> DataFrame:
         """The lines of one file or, if ``place`` ends in a slash, of all files below it."""
 
+    def scan(self, place: str, path_pattern: str = "") -> DataFrame:
+        """The same lines for a job that stores them anyway. :func:`store_lines` adds their ids.
+
+        Args:
+            path_pattern: A regular expression. Files whose path lacks it are passed over.
+        """
+
     def newest_export_date(self) -> date:
         """The date of the newest export folder. It is an error if there is none."""
 
@@ -55,6 +62,9 @@ class LineTable:
         path = F.col("source_blob")
         return self._rows.filter(path.startswith(place) if place.endswith("/") else path == place)
 
+    def scan(self, place: str, path_pattern: str = "") -> DataFrame:
+        return self.lines(place).filter(F.col("source_blob").rlike(path_pattern))
+
     def newest_export_date(self) -> date:
         return _newest(self.lines(EXPORTS).agg(F.max(export_date())).first())
 
@@ -73,14 +83,18 @@ class FileTree:
             raise MissingInput(f"no landing folder at {root}")
 
     def lines(self, place: str) -> DataFrame:
+        return LANDING_LINES.conform(store_lines(self.scan(place), self._spark))
+
+    def scan(self, place: str, path_pattern: str = "") -> DataFrame:
         path = f"{self._root}/{place}"
         if not self._files.exists(path):
             return LANDING_LINES.empty(self._spark)
         text = self._spark.read.text(glob_literal(path), recursiveFileLookup=True)
-        return number_lines(self._locate(text))
+        wanted = text.filter(F.col("_metadata.file_path").rlike(path_pattern))
+        return note_order(self._locate(wanted))
 
     def stream(self, place: str, options: dict[str, str]) -> DataFrame:
-        """Lines of files as they appear below ``place``; :func:`number_lines` finishes a batch."""
+        """Lines of files as they appear below ``place``. Put a batch through :func:`note_order`."""
         reader = self._spark.readStream.options(recursiveFileLookup=True, **options)
         return self._locate(reader.text(glob_literal(f"{self._root}/{place}")))
 
@@ -99,21 +113,32 @@ class FileTree:
         )
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Give lines read from files their ``line_id``, without sorting the text.
+def note_order(lines: DataFrame) -> DataFrame:
+    """Remember the order in which lines without ids were read, before anything moves them."""
+    if "line_id" in lines.columns:
+        return lines
+    return lines.withColumn("slot", F.monotonically_increasing_id())
+
+
+def store_lines(scanned: DataFrame, spark: SparkSession) -> DataFrame:
+    """Keep whole files of scanned lines in a scratch table, and give each its ``line_id``.
 
-    A large file is read by many tasks. A first pass counts the lines of each split, and running
-    totals over that one row per split tell every task where its numbering starts.
+    A large file is read by many tasks, and how it is split changes with the size of the cluster.
+    Once the lines are stored that is settled, and running totals over one row per split tell
+    where its numbering starts. A reader that does not use the ids does not pay for them.
     """
+    lines = materialize(scanned, spark)
+    if "line_id" in lines.columns:
+        return lines
     split = ["source_blob", "split_start"]
-    lines = located.withColumn("slot", F.monotonically_increasing_id())
     splits = lines.groupBy(*split).agg(F.min("slot").alias("first"), F.count("*").alias("lines"))
     file_rank = F.dense_rank().over(Window.orderBy("source_blob")).cast("bigint")
     through = F.sum("lines").over(Window.partitionBy("source_blob").orderBy("split_start"))
     shift = file_rank * LINES_PER_FILE + through - F.col("lines") + 1 - F.col("first")
-    shifts = materialize(splits.select(*split, shift.alias("shift")))
-    return lines.join(shifts, split, "left").select(
-        (F.col("slot") + F.col("shift")).alias("line_id"), "source_blob", "line_text"
+    return (
+        lines.join(splits.select(*split, shift.alias("shift")), split, "left")
+        .withColumn("line_id", F.col("slot") + F.col("shift"))
+        .drop("split_start", "slot", "shift")
     )
 
 

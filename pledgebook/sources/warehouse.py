@@ -113,8 +113,8 @@ class Warehouse:
 
     def live_folders(self, table: Table) -> list[str]:
         """The folders that make up a table, oldest first. Its other folders are no longer read."""
-        published = self._commits()
         names = self._files.children(f"{self.root}/{table.name}")
+        published = self._commits() if names else {}
         folders: list[str] = []
         for commit_id in (name.removeprefix("commit=") for name in names):
             if commit_id in published:

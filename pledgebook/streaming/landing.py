@@ -11,7 +11,7 @@ from pledgebook.operators.frames import union_all
 from pledgebook.plans.landing import checked_once, landing_writes
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import EXPORTED_TABLES, LANDING_LINES
-from pledgebook.sources.landing import EXPORTS, FileTree, LineTable, export_date, number_lines
+from pledgebook.sources.landing import EXPORTS, FileTree, LineTable, export_date, note_order
 from pledgebook.sources.outputs import LANDED_FILES
 from pledgebook.streaming.runner import Writes, run_stream
 
@@ -29,9 +29,7 @@ def land_exports(book: Book) -> DataFrame:
     loaded_at = F.coalesce(same_time_on(export_date(), start_of_day(book.today)), F.lit(book.now))
 
     def writes_for(batch: DataFrame) -> Writes:
-        lines = batch if "line_id" in batch.columns else number_lines(batch)
-        checked = checked_once(book, exports.export_lines(lines), EXPORTED_TABLES)
-        return landing_writes(checked, loaded_at)
+        return landing_writes(checked_once(book, note_order(batch), EXPORTED_TABLES), loaded_at)
 
     run_stream(book, "land_exports", arriving, writes_for)
     return landed_files(book)

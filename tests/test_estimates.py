@@ -126,17 +126,20 @@ def test_factors_that_always_go_together_get_no_weights(make_book):
 
 
 def test_a_planted_accrual_rule_is_recovered(make_book):
-    """From the last renewal, storage per thirty days, the tariff's penalty and a fine of 4%."""
+    """The rule starts at the last renewal, ignores two flags of the tariff and fines 4% once."""
     tariff = {
         "deposit_perc": Decimal(3),
         "penalty_perc": Decimal("0.5"),
+        "is_perc_stop_w_pen": 1,
+        "is_penal_from_ret_sum": 1,
         "storage_type": 3,
         "storage_val": Decimal("1.5"),
+        "storage_min_days": 18,
     }
     contracts, operations, screen = [], [], []
     for n in range(1, 41):
         days, late, is_closed = 10 + n, max(n - 10, 0), n % 2
-        cents = 100 * days + 50 * days + 500 * late + (4_000 if late else 0)
+        cents = 100 * days + 50 * max(days, 18) + 500 * late + (4_000 if late else 0)
         # One amount on each side is mistyped.
         cents += 7_700 if n > 38 else 0
         contracts.append(loan(n, n - 10, contract_state=is_closed, contract_date=days_ago(99)))
@@ -152,6 +155,14 @@ def test_a_planted_accrual_rule_is_recovered(make_book):
         {"inbox/balances/1.csv": "\n".join(screen)},
     )
     best = run(accruals.accrual_rule_discovery, book).filter("rule_rank = 1")
-    rule = ["starts_at", "storage_period", "penalty_rate", "fine_percent", "explained"]
-    planted = ("last_renewal", "per_30_days", "tariff", 4.0, 19)
-    assert by_key(best, "evidence", *rule) == {"ledger": planted, "screen": planted}
+    planted = {
+        "starts_at": "last_renewal",
+        "late_days": "always_charged",
+        "storage_period": "per_30_days",
+        "penalty_rate": "as_in_tariff",
+        "penalty_base": "principal",
+        "fine_percent": 4.0,
+        "explained": 19,
+    }
+    found = by_key(best, "evidence", *planted)
+    assert found == dict.fromkeys(["ledger", "screen"], tuple(planted.values()))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pledgebook.errors import MissingInput, SchemaMismatch, StepFailed
+from pledgebook.operators import exports
 from pledgebook.plans import extract, landing
 from pledgebook.queries import ingest
 from pledgebook.sources.inputs import BOOK_TABLES, CONTRACTS, EXPORTED_TABLES, STATES
@@ -19,10 +20,12 @@ from pledgebook.sources.outputs import LOANS_STAGING, OUTBOX, QUARANTINE, RUN_RE
 from pledgebook.sources.table import Table
 from tests.support import (
     NOW,
+    TODAY,
     by_key,
     frame,
     hours_ago,
     later,
+    physical_plan,
     raw,
     records,
     run,
@@ -173,11 +176,19 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, make
     book = make_book(files={"probe/a.csv": text, "probe/b.csv": text})
     spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     try:
-        lines = tuples(book.landing.lines("probe/"), "line_id", "line_text")
+        lines = book.landing.lines("probe/")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    numbers = range(1, 5_001)
-    assert lines == [(rank * LINES_PER_FILE + n, str(n)) for rank in (1, 2) for n in numbers]
+    expected = [(rank * LINES_PER_FILE + n, str(n)) for rank in (1, 2) for n in range(1, 5_001)]
+    assert tuples(lines, "line_id", "line_text") == expected
+
+
+def test_only_the_wanted_files_are_read_and_good_lines_are_never_shuffled(make_book):
+    book = make_book(files={STATES_FILE: STATE_LINES})
+    other_table = book.landing.scan("agent/", exports.path_pattern([CONTRACTS]))
+    assert other_table.rdd.getNumPartitions() == 0
+    typed = exports.typed_rows(landing.checked_export(book, TODAY, [STATES]), STATES)
+    assert "Exchange" not in physical_plan(typed.drop("line_id"))
 
 
 @pytest.mark.parametrize(
