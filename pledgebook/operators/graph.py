@@ -16,7 +16,7 @@ from pledgebook.operators.joins import lookup, may_broadcast
 from pledgebook.sources.scratch import materialize
 
 # Against a broadcast table a jump costs no shuffle, so one pass can make several.
-JUMPS_PER_BROADCAST = 7
+JUMPS_PER_BROADCAST = 3
 
 
 def _by_start(onward: DataFrame, inherited: Sequence[str]) -> DataFrame:

@@ -42,13 +42,18 @@ def salted_lookup(
     return salted.join(copies, [*keys, "salt"], "left").drop("salt")
 
 
-def missing_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose key a stored table lacks. Only that one column of the table is read.
+def narrowed_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A history without the keys that a batch lacks, if dropping them costs no shuffle.
 
     The usual case is a small batch against a long history. Then the batch's keys go to the
-    history, which is scanned but not shuffled.
+    history, which is scanned where it lies. In any other case all of it is returned.
     """
-    offered, known = rows.select(key), stored.select(key)
-    if not may_broadcast(known) and may_broadcast(offered):
-        known = known.join(F.broadcast(offered), key, "semi")
-    return rows.join(known.distinct(), key, "anti")
+    wanted = batch.select(key)
+    if may_broadcast(wanted) and not may_broadcast(history):
+        return history.join(F.broadcast(wanted), key, "semi")
+    return history
+
+
+def missing_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose key a stored table lacks. Only that one column of the table is read."""
+    return rows.join(narrowed_to(stored.select(key), rows, key).distinct(), key, "anti")

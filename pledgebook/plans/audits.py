@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgebook.operators import balances, quality
+from pledgebook.operators import accrual_rules, balances, quality
 from pledgebook.operators.assessments import inspection_worklist
 from pledgebook.operators.frames import as_metrics, union_all, with_every_label
 from pledgebook.plans import views
@@ -63,9 +63,8 @@ def reconcile_balances(book: Book) -> DataFrame:
 def reconcile_closed_interest(book: Book) -> DataFrame:
     """Test where booked interest starts, and report it apart for loans with and without storage."""
     loans = views.with_terms(book, views.contracts(book))
-    tested = materialize(
-        balances.reconcile_closed_interest(loans, views.current(book, OPERATIONS), book.policy)
-    )
+    operations = views.current(book, OPERATIONS)
+    tested = materialize(accrual_rules.reconcile_closed_interest(loans, operations, book.policy))
     outcome = F.when(F.col("has_storage"), labelled("with_storage", "explained_by")).otherwise(
         labelled("without_storage", "explained_by")
     )

@@ -18,6 +18,8 @@ from pledgebook.sources.outputs import (
     CURRENT_TABLES,
     LEDGER,
     LEDGER_LOADS,
+    OPERATION_VERSION_LOADS,
+    OPERATION_VERSIONS,
     VEHICLES,
 )
 
@@ -55,6 +57,13 @@ def publish_current_tables(book: Book) -> None:
     book.warehouse.commit({**tables, CURRENT_LOADS: loads})
 
 
+def publish_operation_versions(book: Book) -> None:
+    """Store each version of an operation once, so that renewals are found without every load."""
+    loads = snapshots.load_sizes(book.read(OPERATIONS))
+    versions = views.operation_versions(book).distinct()
+    book.warehouse.commit({OPERATION_VERSIONS: versions, OPERATION_VERSION_LOADS: loads})
+
+
 def publish_contract_history(book: Book) -> DataFrame:
     """Store the validity periods of every contract's state, due date and principal."""
     book.warehouse.commit({CONTRACT_HISTORY: snapshots.version_history(book.read(CONTRACTS))})

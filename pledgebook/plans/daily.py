@@ -19,7 +19,7 @@ from pledgebook.functions.clock import is_stale, same_time_on, utc_date
 from pledgebook.functions.expressions import constant_table
 from pledgebook.operators import alerts, assessments, journal, messages, pricing
 from pledgebook.operators.groups import first_per
-from pledgebook.operators.joins import missing_from
+from pledgebook.operators.joins import missing_from, narrowed_to
 from pledgebook.operators.offers import with_offer_summary
 from pledgebook.operators.registry import cycle_day
 from pledgebook.plans import views
@@ -174,9 +174,11 @@ def journal_imports(book: Book) -> DataFrame:
 
     The event is dated by the first load that held the contract. It sends no message.
     """
-    loads = book.read(CONTRACTS).selectExpr("contract_id", "loaded_at", "filial_id AS branch")
     imports = views.journal(book).filter(F.col("event_type") == journal.IMPORT)
-    new = missing_from(first_per(loads, ["contract_id"], ["loaded_at"]), imports, "contract_id")
+    key = "contract_id"
+    unseen = materialize(missing_from(views.contracts(book).select(key), imports, key))
+    loads = book.read(CONTRACTS).selectExpr(key, "loaded_at", "filial_id AS branch")
+    new = first_per(narrowed_to(loads, unseen, key), [key], ["loaded_at"]).join(unseen, key)
     dated = new.withColumn("event_date", utc_date("loaded_at"))
     keyed = journal.with_key(dated, journal.IMPORT, "event_date")
     events = materialize(journal.as_events(keyed, F.col("loaded_at"), ["branch"]))

@@ -19,7 +19,13 @@ from pledgebook.operators.journal import on_days, with_event_date
 from pledgebook.operators.snapshots import latest_rows, rows_since
 from pledgebook.sources import inputs
 from pledgebook.sources.book import Book
-from pledgebook.sources.outputs import CURRENT_LOADS, CURRENT_TABLES, JOURNAL
+from pledgebook.sources.outputs import (
+    CURRENT_LOADS,
+    CURRENT_TABLES,
+    JOURNAL,
+    OPERATION_VERSION_LOADS,
+    OPERATION_VERSIONS,
+)
 
 
 def current(
@@ -43,6 +49,16 @@ def current(
     return slim(stored) if later is None else latest_rows(slim(stored.unionByName(later)))
 
 
+def operation_versions(book: Book) -> DataFrame:
+    """Every contract, code and date that any load has shown for an operation. Rows may repeat."""
+    raw = book.read(inputs.OPERATIONS)
+    if not book.warehouse.has_table(OPERATION_VERSIONS):
+        return OPERATION_VERSIONS.conform(raw)
+    stored = book.warehouse.read(OPERATION_VERSIONS)
+    later = rows_since(raw, book.warehouse.read(OPERATION_VERSION_LOADS))
+    return stored if later is None else stored.unionByName(OPERATION_VERSIONS.conform(later))
+
+
 def vehicle_texts(book: Book) -> DataFrame:
     """The current attribute values that give a model, a VIN or a plate."""
     values = current(book, inputs.FIELD_VALUES, vehicles.blank_other_texts)
@@ -87,8 +103,8 @@ def with_state_code(book: Book, rows: DataFrame) -> DataFrame:
 
 
 def with_renewal(book: Book, rows: DataFrame) -> DataFrame:
-    """Add renewals. A payment counts if any load held it, so the ledger is read as it is."""
-    return loans.with_renewal(rows, book.read(inputs.OPERATIONS), book.policy)
+    """Add renewals. A payment counts if any load held it."""
+    return loans.with_renewal(rows, operation_versions(book), book.policy)
 
 
 def with_terms(book: Book, rows: DataFrame) -> DataFrame:

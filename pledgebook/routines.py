@@ -46,6 +46,7 @@ def nightly(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame
             landing.land_snapshot(book)
     with step("current_tables"):
         canonical.publish_current_tables(book)
+        canonical.publish_operation_versions(book)
     with step("imports"):
         daily.journal_imports(book)
     return daily.summary_table(spark, [daily.run_day(book)])

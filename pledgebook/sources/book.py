@@ -52,7 +52,8 @@ class Book:
         if committed and table.mode is not WriteMode.APPEND:
             return self.warehouse.read(table)
         if self.files.exists(self._path(table)):
-            given = self.spark.read.schema(table.schema).parquet(glob_literal(self._path(table)))
+            files = self.spark.read.schema(table.schema).parquet(glob_literal(self._path(table)))
+            given = files.to(table.schema)
             return given.unionByName(self.warehouse.read(table)) if committed else given
         if committed or table in OPTIONAL_TABLES:
             return self.warehouse.read(table)
@@ -66,7 +67,7 @@ class Book:
         if self.files.exists(self._path(table)):
             return self.spark.read.parquet(glob_literal(self._path(table)))
         if self.warehouse.has_table(table):
-            return self.spark.read.parquet(*self.warehouse.live_folders(table))
+            return self.spark.read.parquet(*map(glob_literal, self.warehouse.live_folders(table)))
         return self.read(table)
 
     def stream(self, table: Table) -> DataFrame:

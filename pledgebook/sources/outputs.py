@@ -52,6 +52,14 @@ CURRENT_TABLES = {
 CURRENT_LOADS = Table(
     "current_loads", "table_name string, loaded_at timestamp, row_count bigint", WriteMode.REPLACE
 )
+OPERATION_VERSIONS = Table(
+    "operation_versions",
+    "op_id bigint, deposit_id bigint, op_vid bigint, op_date date",
+    WriteMode.REPLACE,
+)
+OPERATION_VERSION_LOADS = Table(
+    "operation_version_loads", "loaded_at timestamp, row_count bigint", WriteMode.REPLACE
+)
 CONTRACT_HISTORY = Table(
     "contract_history",
     """contract_id bigint, version_no int, contract_state bigint, plan_close_date date,

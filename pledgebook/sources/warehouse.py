@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.errors import ConfigError
-from pledgebook.sources.files import Files
+from pledgebook.sources.files import Files, glob_literal
 from pledgebook.sources.table import Table, WriteMode
 
 Item = TypeVar("Item")
@@ -109,7 +109,7 @@ class Warehouse:
     def stored_types(self, table: Table) -> dict[str, str] | None:
         """The column types found in a table's newest files; none if it was never written."""
         folders = self.live_folders(table)
-        return dict(self.spark.read.parquet(folders[-1]).dtypes) if folders else None
+        return dict(self.spark.read.parquet(glob_literal(folders[-1])).dtypes) if folders else None
 
     def live_folders(self, table: Table) -> list[str]:
         """The folders that make up a table, oldest first. Its other folders are no longer read."""
@@ -144,7 +144,7 @@ class Warehouse:
 
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         return self.spark.read.load(
-            folders,
+            [glob_literal(folder) for folder in folders],
             format=table.file_format,
             schema=table.schema,
             basePath=f"{self.root}/{table.name}",

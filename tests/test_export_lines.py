@@ -126,3 +126,13 @@ def test_a_payload_gives_only_values_of_the_right_kind(spark):
     feed = event_feed(frame(spark, LOAN_EVENTS.ddl, events))
     found = by_key(feed, "event_id", "note", "amount", "attempts")
     assert found == {str(text): gist for text, gist in expected.items()}
+
+
+def test_a_very_long_text_is_checked_to_its_end(spark):
+    note = 'a "quoted" line\n' * 100_000
+    whole = json.dumps({name.upper(): None for name in CONTRACTS.source_types} | {"NOTE": note})
+    texts = [whole, json.dumps({"NOTE": note}), whole[:-1]]
+    rows = [(n, "agent/2025-06-20/b01/CONTRACTS.ndjson", text) for n, text in enumerate(texts)]
+    checked = exports.check_lines(exports.export_lines(frame(spark, LANDING_LINES.ddl, rows)))
+    assert by_key(checked, "line_id", "reason") == {0: None, 1: None, 2: "not_json_object"}
+    assert by_key(exports.typed_rows(checked, CONTRACTS), "line_id", "note") == {0: note, 1: note}

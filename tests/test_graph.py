@@ -37,7 +37,7 @@ def line_of(node: int, parents: dict, limit: int) -> list[int]:
     return line
 
 
-@pytest.mark.parametrize("depth", [1, 8, 9, 10, 300])
+@pytest.mark.parametrize("depth", [1, 16, 17, 18, 300])
 def test_walks_end_at_the_root_or_are_found_to_circle(spark, depth, either_join):
     parents = tangle(depth)
     rows = [(node, parents[node], node, None if node % 7 else node) for node in parents]

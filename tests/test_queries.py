@@ -135,3 +135,10 @@ def test_query_finds_rows_without_pairing_all_rows_or_leaving_the_jvm(name, outc
     assert rows.num_rows > 0
     for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
         assert not any(operator in plan for plan in plans), operator
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_picks_rows_per_group_before_it_shuffles_them(name, outcomes):
+    _, plans = outcomes[name, "sample"].result()
+    for plan in plans:
+        assert plan.count("row_number(), 1, Final") == plan.count(" AS pick_rank")

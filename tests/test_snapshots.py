@@ -1,5 +1,6 @@
 """The raw layer over several loads."""
 
+from pledgebook import Book
 from pledgebook.plans import canonical, views
 from pledgebook.queries import raw_layer
 from pledgebook.sources.inputs import CONTRACTS, FIELD_VALUES, OPERATIONS
@@ -92,3 +93,24 @@ def test_the_ledger_merge_resumes_and_applies_no_load_twice(make_book):
     canonical.merge_ledger(book)
     assert book.warehouse.live_folders(LEDGER) == written
     assert tuples(book.warehouse.read(LEDGER_LOADS), "loaded_at") == list(zip(sums))
+
+
+def test_a_raw_table_may_be_laid_out_in_folders_of_its_own(spark, make_book, tmp_path):
+    flat = make_book({CONTRACTS: amounts(FIRST, {1: 10})})
+    rows = flat.read(CONTRACTS)
+    rows.write.parquet(f"{tmp_path}/nested/{CONTRACTS.name}.parquet/night=1")
+    assert tuples(Book(spark, f"{tmp_path}/nested", flat.settings).read(CONTRACTS)) == tuples(rows)
+
+
+def test_a_renewal_stays_known_after_a_later_load_recodes_it(make_book):
+    def payment(op_id, code, loaded_at):
+        return raw(op_id=op_id, deposit_id=op_id, op_vid=code, loaded_at=loaded_at)
+
+    book = make_book({CONTRACTS: list(map(loan, [1, 2, 3])), OPERATIONS: [payment(1, 0, FIRST)]})
+    canonical.publish_operation_versions(book)
+    write_table(book.data_dir, OPERATIONS, [payment(1, 1, SECOND), payment(2, 0, SECOND)])
+    for reads_the_raw_layer in (True, False):
+        loans = views.with_renewal(book, views.contracts(book))
+        assert by_key(loans, "contract_id", "payments") == {1: 1, 2: 1, 3: 0}
+        assert any(OPERATIONS.name in path for path in loans.inputFiles()) == reads_the_raw_layer
+        canonical.publish_operation_versions(book)

@@ -18,7 +18,7 @@ BY_DAY = Table("by_day", "id bigint, day date", partition_by="day")
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "a warehouse"))
+    return Warehouse(spark, str(tmp_path / "a warehouse [1]"))
 
 
 @pytest.mark.parametrize(
