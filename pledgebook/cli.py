@@ -14,11 +14,12 @@ from pyspark.sql import SparkSession
 
 from pledgebook import routines
 from pledgebook.config import Policy, Settings
-from pledgebook.errors import PledgebookError
+from pledgebook.errors import ConfigError, PledgebookError
 from pledgebook.operators.registry import Search
 from pledgebook.plans.runs import log
 from pledgebook.queries import Query, all_queries, public_functions
 from pledgebook.session import build_session
+from pledgebook.sources.files import Files
 from pledgebook.sources.scratch import scratch_scope
 
 
@@ -93,6 +94,8 @@ def _run(options: argparse.Namespace) -> None:
     )
     own = {each.name: getattr(options, each.name) for each in _own_parameters(options.job)}
     spark = SparkSession.getActiveSession() or build_session()
+    if options.output and Files(spark).exists(options.output):
+        raise ConfigError(f"the output folder {options.output} exists already")
     with scratch_scope(spark):
         result = options.job(spark, options.data, settings, **own)
         if options.output:

@@ -173,6 +173,6 @@ def spelling_suggestions(values: DataFrame, catalog: DataFrame, max_edits: int)
     )
     names = catalog.select(normalize_name(F.concat_ws(" ", "make", "model")).alias("name"))
     misses = texts.join(names, F.col("text") == F.col("name"), "anti")
-    return nearest_names(misses, names.distinct(), max_edits).selectExpr(
+    return nearest_names(misses, names, max_edits).selectExpr(
         "text AS model_text", "value_rows", "name AS suggestion", "distance"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgebook.errors import ConfigError
 from pledgebook.functions.expressions import first_that_applies
 from pledgebook.functions.money import principal, to_money
 from pledgebook.functions.status import is_open
@@ -72,6 +73,8 @@ def capped_lengths(contracts: DataFrame, cap: int) -> DataFrame:
 
     Paths are built by doubling, so the work grows with the logarithm of the cap.
     """
+    if cap < 1:
+        raise ConfigError(f"a chain has at least one contract, so the cap cannot be {cap}")
     nodes = _as_nodes(contracts.select("contract_id", "id_prev_contract", "contract_state"))
     paths = steps = materialize(nodes.withColumn("length", F.lit(1)))
     for digit in f"{cap:b}"[1:]:

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from pledgebook.functions.expressions import constant
 from pledgebook.operators.groups import first_per
+from pledgebook.operators.joins import lookup
 from pledgebook.sources.scratch import materialize
 
 
 def nearest_names(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFrame:
     """Add to each distinct ``text`` the nearest ``name`` and its ``distance``, if one is near.
 
-    Ties go to the smallest name. A name is cut into one piece more than there may be edits, so a
-    near text contains some piece untouched and only slightly shifted. Pieces are joined by
-    equality, and only pairs that share one are measured (Li et al., "Pass-Join", VLDB 2011).
+    Ties go to the smallest name. The texts may be any number, while the names are a dictionary.
+
+    A name is cut into one piece more than there may be edits, so a near text contains some piece
+    untouched and only slightly shifted. Pieces are joined by equality, and only pairs that share
+    one are measured (Li et al., "Pass-Join", VLDB 2011).
     """
-    pieces = max_edits + 1
+    pieces, key = max_edits + 1, ["size", "part", "piece"]
 
     def piece(of: str, shift: Column | int) -> Column:
         start = F.floor(F.col("size") * F.col("part") / pieces)
@@ -28,6 +31,8 @@ def nearest_names(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFra
         names.withColumn("size", F.length("name"))
         .withColumn("part", F.explode(F.lit(list(range(pieces)))))
         .withColumn("piece", piece("name", 0))
+        .groupBy(*key)
+        .agg(F.collect_set("name").alias("names"))
     )
     # Edits before a piece shift it, and edits after it explain the rest of the change in length.
     span = range(-max_edits, max_edits + 1)
@@ -47,8 +52,9 @@ def nearest_names(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFra
         .withColumn("piece", piece("text", F.col("shift")))
     )
     near = (
-        probes.join(indexed, ["size", "part", "piece"])
-        .select("text", "name", F.levenshtein("text", "name").alias("distance"))
+        lookup(probes, indexed, key, "text")
+        .select("text", F.explode("names").alias("name"))
+        .withColumn("distance", F.levenshtein("text", "name"))
         .filter(F.col("distance") <= max_edits)
     )
     return texts.join(first_per(near, ["text"], ["distance", "name"]), "text", "left")

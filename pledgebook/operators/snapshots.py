@@ -15,6 +15,7 @@ from pledgebook.functions.status import UNKNOWN_STATUS, is_open, offset_days, st
 from pledgebook.functions.text import is_filled
 from pledgebook.operators.frames import union_all
 from pledgebook.operators.groups import last_per
+from pledgebook.operators.joins import lookup
 from pledgebook.sources.inputs import LINEAGE_TYPES
 
 VERSIONED_COLUMNS = ("contract_state", "plan_close_date", "deposit_sum")
@@ -95,8 +96,8 @@ def change_feed(raw: DataFrame) -> DataFrame:
                 "seen_after": F.lead("loaded_at").over(history),
             }
         )
-        .join(_load_sequence(raw), "loaded_at", "left")
     )
+    seen = lookup(seen, _load_sequence(raw), ["loaded_at"], row_id)
     differing = ", ".join(f"IF(now.`{name}` <=> was.`{name}`, NULL, '{name}')" for name in values)
     seen = seen.withColumn("differing", F.expr(f"concat_ws(',', {differing})"))
 

@@ -1,10 +1,12 @@
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from pledgebook import Book, Settings, build_session
-from tests.support import INPUT_TABLES, NOW, write_files, write_table
+from pledgebook.sources.files import Files
+from tests.support import INPUT_TABLES, NOW, stoppable, write_files, write_table
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +28,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits():
+    with patch.object(Files, "make_folder", stoppable(Files.make_folder)):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_books() -> Path:
     """The folder that holds the sample books ``sf0.001``, ``sf0.01`` and ``sf0.1``."""

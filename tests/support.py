@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pledgebook import Book
 from pledgebook.queries.defaults import DRY_RUN
 from pledgebook.queries.statements import statement
 from pledgebook.sources import inputs
-from pledgebook.sources.files import Files
+from pledgebook.sources.warehouse import Warehouse
 
 NOW, TODAY = DRY_RUN.run_time, DRY_RUN.business_date
 INPUT_TABLES = (
@@ -46,6 +46,8 @@ CATALOG = [
     {"entry_no": 2, "make": "Brontek", "model": "Mule", "liquidity_class": "red"},
 ]
 
+_STOPS = {}
+
 
 def days_ago(days: int) -> date:
     return TODAY - timedelta(days=days)
@@ -169,18 +171,33 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def stopped_at_commit(number: int = 1):
-    """Stop a job once it has written the files of a commit, but not yet made them visible."""
-    make_folder, calls = Files.make_folder, iter(range(1, 1000))
-
-    def stop_or_make(files, path):
-        if next(calls) == number:
+def stopped_at_commit(warehouse: Warehouse, number: int = 1, once_visible: bool = False):
+    """Stop a job at a commit, when its files are written but not yet visible, or only just."""
+    markers, calls = f"{warehouse.root}/_commits", count(1)
+
+    def stop_or_publish(publish):
+        is_due = next(calls) == number
+        if once_visible or not is_due:
+            publish()
+        if is_due:
             raise OSError("stopped by the test")
-        make_folder(files, path)
 
-    with patch.object(Files, "make_folder", stop_or_make):
+    _STOPS[markers] = stop_or_publish
+    try:
         with pytest.raises(Exception, match="stopped by the test") as failure:
             yield failure
+    finally:
+        del _STOPS[markers]
+
+
+def stoppable(make_folder):
+    """``Files.make_folder``, by which a commit becomes visible, obeying the stops that are set."""
+
+    def make_or_stop(files, path):
+        guard = _STOPS.get(path.rpartition("/")[0], lambda publish: publish())
+        guard(lambda: make_folder(files, path))
+
+    return make_or_stop
 
 
 def duckdb_on(folder: Path | str) -> duckdb.DuckDBPyConnection:

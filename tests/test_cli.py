@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from pledgebook import routines
 from pledgebook.cli import build_parser, main
 from pledgebook.operators.registry import Search
 from pledgebook.operators.sheets import PRICE_SHEET_HEADER
+from pledgebook.queries import all_queries, public_functions
 from pledgebook.sources.inputs import CONTRACTS, LINEAGE_TYPES
 from tests.support import frame, loan, pledges, write_files
 
@@ -64,11 +66,19 @@ def test_two_nights_from_the_source_system_to_the_outbox(spark, command, tmp_pat
     assert sorted(row["message_kind"] for row in outbox) == [1, 4, 4, 11, 11]
 
 
-def test_a_refusal_is_logged_and_gives_an_exit_code(command, caplog):
-    assert command("nightly") is None
-    assert "step 'land' failed: no dated export folder" in caplog.text
-    assert command("read_table", "--table=nothing") is None
-    assert "no table is called nothing" in caplog.text
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        (["nightly"], "step 'land' failed: no dated export folder"),
+        (["read_table", "--table=nothing"], "no table is called nothing"),
+        (["catalog_seed_upsert", "--output=."], "exists already"),
+        (["loan_registry"], "raw_contracts is neither in"),
+    ],
+)
+def test_a_refusal_is_logged_and_writes_nothing(command, caplog, tmp_path, arguments, complaint):
+    assert command(*arguments) is None
+    assert complaint in caplog.text
+    assert not (tmp_path / "warehouse").exists()
 
 
 def test_a_jobs_own_parameters_are_options():
@@ -80,3 +90,9 @@ def test_a_jobs_own_parameters_are_options():
     assert parse("chain_length_capped").cap == 10
     wanted = parse("registry_search", "--searches", '{"name": "big", "min_amount": 0.1}').searches
     assert wanted == [Search("big", min_amount=Decimal("0.1"))]
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    jobs = [*all_queries(), *public_functions(routines)]
+    assert [name for name in jobs if f"| `{name}` |" not in readme] == []

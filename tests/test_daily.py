@@ -94,7 +94,7 @@ def test_restarts_after_a_stop_in_every_step_end_like_an_unbroken_run(book, tmp_
     daily.run_day(control)
 
     for commits, step in [(1, "alerts"), (2, "deviations"), (2, "prices"), (2, "digest")]:
-        with stopped_at_commit(commits) as failure:
+        with stopped_at_commit(book.warehouse, commits) as failure:
             daily.run_day(book)
         assert failure.value.step == step
         assert book.warehouse.has_table(PRICES) == (step == "digest")
@@ -143,7 +143,7 @@ def test_missed_alerts_are_journaled_under_their_own_days(make_book):
 def test_a_stopped_append_stores_each_key_once(make_book):
     events = [event("b", 1, 30, "key"), event("a", 1, 1, "key"), event("c", 1, 1, "KEY")]
     book = make_book({LOAN_EVENTS: events * 2})
-    with stopped_at_commit():
+    with stopped_at_commit(book.warehouse):
         run(day.journal_append_dedup, book)
     stored = run(day.journal_append_dedup, book)
     assert by_key(stored, "event_id", "dropped_rows") == {"b": 3, "c": 1}

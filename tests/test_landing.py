@@ -91,7 +91,7 @@ def test_a_changed_source_schema_stops_every_export(spark, make_book):
 def test_a_stopped_landing_shows_nothing_and_a_rerun_appends_a_load(make_book):
     older = {STATES_FILE.replace("06-20", "06-19"): '{"STATE_ID": 9}', "agent/notes/x.txt": "x"}
     book = make_book(files={STATES_FILE: STATE_LINES, **older})
-    with stopped_at_commit():
+    with stopped_at_commit(book.warehouse):
         landing.land_snapshot(book)
     assert not any(map(book.warehouse.has_table, (*EXPORTED_TABLES, QUARANTINE)))
 

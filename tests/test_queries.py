@@ -12,9 +12,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from pledgebook.queries import all_queries
-from pledgebook.queries.statements import has_statement
+from pledgebook.queries.statements import has_statement, statement
 from pledgebook.sources import inputs
-from tests.support import INPUT_TABLES, add_part, assert_matches_sql, physical_plan, write_table
+from tests.support import (
+    INPUT_TABLES,
+    add_part,
+    assert_matches_sql,
+    duckdb_on,
+    physical_plan,
+    write_table,
+)
 
 QUERIES = all_queries()
 
@@ -129,6 +136,27 @@ def test_query_without_a_statement_copes_with_any_book(name, book, outcomes):
     assert rows.num_rows > 0 or book == "bare"
 
 
+@pytest.mark.parametrize("book", ["sample", "rough", "bare"])
+@pytest.mark.parametrize("name", ["daily_run"])
+def test_the_daily_run_adds_up_to_the_statements_of_its_parts(name, book, books, outcomes):
+    def count(part: str, rest: str = "") -> int:
+        return tables.execute(f"SELECT count(*) FROM ({statement(part)}) {rest}").fetchone()[0]
+
+    tables = duckdb_on(books[book])
+    [history] = tables.execute("SELECT count(DISTINCT event_id) FROM loan_events").fetchone()
+    alerts = count("open_contracts", f"JOIN ({statement('alert_schedule')}) USING (offset_days)")
+    due = alerts + count("policy_deviations")
+    new = count("daily_alerts") + count("policy_deviations", "WHERE NOT already_logged")
+    loans, prices = count("canonical_loans"), count("daily_pricing_snapshot")
+
+    rows, _ = outcomes[name, book].result()
+    attempts = rows.drop_columns(["is_stale", "duration_ms"]).to_pylist()
+    assert [tuple(attempt.values()) for attempt in attempts] == [
+        (1, loans, new, due - new, history + new, prices),
+        (2, loans, 0, due, history + new, prices),
+    ]
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_finds_rows_without_pairing_all_rows_or_leaving_the_jvm(name, outcomes):
     rows, plans = outcomes[name, "sample"].result()

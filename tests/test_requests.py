@@ -64,7 +64,7 @@ def test_forms_become_assessments_once(make_book):
         form(6, vin=None, plate="ab 12"),
     ]
     book = make_book({**ONE_LOAN, APP_REQUESTS: forms * 2})
-    with stopped_at_commit():
+    with stopped_at_commit(book.warehouse):
         requests.submit_assessments(book)
     assert requests.submit_assessments(book).count() == 2
     assert requests.submit_assessments(book).count() == 0
@@ -97,7 +97,7 @@ def test_an_offer_below_the_floor_waits_for_a_confirmed_press(make_book):
         app_request(6, "edit", press_id=5, edit_ok=False),
     ]
     book = make_book({**ONE_LOAN, APP_REQUESTS: log})
-    with stopped_at_commit():
+    with stopped_at_commit(book.warehouse):
         requests.record_offers(book)
     routes = by_key(requests.record_offers(book), "offer_id", "route")
     assert routes == {"low": "owner_decision", "fair": "informational"}

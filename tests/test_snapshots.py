@@ -79,7 +79,7 @@ def test_the_ledger_merge_resumes_and_applies_no_load_twice(make_book):
     sums = {FIRST: {1: 5, 2: 5, 3: 5}, SECOND: {1: None, 3: 5}, THIRD: {1: 5, 2: 5}}
     rows = [raw(op_id=key, op_sum=sums[at][key], loaded_at=at) for at in sums for key in sums[at]]
     book = make_book({OPERATIONS: rows})
-    with stopped_at_commit(2):
+    with stopped_at_commit(book.warehouse, 2):
         canonical.merge_ledger(book)
     assert tuples(book.warehouse.read(LEDGER_LOADS), "loaded_at") == [(FIRST,)]
 

@@ -1,20 +1,19 @@
 """Streams give the batch answer whatever the order of rows, the batches and the restarts."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from decimal import Decimal
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from pledgebook import Book
 from pledgebook.queries import streams
 from pledgebook.queries.defaults import DRY_RUN
 from pledgebook.sources import inputs
 from pledgebook.sources.outputs import JOURNAL, QUARANTINE
-from pledgebook.sources.warehouse import Warehouse
 from pledgebook.streaming import runner
 from tests.support import (
     INPUT_TABLES,
@@ -43,41 +42,45 @@ CASES = {
 }
 
 
-def stop_after_first_commit(query, book) -> None:
-    """Stop when the tables have a batch, but before Spark has noted that it is done."""
-    commit = Warehouse.commit
+def run_with_stops(name: str, spark, sample, folder):
+    """Feed a stream its rows in three shuffled files, and stop it twice on the way.
 
-    def commit_and_stop(*arguments):
-        commit(*arguments)
-        raise OSError("stopped by the test")
-
-    with patch.object(Warehouse, "commit", commit_and_stop):
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            run(query, book)
-
-
-@pytest.mark.parametrize("name", CASES)
-def test_shuffled_batches_and_two_kinds_of_stop(name, spark, sample_books, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
-    query, (followed, open_columns) = getattr(streams, name), CASES[name]
-    sample, data = sample_books / "sf0.001", tmp_path / "data"
+    The first stop comes when the tables have a batch but Spark has not noted that it is done, and
+    the second when a batch is written but not yet visible.
+    """
+    query, (followed, _) = getattr(streams, name), CASES[name]
     tables = {table: pq.read_table(sample / f"{table.name}.parquet") for table in INPUT_TABLES}
     rows = tables.pop(followed)
     order = random.Random(5).sample(range(len(rows)), len(rows))
     first, *others = (rows.take(order[start::3]) for start in range(3))
-    for table, fixed in {**tables, followed: first}.items():
-        add_part(data, table.name, fixed)
-    settings = replace(DRY_RUN, warehouse_dir=str(tmp_path / "warehouse"), files_per_batch=1)
-    book = Book(spark, str(data), settings)
+    for table, given in {**tables, followed: first}.items():
+        add_part(folder / "data", table.name, given)
+    settings = replace(DRY_RUN, warehouse_dir=str(folder / "warehouse"), files_per_batch=1)
+    book = Book(spark, str(folder / "data"), settings)
 
-    stop_after_first_commit(query, book)
+    with stopped_at_commit(book.warehouse, once_visible=True):
+        run(query, book)
     for part in others:
-        add_part(data, followed.name, part)
-    with stopped_at_commit():
+        add_part(book.data_dir, followed.name, part)
+    with stopped_at_commit(book.warehouse):
         run(query, book)
-    result = run(query, book).toArrow()
+    return book, run(query, book).toArrow()
 
-    assert_matches_sql(result, name, sample, open_columns)
+
+@pytest.fixture(scope="module")
+def stopped_runs(spark, sample_books, tmp_path_factory):
+    """All streams at once, each in its own warehouse, compacting as often as they can."""
+    sample, folder = sample_books / "sf0.001", tmp_path_factory.mktemp("streams")
+    with patch.object(runner, "COMPACT_AFTER", 2), ThreadPoolExecutor(5) as pool:
+        return {
+            name: pool.submit(run_with_stops, name, spark, sample, folder / name) for name in CASES
+        }
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_shuffled_batches_and_two_kinds_of_stop(name, stopped_runs, sample_books):
+    (book, result), (_, open_columns) = stopped_runs[name].result(), CASES[name]
+    assert_matches_sql(result, name, sample_books / "sf0.001", open_columns)
     if "idempotency_key" in result.column_names:
         journaled = by_key(book.warehouse.read(JOURNAL), "idempotency_key", "event_id")
         assert sorted(journaled) == sorted(result["idempotency_key"].to_pylist())

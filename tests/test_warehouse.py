@@ -43,7 +43,7 @@ def test_write_modes_before_and_after_compaction(spark, warehouse, mode, expecte
 def test_a_stopped_commit_shows_in_no_table(spark, warehouse):
     tables = [NOTES, replace(NOTES, name="copies", file_format="json")]
     writes = dict.fromkeys(tables, frame(spark, NOTES.ddl, [(1, "a")]))
-    with stopped_at_commit():
+    with stopped_at_commit(warehouse):
         warehouse.commit(writes, "once")
     assert not warehouse.has_label("once") and not any(map(warehouse.has_table, tables))
     warehouse.commit(writes, "once")
