@@ -53,7 +53,7 @@ def _shared_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     add = shared.add_argument
     add("--data", required=True, metavar="DIR", help="folder of <table>.parquet; only read")
-    add("--warehouse", metavar="DIR", help="where jobs keep their tables; without it, a dry run")
+    add("--warehouse", metavar="DIR", help="where jobs keep their tables; default: not kept")
     add("--landing", metavar="DIR", help="folder with agent/, inbox/, probe/ and config/")
     add("--run-time", type=utc_time, metavar="TIME", help="ISO date or time; default: now")
     add("--policy", metavar="FILE", help="JSON file that overrides thresholds")

@@ -17,6 +17,7 @@ from pledgebook.sources import inputs, outputs
 from pledgebook.sources.book import Book
 from pledgebook.sources.jdbc import read_source_table
 from pledgebook.sources.table import Table
+from pledgebook.streaming.landing import land_exports
 
 
 def export_database(
@@ -52,6 +53,11 @@ def nightly(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame
     return daily.summary_table(spark, [daily.run_day(book)])
 
 
+def follow_exports(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """Land export files as they arrive, and raise each branch's alerts without waiting for all."""
+    return land_exports(Book(spark, data_dir, settings), with_alerts=True)
+
+
 def score_risk(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Score the book with the risk model that was trained last, without training."""
     return models.score_with_saved_model(Book(spark, data_dir, settings))

@@ -10,17 +10,21 @@ from pledgebook.operators import exports
 from pledgebook.operators.frames import union_all
 from pledgebook.plans.landing import checked_once, landing_writes
 from pledgebook.sources.book import Book
-from pledgebook.sources.inputs import EXPORTED_TABLES, LANDING_LINES
+from pledgebook.sources.inputs import CONTRACTS, EXPORTED_TABLES, LANDING_LINES
 from pledgebook.sources.landing import EXPORTS, FileTree, LineTable, export_date, note_order
 from pledgebook.sources.outputs import LANDED_FILES
+from pledgebook.streaming.loans import alert_writes
 from pledgebook.streaming.runner import Writes, run_stream
 
 
-def land_exports(book: Book) -> DataFrame:
+def land_exports(book: Book, with_alerts: bool = False) -> DataFrame:
     """Type, quarantine and append export lines as the nightly job does; return each file's tally.
 
     A day's files may come at any time, even after those of the next day. So rows are stamped with
     the start of their export's day, which makes each export one load and keeps loads in order.
+
+    Args:
+        with_alerts: Also raise the alerts of the landed contracts, in the same commit.
     """
     if isinstance(book.landing, FileTree):
         arriving = book.landing.stream(EXPORTS, book.stream_options)
@@ -29,7 +33,8 @@ def land_exports(book: Book) -> DataFrame:
     loaded_at = F.coalesce(same_time_on(export_date(), start_of_day(book.today)), F.lit(book.now))
 
     def writes_for(batch: DataFrame) -> Writes:
-        return landing_writes(checked_once(book, note_order(batch), EXPORTED_TABLES), loaded_at)
+        writes = landing_writes(checked_once(book, note_order(batch), EXPORTED_TABLES), loaded_at)
+        return {**writes, **alert_writes(book, writes[CONTRACTS])} if with_alerts else writes
 
     run_stream(book, "land_exports", arriving, writes_for)
     return landed_files(book)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,21 +43,29 @@ def _not_yet_logged(book: Book, due: DataFrame, logged: DataFrame) -> DataFrame:
     return checked.filter(~F.col("already_logged"))
 
 
-def raise_alerts(book: Book) -> DataFrame:
-    """Judge each contract row on the day it was loaded; return the stored alert events."""
+def _alert_facts(raw_contracts: DataFrame) -> DataFrame:
+    return raw_contracts.filter(is_open()).select(
+        "contract_id", "contract_num", "contract_state", "plan_close_date", "loaded_at"
+    )
+
+
+def alert_writes(book: Book, raw_contracts: DataFrame) -> Writes:
+    """The new events and messages of contract rows, each judged on the day it was loaded."""
     day = utc_date("loaded_at")
-    arriving = book.stream(CONTRACTS).filter(is_open())
-    facts = arriving.select("contract_id", "contract_num", "plan_close_date", "loaded_at")
+    raised = alerts.due_alerts(_alert_facts(raw_contracts), day, day, book.policy)
+    due = first_per(raised, journal.DAILY_KEY, ["loaded_at"])
+    new = _not_yet_logged(book, due, views.journal(book))
+    return {
+        JOURNAL: alert_events(book, new),
+        OUTBOX: unsent(book, messages.for_alerts(new, book.policy)),
+    }
 
-    def writes_for(batch: DataFrame) -> Writes:
-        due = first_per(batch, journal.DAILY_KEY, ["loaded_at"])
-        new = _not_yet_logged(book, due, views.journal(book))
-        return {
-            JOURNAL: alert_events(book, new),
-            OUTBOX: unsent(book, messages.for_alerts(new, book.policy)),
-        }
 
-    run_stream(book, "raise_alerts", alerts.due_alerts(facts, day, day, book.policy), writes_for)
+def raise_alerts(book: Book) -> DataFrame:
+    """Raise the alerts of contract rows as they arrive; return the stored alert events."""
+    # Only what is done ahead of the micro-batch reaches the scan.
+    arriving = _alert_facts(book.stream(CONTRACTS))
+    run_stream(book, "raise_alerts", arriving, partial(alert_writes, book))
     alert_types = {event_type for _, event_type, _ in alerts.schedule(book.policy)}
     return book.warehouse.read(JOURNAL).filter(F.col("event_type").isin(*alert_types))
 

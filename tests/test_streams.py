@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order of rows, the batches and the restarts."""
 
+import json
 import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -9,11 +10,11 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from pledgebook import Book
+from pledgebook import Book, routines
 from pledgebook.queries import streams
 from pledgebook.queries.defaults import DRY_RUN
 from pledgebook.sources import inputs
-from pledgebook.sources.outputs import JOURNAL, QUARANTINE
+from pledgebook.sources.outputs import JOURNAL, OUTBOX, QUARANTINE
 from pledgebook.streaming import runner
 from tests.support import (
     INPUT_TABLES,
@@ -121,3 +122,16 @@ def test_a_file_that_comes_late_joins_the_load_of_its_own_day(make_book):
     loads = by_key(book.read(inputs.STATES), "code", "loaded_at")
     assert loads == {"new": hours_ago(2), "old": hours_ago(26)}
     assert tuples(book.warehouse.read(QUARANTINE), "line_text") == [("[]",)]
+
+
+def test_each_branch_gets_its_alerts_as_its_export_arrives(make_book):
+    def export(branch: int) -> dict[str, str]:
+        row = {"CONTRACT_ID": branch, "CONTRACT_STATE": 0, "PLAN_CLOSE_DATE": "2025-06-20"}
+        return {f"agent/2025-06-20/b{branch}/CONTRACTS.ndjson": f"{json.dumps(row)}\n" * 2}
+
+    book = make_book(files=export(1))
+    run(routines.follow_exports, book)
+    assert tuples(book.warehouse.read(OUTBOX), "contract_id") == [(1,)]
+    write_files(book.settings.landing_dir, export(2))
+    run(routines.follow_exports, book)
+    assert tuples(book.warehouse.read(OUTBOX), "contract_id") == [(1,), (2,)]
