@@ -77,7 +77,7 @@ def walk_to_roots(nodes: DataFrame, inherited: Sequence[str]) -> DataFrame:
     ancestors. Each inherited column gets the non-null value that lies farthest up the line. A walk
     that runs into a cycle has no end, and all of these are null.
 
-    Only nodes that have a child are walked pass by pass. The rest, nearly all, take one last jump.
+    Only nodes that have a child are walked pass by pass. Then one jump finishes every node.
     """
     start = materialize(nodes.withColumn("length", F.lit(1)))
     parents = start.select(F.col("parent").alias("node")).distinct()
