@@ -5,11 +5,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgebook.llm import bpe, packing, simhash
-from pledgebook.llm.tables import read_table
+from pledgebook.llm import (
+    bpe,
+    licenses,
+    neighbours,
+    packing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    style_tree,
+    substrings,
+    warc,
+)
+from pledgebook.llm.tables import is_held_out, read_table, training_labels
+from pledgebook.sources.scratch import scratch_path
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +32,30 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that every document states, with the paragraphs that state them."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, from a model that saw no held-out label."""
+    documents = read_table(spark, data_dir, "documents")
+    model = quality_classifier.fit(documents, training_labels(spark, data_dir))
+    return quality_classifier.score(documents, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality_classifier.THRESHOLD).cast("int").alias("predicted"),
+        *("n_passages", "key_passage", "key_weight"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"))
@@ -25,6 +63,28 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one holds."""
+    return substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics, and whether the base checks and learnt rules keep it."""
+    documents = read_table(spark, data_dir, "documents")
+    rules = quality_rules.fit(documents, training_labels(spark, data_dir))
+    return quality_rules.judge(documents, rules).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "rejected_by"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's payload size and digest after it was written to an archive and read back."""
+    folder = scratch_path(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder, dt.datetime.now(dt.UTC))
+    return warc.payload_index(warc.read_archives(spark, folder))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text that they decode to."""
     return bpe.round_trip(read_table(spark, data_dir, "documents")).select(
@@ -33,3 +93,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without what its site puts around it."""
+    return style_tree.main_text(read_table(spark, data_dir, "pages"))

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pledgebook.sources.files import Files
 from pledgebook.sources.scratch import scratch_path
@@ -48,12 +50,34 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext)
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType
+) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
+def map_to_rows(
+    rows: DataFrame, work: Callable[[Batches], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """:func:`map_batches` for a function that yields tuples, which leave in bounded batches."""
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
+    def batched(batches: Batches) -> Batches:
+        held, size = [], 0
+        for row in work(batches):
+            held.append(row)
+            size += sum(len(value) if isinstance(value, bytes | str) else 64 for value in row)
+            if size >= RUN_BYTES:
+                yield pa.record_batch(list(zip(*held)), schema=types)
+                held, size = [], 0
+        if held:
+            yield pa.record_batch(list(zip(*held)), schema=types)
+
+    return map_batches(rows, batched, schema)
+
+
 def utf8(column: str) -> Column:
     """A text column as bytes under its own name; null becomes empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary").alias(column)
@@ -66,7 +90,7 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 
 def runs(texts: pa.Array, size: int = RUN_BYTES) -> Iterator[slice]:
     """Cut texts into runs of about ``size`` bytes. No text is ever split."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
         stop = int(np.searchsorted(ends, ends[start] + size, side="right"))
