@@ -21,7 +21,8 @@ from pledgebook.errors import ConfigError
 class FactorBand:
     """The discount for values of an inspection factor from ``low`` through ``high``.
 
-    A bound of ``None`` leaves that end open. The discount applied is ``discount * weight``.
+    A bound of ``None`` leaves that end open, and where bands overlap the last one applies. A
+    ``weight`` holds for the whole factor, unless :attr:`Policy.factor_weights` names another.
     """
 
     factor_id: str
@@ -79,8 +80,10 @@ class Policy:
     renewal_codes: tuple[int, ...] = (0,)
 
     factor_bands: tuple[FactorBand, ...] = DEFAULT_FACTOR_BANDS
-    # Ticking one of these factors blocks an inspection form.
-    stop_factors: tuple[str, ...] = ("not_running",)
+    # What a factor's discounts are multiplied by, whether its bands are these or imported ones.
+    factor_weights: Mapping[str, Decimal] = field(default_factory=dict)
+    # Ticking one of these factors blocks an inspection form, as "not_running" always does.
+    stop_factors: tuple[str, ...] = ()
     min_photos: int = 4
     max_photos: int = 12
     photo_types: tuple[str, ...] = ("inspection", "parking", "listing")
@@ -92,6 +95,8 @@ class Policy:
     red_share: float = 0.25
     yellow_days: int = 30
     red_days: int = 60
+    # The greatest wanted share of loans on red models, among those whose model has a class.
+    illiquid_target: Decimal = Decimal("0.10")
 
     stale_after_hours: int = 26
     digest_time_utc: time = time(3, 5)
@@ -111,6 +116,8 @@ class Policy:
                 0 < self.yellow_share < self.red_share <= 1
             ),
             "0 < yellow_days < red_days must hold": 0 < self.yellow_days < self.red_days,
+            "illiquid_target must lie between 0 and 1": 0 <= self.illiquid_target <= 1,
+            "weights must lie between -99 and 99": all(abs(w) <= 99 for w in self.weights.values()),
         }
         broken = [demand for demand, holds in demands.items() if not holds]
         if broken:
@@ -126,6 +133,12 @@ class Policy:
             ("realization", self.realization_from),
         ]
 
+    @property
+    def weights(self) -> dict[str, Decimal]:
+        """The weight of each factor that has been given one. All others weigh 1."""
+        of_bands = {band.factor_id: band.weight for band in self.factor_bands if band.weight != 1}
+        return {**of_bands, **self.factor_weights}
+
     @property
     def milestone_offsets(self) -> list[int]:
         """The three realization milestones, counted from the due date."""

@@ -17,6 +17,10 @@ class SchemaMismatch(PledgebookError):
     """A schema differs from the expected one. The message shows both sides."""
 
 
+class ConcurrentWrite(PledgebookError):
+    """Another job wrote a table after this one had read it. Nothing was written; run it again."""
+
+
 class StepFailed(PledgebookError):
     """A named step of a job failed, and no later step was run."""
 

@@ -1,21 +1,11 @@
-"""Inspection factors: from what the assessor entered to the discounts that apply."""
+"""Reading the lists of factors on inspection forms and in stored assessments."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pledgebook.config import FactorBand
-from pledgebook.functions.expressions import constant, once
 from pledgebook.functions.money import FRACTION
-from pledgebook.functions.text import small_integer
-
-_BANDS_TYPE = (
-    "map<string, array<struct<low bigint, high bigint, "
-    "weight decimal(6,4), discount decimal(6,4)>>>"
-)
 
 
 def last_entered(factors: Column, factor_id: Column | str) -> Column:
@@ -24,45 +14,6 @@ def last_entered(factors: Column, factor_id: Column | str) -> Column:
     return F.try_element_at(entries, F.lit(-1))["entered"]
 
 
-def applied_factors(factors: Column, bands: Sequence[FactorBand]) -> Column:
-    """One ``(factor_id, entered, weight, discount)`` per factor whose value lies in a band.
-
-    Weight and discount are copied into the result, so a stored assessment keeps its meaning after
-    the scales change. Where bands overlap, the first one listed wins.
-    """
-    scales: dict[str, list[dict]] = {}
-    for band in bands:
-        scales.setdefault(band.factor_id, []).append(
-            {
-                "low": band.low,
-                "high": band.high,
-                "weight": band.weight,
-                "discount": band.discount * band.weight,
-            }
-        )
-
-    def apply_scale(scale: Column) -> Column:
-        entered = last_entered(factors, scale["key"])
-        fitting = once(once(entered, small_integer), lambda x: _bands_holding(x, scale["value"]))
-        return F.transform(
-            F.slice(fitting, 1, 1),
-            lambda band: F.struct(
-                scale["key"].alias("factor_id"),
-                entered.alias("entered"),
-                band["weight"].alias("weight"),
-                band["discount"].alias("discount"),
-            ),
-        )
-
-    return F.flatten(F.transform(F.map_entries(constant(scales, _BANDS_TYPE)), apply_scale))
-
-
-def _bands_holding(value: Column, bands: Column) -> Column:
-    return F.filter(
-        bands, lambda band: value.between(F.nvl(band["low"], value), F.nvl(band["high"], value))
-    )
-
-
 def summed_discount(applied: Column, factor_id: str | None = None) -> Column:
     """The discounts in a list of applied factors added up, or those of one factor; 0 if none."""
     if factor_id is not None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
 from pledgebook.functions.expressions import constant, first_that_applies
-from pledgebook.functions.money import FRACTION, to_money
+from pledgebook.functions.money import FRACTION, ratio, to_money
 
 
 def floor_share(liquidity_class: Column, policy: Policy) -> Column:
@@ -31,6 +31,12 @@ def realization_price(base_price: Column, lost_share: Column, floor: Column) ->
     return F.when(base_price.isNotNull(), F.greatest(lowered, floor, to_money(F.lit(0))))
 
 
+def gap_to_floor(amount: Column, floor: Column) -> dict[str, Column]:
+    """How far an offer lies above the floor, in money and in percent of the floor."""
+    gap = amount - floor
+    return {"vs_floor": to_money(gap), "vs_floor_pct": ratio(gap * 100, floor)}
+
+
 def offer_route(amount: Column, floor: Column) -> Column:
     """Who decides on an offer: only one below the floor needs the owner."""
     routes = {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pledgebook.config import Policy
 from pledgebook.functions.clock import utc_date
 from pledgebook.functions.expressions import first_that_applies
-from pledgebook.functions.factors import applied_factors, last_entered, summed_discount
+from pledgebook.functions.factors import last_entered, summed_discount
 from pledgebook.functions.money import FRACTION, MONEY_TOTAL, principal, ratio, to_money
 from pledgebook.functions.status import offset_days
 from pledgebook.functions.text import (
@@ -21,17 +21,22 @@ from pledgebook.functions.text import (
     vehicle_id,
 )
 from pledgebook.operators.catalog import with_entry_for_inspection
+from pledgebook.operators.factor_bands import band_outcomes
 from pledgebook.operators.groups import first_per, last_per, number_rows
 
 # Assessments of one contract follow each other in this order.
 ORDER = ["created_at", "assessment_id"]
+NOT_RUNNING = "not_running"
 
 
-def judge_forms(requests: DataFrame, catalog: DataFrame, policy: Policy) -> DataFrame:
-    """Each distinct inspection form with its catalog entry and a ``verdict``.
+def judge_forms(
+    requests: DataFrame, catalog: DataFrame, bands: DataFrame, policy: Policy
+) -> DataFrame:
+    """Each distinct inspection form with its catalog entry, applied factors and a ``verdict``.
 
-    Only a red model or a stop factor blocks a complete form. A model outside the catalog passes,
-    and is reported to the owner afterwards.
+    Only a red model or a ``stop_factor`` blocks a complete form. A vehicle that does not run is
+    stopped whatever the bands say. A model outside the catalog passes, and is reported to the owner
+    afterwards.
     """
     submitted = requests.filter(F.col("kind") == "assess")
     forms = first_per(submitted, ["request_id"], ["received_at"]).select(
@@ -41,6 +46,7 @@ def judge_forms(requests: DataFrame, catalog: DataFrame, policy: Policy) -> Data
     strange_photos = F.array_except(photos, F.lit(list(policy.photo_types)))
     has_surrogate = is_filled("form.no_vin_reason") & clean_identifier("form.plate").isNotNull()
     is_named = is_filled("form.make") & is_filled("form.model")
+    is_not_running = last_entered(F.col("form.factors"), NOT_RUNNING) == "1"
     verdicts = {
         "forbidden": ~F.col("actor_role").eqNullSafe("assessor"),
         "incomplete": F.col("contract_id").isNull() | ~is_named,
@@ -49,10 +55,16 @@ def judge_forms(requests: DataFrame, catalog: DataFrame, policy: Policy) -> Data
         | ~F.size(photos).between(policy.min_photos, policy.max_photos)
         | (F.size(strange_photos) > 0),
         "red_class": F.col("liquidity_class") == "red",
-        **{name: last_entered(F.col("form.factors"), name) == "1" for name in policy.stop_factors},
+        NOT_RUNNING: is_not_running,
+        "stop_factor": F.col("banded_stop").isNotNull(),
     }
-    return with_entry_for_inspection(forms, catalog).withColumn(
-        "verdict", first_that_applies(verdicts, "accepted")
+    scored = forms.join(band_outcomes(forms, bands, policy.weights), "request_id", "left")
+    return with_entry_for_inspection(scored, catalog).withColumns(
+        {
+            "applied_factors": F.coalesce("applied_factors", F.array()),
+            "stop_factor": F.when(is_not_running, NOT_RUNNING).otherwise(F.col("banded_stop")),
+            "verdict": first_that_applies(verdicts, "accepted"),
+        }
     )
 
 
@@ -61,14 +73,14 @@ def assessment_id_for_request() -> Column:
     return F.format_string("R%019d", "request_id")
 
 
-def assess(forms: DataFrame, policy: Policy) -> DataFrame:
+def assess(forms: DataFrame) -> DataFrame:
     """Add the columns of a stored assessment to the result of :func:`judge_forms`."""
     factors, vin = F.col("form.factors"), clean_identifier("form.vin")
     inspected_on = utc_date("received_at")
-    ceiling = F.col("buyout_price") * (1 + F.col("total_discount")) * F.col("ltv_max")
+    remaining = F.greatest(1 + F.col("total_discount"), F.lit(0)).cast(FRACTION)
+    ceiling = F.col("buyout_price") * remaining * F.col("ltv_max")
     return (
-        forms.withColumn("applied_factors", applied_factors(factors, policy.factor_bands))
-        .withColumn("total_discount", summed_discount(F.col("applied_factors")))
+        forms.withColumn("total_discount", summed_discount(F.col("applied_factors")))
         .withColumn("vehicle_id", vehicle_id(vin, clean_identifier("form.plate"), inspected_on))
         .withColumns(
             {

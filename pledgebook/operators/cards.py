@@ -1,7 +1,7 @@
 """Loan cards: one nested document per contract, with all that staff see about it.
 
-A card holds the first page of its events and of its offers, which for nearly every loan is all of
-them. A longer history goes on in further pages, so that no task ever has to hold it whole.
+A card holds all of its events, offers and listing links. A very long history is put in order by
+many tasks, in stretches that are joined up only as the last step.
 """
 
 from __future__ import annotations
@@ -12,19 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
+from pledgebook.functions.clock import utc_date
 from pledgebook.functions.expressions import constant
 from pledgebook.functions.money import principal
-from pledgebook.functions.prices import floor_share
-from pledgebook.functions.status import is_open, next_action
+from pledgebook.functions.prices import floor_price, floor_share, gap_to_floor
+from pledgebook.functions.status import SOLD, is_open, next_action
 from pledgebook.operators.assessments import ORDER, latest_assessments
 from pledgebook.operators.catalog import has_synthetic_prices
-from pledgebook.operators.groups import number_rows, split_by_group_size
+from pledgebook.operators.frames import union_all
+from pledgebook.operators.groups import first_per, last_per, number_rows, split_by_group_size
 from pledgebook.operators.messages import CHECKLISTS
-from pledgebook.operators.offers import current_offers
+from pledgebook.operators.pricing import in_realization
 from pledgebook.operators.registry import cycle_day
 from pledgebook.sources.outputs import LOAN_CARDS
 
-PAGE_SIZE = 10_000
+# The most entries of one history that a task sorts.
+STRETCH = 10_000
+_SECTIONS = ("events", "offers", "links")
 
 
 def _fields(column: str) -> list[str]:
@@ -33,53 +37,62 @@ def _fields(column: str) -> list[str]:
     return getattr(kind, "elementType", kind).fieldNames()
 
 
-def _history_entries(journal: DataFrame, offers: DataFrame) -> DataFrame:
-    """Events, copies included, and current offers, each with what puts it in order."""
+def listing_links(listings: DataFrame) -> DataFrame:
+    """Each web link of each contract as it was first pasted. Other text is passed over."""
+    trimmed = listings.withColumn("url", F.trim("url"))
+    links = trimmed.filter(F.col("url").rlike(r"(?is)\Ahttps?://."))
+    return first_per(links, ["contract_id", "url"], ["added_at", "link_id"])
+
+
+def _history_entries(journal: DataFrame, offers: DataFrame, listings: DataFrame) -> DataFrame:
+    """Events, copies included, current offers and links, each with what puts it in order."""
 
     def entries(rows: DataFrame, section: str, at: Column, entry_id: str) -> DataFrame:
+        entry = F.struct(*[name for name in _fields(section) if name in rows.columns])
         return rows.select(
             "contract_id",
             F.lit(section).alias("section"),
             at.isNull().alias("is_undated"),
             at.cast("bigint").alias("at"),
             F.col(entry_id).alias("entry_id"),
-            F.struct(*_fields(section)).alias(section),
+            *[(entry if name == section else F.lit(None)).alias(name) for name in _SECTIONS],
         )
 
-    details = [name for name in _fields("offers") if name not in ("offer_id", "decided_at")]
-    standing = current_offers(offers, *details)
-    return entries(journal, "events", F.unix_micros("event_ts"), "event_id").unionByName(
-        entries(standing, "offers", F.unix_date("offer_date"), "offer_id"), allowMissingColumns=True
+    standing = last_per(offers, ["offer_id"], ["decided_at"])
+    return union_all(
+        [
+            entries(journal, "events", F.unix_micros("event_ts"), "event_id"),
+            entries(standing, "offers", F.unix_date("offer_date"), "offer_id"),
+            entries(listing_links(listings), "links", F.unix_micros("added_at"), "url"),
+        ]
     )
 
 
-def history_pages(
-    journal: DataFrame, offers: DataFrame, page_size: int = PAGE_SIZE
-) -> tuple[DataFrame, DataFrame]:
-    """Each contract's first page of ``events`` and ``offers``, and the further pages, from 1."""
+def histories(journal: DataFrame, offers: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per contract that has any: all of its ``events``, ``offers`` and ``links``, oldest first."""
     loan, order = ["contract_id"], ["is_undated", "at", "entry_id"]
-    entries = _history_entries(journal, offers)
-    short, long = split_by_group_size(entries, loan, page_size, "entry_id")
-    long = number_rows(long.distinct(), [*loan, "section"], order, "place").withColumn(
-        "page", F.floor((F.col("place") - 1) / page_size)
-    )
+    entries = _history_entries(journal, offers, listings)
+    short, long = split_by_group_size(entries, loan, STRETCH, "entry_id")
+    numbered = number_rows(long.distinct(), [*loan, "section"], order, "place")
 
     def in_order(section: str) -> Column:
         entry = F.when(F.col("section") == section, F.struct(*order, section))
         return F.sort_array(F.collect_list(entry))[section].alias(section)
 
-    lists = [in_order("events"), in_order("offers")]
-    first = short.unionByName(long.filter("page = 0").select(*short.columns))
-    return (
-        first.repartition(*loan).distinct().groupBy(*loan).agg(*lists),
-        long.filter("page > 0").groupBy(*loan, "page").agg(*lists),
-    )
+    def joined_up(section: str) -> Column:
+        stretches = F.sort_array(F.collect_list(F.struct("stretch", section)))
+        return F.flatten(stretches[section]).alias(section)
+
+    stretch = F.floor(F.col("place") / STRETCH).alias("stretch")
+    in_stretches = numbered.groupBy(*loan, stretch).agg(*map(in_order, _SECTIONS))
+    at_once = short.repartition(*loan).distinct().groupBy(*loan).agg(*map(in_order, _SECTIONS))
+    return at_once.unionByName(in_stretches.groupBy(*loan).agg(*map(joined_up, _SECTIONS)))
 
 
 def assemble(
     loans: DataFrame,
     assessments: DataFrame,
-    first_pages: DataFrame,
+    history: DataFrame,
     catalog: DataFrame,
     today: date,
     policy: Policy,
@@ -111,9 +124,16 @@ def assemble(
             "floor_pct": floor_share(F.col("liquidity_class"), policy),
         }
     )
+
+    def against_floor(offer: Column) -> Column:
+        floor = floor_price(principal(), F.col("liquidity_class"), policy)
+        for name, gap in gap_to_floor(offer["offer_amount"], floor).items():
+            offer = offer.withField(name, gap)
+        return offer
+
     return (
         described.join(inspections, "contract_id", "left")
-        .join(first_pages, "contract_id", "left")
+        .join(history, "contract_id", "left")
         .select(
             "contract_id",
             F.struct(*_fields("header")).alias("header"),
@@ -122,29 +142,16 @@ def assemble(
             "inspection",
             has_synthetic_prices(catalog).alias("synthetic_marker"),
             F.coalesce("events", F.array()).alias("events"),
-            F.coalesce("offers", F.array()).alias("offers"),
+            F.coalesce(F.transform("offers", against_floor), F.array()).alias("offers"),
+            F.coalesce("links", F.array()).alias("links"),
         )
     )
 
 
-def index(cards: DataFrame, further_pages: DataFrame) -> DataFrame:
-    """One flat row per card, with the ids of all its events and offers.
-
-    This is the one place where a contract's whole history meets in a row, and only as ids.
-    """
+def index(cards: DataFrame) -> DataFrame:
+    """One flat row per card, with the ids of all its events and offers."""
     waiting = F.size(F.filter("offers.decision", lambda decision: decision.isNull()))
-    page = F.struct(
-        "page", F.col("events.event_id").alias("events"), F.col("offers.offer_id").alias("offers")
-    )
-    rest = further_pages.groupBy("contract_id").agg(
-        F.sort_array(F.collect_list(page)).alias("rest"), F.sum(waiting).alias("rest_waiting")
-    )
-
-    def all_ids(section: str, id_field: str) -> Column:
-        further = F.coalesce(F.flatten(F.col("rest")[section]), F.array())
-        return F.concat(F.col(section)[id_field], further)
-
-    return cards.join(rest, "contract_id", "left").select(
+    return cards.select(
         "contract_id",
         "header.loan_amount",
         "header.vehicle_id",
@@ -153,7 +160,23 @@ def index(cards: DataFrame, further_pages: DataFrame) -> DataFrame:
         "prices.floor_price",
         "inspection.assessment_id",
         "inspection.max_loan",
-        all_ids("events", "event_id").alias("event_ids"),
-        all_ids("offers", "offer_id").alias("offer_ids"),
-        (waiting + F.coalesce("rest_waiting", F.lit(0))).alias("waiting_offers"),
+        F.col("events.event_id").alias("event_ids"),
+        F.col("offers.offer_id").alias("offer_ids"),
+        waiting.cast("bigint").alias("waiting_offers"),
+    )
+
+
+def selling_times(cards: DataFrame, contracts: DataFrame, today: date, policy: Policy) -> DataFrame:
+    """Per card: its links, and the days from the first of them to its first offer and its sale."""
+    listed_on = utc_date(F.get("links.added_at", 0))
+    priced = F.filter("offers", lambda offer: offer["offer_amount"].isNotNull())
+    sold_on = F.when(F.col("contract_state") == SOLD, F.col("contract_close"))
+    is_for_sale = in_realization(today, policy).eqNullSafe(True)
+    return cards.join(contracts, "contract_id").select(
+        "contract_id",
+        F.col("links.url").alias("urls"),
+        listed_on.alias("listed_on"),
+        F.datediff(F.array_min(priced["offer_date"]), listed_on).alias("days_to_first_offer"),
+        F.datediff(sold_on, listed_on).alias("days_to_sell"),
+        (is_for_sale & listed_on.isNull()).alias("needs_listing"),
     )

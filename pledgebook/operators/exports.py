@@ -22,6 +22,7 @@ from pledgebook.functions.strict_json import (
     string_of,
 )
 from pledgebook.functions.text import is_filled, matches
+from pledgebook.operators.frames import union_all
 from pledgebook.sources.inputs import EXPORTED_TABLES, RawTable
 from pledgebook.sources.scratch import materialize
 
@@ -196,6 +197,24 @@ def typed_rows(checked: DataFrame, table: RawTable) -> DataFrame:
     )
 
 
+def with_one_line_per_id(checked: DataFrame) -> DataFrame:
+    """Checked lines in which a line without an id, or after its id's first, is refused too."""
+    ids = materialize(
+        union_all(
+            typed_rows(checked, table).select(
+                F.lit(table.name).alias("target"), F.col(table.id_column).alias("id"), "line_id"
+            )
+            for table in EXPORTED_TABLES
+        )
+    )
+    firsts = ids.dropna().groupBy("target", "id").agg(F.min("line_id").alias("line_id"))
+    fault = F.when(F.col("id").isNull(), "null_id").otherwise("repeated_id").alias("id_fault")
+    refused = materialize(ids.join(firsts, "line_id", "anti").select("line_id", fault))
+    marked = checked.join(refused, "line_id", "left")
+    judged = marked.withColumn("reason", F.coalesce("reason", "id_fault")).drop("id_fault")
+    return materialize(judged, partition_by="target_table")
+
+
 def file_tallies(checked: DataFrame) -> DataFrame:
     """Each file's blank, rejected and good lines. Together they are all of its lines."""
     blank, rejected = F.count_if("is_blank"), F.count("reason")

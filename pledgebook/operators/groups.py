@@ -6,7 +6,7 @@ a key sends the whole group to one task. The functions here give the same answer
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,6 +66,29 @@ def number_rows(
     return placed.join(shifts, run).select(*rows.columns, position.alias(name))
 
 
+def running_totals(
+    rows: DataFrame, group: str, order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add each named amount's sum over the group's rows so far, by as many tasks as it needs.
+
+    As in :func:`number_rows`, a window covers one range of a group, and a total per range tells it
+    what came before. Neither the group nor an amount may be null, and ``order`` must leave no ties.
+    """
+    ranged = materialize(
+        rows.withColumns(dict(amounts))
+        .repartitionByRange(group, *order)
+        .withColumn("range_no", F.spark_partition_id())
+    )
+    run = [group, "range_no"]
+    totals = ranged.groupBy(*run).agg(*[F.sum(name).alias(name) for name in amounts])
+    by_range = Window.partitionBy(group).orderBy("range_no")
+    before = F.struct(*[(F.sum(name).over(by_range) - F.col(name)).alias(name) for name in amounts])
+    in_range = Window.partitionBy(*run).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.col("before")[name] + F.sum(name).over(in_range) for name in amounts}
+    carried = ranged.join(totals.select(*run, before.alias("before")), run)
+    return carried.withColumns(sums).select(*rows.columns, *amounts)
+
+
 def split_by_group_size(
     rows: DataFrame, group: Sequence[str], limit: int, spread_by: str
 ) -> tuple[DataFrame, DataFrame]:

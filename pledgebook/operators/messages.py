@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.config import Policy
 from pledgebook.functions.expressions import constant
+from pledgebook.functions.text import null_if_empty
 
 # What the assessor has to do in each stage of selling a pledge.
 CHECKLISTS = {
@@ -39,24 +40,24 @@ class MessageKind:
     Attributes:
         lines: Templates whose ``{fields}`` are column names. A line is left out if one of its
             fields is null or was not supplied, so a message says as much as its job knows.
-        assessor_lines: Further lines for the assessor only.
         buttons: The label of each button, with the decision that it stands for.
     """
 
     number: int
     recipients: tuple[str, ...]
     lines: tuple[str, ...]
-    assessor_lines: tuple[str, ...] = ()
     buttons: tuple[tuple[str, str], ...] = ()
 
 
-_LOAN = ("Contract number: {contract_num}", "Vehicle: {vehicle_make} {vehicle_model}")
+_LOAN = ("Contract number: {contract_num}", "Vehicle: {vehicle}")
 _TERM = ("Due on {plan_close_date}, offset {offset_days}", "Cycle day: {cycle_day}")
 _PRICES = ("Realization price: {realization_price}", "Floor: {floor_price}")
 _OFFERS = ("Offers so far: {offer_count}, undecided: {waiting_offers}", "Best offer: {best_offer}")
 _OFFER = (
     *_LOAN,
-    "Floor: {floor_price}, difference: {vs_floor}",
+    "Amount: {offer_amount}",
+    "Floor: {floor_price}",
+    "Difference: {vs_floor}",
     "The difference is {vs_floor_percent}% of the floor",
     "Buyer: {buyer_contact}",
     "Entered by {actor}",
@@ -66,25 +67,25 @@ STATUS_PROBE = MessageKind(0, ("owner",), ("{message}",))
 DUE_SOON = MessageKind(
     1, ("manager",), ("Call the client: loan {contract_id} {expiry}.", *_LOAN, *_TERM)
 )
-OVERDUE = MessageKind(2, ("manager", "owner"), ("Loan {contract_id} is overdue.", *_LOAN, *_TERM))
+OVERDUE = MessageKind(
+    2, ("manager", "owner"), ("Chase the payment: loan {contract_id} is overdue.", *_LOAN, *_TERM)
+)
+_TO_DO = {stage: [f"- {item}" for item in items] for stage, items in CHECKLISTS.items()}
 PREMARKETING = MessageKind(
     3,
     ("assessor", "owner"),
-    ("Pre-marketing starts for loan {contract_id}.", *_LOAN),
-    assessor_lines=tuple(f"- {item}" for item in CHECKLISTS["premarketing"]),
+    ("Pre-marketing starts for loan {contract_id}.", *_LOAN, *_TO_DO["premarketing"]),
 )
 REALIZATION = MessageKind(
     4,
     ("assessor", "owner"),
-    ("Realization starts for loan {contract_id}.", *_LOAN, *_PRICES, "Balance: not confirmed"),
-    assessor_lines=tuple(f"- {item}" for item in CHECKLISTS["realization"]),
+    ("Realization starts for loan {contract_id}.", *_LOAN, *_PRICES, *_TO_DO["realization"]),
 )
 _IN_REALIZATION = "Loan {contract_id} has been in realization for {days_in_realization} days."
 CHECK_PRICE = MessageKind(
     5,
     ("assessor", "owner"),
-    (_IN_REALIZATION, *_LOAN, *_PRICES, *_OFFERS),
-    assessor_lines=("Check the asking price.",),
+    (_IN_REALIZATION, *_LOAN, *_PRICES, *_OFFERS, "Check the asking price."),
 )
 CUT_PRICE = MessageKind(
     6,
@@ -97,13 +98,13 @@ OFFER_SUMMARY = MessageKind(
 OFFER_BELOW_FLOOR = MessageKind(
     8,
     ("owner",),
-    ("An offer of {offer_amount} for loan {contract_id} is below the floor.", *_OFFER),
+    ("An offer for loan {contract_id} is below the floor.", *_OFFER),
     buttons=(("Accept and book the loss", "accepted"), ("Reject", "rejected")),
 )
 OFFER_NOTICE = MessageKind(
     9,
     ("owner",),
-    ("An offer of {offer_amount} came for loan {contract_id}.", *_OFFER, "The assessor decides."),
+    ("An offer came for loan {contract_id}.", *_OFFER, "The assessor decides."),
 )
 INSPECTION_DONE = MessageKind(
     10,
@@ -160,19 +161,14 @@ def _fill(template: str, supplied: Sequence[str]) -> Column | None:
 
 
 def _content(kind: MessageKind, supplied: Sequence[str]) -> Column:
-    """The ``(text, buttons)`` of a kind of message for a row's recipient."""
-
-    def filled(templates: Sequence[str]) -> list[Column]:
-        lines = (_fill(template, supplied) for template in templates)
-        return [line for line in lines if line is not None]
-
-    private = [F.when(F.col("recipient") == "assessor", x) for x in filled(kind.assessor_lines)]
+    """The ``(text, buttons)`` of a kind of message."""
+    lines = (_fill(template, supplied) for template in kind.lines)
     buttons = [
         F.struct(F.lit(label), F.concat_ws("|", F.lit(decision), "offer_id"))
         for label, decision in kind.buttons
     ]
     return F.struct(
-        F.concat_ws("\n", *filled(kind.lines), *private).alias("text"),
+        F.concat_ws("\n", *(line for line in lines if line is not None)).alias("text"),
         F.array(*buttons).cast("array<struct<label string, action string>>").alias("buttons"),
     )
 
@@ -189,6 +185,9 @@ def render(subjects: DataFrame, kinds: Sequence[MessageKind], policy: Policy) ->
     subjects = subjects.withColumns(
         {name: value for name, value in defaults.items() if name not in subjects.columns}
     )
+    if "vehicle_make" in subjects.columns:
+        named = null_if_empty(F.concat_ws(" ", "vehicle_make", "vehicle_model"))
+        subjects = subjects.withColumn("vehicle", F.coalesce(named, "vehicle_id"))
     kind_number = F.col("message_kind")
     roles = constant({kind.number: kind.recipients for kind in kinds}, "map<string, array<string>>")
     contents = [
@@ -201,6 +200,7 @@ def render(subjects: DataFrame, kinds: Sequence[MessageKind], policy: Policy) ->
             F.concat_ws("|", "occasion", kind_number, "recipient").alias("message_id"),
             "message_date",
             kind_number,
+            "subject",
             "recipient",
             "contract_id",
             "content.text",
@@ -212,7 +212,8 @@ def render(subjects: DataFrame, kinds: Sequence[MessageKind], policy: Policy) ->
 
 def _about(rows: DataFrame, occasion: Column | str, day: Column, **facts: Column) -> DataFrame:
     occasion = F.col(occasion) if isinstance(occasion, str) else occasion
-    return rows.withColumns({"occasion": occasion, "message_date": day, **facts})
+    usual = {"occasion": occasion, "subject": occasion, "message_date": day}
+    return rows.withColumns(usual | facts)
 
 
 def for_alerts(alerts: DataFrame, policy: Policy) -> DataFrame:
@@ -227,6 +228,7 @@ def for_alerts(alerts: DataFrame, policy: Policy) -> DataFrame:
         alerts.dropDuplicates(["contract_id", "event_date", "message_kind"]),
         F.concat_ws("|", "contract_id", "event_date"),
         F.col("event_date"),
+        subject=F.col("contract_id").cast("string"),
         expiry=expiry,
         days_in_realization=offset - policy.realization_from,
     )
@@ -258,7 +260,8 @@ def for_deviations(deviations: DataFrame, policy: Policy) -> DataFrame:
     finding = F.when(
         F.col("reason") == "outside_catalog", "the vehicle is not in the liquidity catalog"
     ).otherwise("more was lent than its inspection allows")
-    subjects = _about(deviations, "idempotency_key", F.col("event_date"), finding=finding)
+    facts = {"finding": finding, "subject": F.col("contract_id").cast("string")}
+    subjects = _about(deviations, "idempotency_key", F.col("event_date"), **facts)
     return render(subjects, [OUTSIDE_POLICY], policy)
 
 
@@ -280,14 +283,15 @@ def for_digest(digest: DataFrame, day: Column, policy: Policy) -> DataFrame:
         F.when(amount("freshness", "stale") == 1, policy.stale_after_hours).alias("stale_hours"),
         amount("catalog", "synthetic_rows").alias("synthetic_rows"),
     )
-    subjects = _about(facts, F.concat_ws("|", F.lit("digest"), day), day)
+    occasion = F.concat_ws("|", F.lit("digest"), day)
+    subjects = _about(facts, occasion, day, subject=day.cast("string"))
     return render(subjects, [MORNING_DIGEST], policy)
 
 
 def for_schema_stops(failures: DataFrame, day: Column, policy: Policy) -> DataFrame:
     """Stop alerts for rows of ``subject`` and ``differences``; the same finding has the same id."""
     occasion = F.concat_ws("|", "subject", day, F.md5("differences"))
-    return render(_about(failures, occasion, day), [SCHEMA_STOP], policy)
+    return render(_about(failures, occasion, day, subject=F.col("subject")), [SCHEMA_STOP], policy)
 
 
 def for_probe(probe: DataFrame, day: Column, policy: Policy) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pledgebook.config import Policy
 from pledgebook.functions.clock import utc_date
 from pledgebook.functions.expressions import first_that_applies
-from pledgebook.functions.money import ratio, to_money
-from pledgebook.functions.prices import offer_route
+from pledgebook.functions.money import principal, ratio, to_money, total
+from pledgebook.functions.prices import gap_to_floor, offer_route
 from pledgebook.operators.groups import first_per, last_per
 from pledgebook.operators.joins import lookup, missing_from
 
@@ -74,6 +74,52 @@ def funnel(contracts: DataFrame, offers: DataFrame, policy: Policy) -> DataFrame
     )
 
 
+def stop_loss(floors: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per month of offer and liquidity class: offers under the floor, losses, and waiting's cost.
+
+    A contract's sale is its greatest accepted offer. ``forgone`` is what an earlier offer would
+    have brought beyond the sale.
+
+    Args:
+        floors: One row per contract, with its principal, liquidity class and floor price.
+    """
+    amount, loan = F.col("offer_amount"), ["contract_id"]
+    terms = floors.select(
+        *loan, "liquidity_class", "floor_price", "deposit_sum", F.lit(True).alias("is_known")
+    )
+    priced = current_offers(offers, "offer_date", "offer_amount", "decision").dropna(
+        subset=["offer_date", "offer_amount"]
+    )
+    judged = materialize(lookup(priced, materialize(terms), loan, "offer_id").filter("is_known"))
+    accepted = judged.filter("decision = 'accepted'").withColumn("shortfall", -amount)
+    # One row per day keeps the offers of even the busiest contract within the calendar.
+    daily_best = judged.groupBy(*loan, F.col("offer_date").alias("day")).agg(
+        F.max(amount).alias("best")
+    )
+    days = daily_best.groupBy(*loan).agg(F.collect_list(F.struct("day", "best")).alias("days"))
+    earlier = F.filter("days", lambda each: each["day"] < F.col("offer_date"))
+    sales = first_per(accepted, loan, ["shortfall", "offer_date"]).join(days, loan)
+    rows = judged.withColumn("is_sale", F.lit(False)).unionByName(
+        sales.withColumns({"is_sale": F.lit(True), "passed_up": F.array_max(earlier["best"])}),
+        allowMissingColumns=True,
+    )
+
+    def summed(condition: Column, money: Column) -> Column:
+        return total(F.when(condition, money).otherwise(0))
+
+    is_sale, is_below = F.col("is_sale"), amount < F.col("floor_price")
+    is_rejected, passed_up = F.col("decision") == "rejected", F.col("passed_up")
+    return rows.groupBy(F.trunc("offer_date", "month").alias("offer_month"), "liquidity_class").agg(
+        F.count_if(~is_sale).alias("offer_count"),
+        F.count_if(~is_sale & is_below).alias("below_floor"),
+        F.count_if(is_below & is_rejected).alias("below_rejected"),
+        F.count_if(is_sale).alias("sales"),
+        F.count_if(is_sale & is_below).alias("losses_taken"),
+        summed(is_sale & is_below, principal() - amount).alias("principal_lost"),
+        summed(passed_up > amount, passed_up - amount).alias("forgone"),
+    )
+
+
 def offer_fault() -> Column:
     """What makes an offer request invalid on its own; null if nothing does."""
     return first_that_applies(
@@ -86,12 +132,23 @@ def offer_fault() -> Column:
     )
 
 
-def first_offer_requests(requests: DataFrame) -> DataFrame:
-    """The earliest valid request of each offer. Works on a stream as well."""
-    valid = requests.filter((F.col("kind") == "offer") & offer_fault().isNull()).select(
+def _valid_offer_requests(requests: DataFrame) -> DataFrame:
+    return requests.filter((F.col("kind") == "offer") & offer_fault().isNull()).select(
         "offer_id", *ARRIVAL, "contract_id", "offer_amount", "buyer_contact", "actor"
     )
-    return first_per(valid, ["offer_id"], ARRIVAL)
+
+
+def first_offer_requests(requests: DataFrame) -> DataFrame:
+    """The earliest valid request of each offer."""
+    return first_per(_valid_offer_requests(requests), ["offer_id"], ARRIVAL)
+
+
+def follow_offer_requests(requests: DataFrame) -> DataFrame:
+    """:func:`first_offer_requests` for a stream, with every contract the offer was ``filed_on``."""
+    per_offer = _valid_offer_requests(requests).groupBy("offer_id")
+    first = F.min_by(F.struct("*"), F.struct(*ARRIVAL)).alias("first")
+    filed_on = F.collect_set("contract_id").alias("filed_on")
+    return per_offer.agg(first, filed_on).select("first.*", "filed_on")
 
 
 def unrecorded(requested: DataFrame, offers: DataFrame) -> DataFrame:
@@ -110,8 +167,7 @@ def route_offers(offers: DataFrame, floors: DataFrame) -> DataFrame:
     return lookup(offers, floors, ["contract_id"], "offer_id").withColumns(
         {
             "offer_amount": to_money(amount),
-            "vs_floor": to_money(amount - floor),
-            "vs_floor_pct": ratio((amount - floor) * 100, floor),
+            **gap_to_floor(amount, floor),
             "route": offer_route(amount, floor),
         }
     )

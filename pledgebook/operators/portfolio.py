@@ -155,3 +155,31 @@ def first_offer_signal(funnel_rows: DataFrame, policy: Policy) -> DataFrame:
             {"threshold": threshold, "needs_review": F.col("mean_first_to_final") < threshold}
         )
     )
+
+
+def illiquid_share(matched: DataFrame, policy: Policy) -> DataFrame:
+    """The share of loans on red models against the target, per month of issue, open and in all.
+
+    A vehicle without a class counts as neither liquid nor illiquid.
+    """
+    month = F.coalesce(F.substring(F.col("contract_date").cast("string"), 1, 7), F.lit("undated"))
+    scopes = F.array_compact(F.array(month, F.when(is_open(), "open"), F.lit("all")))
+    always = matched.sparkSession.sql("VALUES ('open'), ('all') AS always (scope)")
+    scoped = matched.withColumn("scope", F.explode(scopes)).unionByName(
+        always, allowMissingColumns=True
+    )
+    is_red = F.col("liquidity_class") == "red"
+    counted = scoped.groupBy("scope").agg(
+        F.count("contract_id").alias("loans"),
+        F.count_if(~F.col("in_catalog")).alias("outside_catalog"),
+        F.count_if(F.col("liquidity_class").isin("green", "yellow", "red")).alias("classified"),
+        F.count_if(is_red).alias("illiquid"),
+        total(F.when(is_red, principal())).alias("illiquid_amount"),
+    )
+    illiquid, classified = F.col("illiquid"), F.col("classified")
+    return counted.withColumns(
+        {
+            "illiquid_share": ratio(illiquid, classified),
+            "over_target": F.when(classified > 0, illiquid > classified * policy.illiquid_target),
+        }
+    )

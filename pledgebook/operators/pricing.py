@@ -14,7 +14,7 @@ from pledgebook.functions.status import is_open, milestone_advice, offset_days
 from pledgebook.operators.frames import shuffle_partitions
 
 
-def in_realization(today: date, policy: Policy) -> Column:
+def in_realization(today: date | Column, policy: Policy) -> Column:
     """Whether a contract row is an open loan whose pledge is up for sale."""
     return is_open() & (offset_days(today) >= policy.realization_from)
 
@@ -25,7 +25,7 @@ def floor_prices(matched: DataFrame, policy: Policy) -> DataFrame:
     return matched.withColumn("floor_price", floor)
 
 
-def with_prices(valued: DataFrame, today: date, policy: Policy) -> DataFrame:
+def with_prices(valued: DataFrame, today: date | Column, policy: Policy) -> DataFrame:
     """Add today's prices and advice to contracts that carry their catalog entry and valuation.
 
     They are null for a contract that is not in realization.

@@ -215,13 +215,10 @@ def check_foreign_key(children: DataFrame, column: str, parents: DataFrame) -> D
     known = parents.select(F.col(parents.columns[0]).alias("id"), F.lit(True).alias("is_known"))
     is_null, rows = F.col("id").isNull(), F.col("count")
     is_broken = ~is_null & F.col("is_known").isNull()
-    return (
-        named.join(known, "id", "left")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(is_null, rows).otherwise(0)).alias("null_rows"),
-            F.sum(F.when(is_broken, rows).otherwise(0)).alias("broken_rows"),
-            F.count_if(is_broken).alias("missing_ids"),
-        )
-        .dropna(subset="row_count")
+    counts = named.join(known, "id", "left").agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(is_null, rows)).alias("null_rows"),
+        F.sum(F.when(is_broken, rows)).alias("broken_rows"),
+        F.count_if(is_broken).alias("missing_ids"),
     )
+    return counts.fillna(0)

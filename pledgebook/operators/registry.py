@@ -52,7 +52,7 @@ class Search:
         return holds
 
 
-def cycle_day(today: date) -> Column:
+def cycle_day(today: date | Column) -> Column:
     """Days since a loan's last renewal or else its issue. It is shown, but sets no status."""
     return F.datediff(F.lit(today), F.coalesce("renewed_date", "contract_date"))
 

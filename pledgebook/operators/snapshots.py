@@ -23,8 +23,11 @@ LEDGER_COLUMNS = ("deposit_id", "op_vid", "op_date", "op_sum", "op_perc_sum_main
 
 
 def latest_rows(raw: DataFrame) -> DataFrame:
-    """Each id's row from the last load that held it. The id is the first column."""
-    return last_per(raw, raw.columns[:1], ["loaded_at"])
+    """Each id's row from the last load that held it, and from the last file of that load.
+
+    The id is the first column.
+    """
+    return last_per(raw, raw.columns[:1], [name for name in LINEAGE_TYPES if name in raw.columns])
 
 
 def newest_load_time(raw: DataFrame) -> Column:
@@ -58,8 +61,9 @@ def rows_since(raw: DataFrame, known_sizes: DataFrame) -> DataFrame | None:
 
 def id_lineage(raw: DataFrame) -> DataFrame:
     """Per id: where its latest row came from, how often it was seen, and if it is still there."""
-    # Rows equal in id and load are copies, so the first count leaves one row for each.
-    per_load = raw.groupBy(F.col(raw.columns[0]).alias("row_id"), *LINEAGE_TYPES).count()
+    per_load = raw.groupBy(F.col(raw.columns[0]).alias("row_id"), "loaded_at").agg(
+        F.count("*").alias("count"), F.max("source_blob").alias("source_blob")
+    )
     per_id = per_load.groupBy("row_id").agg(
         F.max("loaded_at").alias("loaded_at"),
         F.max_by("source_blob", "loaded_at").alias("source_blob"),
@@ -80,14 +84,20 @@ def _load_sequence(raw: DataFrame) -> DataFrame:
     )
 
 
+def _one_row_per_load(raw: DataFrame) -> DataFrame:
+    """Each id's row of each load, in the one shuffle by id that later windows need as well."""
+    by_file = Window.partitionBy(raw.columns[0]).orderBy(*LINEAGE_TYPES)
+    is_last = ~F.lead("loaded_at").over(by_file).eqNullSafe(F.col("loaded_at"))
+    return raw.withColumn("is_last", is_last).filter("is_last").drop("is_last")
+
+
 def change_feed(raw: DataFrame) -> DataFrame:
     """The ids that each load inserted, updated or deleted, compared with the load before it."""
     row_id, *values = [name for name in raw.columns if name not in LINEAGE_TYPES]
     # With copies gone, an id has at most one row per load, so its window is small.
     history = Window.partitionBy(row_id).orderBy("loaded_at")
     seen = (
-        raw.drop("source_blob")
-        .distinct()
+        _one_row_per_load(raw)
         .select(row_id, "loaded_at", F.struct(*values).alias("now"))
         .withColumns(
             {
@@ -124,8 +134,7 @@ def version_history(raw_contracts: DataFrame) -> DataFrame:
     by_load = Window.partitionBy("contract_id").orderBy("loaded_at")
     values = F.struct(*VERSIONED_COLUMNS)
     numbered = (
-        raw_contracts.select("contract_id", "loaded_at", *VERSIONED_COLUMNS)
-        .distinct()
+        _one_row_per_load(raw_contracts)
         .withColumn("is_new", ~values.eqNullSafe(F.lag(values).over(by_load)))
         .withColumn("version_no", F.count_if("is_new").over(by_load).cast("int"))
     )
@@ -143,12 +152,12 @@ def status_transitions(raw_contracts: DataFrame, policy: Policy) -> DataFrame:
     dated = raw_contracts.select(
         "contract_id",
         utc_date("loaded_at").alias("snapshot_date"),
-        "loaded_at",
+        *LINEAGE_TYPES,
         "contract_state",
         "plan_close_date",
     )
     status = status_at(offset_days(F.col("snapshot_date")), policy, UNKNOWN_STATUS)
-    daily = last_per(dated, ["contract_id", "snapshot_date"], ["loaded_at"]).withColumn(
+    daily = last_per(dated, ["contract_id", "snapshot_date"], list(LINEAGE_TYPES)).withColumn(
         "to_status", F.when(is_open(), status).otherwise("not_open")
     )
     by_day = Window.partitionBy("contract_id").orderBy("snapshot_date")
@@ -164,7 +173,7 @@ def status_transitions(raw_contracts: DataFrame, policy: Policy) -> DataFrame:
 
 
 def merge_load(ledger: DataFrame, load: DataFrame, newest: Column) -> DataFrame:
-    """The ledger after one more full load of operations.
+    """The ledger after one more full load of operations, or after a load that has grown.
 
     Args:
         newest: The time of the newest load applied, this one included. Operations that it lacks
@@ -172,10 +181,14 @@ def merge_load(ledger: DataFrame, load: DataFrame, newest: Column) -> DataFrame:
     """
     values = F.struct(*LEDGER_COLUMNS)
     stored = ledger.withColumn("stored", values).drop(*LEDGER_COLUMNS)
-    incoming = latest_rows(load).select("op_id", "loaded_at", values.alias("incoming"))
+    incoming = load.groupBy("op_id").agg(
+        F.max("loaded_at").alias("loaded_at"),
+        F.max_by(values, F.struct("source_blob", values)).alias("incoming"),
+        (F.min(values) != F.max(values)).alias("files_disagree"),
+    )
     last_loaded_at = F.greatest("last_loaded_at", "loaded_at")
     latest = F.when(F.col("loaded_at") == last_loaded_at, F.col("incoming"))
-    differs = F.col("stored") != F.col("incoming")
+    differs = (F.col("stored") != F.col("incoming")) | F.col("files_disagree")
     return stored.join(incoming, "op_id", "full").select(
         "op_id",
         *[F.coalesce(latest, "stored")[name].alias(name) for name in LEDGER_COLUMNS],

@@ -37,7 +37,9 @@ def publish_loans(book: Book) -> DataFrame:
 
 def publish_vehicles(book: Book) -> DataFrame:
     """Store every contract's vehicle, and register the table as ``canonical_vehicles``."""
-    book.warehouse.commit({VEHICLES: views.with_vehicle(book, views.contracts(book))})
+    label = views.vehicles_label(book)
+    if not book.warehouse.has_label(label):
+        book.warehouse.commit({VEHICLES: views.with_vehicle(book, views.contracts(book))}, label)
     vehicles = book.warehouse.read(VEHICLES)
     vehicles.createOrReplaceTempView(VEHICLES.name)
     return vehicles
@@ -73,24 +75,24 @@ def publish_contract_history(book: Book) -> DataFrame:
 def merge_ledger(book: Book) -> DataFrame:
     """Merge each load of operations that is not yet applied into the ledger, oldest first.
 
-    A load is recorded in the same commit as its effect. So a restart goes on where the job
-    stopped, and a load that is offered again is passed over.
+    A load and its size are recorded in the same commit as its effect. So a restart goes on where
+    the job stopped, a load that is offered again is passed over, and one that a late branch has
+    added to is merged once more.
     """
     raw, warehouse = book.read(OPERATIONS), book.warehouse
-    applied = _load_times(warehouse.read(LEDGER_LOADS))
-    for micros in sorted(_load_times(raw) - applied):
-        applied.add(micros)
-        loaded_at, newest = (F.timestamp_micros(F.lit(time)) for time in (micros, max(applied)))
+    applied = _sized_loads(warehouse.read(LEDGER_LOADS))
+    for micros, row_count in sorted(_sized_loads(snapshots.load_sizes(raw)) - applied):
+        applied.add((micros, row_count))
+        loaded_at, newest = (F.timestamp_micros(F.lit(time)) for time in (micros, max(applied)[0]))
         load = raw.filter(F.col("loaded_at") == loaded_at)
-        record = book.spark.range(1, numPartitions=1).select(
-            loaded_at.alias("loaded_at"), F.lit(book.now).alias("applied_at")
+        record = book.spark.range(1, numPartitions=1).withColumns(
+            {"loaded_at": loaded_at, "row_count": F.lit(row_count), "applied_at": F.lit(book.now)}
         )
         merged = snapshots.merge_load(warehouse.read(LEDGER), load, newest)
         warehouse.commit({LEDGER: merged, LEDGER_LOADS: record})
     return warehouse.read(LEDGER)
 
 
-def _load_times(rows: DataFrame) -> set[int]:
-    """The distinct load times in microseconds: one number per loader run."""
-    times = rows.select(F.unix_micros("loaded_at")).distinct()
-    return {row[0] for row in times.collect()}
+def _sized_loads(sizes: DataFrame) -> set[tuple[int, int]]:
+    """Each load's time in microseconds and its row count: one pair per loader run."""
+    return set(map(tuple, sizes.select(F.unix_micros("loaded_at"), "row_count").collect()))

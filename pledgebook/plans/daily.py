@@ -10,6 +10,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,30 +29,33 @@ from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import ASSESSMENTS, CONTRACTS, OFFERS, VEHICLE_CATALOG
 from pledgebook.sources.outputs import JOURNAL, OUTBOX, PRICES
 from pledgebook.sources.scratch import materialize
+from pledgebook.sources.table import Table
 
-# What an alert's event and message say about a loan, as far as the job knows it.
-_ALERT_FACTS = [
+# What an alert needs of its contract row.
+ALERTED_COLUMNS = (
     "contract_id",
     "contract_num",
+    "contract_state",
+    "contract_date",
     "plan_close_date",
+    "deposit_sum",
+    "id_prev_contract",
+)
+# What the day's messages and prices need besides.
+_LOAN_FACTS = (
     "cycle_day",
     "vehicle_id",
     "vehicle_make",
     "vehicle_model",
+    "liquidity_class",
+    "days_since_default",
     "realization_price",
     "floor_price",
     "advised_price",
     "offer_count",
     "waiting_offers",
     "best_offer",
-]
-_PRICING_FACTS = [
-    "contract_state",
-    "contract_date",
-    "deposit_sum",
-    "liquidity_class",
-    "days_since_default",
-]
+)
 
 
 @dataclass(frozen=True)
@@ -79,33 +83,49 @@ def summary_table(spark: SparkSession, attempts: Sequence[DaySummary]) -> DataFr
 
 def loans_of_the_day(book: Book) -> DataFrame:
     """The open loans with everything that the day's alerts, deviations and prices need."""
-    loans = views.open_loans(book).withColumn("cycle_day", cycle_day(book.today))
+    renewed = views.with_renewal(book, views.open_contracts(book))
+    loans = renewed.withColumn("cycle_day", cycle_day(book.today))
     priced = views.with_prices(book, with_offer_summary(loans, book.read(OFFERS)))
-    return priced.select(*_ALERT_FACTS, *_PRICING_FACTS)
+    return priced.select(*ALERTED_COLUMNS, *_LOAN_FACTS)
 
 
-def alert_events(book: Book, due: DataFrame) -> DataFrame:
-    """Journal rows for due alerts, each under its own day."""
+def writes_for_alerts(book: Book, new: DataFrame) -> dict[Table, DataFrame]:
+    """The events of new alerts, each under its own day, and their messages."""
     at = same_time_on("event_date", book.now)
-    return journal.as_events(due, at, ["offset_days", "message_kind", "recipients"])
+    return {
+        JOURNAL: journal.as_events(new, at, ["offset_days", "message_kind", "recipients"]),
+        OUTBOX: unsent(book, messages.for_alerts(new, book.policy)),
+    }
+
 
+class RaisedAlerts(NamedTuple):
+    """All alerts that were ``due``, marked if ``already_logged``, and the ``new`` ones in full."""
 
-def raise_alerts(book: Book, loans: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    due: DataFrame
+    new: DataFrame
+
+
+def raise_alerts(
+    book: Book, first_day: date, last_day: date, loans: DataFrame | None = None
+) -> RaisedAlerts:
     """Journal and announce the alerts of a range of days that the journal lacks.
 
-    Returns all alerts that were due, each marked if it was ``already_logged``.
+    Args:
+        loans: The result of :func:`loans_of_the_day`, if the range is today and it is at hand.
+            Otherwise vehicles and prices are looked up, for the new alerts alone.
     """
     if first_day > last_day:
         raise ConfigError(f"the range from {first_day} to {last_day} is empty")
-    known = loans.select(*[name for name in _ALERT_FACTS if name in loans.columns])
-    due = alerts.due_alerts(known, first_day, last_day, book.policy)
+    judged = views.open_contracts(book).select(*ALERTED_COLUMNS) if loans is None else loans
+    due = alerts.due_alerts(judged, first_day, last_day, book.policy)
     logged = views.journal_between(book, first_day, last_day)
     checked = materialize(journal.with_already_logged(due, logged))
     new = checked.filter(~F.col("already_logged"))
+    if loans is None:
+        new = materialize(views.with_alert_facts(book, new))
     if not new.isEmpty():
-        notices = unsent(book, messages.for_alerts(new, book.policy))
-        book.warehouse.commit({JOURNAL: alert_events(book, new), OUTBOX: notices})
-    return checked
+        book.warehouse.commit(writes_for_alerts(book, new))
+    return RaisedAlerts(checked, new)
 
 
 def deviations_today(book: Book, loans: DataFrame) -> DataFrame:
@@ -201,7 +221,7 @@ def run_day(book: Book) -> DaySummary:
         if stale:
             log.warning("no load of contracts for over %d hours", book.policy.stale_after_hours)
     with step("alerts"):
-        due_alerts = raise_alerts(book, loans, book.today, book.today)
+        due_alerts = raise_alerts(book, book.today, book.today, loans).due
     with step("deviations"):
         due_deviations = flag_deviations(book, loans)
     with step("prices"):

@@ -35,11 +35,20 @@ def stop_on_mismatch(book: Book, subject: str, mismatches: Sequence[str | None])
         raise SchemaMismatch(differences)
 
 
-def guard_targets(book: Book, targets: Sequence[Table]) -> None:
-    """Check that every target which already has rows has exactly its declared columns."""
+def guard_targets(book: Book, targets: Sequence[Table], and_given: bool = False) -> None:
+    """Check that every target which already has rows has exactly its declared columns.
+
+    Args:
+        and_given: A target that only the data folder holds must have those columns too.
+    """
 
     def mismatch(table: Table) -> str | None:
-        stored = book.warehouse.stored_types(table) or table.types
+        stored = book.warehouse.stored_types(table)
+        if stored is None and and_given and book.is_given(table):
+            given = book.read_as_stored(table).dtypes
+            stored = {n: t.removesuffix("_ntz") for n, t in given if n in table.types}
+        elif stored is None:
+            return None
         declared, found = ({f"{n} {t}" for n, t in side.items()} for side in (table.types, stored))
         return fingerprints.describe_mismatch(table.name, declared, found)
 

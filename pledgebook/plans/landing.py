@@ -17,7 +17,14 @@ from pledgebook.plans.runs import report, step, unsent
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import CONTRACTS, EXPORTED_TABLES, RawTable
 from pledgebook.sources.landing import EXPORTS, store_lines
-from pledgebook.sources.outputs import LANDED_FILES, LOANS_STAGING, OUTBOX, QUARANTINE, RUN_REPORTS
+from pledgebook.sources.outputs import (
+    LANDED_EXPORT,
+    LANDED_FILES,
+    LOANS_STAGING,
+    OUTBOX,
+    QUARANTINE,
+    RUN_REPORTS,
+)
 from pledgebook.sources.scratch import materialize
 from pledgebook.sources.table import Table
 
@@ -27,9 +34,9 @@ class NoDueDate(PledgebookError):
 
 
 def checked_once(book: Book, scanned: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
-    """The lines that export these tables, with verdicts, stored for their many targets."""
+    """The lines that export these tables, with verdicts, stored apart for each target."""
     lines = use_all_cores(exports.export_lines(scanned, tables))
-    return store_lines(exports.check_lines(lines, tables), book.spark)
+    return store_lines(exports.check_lines(lines, tables), book.spark, "target_table")
 
 
 def checked_export(book: Book, day: date, tables: Sequence[RawTable]) -> DataFrame:
@@ -56,20 +63,40 @@ def land_snapshot(book: Book) -> DataFrame:
     day = book.landing.newest_export_date()
     guard_targets(book, EXPORTED_TABLES)
     checked = checked_export(book, day, EXPORTED_TABLES)
-    commit = book.warehouse.commit(landing_writes(checked, F.lit(book.now)), _export_label(day))
+    commit = book.warehouse.commit(landing_writes(checked, F.lit(book.now)))
     return _summary_of_load(book, commit, day)
 
 
-def is_newest_export_landed(book: Book) -> bool:
-    """Whether :func:`land_snapshot` has already landed the newest export in this warehouse."""
-    return book.warehouse.has_label(_export_label(book.landing.newest_export_date()))
+def land_if_changed(book: Book) -> Column:
+    """Make the newest export the newest load, unless it is that already; return the load's time.
 
-
-def _export_label(day: date) -> str:
-    return f"export-{day}"
+    A digest of all its lines tells whether a branch came late or was corrected. If so the export
+    is landed again as a whole, which keeps every load a full copy. Lines without an id, and all but
+    the first line of an id, go to quarantine.
+    """
+    day = book.landing.newest_export_date()
+    guard_targets(book, EXPORTED_TABLES, and_given=True)
+    lines = book.landing.scan(f"{EXPORTS}{day}/", exports.path_pattern(EXPORTED_TABLES))
+    hashes = F.xxhash64("source_blob", "line_text").cast("decimal(38,0)")
+    digest = str(lines.agg(F.sum(hashes)).first()[0])
+    micros = F.unix_micros("loaded_at").alias("micros")
+    last = book.warehouse.read(LANDED_EXPORT).select("digest", micros).first()
+    if last and last.digest == digest:
+        return F.timestamp_micros(F.lit(last.micros))
+
+    stored = (table for table in (LANDED_EXPORT, *EXPORTED_TABLES) if book.has(table))
+    times = [LANDED_EXPORT.empty(book.spark), *map(book.read, stored)]
+    newest = union_all(rows.select(micros) for rows in times).agg(F.max("micros")).first()[0]
+    loaded_at = F.greatest(F.lit(book.now), F.timestamp_micros(F.lit((newest or 0) + 1)))
+    checked = exports.with_one_line_per_id(checked_once(book, lines, EXPORTED_TABLES))
+    record = book.spark.range(1, numPartitions=1).withColumns(
+        {"export_date": F.lit(day), "digest": F.lit(digest), "loaded_at": loaded_at}
+    )
+    book.warehouse.commit({**landing_writes(checked, loaded_at), LANDED_EXPORT: record})
+    return loaded_at
 
 
-def _summary_of_load(book: Book, commit: str, day: date) -> DataFrame:
+def _summary_of_load(book: Book, commit: int, day: date) -> DataFrame:
     """Per table: what became of the export's lines, and what the table holds when read back."""
     line_counts = ["blank_lines", "rejected_lines", "loaded_rows"]
     files = (

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pledgebook.operators import cards, portfolio, pricing, sketches
+from pledgebook.operators import cards, ledger, portfolio, pricing, sketches
 from pledgebook.operators.loans import with_status
 from pledgebook.operators.offers import sale_prices
 from pledgebook.plans import views
 from pledgebook.sources import outputs
 from pledgebook.sources.book import Book
-from pledgebook.sources.inputs import ASSESSMENTS, OFFERS, OPERATIONS, VEHICLE_CATALOG
+from pledgebook.sources.inputs import (
+    ASSESSMENTS,
+    LOAN_LISTINGS,
+    OFFERS,
+    OPERATIONS,
+    VEHICLE_CATALOG,
+)
 from pledgebook.sources.scratch import materialize
 
 
@@ -32,18 +38,32 @@ def build_portfolio_mart(book: Book) -> DataFrame:
     return book.warehouse.read(outputs.PORTFOLIO_MART)
 
 
-def build_loan_cards(book: Book, page_size: int = cards.PAGE_SIZE) -> DataFrame:
-    """Store the card of every contract, and return the index of the cards."""
+def build_loan_cards(book: Book) -> DataFrame:
+    """Store the card of every contract, and return the cards. Renewals need the ledger."""
     contracts = with_status(views.contracts(book), book.today, book.policy)
-    loans = views.with_prices(book, views.with_renewal(book, contracts))
-    first, further = cards.history_pages(views.journal(book), book.read(OFFERS), page_size)
+    if book.has(OPERATIONS):
+        contracts = views.with_renewal(book, contracts)
+    else:
+        contracts = contracts.withColumns(dict.fromkeys(["renewed", "renewed_date"], F.lit(None)))
     documents = cards.assemble(
-        loans, book.read(ASSESSMENTS), first, book.read(VEHICLE_CATALOG), book.today, book.policy
-    )
-    book.warehouse.commit({outputs.LOAN_CARDS: documents, outputs.LOAN_CARD_PAGES: further})
-    return cards.index(
-        book.warehouse.read(outputs.LOAN_CARDS), book.warehouse.read(outputs.LOAN_CARD_PAGES)
+        views.with_prices(book, contracts),
+        book.read(ASSESSMENTS),
+        cards.histories(views.journal(book), book.read(OFFERS), book.read(LOAN_LISTINGS)),
+        book.read(VEHICLE_CATALOG),
+        book.today,
+        book.policy,
     )
+    book.warehouse.commit({outputs.LOAN_CARDS: documents})
+    return book.warehouse.read(outputs.LOAN_CARDS)
+
+
+def build_statements(book: Book) -> DataFrame:
+    """Store every loan's statement, and the open loans whose principal the ledger has moved."""
+    contracts = views.contracts(book)
+    rows = ledger.statements(contracts, views.current(book, OPERATIONS))
+    moved = ledger.moved_principals(contracts, rows)
+    book.warehouse.commit({outputs.STATEMENTS: rows, outputs.MOVED_PRINCIPALS: moved})
+    return book.warehouse.read(outputs.STATEMENTS)
 
 
 def build_price_history(book: Book) -> DataFrame:

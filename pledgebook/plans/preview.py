@@ -12,7 +12,6 @@ from pledgebook.operators.frames import union_all
 from pledgebook.plans import daily, guards, views
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import ASSESSMENTS, LANDING_LINES, OFFERS, VEHICLE_CATALOG
-from pledgebook.sources.outputs import OUTBOX
 from pledgebook.sources.scratch import materialize
 from pledgebook.sources.warehouse import side_by_side
 
@@ -20,24 +19,24 @@ from pledgebook.sources.warehouse import side_by_side
 def all_messages(book: Book) -> DataFrame:
     """The messages for today's alerts, deviations and digest, and for all that is on record.
 
-    On record are the undecided offers, the inspections of green and yellow models, and the schema
-    probes that differ.
+    On record are all offers, the inspections of green and yellow models, and the schema probes
+    that differ.
     """
     policy, today = book.policy, book.today
-    loans, floors = side_by_side(
-        book.spark, materialize, [daily.loans_of_the_day(book), views.floors(book)]
+    open_loans = views.open_contracts(book).select(*daily.ALERTED_COLUMNS)
+    loans, floors = side_by_side(book.spark, materialize, [open_loans, views.floors(book)])
+    due = materialize(alerts.due_alerts(loans, today, today, policy))
+    standing = offers.current_offers(
+        book.read(OFFERS), "offer_date", "offer_amount", "buyer_contact"
     )
-    undecided = offers.current_offers(
-        book.read(OFFERS), "offer_date", "offer_amount", "buyer_contact", "decision"
-    ).filter("decision IS NULL AND offer_amount IS NOT NULL")
     inspections = with_entry_for_inspection(
         book.read(ASSESSMENTS).dropDuplicates(["assessment_id"]), book.read(VEHICLE_CATALOG)
     ).filter(F.col("liquidity_class").isin("green", "yellow"))
     inspections = inspections.withColumn("event_date", utc_date("created_at"))
 
     rendered = [
-        messages.for_alerts(alerts.due_alerts(loans, today, today, policy), policy),
-        messages.for_offers(offers.route_offers(undecided, floors), policy),
+        messages.for_alerts(views.with_alert_facts(book, due), policy),
+        messages.for_offers(offers.route_offers(standing, floors), policy),
         messages.for_inspections(inspections, policy),
         messages.for_digest(daily.digest_figures(book, loans), F.lit(today), policy),
         messages.for_deviations(daily.deviations_today(book, loans), policy),
@@ -45,4 +44,4 @@ def all_messages(book: Book) -> DataFrame:
     if book.settings.landing_dir or book.has(LANDING_LINES):
         failed = guards.failed_probes(guards.probe_differences(book))
         rendered.append(guards.stop_alerts(book, failed))
-    return union_all(OUTBOX.conform(rows) for rows in rendered)
+    return union_all(rendered)

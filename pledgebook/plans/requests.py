@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.functions.clock import utc_date
-from pledgebook.operators import assessments, journal, messages, offers
+from pledgebook.operators import assessments, journal, messages, offers, sheets
 from pledgebook.operators.frames import union_all
 from pledgebook.operators.groups import first_per
 from pledgebook.plans import views
-from pledgebook.plans.catalogs import inspection_policy
+from pledgebook.plans.catalogs import bands_in_force, import_factor_file
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import APP_REQUESTS, ASSESSMENTS, OFFERS, VEHICLE_CATALOG
-from pledgebook.sources.outputs import JOURNAL, OUTBOX, REFUSED_REQUESTS, ROUTED_OFFERS
+from pledgebook.sources.outputs import (
+    JOURNAL,
+    OUTBOX,
+    REFUSED_REQUESTS,
+    ROUTED_OFFERS,
+    SCORED_FORMS,
+    STOPPED_FORMS,
+)
 from pledgebook.sources.scratch import materialize
 
 
@@ -34,23 +41,48 @@ def _not_yet_journaled(book: Book, rows: DataFrame, event_type: str, occasion: s
     return journal.unstored(journal.with_key(rows, event_type, occasion), stored)
 
 
+def judge_forms(book: Book, requests: DataFrame, imported: DataFrame | None = None) -> DataFrame:
+    """The inspection forms among some requests, judged by the catalog and the bands in force."""
+    bands = bands_in_force(book, imported)
+    return assessments.judge_forms(requests, book.read(VEHICLE_CATALOG), bands, book.policy)
+
+
+def score_by_factor_file(book: Book) -> DataFrame:
+    """Import the factor file and score every otherwise acceptable form by it; return those forms.
+
+    Scored and stopped forms are stored apart, and a rerun replaces both. A stopped form has a
+    ``stop_factor`` and no score.
+    """
+    imported = import_factor_file(book).filter(sheets.is_accepted())
+    judged = judge_forms(book, book.read(APP_REQUESTS), imported)
+    in_question = F.col("verdict").isin("accepted", assessments.NOT_RUNNING, "stop_factor")
+    forms = materialize(assessments.assess(judged.filter(in_question)))
+    ceiling = F.when(F.col("max_loan") < 0, 0).otherwise(F.col("max_loan"))
+    book.warehouse.commit(
+        {
+            SCORED_FORMS: forms.filter("stop_factor IS NULL").withColumn("max_loan", ceiling),
+            STOPPED_FORMS: forms.filter("stop_factor IS NOT NULL"),
+        }
+    )
+    scored, stopped = map(book.warehouse.read, (SCORED_FORMS, STOPPED_FORMS))
+    return scored.unionByName(stopped, allowMissingColumns=True)
+
+
 def submit_assessments(book: Book) -> DataFrame:
     """Turn new inspection forms into assessments, and return those.
 
     A refused form is kept with its verdict and has no other effect. A vehicle outside the catalog
     is flagged to the owner once per contract and day, as in the daily run.
     """
-    policy = inspection_policy(book)
+    policy = book.policy
     unhandled = (
         _not_yet_refused(book, "assess")
         .withColumn("assessment_id", assessments.assessment_id_for_request())
         .join(book.warehouse.read(ASSESSMENTS), "assessment_id", "anti")
         .drop("assessment_id")
     )
-    judged = assessments.judge_forms(unhandled, book.read(VEHICLE_CATALOG), policy)
-    forms = materialize(
-        assessments.assess(judged, policy).withColumn("event_date", utc_date("received_at"))
-    )
+    assessed = assessments.assess(judge_forms(book, unhandled))
+    forms = materialize(assessed.withColumn("event_date", utc_date("received_at")))
     is_accepted, at = F.col("verdict") == "accepted", F.col("created_at")
     accepted = forms.filter(is_accepted)
 
@@ -86,8 +118,8 @@ def record_offers(book: Book) -> DataFrame:
     """Record new offers as undecided, tell the owner of each, and return them with their route."""
     recorded = book.warehouse.read(ROUTED_OFFERS)
     unhandled = _not_yet_refused(book, "offer").join(recorded, "request_id", "anti")
-    new = offers.unrecorded(offers.first_offer_requests(unhandled), book.read(OFFERS))
-    routed = materialize(offers.route_requests(materialize(new), views.floors(book)))
+    new = materialize(offers.unrecorded(offers.first_offer_requests(unhandled), book.read(OFFERS)))
+    routed = materialize(offers.route_requests(new, views.floors(book, new)))
 
     refused = unhandled.join(routed, "request_id", "anti").withColumn(
         "verdict", F.coalesce(offers.offer_fault(), F.lit("offer_already_recorded"))

@@ -7,15 +7,20 @@ columns, and even the joins, that the job does not go on to use.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.functions.status import is_open
 from pledgebook.operators import assessments, balances, catalog, loans, pricing, quality, vehicles
+from pledgebook.operators.frames import estimated_bytes
+from pledgebook.operators.joins import may_broadcast
 from pledgebook.operators.journal import on_days, with_event_date
+from pledgebook.operators.offers import with_offer_summary
+from pledgebook.operators.registry import cycle_day
 from pledgebook.operators.snapshots import latest_rows, rows_since
 from pledgebook.sources import inputs
 from pledgebook.sources.book import Book
@@ -25,6 +30,20 @@ from pledgebook.sources.outputs import (
     JOURNAL,
     OPERATION_VERSION_LOADS,
     OPERATION_VERSIONS,
+    VEHICLES,
+)
+from pledgebook.sources.scratch import materialize
+
+VEHICLE_SOURCES = (inputs.SUBJECTS, inputs.FIELD_VALUES, inputs.VEHICLE_CATALOG)
+
+# What pricing a loan needs of its contract row.
+_PRICED_COLUMNS = (
+    "contract_id",
+    "contract_num",
+    "contract_state",
+    "contract_date",
+    "plan_close_date",
+    "deposit_sum",
 )
 
 
@@ -39,7 +58,8 @@ def current(
     only the loads that came later are merged in, and without any there is no shuffle at all.
 
     Args:
-        slim: Shortens wide columns ahead of the shuffle. It must keep every row.
+        slim: Shortens wide columns ahead of the shuffle. It may drop all rows of an id, but
+            not only some.
     """
     raw, published = book.read(table), CURRENT_TABLES[table]
     if not book.warehouse.has_table(published):
@@ -92,9 +112,17 @@ def journal(book: Book) -> DataFrame:
     return history.unionByName(book.warehouse.read(JOURNAL))
 
 
+def journal_on(book: Book, days: Sequence[date]) -> DataFrame:
+    """The events of some days, which must be at least one. Other days are not read."""
+    history = on_days(with_event_date(book.read(inputs.LOAN_EVENTS)), min(days), max(days))
+    stored = book.warehouse.read(JOURNAL, days)
+    return history.filter(F.col("event_date").isin(*days)).unionByName(stored)
+
+
 def journal_between(book: Book, first_day: date, last_day: date) -> DataFrame:
-    """The events of a range of days. Other days are not read."""
-    return on_days(journal(book), first_day, last_day)
+    """The events of a range of days."""
+    numbers = range(first_day.toordinal(), last_day.toordinal() + 1)
+    return journal_on(book, list(map(date.fromordinal, numbers)))
 
 
 def with_state_code(book: Book, rows: DataFrame) -> DataFrame:
@@ -130,11 +158,56 @@ def with_vehicle(book: Book, rows: DataFrame) -> DataFrame:
     )
 
 
-def with_catalog_entry(book: Book, rows: DataFrame) -> DataFrame:
-    """Add the vehicle and its entry in the liquidity catalog."""
-    return catalog.with_entry_for_vehicle(
-        with_vehicle(book, rows), book.read(inputs.VEHICLE_CATALOG)
-    )
+def vehicles_label(book: Book) -> str:
+    """Names the state of all that vehicles are made from. Any load or import changes it."""
+    tables = map(book.read, (inputs.CONTRACTS, *VEHICLE_SOURCES))
+    state = [(sorted(rows.inputFiles()), estimated_bytes(rows)) for rows in tables]
+    return f"vehicles-{hashlib.sha256(repr(state).encode()).hexdigest()}"
+
+
+def with_vehicle_of_few(book: Book, rows: DataFrame) -> DataFrame:
+    """:func:`with_vehicle` for a stored, small part of the book, without rebuilding all vehicles.
+
+    The published vehicles are used while they are current. Otherwise only the subjects and values
+    that ever belonged to these contracts are shuffled. All rows of such an id take part, so one
+    that has since moved away is seen to have left.
+    """
+    if book.warehouse.has_table(VEHICLES) and book.warehouse.has_label(vehicles_label(book)):
+        published = _among(book.warehouse.read(VEHICLES), "contract_id", rows.select("contract_id"))
+        return rows.join(published, "contract_id", "left")
+
+    def ids_ever_on(table: inputs.RawTable, column: str, owners: DataFrame) -> DataFrame:
+        return materialize(_among(book.read(table), column, owners).select("id").distinct())
+
+    if not may_broadcast(rows.select("contract_id")):
+        return with_vehicle(book, rows)
+    subject_ids = ids_ever_on(inputs.SUBJECTS, "id_contract", rows.select("contract_id"))
+    value_ids = ids_ever_on(inputs.FIELD_VALUES, "id_obj", subject_ids)
+
+    def wanted_texts(values: DataFrame) -> DataFrame:
+        return vehicles.blank_other_texts(_among(values, "id", value_ids))
+
+    subjects = current(book, inputs.SUBJECTS, lambda raw: _among(raw, "id", subject_ids))
+    texts = current(book, inputs.FIELD_VALUES, wanted_texts).dropna(subset="field_value")
+    identified = vehicles.with_identity(rows, subjects, vehicles.subject_attributes(texts))
+    return vehicles.with_make_and_model(identified, book.read(inputs.VEHICLE_CATALOG))
+
+
+def _among(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose column is one of the keys; all rows if the keys are too many to broadcast."""
+    if not may_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys.toDF(column)), column, "semi")
+
+
+def with_catalog_entry(book: Book, rows: DataFrame, few: bool = False) -> DataFrame:
+    """Add the vehicle and its entry in the liquidity catalog.
+
+    Args:
+        few: The rows are a stored, small part of the book; see :func:`with_vehicle_of_few`.
+    """
+    described = (with_vehicle_of_few if few else with_vehicle)(book, rows)
+    return catalog.with_entry_for_vehicle(described, book.read(inputs.VEHICLE_CATALOG))
 
 
 def with_valuation(book: Book, rows: DataFrame) -> DataFrame:
@@ -142,20 +215,47 @@ def with_valuation(book: Book, rows: DataFrame) -> DataFrame:
     return assessments.with_valuation(rows, book.read(inputs.ASSESSMENTS), book.today, book.policy)
 
 
-def with_prices(book: Book, rows: DataFrame) -> DataFrame:
+def with_prices(book: Book, rows: DataFrame, few: bool = False) -> DataFrame:
     """Add the vehicle, its catalog entry and valuation and, in realization, today's prices."""
-    valued = with_valuation(book, with_catalog_entry(book, rows))
+    valued = with_valuation(book, with_catalog_entry(book, rows, few))
     return pricing.with_prices(valued, book.today, book.policy)
 
 
-def loans_in_realization(book: Book) -> DataFrame:
-    """The loans whose pledge is up for sale, with today's prices."""
+def with_alert_facts(book: Book, alerts: DataFrame) -> DataFrame:
+    """Add what messages say of stored alerts, as of each one's own ``event_date``.
+
+    That is the vehicle, cycle day, prices and offers, as far as the book has the tables for them.
+    """
+    day = F.col("event_date")
+    if book.has(*VEHICLE_SOURCES):
+        valued = with_valuation(book, with_catalog_entry(book, alerts, few=True))
+        by_then = F.when(F.col("assessed_on") <= day, F.col("base_price"))
+        alerts = pricing.with_prices(valued.withColumn("base_price", by_then), day, book.policy)
+    if book.has(inputs.OPERATIONS):
+        alerts = with_renewal(book, alerts).withColumn("cycle_day", cycle_day(day))
+    return with_offer_summary(alerts, book.read(inputs.OFFERS))
+
+
+def loans_in_realization(book: Book, only: Column | None = None) -> DataFrame:
+    """The loans whose pledge is up for sale, or ``only`` some of them, with today's prices."""
     for_sale = contracts(book).filter(pricing.in_realization(book.today, book.policy))
-    return with_prices(book, for_sale)
+    wanted = for_sale if only is None else for_sale.filter(only)
+    return with_prices(book, materialize(wanted.select(*_PRICED_COLUMNS)), few=True)
 
 
-def floors(book: Book) -> DataFrame:
-    """Every contract's floor price, with what a message about an offer says of the loan."""
-    return pricing.floor_prices(with_catalog_entry(book, contracts(book)), book.policy).select(
-        "contract_id", "contract_num", "vehicle_id", "vehicle_make", "vehicle_model", "floor_price"
+def floors(book: Book, wanted: DataFrame | None = None) -> DataFrame:
+    """Each contract's floor price, with what it rests on and what messages say of the loan.
+
+    Args:
+        wanted: Stored rows with a ``contract_id``. Other contracts may then be left out.
+    """
+    if wanted is None:
+        matched = with_catalog_entry(book, contracts(book))
+    else:
+        ids = wanted.select("contract_id")
+        rows = current(book, inputs.CONTRACTS, lambda raw: _among(raw, "contract_id", ids))
+        matched = with_catalog_entry(book, materialize(rows.select(*_PRICED_COLUMNS)), few=True)
+    return pricing.floor_prices(matched, book.policy).select(
+        *("contract_id", "contract_num", "vehicle_id", "vehicle_make", "vehicle_model"),
+        *("deposit_sum", "liquidity_class", "floor_price"),
     )

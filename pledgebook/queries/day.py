@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.config import Settings
-from pledgebook.operators import journal
-from pledgebook.plans import daily, preview, views
+from pledgebook.operators import journal, messages
+from pledgebook.plans import daily, night, preview, views
 from pledgebook.queries.defaults import DRY_RUN
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import LOAN_EVENTS
@@ -19,6 +19,12 @@ from pledgebook.sources.scratch import materialize
 CATCH_UP_DAYS = 14
 
 
+def nightly_refresh(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
+    """Land the newest export and run the day on it; show what that changed for each loan."""
+    book = Book(spark, data_dir, settings)
+    return night.changes_per_loan(book, night.run_night(book))
+
+
 def daily_run(
     spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN, attempts: int = 2
 ) -> DataFrame:
@@ -30,8 +36,7 @@ def daily_run(
 def daily_alerts(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
     """Raise today's alerts and stage events, leaving out those that the journal already has."""
     book = Book(spark, data_dir, settings)
-    due = daily.raise_alerts(book, views.open_contracts(book), book.today, book.today)
-    return due.filter(~F.col("already_logged")).select(
+    return daily.raise_alerts(book, book.today, book.today).new.select(
         "contract_id", "event_type", "offset_days", "message_kind", "recipients", "idempotency_key"
     )
 
@@ -44,13 +49,38 @@ def alert_catch_up(
     last_day: date | None = None,
 ) -> DataFrame:
     """Raise the alerts that missed or stopped runs left out; by default, of the last two weeks."""
+    return _catch_up(Book(spark, data_dir, settings), first_day, last_day).selectExpr(
+        "contract_id", "event_date AS alert_date", "event_type", "offset_days", "idempotency_key"
+    )
+
+
+def missed_alert_messages(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DRY_RUN,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Queue today's and the missed alerts, and show each with the facts of its own day."""
     book = Book(spark, data_dir, settings)
+    new = _catch_up(book, first_day, last_day).filter(F.col("event_type") != journal.STATUS_CHANGE)
+    bodies = messages.for_alerts(new, book.policy).selectExpr(
+        "contract_id", "message_date AS event_date", "text AS body"
+    )
+    is_reminder = F.col("message_kind").isin(messages.DUE_SOON.number, messages.OVERDUE.number)
+    return new.join(bodies.distinct(), ["contract_id", "event_date"]).select(
+        "contract_id",
+        F.col("event_date").alias("alert_date"),
+        *("message_kind", "recipients", "contract_num", "vehicle_make", "vehicle_model"),
+        F.when(is_reminder, F.col("cycle_day")).alias("cycle_day"),
+        *("realization_price", "floor_price", "advised_price", "body"),
+    )
+
+
+def _catch_up(book: Book, first_day: date | None, last_day: date | None) -> DataFrame:
     last_day = last_day or book.today
     first_day = first_day or last_day - timedelta(days=CATCH_UP_DAYS - 1)
-    due = daily.raise_alerts(book, views.open_contracts(book), first_day, last_day)
-    return due.filter(~F.col("already_logged")).selectExpr(
-        "contract_id", "event_date AS alert_date", "event_type", "offset_days", "idempotency_key"
-    )
+    return daily.raise_alerts(book, first_day, last_day).new
 
 
 def policy_deviations(
@@ -81,7 +111,12 @@ def outbox_message_render(
     spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN
 ) -> DataFrame:
     """Preview the text, card link and buttons of all thirteen kinds of message, per recipient."""
-    return preview.all_messages(Book(spark, data_dir, settings))
+    verbs = F.transform("buttons.label", lambda label: F.lower(F.substring_index(label, " ", 1)))
+    return preview.all_messages(Book(spark, data_dir, settings)).select(
+        *("message_kind", "subject", "recipient", "contract_id", "card_link"),
+        verbs.alias("buttons"),
+        F.col("text").alias("body"),
+    )
 
 
 def journal_append_dedup(

@@ -1,9 +1,16 @@
 """The settings of a query that is given none."""
 
+from dataclasses import replace
 from datetime import datetime, timezone
+from decimal import Decimal
 
-from pledgebook.config import Settings
+from pledgebook.config import Policy, Settings
 
 # The default policy on a fixed clock, so that results can be compared from one day to the next.
 # Whatever a job writes goes to a fresh scratch warehouse.
 DRY_RUN = Settings(run_time=datetime(2025, 6, 20, 2, tzinfo=timezone.utc))
+
+# The same with trial weights, under which body damage counts for more and owners for less.
+WEIGHTED_DRY_RUN = replace(
+    DRY_RUN, policy=Policy(factor_weights={"body": Decimal("1.2"), "owners": Decimal("0.8")})
+)

@@ -9,18 +9,15 @@ from pledgebook.config import Settings
 from pledgebook.functions.money import FRACTION, to_money
 from pledgebook.operators import assessments
 from pledgebook.plans import audits, models, requests, views
-from pledgebook.plans.catalogs import inspection_policy
-from pledgebook.queries.defaults import DRY_RUN
+from pledgebook.queries.defaults import DRY_RUN, WEIGHTED_DRY_RUN
 from pledgebook.sources.book import Book
-from pledgebook.sources.inputs import APP_REQUESTS, ASSESSMENTS, VEHICLE_CATALOG
+from pledgebook.sources.inputs import APP_REQUESTS, ASSESSMENTS
 
 
 def assessment_gate(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
     """Whether each submitted inspection form is invalid, blocked or accepted."""
     book = Book(spark, data_dir, settings)
-    judged = assessments.judge_forms(
-        book.read(APP_REQUESTS), book.read(VEHICLE_CATALOG), inspection_policy(book)
-    )
+    judged = requests.judge_forms(book, book.read(APP_REQUESTS))
     return judged.select("request_id", "verdict", "in_catalog", "liquidity_class")
 
 
@@ -40,6 +37,19 @@ def assessment_submit(
     )
 
 
+def factor_catalog_scoring(
+    spark: SparkSession, data_dir: str, settings: Settings = WEIGHTED_DRY_RUN
+) -> DataFrame:
+    """Score inspection forms by the factor file and the policy's weights, or name their stop."""
+    return requests.score_by_factor_file(Book(spark, data_dir, settings)).select(
+        "request_id",
+        "stop_factor",
+        F.col("applied_factors.factor_id").alias("factor_ids"),
+        "total_discount",
+        "max_loan",
+    )
+
+
 def latest_inspections(
     spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN
 ) -> DataFrame:

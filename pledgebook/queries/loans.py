@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.config import Settings
 from pledgebook.functions.status import roles_at
-from pledgebook.operators import registry, vehicles
+from pledgebook.operators import cards, registry, vehicles
 from pledgebook.operators.loans import with_status
 from pledgebook.operators.registry import Search
 from pledgebook.plans import canonical, marts, views
@@ -84,4 +84,11 @@ def status_recipients(
 
 def loan_cards(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
     """Store one document per contract with its prices, inspection, events and offers."""
-    return marts.build_loan_cards(Book(spark, data_dir, settings))
+    return cards.index(marts.build_loan_cards(Book(spark, data_dir, settings)))
+
+
+def listing_links(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
+    """Store the cards with their listing links, and time each sale from its first real listing."""
+    book = Book(spark, data_dir, settings)
+    stored = marts.build_loan_cards(book)
+    return cards.selling_times(stored, views.contracts(book), book.today, book.policy)

@@ -17,6 +17,15 @@ def portfolio_mart(spark: SparkSession, data_dir: str, settings: Settings = DRY_
     return marts.build_portfolio_mart(Book(spark, data_dir, settings))
 
 
+def illiquid_pledge_share(
+    spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN
+) -> DataFrame:
+    """The share of loans on illiquid vehicles against the target, by month of issue and open."""
+    book = Book(spark, data_dir, settings)
+    matched = views.with_catalog_entry(book, views.contracts(book))
+    return portfolio.illiquid_share(matched, book.policy)
+
+
 def issue_cohorts(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
     """Loans by month of issue, to see whether newer lending redeems and earns like older."""
     book = Book(spark, data_dir, settings)

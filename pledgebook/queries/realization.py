@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgebook.config import Settings
+from pledgebook.functions.status import offset_days
 from pledgebook.operators import offers
 from pledgebook.plans import daily, marts, requests, views
 from pledgebook.queries.defaults import DRY_RUN
@@ -43,7 +44,8 @@ def realization_milestones(
 ) -> DataFrame:
     """The loans at a milestone of realization today, with prices, offers and the advice due."""
     book = Book(spark, data_dir, settings)
-    at_milestone = views.loans_in_realization(book).dropna(subset="advice")
+    is_due = offset_days(book.today).isin(book.policy.milestone_offsets)
+    at_milestone = views.loans_in_realization(book, is_due)
     return offers.with_offer_summary(at_milestone, book.read(OFFERS)).select(
         "contract_id",
         "days_since_default",
@@ -105,3 +107,9 @@ def realization_funnel(
         "sale_price",
         "first_to_final",
     )
+
+
+def stop_loss_report(spark: SparkSession, data_dir: str, settings: Settings = DRY_RUN) -> DataFrame:
+    """Per month and class: offers below the floor, losses taken, and money lost by waiting."""
+    book = Book(spark, data_dir, settings)
+    return offers.stop_loss(views.floors(book), book.read(OFFERS))

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgebook.config import Settings
 from pledgebook.errors import ConfigError
 from pledgebook.operators.sketches import contracts_between
-from pledgebook.plans import canonical, daily, extract, landing, models
-from pledgebook.plans.runs import step
+from pledgebook.plans import daily, extract, models, night
 from pledgebook.sources import inputs, outputs
 from pledgebook.sources.book import Book
 from pledgebook.sources.jdbc import read_source_table
@@ -40,17 +39,9 @@ def export_database(
 
 
 def nightly(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """Land the newest export unless it is landed, refresh the current tables and run the day."""
+    """Land the newest export if it is new or has changed, refresh the tables and run the day."""
     book = Book(spark, data_dir, settings)
-    with step("land"):
-        if not landing.is_newest_export_landed(book):
-            landing.land_snapshot(book)
-    with step("current_tables"):
-        canonical.publish_current_tables(book)
-        canonical.publish_operation_versions(book)
-    with step("imports"):
-        daily.journal_imports(book)
-    return daily.summary_table(spark, [daily.run_day(book)])
+    return daily.summary_table(spark, [night.run_night(book, keep_up=True).summary])
 
 
 def follow_exports(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -76,13 +67,6 @@ def read_table(spark: SparkSession, data_dir: str, settings: Settings, table: st
     return Book(spark, data_dir, settings).read(_table_named(table))
 
 
-def compact_table(spark: SparkSession, data_dir: str, settings: Settings, table: str) -> DataFrame:
-    """Write a table of many small commits anew as one. Stop the jobs that write to it first."""
-    warehouse, named = Book(spark, data_dir, settings).warehouse, _table_named(table)
-    warehouse.compact(named)
-    return warehouse.read(named).groupBy().count()
-
-
 def _table_named(name: str) -> Table:
     declared = [*vars(inputs).values(), *vars(outputs).values(), *outputs.CURRENT_TABLES.values()]
     tables = {table.name: table for table in declared if isinstance(table, Table)}

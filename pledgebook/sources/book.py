@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pledgebook.config import Settings
 from pledgebook.errors import MissingInput
@@ -15,6 +16,9 @@ from pledgebook.sources.scratch import scratch_path
 from pledgebook.sources.table import Table, WriteMode
 from pledgebook.sources.warehouse import Warehouse
 
+# Spark would otherwise skip files that arrive a week late.
+_EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 class Book:
     """A read-only folder of ``<table>.parquet``, a warehouse on top of it, and the run's settings.
@@ -51,7 +55,7 @@ class Book:
         committed = self.warehouse.has_table(table)
         if committed and table.mode is not WriteMode.APPEND:
             return self.warehouse.read(table)
-        if self.files.exists(self._path(table)):
+        if self.is_given(table):
             files = self.spark.read.schema(table.schema).parquet(glob_literal(self._path(table)))
             given = files.to(table.schema)
             return given.unionByName(self.warehouse.read(table)) if committed else given
@@ -59,31 +63,48 @@ class Book:
             return self.warehouse.read(table)
         raise MissingInput(f"table {table.name} is neither in {self.data_dir} nor in the warehouse")
 
-    def has(self, table: Table) -> bool:
-        return self.files.exists(self._path(table)) or self.warehouse.has_table(table)
+    def has(self, *tables: Table) -> bool:
+        return all(self.is_given(table) or self.warehouse.has_table(table) for table in tables)
+
+    def is_given(self, table: Table) -> bool:
+        """Whether the data folder holds the table."""
+        return self.files.exists(self._path(table))
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """A table under the schema that its files really have, for the schema guards."""
-        if self.files.exists(self._path(table)):
+        if self.is_given(table):
             return self.spark.read.parquet(glob_literal(self._path(table)))
         if self.warehouse.has_table(table):
-            return self.spark.read.parquet(*map(glob_literal, self.warehouse.live_folders(table)))
+            folders = map(glob_literal, self.warehouse.live_folders(table))
+            return self.spark.read.parquet(*folders).drop("commit")
         return self.read(table)
 
     def stream(self, table: Table) -> DataFrame:
-        """The rows of a table in the data folder, as its files appear."""
-        if not self.files.exists(self._path(table)):
-            raise MissingInput(f"table {table.name} is not in {self.data_dir}")
-        # A file stream wants a folder or a glob. This glob fits a single file as well as a folder.
-        pattern = f"{glob_literal(self.data_dir)}/{{{table.name}}}.parquet"
-        reader = self.spark.readStream.schema(table.schema).options(**self.stream_options)
-        return reader.parquet(pattern)
+        """The rows of an append-only table as they reach the data folder or are committed."""
+        if table not in OPTIONAL_TABLES and not self.has(table):
+            raise MissingInput(f"table {table.name} is not in {self.data_dir} or the warehouse")
+        given = self._follow(table, self._path(table), self.stream_options)
+        return given.union(self._follow(table, self.warehouse.folder(table), self.stream_options))
+
+    def stream_commits(self, table: Table) -> DataFrame:
+        """The rows that jobs append to a table, with their ``commit``. A batch takes all so far."""
+        rows = self._follow(table, self.warehouse.folder(table), _EVERY_FILE)
+        number = F.regexp_extract("_metadata.file_path", r"/commit=(\d+)/[^/]*\z", 1)
+        return rows.withColumn("commit", number.cast("bigint"))
 
     @property
     def stream_options(self) -> dict[str, str]:
-        """Options for file streams. Spark would otherwise skip files that arrive a week late."""
+        """Options for the file streams of this run."""
         limit = self.settings.files_per_batch
-        return {"maxFileAge": "36500d", **({"maxFilesPerTrigger": str(limit)} if limit else {})}
+        return {**_EVERY_FILE, **({"maxFilesPerTrigger": str(limit)} if limit else {})}
+
+    def _follow(self, table: Table, path: str, options: dict[str, str]) -> DataFrame:
+        """A stream of the files at or below a path. A partition column comes as null."""
+        self.warehouse.newest_commit()
+        # This glob fits a file as well as a folder, and neither has to exist yet.
+        parent, _, name = path.rpartition("/")
+        reader = self.spark.readStream.schema(table.schema).options(**options)
+        return reader.parquet(f"{glob_literal(parent)}/{{{name}}}", recursiveFileLookup=True)
 
     def _path(self, table: Table) -> str:
         return f"{self.data_dir}/{table.name}.parquet"

@@ -144,6 +144,10 @@ APP_REQUESTS = Table(
     offer_id string, buyer_contact string, offer_amount decimal(14,2), decision string,
     press_id bigint, edit_ok boolean""",
 )
+LOAN_LISTINGS = Table(
+    "loan_listings",
+    "link_id bigint, contract_id bigint, url string, added_at timestamp, actor string",
+)
 
 # A new book has no history yet, so these may be absent. Any other missing table is an error.
-OPTIONAL_TABLES = (ASSESSMENTS, OFFERS, LOAN_EVENTS)
+OPTIONAL_TABLES = (ASSESSMENTS, OFFERS, LOAN_EVENTS, LOAN_LISTINGS)

@@ -120,14 +120,16 @@ def note_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("slot", F.monotonically_increasing_id())
 
 
-def store_lines(scanned: DataFrame, spark: SparkSession) -> DataFrame:
+def store_lines(
+    scanned: DataFrame, spark: SparkSession, partition_by: str | None = None
+) -> DataFrame:
     """Keep whole files of scanned lines in a scratch table, and give each its ``line_id``.
 
     A large file is read by many tasks, and how it is split changes with the size of the cluster.
     Once the lines are stored that is settled, and running totals over one row per split tell
     where its numbering starts. A reader that does not use the ids does not pay for them.
     """
-    lines = materialize(scanned, spark)
+    lines = materialize(scanned, spark, partition_by)
     if "line_id" in lines.columns:
         return lines
     split = ["source_blob", "split_start"]

@@ -30,6 +30,9 @@ LANDED_FILES = Table(
     """source_blob string, target_table string, blank_lines bigint, rejected_lines bigint,
     loaded_rows bigint, loaded_at timestamp""",
 )
+LANDED_EXPORT = Table(
+    "landed_export", "export_date date, digest string, loaded_at timestamp", WriteMode.REPLACE
+)
 LOANS_STAGING = Table(
     "loans_staging",
     """contract_id string, vehicle_id string, client_name string, vehicle_make string,
@@ -74,7 +77,19 @@ LEDGER = Table(
     is_deleted boolean, was_corrected boolean""",
     WriteMode.REPLACE,
 )
-LEDGER_LOADS = Table("ledger_loads", "loaded_at timestamp, applied_at timestamp")
+LEDGER_LOADS = Table("ledger_loads", "loaded_at timestamp, row_count bigint, applied_at timestamp")
+STATEMENTS = Table(
+    "loan_statements",
+    """op_id bigint, contract_id bigint, seq bigint, op_date date, op_vid bigint,
+    principal_change decimal(20,2), principal_after decimal(38,2), charges_paid decimal(38,2),
+    rest_gap decimal(38,2)""",
+    WriteMode.REPLACE,
+)
+MOVED_PRINCIPALS = Table(
+    "moved_principals",
+    "contract_id bigint, stored_principal decimal(20,2), principal_after decimal(38,2)",
+    WriteMode.REPLACE,
+)
 VEHICLES = Table(
     "canonical_vehicles",
     """contract_id bigint, subject_id bigint, vehicle_id string, vin string, plate string,
@@ -111,6 +126,15 @@ FACTOR_SEED = Table(
 # Requests
 
 REFUSED_REQUESTS = Table("refused_requests", f"{APP_REQUESTS.ddl}, verdict string")
+SCORED_FORMS = Table(
+    "scored_forms",
+    """request_id bigint, contract_id bigint, vehicle_id string, base_price decimal(20,2),
+    total_discount decimal(12,4), max_loan decimal(20,2),
+    applied_factors array<struct<
+        factor_id string, entered string, weight decimal(6,4), discount decimal(6,4)>>""",
+    WriteMode.REPLACE,
+)
+STOPPED_FORMS = Table("stopped_forms", f"{APP_REQUESTS.ddl}, stop_factor string", WriteMode.REPLACE)
 ROUTED_OFFERS = Table(
     "routed_offers",
     """offer_id string, contract_id bigint, offer_date date, offer_amount decimal(20,2),
@@ -153,17 +177,9 @@ MAKES_WITHOUT_HISTORY = Table(
     WriteMode.REPLACE,
 )
 
-_CARD_LISTS = """
-    events array<struct<
-        event_id string, event_ts timestamp, event_type string, vehicle_id string,
-        payload string, actor string, idempotency_key string>>,
-    offers array<struct<
-        offer_id string, offer_date date, vehicle_id string, buyer_contact string,
-        offer_amount decimal(14,2), decision string, decided_by string, decided_at timestamp,
-        message_id string>>"""
 LOAN_CARDS = Table(
     "loan_cards",
-    f"""contract_id bigint,
+    """contract_id bigint,
     header struct<
         contract_num string, loan_amount decimal(20,2), issue_date date, due_date date,
         renewed boolean, renewed_date date,
@@ -181,12 +197,16 @@ LOAN_CARDS = Table(
         applied_factors array<struct<
             factor_id string, entered string, weight decimal(6,4), discount decimal(6,4)>>>,
     synthetic_marker boolean,
-    {_CARD_LISTS}""",
+    events array<struct<
+        event_id string, event_ts timestamp, event_type string, vehicle_id string,
+        payload string, actor string, idempotency_key string>>,
+    offers array<struct<
+        offer_id string, offer_date date, vehicle_id string, buyer_contact string,
+        offer_amount decimal(14,2), decision string, decided_by string, decided_at timestamp,
+        message_id string, vs_floor decimal(20,2), vs_floor_pct double>>,
+    links array<struct<url string, added_at timestamp, actor string>>""",
     WriteMode.REPLACE,
 )
-LOAN_CARD_PAGES = Table(
-    "loan_card_pages", f"contract_id bigint, page bigint, {_CARD_LISTS}", WriteMode.REPLACE
-)
 CONTRACT_SKETCHES = Table(
     "contract_sketches",
     "op_vid bigint, month date, raw_rows bigint, sketch binary",
@@ -209,48 +229,55 @@ PROPOSED_WEIGHTS = Table(
 
 # Kept current by streams
 
-LIVE_CONTRACTS = Table(
+
+def _upserted(name: str, ddl: str, key: tuple[str, ...], partition_rule: str) -> Table:
+    return Table(name, ddl, WriteMode.UPSERT, key, "part", partition_rule)
+
+
+# Ranges of contracts multiply as the book grows, and old ones fall quiet.
+_BY_CONTRACT = "contract_id DIV 65536"
+_BY_OFFER = "pmod(xxhash64(offer_id), 64)"
+
+LIVE_CONTRACTS = _upserted(
     "live_contracts",
     """contract_id bigint, contract_state bigint, plan_close_date date, deposit_sum bigint,
     loaded_at timestamp""",
-    WriteMode.UPSERT,
-    key=("contract_id",),
+    ("contract_id",),
+    _BY_CONTRACT,
 )
 FLAGGED_INSPECTIONS = Table(
     "flagged_inspections",
     """contract_id bigint, event_date date, assessment_id string, loan_amount decimal(20,2),
     max_loan decimal(20,2), reason string, idempotency_key string""",
 )
-COUNTED_EVENTS = Table(
-    "counted_events",
-    "event_date date, event_type string, event_id string, contract_id bigint, event_ts timestamp",
-)
-LIVE_EVENT_COUNTS = Table(
+JOURNAL_FEED_POSITION = Table("journal_feed_position", "known_through bigint", WriteMode.REPLACE)
+LIVE_EVENT_COUNTS = _upserted(
     "live_event_counts",
     """event_date date, event_type string, event_count bigint, contracts bigint,
     first_ts timestamp, last_ts timestamp""",
-    WriteMode.UPSERT,
-    key=("event_date", "event_type"),
+    ("event_date", "event_type"),
+    "year(event_date)",
 )
-LIVE_OFFERS = Table("live_offers", ROUTED_OFFERS.ddl, WriteMode.UPSERT, key=("offer_id",))
-LIVE_OFFER_BOARD = Table(
+# An offer that moves to another contract leaves a row without a route behind.
+LIVE_OFFERS = _upserted("live_offers", ROUTED_OFFERS.ddl, ("contract_id", "offer_id"), _BY_CONTRACT)
+LIVE_OFFER_BOARD = _upserted(
     "live_offer_board",
     """contract_id bigint, floor_price decimal(20,2), offer_count bigint, below_floor bigint,
     best_offer_id string, best_amount decimal(20,2), best_route string""",
-    WriteMode.UPSERT,
-    key=("contract_id",),
+    ("contract_id",),
+    _BY_CONTRACT,
 )
-CONFIRMED_PRESSES = Table(
+CONFIRMED_PRESSES = _upserted(
     "confirmed_presses",
     """press_id bigint, offer_id string, decision string, decided_at timestamp,
     confirmed_at timestamp""",
-    WriteMode.UPSERT,
-    key=("offer_id", "press_id"),
+    ("offer_id", "press_id"),
+    _BY_OFFER,
 )
-LIVE_DECISIONS = Table(
+LIVE_DECISIONS = _upserted(
     "live_decisions",
     """offer_id string, press_id bigint, decision string, decided_at timestamp,
     confirmed_at timestamp, confirmed_presses bigint""",
-    WriteMode.UPSERT,
-    key=("offer_id",),
+    ("offer_id",),
+    _BY_OFFER,
 )

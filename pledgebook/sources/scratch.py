@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,15 +44,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(folder, True)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute rows once into a scratch table and read them back, in ``spark`` if one is given.
 
     Besides cutting the lineage, this tells the optimizer the true size of the rows, which is what
-    it checks before it broadcasts them.
+    it checks before it broadcasts them. With ``partition_by``, a reader of one value of that column
+    opens no other files.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -60,7 +64,12 @@ def _checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ConfigError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pledgebook-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """On a single machine, its temporary folder is shared by all tasks."""
+    return tempfile.mkdtemp(prefix="pledgebook-")

@@ -27,6 +27,8 @@ class Table:
         ddl: The columns, as in ``CREATE TABLE``.
         key: The columns by which an upsert replaces rows.
         partition_by: The column by which the files are put into folders.
+        partition_rule: For a table whose partition is not one of its columns, the SQL expression
+            that gives it. An upsert rewrites the partitions that it touches, and no others.
         cluster_by: Columns by which rows are kept together inside a partition. End them with a
             unique one, so that a hot value can be split over several files.
     """
@@ -36,6 +38,7 @@ class Table:
     mode: WriteMode = WriteMode.APPEND
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    partition_rule: str | None = None
     cluster_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 

@@ -1,15 +1,16 @@
 """Folders of Parquet or JSON that a job updates all at once, or not at all.
 
-A job hands over everything it wants to write. Each table's rows go to a new folder, and only when
-all are complete does one marker make them visible::
+A job hands over everything it wants to write. The rows are staged, and one rename turns the staged
+folder into the next numbered marker. From there they move into plain, partitioned tables::
 
-    <root>/journal/commit=0000000007-5f3a9c1e/event_date=2025-06-20/part-....parquet
-    <root>/outbox/commit=0000000007-5f3a9c1e/part-....parquet
-    <root>/_commits/0000000007-5f3a9c1e.<label>
+    <root>/_commits/7
+    <root>/journal/event_date=2025-06-20/commit=7/part-....parquet
+    <root>/outbox/commit=7/part-....parquet
 
-A run that stops midway leaves folders without a marker, which readers ignore, so its restart needs
-no repair. Nothing is ever moved, rewritten or removed: a DataFrame keeps reading the state it was
-opened on, even while a job replaces that table. A table takes one writer at a time.
+A run that stops before its marker has changed nothing. If it stops after, whoever next opens the
+warehouse completes the moves. So a table's folder holds committed rows only, and a file stream can
+follow it. Files are never rewritten or removed: a DataFrame keeps reading the state it was opened
+on. The file system must rename folders atomically, as HDFS does.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from contextvars import copy_context
 from datetime import date
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgebook.errors import ConfigError
+from pledgebook.errors import ConcurrentWrite, ConfigError
 from pledgebook.sources.files import Files, glob_literal
 from pledgebook.sources.table import Table, WriteMode
 
@@ -35,7 +37,9 @@ Result = TypeVar("Result")
 # A partition that gets more rows than this from one commit may be written by several tasks.
 ONE_FILE_ROWS = 200_000
 
-_COMPACTED = "-whole"
+# A folder's newest version is looked for among this many commits before the folder is listed.
+_RECENT_COMMITS = 4
+_LABELS = "labels"
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {
@@ -59,17 +63,22 @@ def side_by_side(
 
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder, as one job sees them."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark)
+        self._newest = 0
+        self._read_at: dict[str, int] = {}
 
     def commit(
         self, writes: Mapping[Table, DataFrame], label: str = "", partition: date | None = None
-    ) -> str:
-        """Write several tables, make them visible together and return the commit's id.
+    ) -> int:
+        """Write several tables, make them visible together and return the commit's number.
+
+        It is refused if another job has written one of these tables since this job read it, so a
+        check against a table still holds when the rows that passed it are stored.
 
         Args:
             label: Names work that must happen only once; see :meth:`has_label`.
@@ -77,111 +86,173 @@ class Warehouse:
         """
         if partition is None and any(t.mode is WriteMode.REPLACE_PARTITION for t in writes):
             raise ConfigError("name the partition to replace")
-        return self._publish(self._next_id(), writes, label, partition)
+        token = f"_{uuid.uuid4().hex}"
+        staged = f"{self.root}/_staged/{token}"
+
+        def write(table: Table) -> None:
+            self._write(table, writes[table], f"{staged}/{table.name}", partition)
 
-    def compact(self, table: Table) -> None:
-        """Write a table's rows anew as one commit, after which readers skip the earlier ones."""
-        if self.has_table(table):
-            self._publish(self._next_id() + _COMPACTED, {table: self.read(table)})
+        side_by_side(self.spark, write, writes)
+        self._files.make_folder(f"{staged}/{_LABELS}/{label}")
+        number = self.newest_commit() + 1
+        self._refuse_if_overtaken(writes, label, number)
+        self._files.rename(staged, self._marker(number))
+        # Of two renames to one name, the later ends up inside the earlier.
+        if self._files.exists(f"{self._marker(number)}/{token}"):
+            raise ConcurrentWrite(f"another job made commit {number} at the same moment")
+        self.newest_commit()
+        return number
+
+    def newest_commit(self) -> int:
+        """The number of the last commit, once its rows are in place. No markers are listed."""
+        newest, stride = self._newest, 1
+        while stride:
+            if self._files.exists(self._marker(newest + stride)):
+                newest, stride = newest + stride, 2 * stride
+            else:
+                stride //= 2
+        if newest > self._newest:
+            self._move_into_tables(newest)
+            self._newest = newest
+        return newest
 
     def has_label(self, label: str) -> bool:
-        return label in self._commits().values()
+        self.newest_commit()
+        return self._files.exists(f"{self.root}/{_LABELS}/{label}")
 
     def has_table(self, table: Table) -> bool:
-        return bool(self.live_folders(table))
+        self._note_read(table)
+        return self._files.exists(self.folder(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it stands now; empty if it was never written."""
-        folders = self.live_folders(table)
-        if not folders:
+    def folder(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
+
+    def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The table as it stands now, or only some partitions; empty if it was never written."""
+        return self._load(table, self.live_folders(table, partitions))
+
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The partitions of a table into which its ``partition_rule`` would put these rows."""
+        if not self.has_table(table):
             return table.empty(self.spark)
-        rows = self._load(table, folders)
-        if table.mode is WriteMode.UPSERT and len(folders) > 1:
-            values = F.struct(*[name for name in table.types if name not in table.key])
-            newest = rows.groupBy(*table.key).agg(F.max_by(values, "commit").alias("newest"))
-            rows = newest.select(*table.key, "newest.*")
-        return rows.select(*table.types)
+        touched = rows.selectExpr(table.partition_rule).distinct()
+        return self.read(table, [row[0] for row in touched.collect()])
 
-    def read_commit(self, table: Table, commit_id: str) -> DataFrame:
+    def read_commit(self, table: Table, number: int) -> DataFrame:
         """The rows that one commit wrote to a table."""
-        return self._load(table, [self._folder(table, commit_id)]).select(*table.types)
+        return self._written_by(table, [number])
+
+    def read_after(self, table: Table, number: int) -> DataFrame:
+        """The rows that later commits than this one wrote to a table."""
+        self._note_read(table)
+        return self._written_by(table, range(number + 1, self._newest + 1))
 
     def stored_types(self, table: Table) -> dict[str, str] | None:
-        """The column types found in a table's newest files; none if it was never written."""
-        folders = self.live_folders(table)
-        return dict(self.spark.read.parquet(glob_literal(folders[-1])).dtypes) if folders else None
-
-    def live_folders(self, table: Table) -> list[str]:
-        """The folders that make up a table, oldest first. Its other folders are no longer read."""
-        names = self._files.children(f"{self.root}/{table.name}")
-        published = self._commits() if names else {}
-        folders: list[str] = []
-        for commit_id in (name.removeprefix("commit=") for name in names):
-            if commit_id in published:
-                if table.mode is WriteMode.REPLACE or commit_id.endswith(_COMPACTED):
-                    folders.clear()
-                folders.append(self._folder(table, commit_id))
-        if table.mode is not WriteMode.REPLACE_PARTITION:
-            return folders
-        newest = {
-            name: f"{folder}/{name}"
-            for folder in folders
-            for name in self._files.children(folder)
-            if name.startswith(f"{table.partition_by}=")
+        """The column types in an unpartitioned table's newest files; none if it has none."""
+        self.newest_commit()
+        newest = self._newest_version(self.folder(table))
+        return dict(self.spark.read.parquet(glob_literal(newest)).dtypes) if newest else None
+
+    def live_folders(self, table: Table, partitions: Iterable[object] | None = None) -> list[str]:
+        """The folders that make up a table, or some partitions of it. No others are listed."""
+        if not self.has_table(table):
+            return []
+        if table.mode is not WriteMode.APPEND:
+            return list(filter(None, map(self._newest_version, self._places(table, partitions))))
+        if partitions is None:
+            return [self.folder(table)]
+        return list(filter(self._files.exists, self._places(table, partitions)))
+
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/_commits/{number}"
+
+    def _places(self, table: Table, partitions: Iterable[object] | None = None) -> list[str]:
+        """The folders that hold a table's commits: its partitions, or else its own."""
+        folder = self.folder(table)
+        if not table.partition_by:
+            return [folder]
+        if partitions is None:
+            return [f"{folder}/{name}" for name in self._files.children(folder)]
+        return [f"{folder}/{table.partition_by}={value}" for value in partitions]
+
+    def _written_by(self, table: Table, numbers: Iterable[int]) -> DataFrame:
+        written = [n for n in numbers if self._files.exists(f"{self._marker(n)}/{table.name}")]
+        places = self._places(table) if written else []
+        folders = (f"{place}/commit={number}" for place in places for number in written)
+        return self._load(table, list(filter(self._files.exists, folders)))
+
+    def _newest_version(self, place: str) -> str | None:
+        for number in range(self._newest, max(self._newest - _RECENT_COMMITS, 0), -1):
+            if self._files.exists(f"{place}/commit={number}"):
+                return f"{place}/commit={number}"
+        numbers = [int(name.removeprefix("commit=")) for name in self._files.children(place)]
+        return f"{place}/commit={max(numbers)}" if numbers else None
+
+    def _note_read(self, table: Table) -> None:
+        self._read_at.setdefault(table.name, self.newest_commit())
+
+    def _refuse_if_overtaken(self, tables: Iterable[Table], label: str, number: int) -> None:
+        overtaken = {
+            table.name
+            for table in tables
+            for other in range(self._read_at.pop(table.name, number) + 1, number)
+            if self._files.exists(f"{self._marker(other)}/{table.name}")
         }
-        return sorted(newest.values())
-
-    def _commits(self) -> dict[str, str]:
-        """The label of each published commit, by id."""
-        markers = (name.partition(".") for name in self._files.children(f"{self.root}/_commits"))
-        return {commit_id: label for commit_id, _, label in markers}
-
-    def _next_id(self) -> str:
-        return f"{len(self._commits()) + 1:010d}-{uuid.uuid4().hex[:8]}"
-
-    def _folder(self, table: Table, commit_id: str) -> str:
-        return f"{self.root}/{table.name}/commit={commit_id}"
+        if overtaken or label and self.has_label(label):
+            raise ConcurrentWrite(f"another job has written {', '.join(overtaken) or label}")
+
+    def _move_into_tables(self, number: int) -> None:
+        """Complete a commit. Its marker keeps an empty folder for each table that it wrote."""
+        marker = self._marker(number)
+
+        def visible(folder: str) -> list[str]:
+            return [name for name in self._files.children(folder) if name[0] not in "_."]
+
+        def move(part: str) -> None:
+            target = f"{self.root}/{part.removesuffix('/rows')}/commit={number}"
+            try:
+                self._files.rename(f"{marker}/{part}", target)
+            except (OSError, Py4JJavaError):
+                # Another job may have been completing the same commit.
+                if not self._files.exists(target):
+                    raise
+
+        tables = visible(marker)
+        parts = [f"{name}/{part}" for name in tables for part in visible(f"{marker}/{name}")]
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(move, parts))
 
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
-        return self.spark.read.load(
+        if not folders:
+            return table.empty(self.spark)
+        rows = self.spark.read.load(
             [glob_literal(folder) for folder in folders],
             format=table.file_format,
             schema=table.schema,
-            basePath=f"{self.root}/{table.name}",
+            basePath=self.folder(table),
             mode="FAILFAST",
             **_FORMAT_OPTIONS[table.file_format],
         )
-
-    def _publish(
-        self,
-        commit_id: str,
-        writes: Mapping[Table, DataFrame],
-        label: str = "",
-        partition: date | None = None,
-    ) -> str:
-        def write(table: Table) -> None:
-            self._write(table, writes[table], self._folder(table, commit_id), partition)
-
-        side_by_side(self.spark, write, writes)
-        marker = f"{commit_id}.{label}" if label else commit_id
-        self._files.make_folder(f"{self.root}/_commits/{marker}")
-        return commit_id
+        return rows.select(*table.types)
 
     def _write(self, table: Table, rows: DataFrame, folder: str, partition: date | None) -> None:
-        rows = table.conform(rows)
-        partition_columns = [table.partition_by] if table.partition_by else []
-        if table.mode is WriteMode.REPLACE_PARTITION and partition:
+        rows, partition_by = table.conform(rows), table.partition_by
+        if table.mode is WriteMode.UPSERT:
+            stored = self.read_near(table, rows) if partition_by else self.read(table)
+            rows = rows.unionByName(stored.join(rows, list(table.key), "anti"))
+        if table.partition_rule:
+            rows = rows.withColumn(partition_by, F.expr(table.partition_rule))
+            rows = rows.hint("rebalance", partition_by)
+        if table.mode is WriteMode.REPLACE_PARTITION:
             # Naming the folder creates it even for no rows, which then hide the earlier ones.
-            folder = f"{folder}/{table.partition_by}={partition}"
-            rows, partition_columns = rows.drop(table.partition_by), []
+            folder = f"{folder}/{partition_by}={partition}"
+            rows, partition_by = rows.drop(partition_by), None
+        elif not partition_by:
+            folder = f"{folder}/rows"
         if table.cluster_by:
             rows = _clustered(rows, table)
-        rows.write.save(
-            folder,
-            format=table.file_format,
-            partitionBy=partition_columns,
-            **_FORMAT_OPTIONS[table.file_format],
-        )
+        options = _FORMAT_OPTIONS[table.file_format]
+        rows.write.save(folder, format=table.file_format, partitionBy=partition_by, **options)
 
 
 def _clustered(rows: DataFrame, table: Table) -> DataFrame:

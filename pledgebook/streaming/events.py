@@ -6,45 +6,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgebook.operators import journal
-from pledgebook.operators.joins import missing_from
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import LOAN_EVENTS
-from pledgebook.sources.outputs import COUNTED_EVENTS, JOURNAL, LIVE_EVENT_COUNTS
-from pledgebook.sources.scratch import materialize
+from pledgebook.sources.outputs import JOURNAL, JOURNAL_FEED_POSITION, LIVE_EVENT_COUNTS
 from pledgebook.streaming.runner import Writes, run_stream
 
 
 def feed_journal(book: Book) -> DataFrame:
     """Store the first event to arrive for each idempotency key; return the stored journal.
 
-    Keys are checked against the journal and not against stream state, so events that other jobs
-    have stored count too.
+    The keys are Spark's keyed state, so a batch does not scan the journal. The stream also follows
+    the journal itself, to learn the keys that other jobs store. Only the commits that it has not
+    followed yet are checked by a join.
     """
+    key, warehouse = "idempotency_key", book.warehouse
+    arriving = book.stream(LOAN_EVENTS).select(key, F.struct("*").alias("event"))
+    stored = book.stream_commits(JOURNAL).select(key, "commit")
+    per_key = (
+        arriving.dropDuplicates([key])
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(key)
+        # Once its key is stored, the state lets go of the event.
+        .agg(
+            F.max_by("event", F.col("commit").isNotNull()).alias("event"),
+            F.max("commit").alias("known_through"),
+        )
+    )
 
     def writes_for(batch: DataFrame) -> Writes:
-        offered = materialize(journal.first_per_key(batch), book.spark)
-        new = journal.unstored(offered, book.warehouse.read(JOURNAL))
-        return {JOURNAL: journal.with_event_date(new)}
+        positions = warehouse.read(JOURNAL_FEED_POSITION).union(batch.select("known_through"))
+        position = positions.agg(F.max("known_through").alias("known_through"))
+        unfollowed = warehouse.read_after(JOURNAL, position.first()[0] or 0)
+        new = journal.unstored(batch.dropna(subset="event").select("event.*"), unfollowed)
+        return {JOURNAL: journal.with_event_date(new), JOURNAL_FEED_POSITION: position}
 
-    run_stream(book, "feed_journal", book.stream(LOAN_EVENTS), writes_for)
-    return book.warehouse.read(JOURNAL)
+    run_stream(book, "feed_journal", per_key, writes_for, "update")
+    return warehouse.read(JOURNAL)
 
 
 def count_events(book: Book) -> DataFrame:
-    """Keep exact counts per day and event type; return that table.
+    """Keep exact counts per day and event type, of given and raised events; return that table.
 
-    Distinct counts cannot be added up, so the ids that were counted are kept, and each batch
-    counts the days that it touches anew.
+    An event gives one mark for itself and one for its contract. Spark's state lets each mark pass
+    once per day and type, after which distinct counts are plain sums.
     """
-    arriving = journal.with_event_date(book.stream(LOAN_EVENTS)).select(*COUNTED_EVENTS.types)
-
-    def writes_for(batch: DataFrame) -> Writes:
-        arrived = materialize(batch.distinct(), book.spark)
-        days = arrived.agg(F.collect_set("event_date")).first()[0]
-        known = book.warehouse.read(COUNTED_EVENTS).filter(F.col("event_date").isin(days))
-        new = missing_from(arrived, known, "event_id")
-        counts = journal.event_counts(known.unionByName(new), list(LIVE_EVENT_COUNTS.key))
-        return {COUNTED_EVENTS: new, LIVE_EVENT_COUNTS: counts}
-
-    run_stream(book, "count_events", arriving, writes_for)
+    group = LIVE_EVENT_COUNTS.key
+    events = book.stream(LOAN_EVENTS).union(LOAN_EVENTS.conform(book.stream_commits(JOURNAL)))
+    marks = journal.with_event_date(events).selectExpr(
+        *group, "event_ts", "stack(2, true, event_id, false, string(contract_id)) AS (is_event, id)"
+    )
+    counts = (
+        marks.dropDuplicates([*group, "is_event", "id"])
+        .groupBy(*group)
+        .agg(
+            F.count_if("is_event").alias("event_count"),
+            F.count_if(~F.col("is_event")).alias("contracts"),
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+        )
+    )
+    run_stream(book, "count_events", counts, lambda batch: {LIVE_EVENT_COUNTS: batch}, "update")
     return book.warehouse.read(LIVE_EVENT_COUNTS)

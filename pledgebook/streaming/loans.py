@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,8 +16,7 @@ from pledgebook.operators.groups import first_per
 from pledgebook.operators.joins import lookup
 from pledgebook.operators.snapshots import latest_rows
 from pledgebook.plans import views
-from pledgebook.plans.daily import alert_events
-from pledgebook.plans.runs import unsent
+from pledgebook.plans.daily import ALERTED_COLUMNS, writes_for_alerts
 from pledgebook.sources.book import Book
 from pledgebook.sources.inputs import ASSESSMENTS, CONTRACTS, VEHICLE_CATALOG
 from pledgebook.sources.outputs import FLAGGED_INSPECTIONS, JOURNAL, LIVE_CONTRACTS, OUTBOX
@@ -25,28 +26,28 @@ from pledgebook.streaming.runner import Writes, run_stream
 
 def track_contracts(book: Book) -> DataFrame:
     """Keep the latest row of every contract, whatever the order of loads; return that table."""
-    latest = latest_rows(book.stream(CONTRACTS).select(*LIVE_CONTRACTS.types))
+    named = book.stream(CONTRACTS).dropna(subset="contract_id")
+    latest = latest_rows(named.select(*LIVE_CONTRACTS.types, "source_blob"))
     run_stream(book, "track_contracts", latest, lambda batch: {LIVE_CONTRACTS: batch}, "update")
     return book.warehouse.read(LIVE_CONTRACTS)
 
 
-def _not_yet_logged(book: Book, due: DataFrame, logged: DataFrame) -> DataFrame:
+def _not_yet_logged(
+    book: Book, due: DataFrame, logged_on: Callable[[list[date]], DataFrame]
+) -> DataFrame:
     """The once-a-day events that the journal lacks. Only their days of it are read.
 
     The journal itself is the memory of what was raised, so these streams need no state.
     """
     due = materialize(due, book.spark)
-    first_day, last_day = due.agg(F.min("event_date"), F.max("event_date")).first()
-    if first_day is None:
+    days = due.agg(F.collect_set("event_date")).first()[0]
+    if not days:
         return due
-    checked = journal.with_already_logged(due, journal.on_days(logged, first_day, last_day))
-    return checked.filter(~F.col("already_logged"))
+    return journal.with_already_logged(due, logged_on(days)).filter(~F.col("already_logged"))
 
 
 def _alert_facts(raw_contracts: DataFrame) -> DataFrame:
-    return raw_contracts.filter(is_open()).select(
-        "contract_id", "contract_num", "contract_state", "plan_close_date", "loaded_at"
-    )
+    return raw_contracts.filter(is_open()).select(*ALERTED_COLUMNS, "loaded_at")
 
 
 def alert_writes(book: Book, raw_contracts: DataFrame) -> Writes:
@@ -54,11 +55,8 @@ def alert_writes(book: Book, raw_contracts: DataFrame) -> Writes:
     day = utc_date("loaded_at")
     raised = alerts.due_alerts(_alert_facts(raw_contracts), day, day, book.policy)
     due = first_per(raised, journal.DAILY_KEY, ["loaded_at"])
-    new = _not_yet_logged(book, due, views.journal(book))
-    return {
-        JOURNAL: alert_events(book, new),
-        OUTBOX: unsent(book, messages.for_alerts(new, book.policy)),
-    }
+    new = materialize(_not_yet_logged(book, due, partial(views.journal_on, book)))
+    return writes_for_alerts(book, materialize(views.with_alert_facts(book, new)))
 
 
 def raise_alerts(book: Book) -> DataFrame:
@@ -89,7 +87,7 @@ def flag_deviations(book: Book) -> DataFrame:
         dated = found.withColumn("event_date", utc_date("created_at"))
         due = first_per(dated, ["contract_id", "event_date"], assessments.ORDER)
         keyed = journal.with_key(due, journal.POLICY_DEVIATION, "event_date")
-        new = _not_yet_logged(book, keyed, book.warehouse.read(JOURNAL))
+        new = _not_yet_logged(book, keyed, partial(book.warehouse.read, JOURNAL))
         payload = ["reason", "assessment_id", "loan_amount", "excess"]
         return {
             JOURNAL: journal.as_events(new, F.col("created_at"), payload),

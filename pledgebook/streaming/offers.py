@@ -24,21 +24,24 @@ def route_offers(book: Book) -> DataFrame:
 
     The stream's state is each offer's earliest request. If an earlier one turns up late it takes
     over, perhaps for another contract, and the boards of both contracts are worked out anew.
-    Floor prices are taken as they stand when the stream starts.
+    A batch reads and writes only the partitions of its contracts. Floor prices are taken as they
+    stand when the stream starts.
     """
     floors = materialize(views.floors(book).select("contract_id", "floor_price"))
     recorded = book.read(OFFERS)
 
     def writes_for(batch: DataFrame) -> Writes:
-        requested = offers.unrecorded(materialize(batch, book.spark), recorded)
-        routed = materialize(LIVE_OFFERS.conform(offers.route_requests(requested, floors)))
-        stored = book.warehouse.read(LIVE_OFFERS)
-        displaced, kept = (stored.join(routed, "offer_id", how) for how in ("semi", "anti"))
-        touched = routed.unionByName(displaced).select("contract_id").distinct()
-        board = offers.offer_board(routed.unionByName(kept.join(touched, "contract_id", "semi")))
-        return {LIVE_OFFERS: routed, LIVE_OFFER_BOARD: touched.join(board, "contract_id", "left")}
+        key, requested = list(LIVE_OFFERS.key), offers.unrecorded(batch, recorded)
+        filings = requested.select("offer_id", F.explode("filed_on").alias("contract_id"))
+        routed = filings.join(offers.route_requests(requested, floors), key, "left")
+        changed = materialize(LIVE_OFFERS.conform(routed))
+        touched = changed.select("contract_id").distinct()
+        stored = book.warehouse.read_near(LIVE_OFFERS, changed)
+        kept = stored.join(touched, "contract_id", "semi").join(changed, key, "anti")
+        board = offers.offer_board(changed.unionByName(kept).dropna(subset="route"))
+        return {LIVE_OFFERS: changed, LIVE_OFFER_BOARD: touched.join(board, "contract_id", "left")}
 
-    firsts = offers.first_offer_requests(book.stream(APP_REQUESTS))
+    firsts = offers.follow_offer_requests(book.stream(APP_REQUESTS))
     run_stream(book, "route_offers", firsts, writes_for, "update")
     # A contract that lost its only offer is left with an empty row.
     return book.warehouse.read(LIVE_OFFER_BOARD).filter(F.col("offer_count") > 0)
@@ -48,12 +51,13 @@ def confirm_decisions(book: Book) -> DataFrame:
     """Keep each offer's earliest confirmed press; return that table.
 
     A press or an edit that still waits for the other is stream state, and survives a restart.
+    A batch reads and writes only the partitions of its offers.
     """
 
     def writes_for(batch: DataFrame) -> Writes:
-        confirmed = materialize(CONFIRMED_PRESSES.conform(batch), book.spark)
+        confirmed = CONFIRMED_PRESSES.conform(batch)
         rivals = (
-            book.warehouse.read(CONFIRMED_PRESSES)
+            book.warehouse.read_near(CONFIRMED_PRESSES, confirmed)
             .join(confirmed.select("offer_id").distinct(), "offer_id", "semi")
             .join(confirmed, "press_id", "anti")
         )

@@ -9,14 +9,15 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from pledgebook.errors import ConcurrentWrite
 from pledgebook.sources.book import Book
-from pledgebook.sources.scratch import scratch_scope
-from pledgebook.sources.table import Table, WriteMode
+from pledgebook.sources.scratch import materialize, scratch_scope
+from pledgebook.sources.table import Table
 
 Writes = Mapping[Table, DataFrame]
 
-# An upserted table is compacted once a reader would have to merge this many commits.
-COMPACT_AFTER = 32
+# How often a batch is worked out anew because another job wrote one of its tables first.
+RETRIES = 3
 
 
 def run_stream(
@@ -32,8 +33,7 @@ def run_stream(
     If Spark offers a batch again after a restart, its commit is found and it is passed over.
 
     Args:
-        writes_for: Makes the writes of one batch. Reading a stateful batch updates the state, so
-            it must be read exactly once.
+        writes_for: Makes the writes of one batch.
         output_mode: ``update`` for a stream that keeps state.
     """
     warehouse = book.warehouse
@@ -42,14 +42,18 @@ def run_stream(
         # The query id changes if the progress is ever lost, so old numbers then mean nothing.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"{name}-{query_id}-{batch_id}"
-        if not warehouse.has_label(label):
-            with scratch_scope(book.spark):
-                writes = writes_for(batch)
-                warehouse.commit(writes, label)
-            _compact_if_due(book, writes)
-        elif output_mode == "update":
-            # The tables have this batch already, but the state does not.
-            batch.write.format("noop").mode("append").save()
+        with scratch_scope(book.spark):
+            if output_mode == "update":
+                # Reading such a batch updates the state, so it is read exactly once in any case.
+                batch = materialize(batch, book.spark)
+            for retries_left in range(RETRIES, -1, -1):
+                try:
+                    if not warehouse.has_label(label):
+                        warehouse.commit(writes_for(batch), label)
+                    return
+                except ConcurrentWrite:
+                    if not retries_left:
+                        raise
 
     interval = book.settings.stream_interval
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -64,10 +68,3 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _compact_if_due(book: Book, writes: Writes) -> None:
-    for table in writes:
-        is_merged_on_read = table.mode is WriteMode.UPSERT
-        if is_merged_on_read and len(book.warehouse.live_folders(table)) >= COMPACT_AFTER:
-            book.warehouse.compact(table)

@@ -30,13 +30,15 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session", autouse=True)
 def stoppable_commits():
-    with patch.object(Files, "make_folder", stoppable(Files.make_folder)):
+    with patch.object(Files, "rename", stoppable(Files.rename)):
         yield
 
 
 @pytest.fixture(scope="session")
 def sample_books() -> Path:
     """The folder that holds the sample books ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample books", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

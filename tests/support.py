@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from contextlib import contextmanager
 from dataclasses import replace
@@ -95,6 +96,17 @@ def inspection(assessment_id: str, contract_id: int, age_days: int, **values) ->
     }
 
 
+def event(event_id: str, contract_id: int, age_hours: float, key: str | None = None) -> dict:
+    """An alert in the journal."""
+    return {
+        "event_id": event_id,
+        "contract_id": contract_id,
+        "event_type": "ALERT_SENT",
+        "event_ts": hours_ago(age_hours),
+        "idempotency_key": key or event_id,
+    }
+
+
 def app_request(request_id: int, kind: str, **values) -> dict:
     """A request from the role that may send it. Ids follow the order of arrival."""
     role = {"press": "owner", "edit": "bot"}.get(kind, "assessor")
@@ -102,6 +114,24 @@ def app_request(request_id: int, kind: str, **values) -> dict:
     return {"request_id": request_id, "kind": kind, **usual, **values}
 
 
+def form(request_id: int, factors=(), **changes) -> dict:
+    """A complete inspection form for the green model on contract 1."""
+    filled = {
+        "make": " AVRELO",
+        "model": "one",
+        "vin": "qq-1",
+        "photo_types": ["inspection"] * 4,
+        "factors": [{"factor_id": name, "entered": entered} for name, entered in factors],
+    }
+    return app_request(request_id, "assess", contract_id=1, form=filled | changes)
+
+
+def export_file(branch: int, table: str, *rows: dict) -> dict[str, str]:
+    """Today's export of one table from one branch."""
+    lines = (json.dumps({key.upper(): v for key, v in row.items()}, default=str) for row in rows)
+    return {f"agent/{TODAY}/b{branch:02d}/{table}.ndjson": "\n".join(lines)}
+
+
 def add_part(folder: Path | str, name: str, rows: pa.Table) -> None:
     """Add a file to a table. Each is dated after the one before, which orders a stream."""
     target = Path(folder) / f"{name}.parquet"
@@ -190,14 +220,14 @@ def stopped_at_commit(warehouse: Warehouse, number: int = 1, once_visible: bool
         del _STOPS[markers]
 
 
-def stoppable(make_folder):
-    """``Files.make_folder``, by which a commit becomes visible, obeying the stops that are set."""
+def stoppable(rename):
+    """``Files.rename``, by which a commit gets its marker, obeying the stops that are set."""
 
-    def make_or_stop(files, path):
-        guard = _STOPS.get(path.rpartition("/")[0], lambda publish: publish())
-        guard(lambda: make_folder(files, path))
+    def rename_or_stop(files, source, target):
+        guard = _STOPS.get(target.rpartition("/")[0], lambda publish: publish())
+        guard(lambda: rename(files, source, target))
 
-    return make_or_stop
+    return rename_or_stop
 
 
 def duckdb_on(folder: Path | str) -> duckdb.DuckDBPyConnection:

@@ -59,7 +59,7 @@ def test_two_nights_from_the_source_system_to_the_outbox(spark, command, tmp_pat
         [summary] = command("nightly", day="2025-06-21")
         assert (summary["contracts_processed"], summary["journal_events"]) == (1, 4)
 
-    assert command("compact_table", "--table=raw_contracts") == [{"count": 4}]
+    assert len(command("read_table", "--table=raw_contracts")) == 4
     prices = command("read_table", "--table=pricing_snapshots")
     assert [row["floor_price"] for row in prices] == [850, 850]
     outbox = command("read_table", "--table=outbox")

@@ -8,7 +8,7 @@ import pytest
 from pledgebook import Book
 from pledgebook.errors import ConfigError
 from pledgebook.plans import daily
-from pledgebook.queries import day, realization
+from pledgebook.queries import day, realization, streams
 from pledgebook.sources.inputs import ASSESSMENTS, CONTRACTS, LOAN_EVENTS, TERMS, VEHICLE_CATALOG
 from pledgebook.sources.outputs import JOURNAL, OUTBOX, PRICES
 from tests.support import (
@@ -16,6 +16,7 @@ from tests.support import (
     TODAY,
     by_key,
     days_ago,
+    event,
     hours_ago,
     inspection,
     later,
@@ -29,16 +30,6 @@ from tests.support import (
 )
 
 
-def event(event_id: str, contract_id: int, age_hours: float, key: str | None = None) -> dict:
-    return {
-        "event_id": event_id,
-        "contract_id": contract_id,
-        "event_type": "ALERT_SENT",
-        "event_ts": hours_ago(age_hours),
-        "idempotency_key": key or event_id,
-    }
-
-
 @pytest.fixture
 def book(make_book):
     offsets = {1: -7, 2: -6, 3: 2, 4: 16, 5: 32, 6: 46, 7: None}
@@ -81,7 +72,7 @@ def test_a_day_writes_events_messages_and_prices_once(book):
     texts = {(row["message_kind"], row["recipient"]): row["text"] for row in outbox}
     assert len(texts) == len(outbox) == 10
     assert "expires in 6 day(s)" in texts[1, "manager"]
-    assert "photograph" in texts[3, "assessor"] and "photograph" not in texts[3, "owner"]
+    assert "photograph" in texts[3, "assessor"] and "photograph" in texts[3, "owner"]
     assert "New price: 1873.40" in texts[6, "owner"]
     assert "1 synthetic" in texts[11, "owner"] and "Warning" not in texts[11, "owner"]
     assert "100.00 too much" in texts[12, "owner"]
@@ -140,6 +131,26 @@ def test_missed_alerts_are_journaled_under_their_own_days(make_book):
         run(day.alert_catch_up, book, first_day=TODAY, last_day=days_ago(1))
 
 
+@pytest.mark.parametrize("job", [day.daily_alerts, day.alert_catch_up, streams.stream_alerts])
+def test_alerts_outside_the_daily_run_name_the_vehicle_and_its_prices(book, job):
+    run(job, book)
+    [(text,)] = tuples(book.warehouse.read(OUTBOX).filter("message_kind = 6"), "text")
+    for line in ("Vehicle: avrelo one", "price: 1972.00", "Floor: 850.00", "New price: 1873.40"):
+        assert line in text
+
+
+def test_a_missed_alert_has_the_prices_of_its_own_day(make_book):
+    tables = {CONTRACTS: [loan(1, 40)], ASSESSMENTS: [inspection("A", 1, 5)]}
+    book = make_book({**tables, VEHICLE_CATALOG: CATALOG, **pledges({1: "Avrelo One"})})
+    missed = run(day.missed_alert_messages, book)
+    assert by_key(missed, "message_kind", "alert_date", "realization_price", "floor_price") == {
+        4: (days_ago(8), None, 850),
+        5: (days_ago(1), 1_986, 850),
+    }
+    assert run(day.missed_alert_messages, book).count() == 0
+    assert book.warehouse.read(OUTBOX).count() == 4
+
+
 def test_a_stopped_append_stores_each_key_once(make_book):
     events = [event("b", 1, 30, "key"), event("a", 1, 1, "key"), event("c", 1, 1, "KEY")]
     book = make_book({LOAN_EVENTS: events * 2})
@@ -154,9 +165,10 @@ def test_a_stopped_append_stores_each_key_once(make_book):
 def test_all_thirteen_kinds_of_message_are_rendered(spark, sample_books):
     messages = records(day.outbox_message_render(spark, str(sample_books / "sf0.01")))
     assert {message["message_kind"] for message in messages} == set(range(1, 14))
-    assert len({message["message_id"] for message in messages}) == len(messages)
+    keys = {(each["message_kind"], each["subject"], each["recipient"]) for each in messages}
+    assert len(keys) == len(messages)
     for message in messages:
-        assert message["text"]
+        assert message["body"]
         assert len(message["buttons"]) == (2 if message["message_kind"] == 8 else 0)
         if message["contract_id"] is not None:
             assert message["card_link"] == f"/loan?id={message['contract_id']}"

@@ -52,6 +52,16 @@ def test_rows_are_numbered_in_order_by_several_tasks(table, rows, like_a_cluster
     assert largest_task_share(numbered.filter("key = 'hot'")) < 0.75
 
 
+def test_running_totals_are_carried_from_task_to_task(table, rows, like_a_cluster):
+    summed = groups.running_totals(table.dropna(), "key", ["id"], {"so_far": F.col("value")})
+    totals, expected = Counter(), {}
+    for row_id, key, value in (row for row in rows if None not in row):
+        totals[key] += value
+        expected[row_id] = totals[key]
+    assert by_key(summed, "id", "so_far") == expected
+    assert largest_task_share(summed.filter("key = 'hot' AND so_far >= 0")) < 0.75
+
+
 def test_first_and_last_row_of_each_group(table, rows):
     last = {key: row_id for row_id, key, _ in rows}
     first = {key: row_id for row_id, key, _ in reversed(rows)}

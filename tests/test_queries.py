@@ -2,14 +2,18 @@
 
 import random
 import threading
+import tomllib
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from pledgebook.queries import all_queries
 from pledgebook.queries.statements import has_statement, statement
@@ -24,6 +28,12 @@ from tests.support import (
 )
 
 QUERIES = all_queries()
+INTERFACES = tomllib.loads(Path(__file__).with_name("interfaces.toml").read_text(encoding="utf-8"))
+# Queries whose wording SQL does not state, with the statement of all their other columns.
+WORDED = {
+    "outbox_message_render": "message_envelopes",
+    "missed_alert_messages": "missed_alert_facts",
+}
 
 # Per table: the columns that make rows copies of each other, the other columns that are never
 # null, and the column in which one value is made hot.
@@ -43,6 +53,7 @@ LAYOUT = {
         "contract_id",
     ),
     "app_requests": (["request_id"], ["kind", "received_at"], "contract_id"),
+    "loan_listings": (["link_id"], ["contract_id", "added_at"], "contract_id"),
     "landing_lines": (["line_id"], ["line_text", "source_blob"], None),
 }
 WITHOUT_COPIES = ("vehicle_catalog", "landing_lines")
@@ -91,8 +102,12 @@ def books(spark, sample_books, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, books):
-    """The rows and plans of each selected query and book. They are small and run side by side."""
+def outcomes(request, spark, books, tmp_path_factory):
+    """The rows and plans of each selected query and book. They are small and run side by side.
+
+    Of the sample book, a query gets only the tables that it is said to read.
+    """
+    excerpts = tmp_path_factory.mktemp("excerpts")
     selected = {
         (item.callspec.params["name"], item.callspec.params.get("book", "sample")): None
         for item in request.session.items
@@ -113,7 +128,13 @@ def outcomes(request, spark, books):
 
     def compute(name, book):
         context.setLocalProperty("watched.query", name if book == "sample" else None)
-        rows = QUERIES[name](spark, str(books[book]))
+        folder = books[book]
+        if book == "sample" and name in INTERFACES:
+            folder = excerpts / name
+            folder.mkdir()
+            for table in INTERFACES[name]["reads"].replace(",", " ").split():
+                (folder / f"{table}.parquet").symlink_to(books[book] / f"{table}.parquet")
+        rows = QUERIES[name](spark, str(folder))
         note_plan(rows)
         return rows.toArrow(), plans[name]
 
@@ -136,6 +157,37 @@ def test_query_without_a_statement_copes_with_any_book(name, book, outcomes):
     assert rows.num_rows > 0 or book == "bare"
 
 
+@pytest.mark.parametrize("book", ["sample", "rough", "bare"])
+@pytest.mark.parametrize("name", WORDED)
+def test_messages_have_a_body_and_the_rows_of_their_statement(name, book, books, outcomes):
+    rows, _ = outcomes[name, book].result()
+    assert all(body.strip() for body in rows["body"].to_pylist())
+    assert_matches_sql(rows.drop_columns("body"), WORDED[name], books[book])
+
+
+@pytest.mark.parametrize("name", [name for name in INTERFACES if "returns" in INTERFACES[name]])
+def test_query_returns_its_columns_in_order_and_with_their_types(name, outcomes):
+    rows, _ = outcomes[name, "sample"].result()
+    promised = StructType.fromDDL(INTERFACES[name]["returns"])
+    assert from_arrow_schema(rows.schema).simpleString() == promised.simpleString()
+
+
+@pytest.mark.parametrize(
+    "name", ["offer_intake", "realization_milestones", "daily_pricing_snapshot"]
+)
+def test_pricing_a_few_loans_narrows_attribute_values_before_any_shuffle(name, outcomes):
+    _, plans = outcomes[name, "sample"].result()
+    stages = [stage for plan in plans for stage in plan.split("Exchange hashpartitioning")]
+    scans = [stage for stage in stages if "id_obj:bigint" in stage]
+    assert scans and all("LeftSemi, BuildRight" in stage for stage in scans)
+
+
+@pytest.mark.parametrize("name", ["snapshot_changes", "contract_version_history"])
+def test_the_history_of_contracts_is_shuffled_once(name, outcomes):
+    _, plans = outcomes[name, "sample"].result()
+    assert "".join(plans).count("Exchange hashpartitioning(contract_id") == 1
+
+
 @pytest.mark.parametrize("book", ["sample", "rough", "bare"])
 @pytest.mark.parametrize("name", ["daily_run"])
 def test_the_daily_run_adds_up_to_the_statements_of_its_parts(name, book, books, outcomes):

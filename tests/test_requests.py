@@ -2,22 +2,28 @@
 
 from decimal import Decimal
 
-from pledgebook.plans import marts, requests
-from pledgebook.queries import realization
+import pytest
+
+from pledgebook import Policy
+from pledgebook.operators import joins
+from pledgebook.plans import catalogs, marts, requests
+from pledgebook.queries import inspections, loans, realization
 from pledgebook.sources.inputs import (
     APP_REQUESTS,
     ASSESSMENTS,
     CONTRACTS,
     LOAN_EVENTS,
+    LOAN_LISTINGS,
     OFFERS,
     VEHICLE_CATALOG,
 )
 from pledgebook.sources.outputs import (
     JOURNAL,
-    LOAN_CARD_PAGES,
     LOAN_CARDS,
     OUTBOX,
     REFUSED_REQUESTS,
+    SCORED_FORMS,
+    STOPPED_FORMS,
 )
 from tests.support import (
     CATALOG,
@@ -25,6 +31,8 @@ from tests.support import (
     assert_matches_sql,
     by_key,
     days_ago,
+    event,
+    form,
     hours_ago,
     loan,
     pledges,
@@ -37,17 +45,6 @@ from tests.support import (
 ONE_LOAN = {CONTRACTS: [loan(1, 40)], VEHICLE_CATALOG: CATALOG, **pledges({1: "Avrelo One"})}
 
 
-def form(request_id: int, factors=(), **changes) -> dict:
-    filled = {
-        "make": " AVRELO",
-        "model": "one",
-        "vin": "qq-1",
-        "photo_types": ["inspection"] * 4,
-        "factors": [{"factor_id": name, "entered": entered} for name, entered in factors],
-    }
-    return app_request(request_id, "assess", contract_id=1, form=filled | changes)
-
-
 def offer(request_id: int, offer_id: str, amount: str) -> dict:
     values = {"contract_id": 1, "offer_id": offer_id, "offer_amount": Decimal(amount)}
     return app_request(request_id, "offer", **values)
@@ -121,34 +118,83 @@ def test_an_offer_below_the_floor_waits_for_a_confirmed_press(make_book):
     [card] = records(book.warehouse.read(LOAN_CARDS))
     decisions = {each["offer_id"]: each["decision"] for each in card["offers"]}
     assert decisions == {"fair": None, "low": "rejected"}
-    history = [event["event_type"] for event in card["events"]]
+    assert [each["vs_floor"] for each in card["offers"]] == [0, Decimal("-0.01")]
+    history = [each["event_type"] for each in card["events"]]
     assert history == ["OFFER_RECEIVED", "OFFER_RECEIVED", "DECISION_MADE"]
     assert (card["prices"]["floor_price"], card["synthetic_marker"]) == (850, True)
     assert "balance" not in str(card)
 
 
-def test_a_long_history_goes_on_in_further_pages(make_book):
-    events = [
-        {
-            "event_id": f"E{n}",
-            "contract_id": 1 if n < 23 else 2,
-            "event_ts": hours_ago(n // 2),
-            "event_type": "IMPORT",
-            "idempotency_key": f"key {n}",
-        }
-        for n in range(25)
-    ]
+def test_a_card_holds_all_of_a_very_long_history_in_order(make_book):
+    many = 10_050
+    events = [event(f"E{n:05d}", 1 if n < many else 2, many - n // 2) for n in range(many + 2)]
     offers = [
         {"offer_id": f"F{n}", "contract_id": 1, "offer_date": days_ago(n) if n % 4 else None}
-        for n in range(12)
+        for n in range(many)
     ]
     contracts = list(map(loan, [1, 2, 3]))
     book = make_book({CONTRACTS: contracts, LOAN_EVENTS: events * 2, OFFERS: offers * 2})
-    index = marts.build_loan_cards(book, page_size=10)
-    assert_matches_sql(index.toArrow(), "loan_cards", book.data_dir)
-
-    sizes = ["size(events)", "size(offers)"]
-    cards = book.warehouse.read(LOAN_CARDS).selectExpr("contract_id", *sizes)
-    assert by_key(cards) == {1: (10, 10), 2: (2, 0), 3: (0, 0)}
-    pages = book.warehouse.read(LOAN_CARD_PAGES).selectExpr("page", *sizes)
-    assert by_key(pages) == {1: (10, 2), 2: (3, 0)}
+    assert_matches_sql(run(loans.loan_cards, book).toArrow(), "loan_cards", book.data_dir)
+
+    cards = book.warehouse.read(LOAN_CARDS)
+    sizes = by_key(cards.selectExpr("contract_id", "size(events)", "size(offers)"))
+    assert sizes == {1: (many, many), 2: (2, 0), 3: (0, 0)}
+    stored_ids = by_key(cards, "contract_id", "events.event_id")[1]
+    assert stored_ids == [each["event_id"] for each in events[:many]]
+
+
+def test_links_count_once_from_when_they_were_first_pasted(make_book):
+    pasted = [(" HTTP://b ", 5), ("http://a", 3), ("HTTP://b", 1), ("http://", 9), ("see chat", 9)]
+    links = [
+        dict(link_id=n, contract_id=1, url=url, added_at=hours_ago(24 * age), actor=str(n))
+        for n, (url, age) in enumerate(pasted)
+    ]
+    bid = {"offer_id": "F", "contract_id": 1, "offer_date": days_ago(6), "offer_amount": Decimal(1)}
+    sold = loan(1, 50, contract_state=2, contract_close=days_ago(1))
+    contracts = [sold, loan(2, 32), loan(3, 31)]
+    book = make_book({CONTRACTS: contracts, LOAN_LISTINGS: links * 2, OFFERS: [bid]})
+    assert by_key(run(loans.listing_links, book)) == {
+        1: (["HTTP://b", "http://a"], days_ago(5), -1, 4, False),
+        2: ([], None, None, None, True),
+        3: ([], None, None, None, False),
+    }
+    assert by_key(book.warehouse.read(LOAN_CARDS), "contract_id", "links.actor")[1] == ["0", "1"]
+
+
+@pytest.fixture
+def factor_book(make_book):
+    """Forms, a weight and a factor file of over 10,000 bands, one of which is a stop."""
+    lines = [
+        "factor_id,kind,low,high,discount,stop",
+        "mileage,range,500000,,0,1",
+        "body,scale,,,-50,0",
+        *(f"body,scale,{n},{n},-10,0" for n in range(10_001)),
+    ]
+    entered = [("mileage", "900000"), ("mileage", "1"), ("not_running", "1"), ("body", "3")]
+    forms = [form(number, [factor]) for number, factor in enumerate(entered, 1)]
+    return make_book(
+        {**ONE_LOAN, APP_REQUESTS: forms},
+        {"inbox/factor_catalog.csv": "\n".join(lines)},
+        policy=Policy(factor_weights={"body": Decimal("1.2")}),
+    )
+
+
+def test_after_an_import_a_stop_blocks_only_inside_its_band_and_weights_stay(factor_book):
+    catalogs.import_factor_file(factor_book)
+    verdicts = by_key(run(inspections.assessment_gate, factor_book), "request_id", "verdict")
+    assert verdicts == {1: "stop_factor", 2: "accepted", 3: "not_running", 4: "accepted"}
+    submitted = run(inspections.assessment_submit, factor_book)
+    assert by_key(submitted, "request_id", "max_loan") == {2: 1_500, 4: 1_320}
+
+
+def test_scoring_by_the_factor_file_joins_bands_of_any_number(factor_book, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    assert by_key(run(inspections.factor_catalog_scoring, factor_book)) == {
+        1: ("mileage", None, None, None),
+        2: (None, [], 0, 1_500),
+        3: ("not_running", None, None, None),
+        4: (None, ["body"], Decimal("-0.12"), 1_320),
+    }
+    scored, stopped = map(factor_book.warehouse.read, (SCORED_FORMS, STOPPED_FORMS))
+    assert by_key(scored, "request_id", "applied_factors.weight") == {2: [], 4: [Decimal("1.2")]}
+    assert by_key(stopped, "request_id", "form.vin") == {1: "qq-1", 3: "qq-1"}

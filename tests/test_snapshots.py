@@ -3,13 +3,16 @@
 from pledgebook import Book
 from pledgebook.plans import canonical, views
 from pledgebook.queries import raw_layer
-from pledgebook.sources.inputs import CONTRACTS, FIELD_VALUES, OPERATIONS
+from pledgebook.sources.inputs import CONTRACTS, FIELD_VALUES, OPERATIONS, VEHICLE_CATALOG
 from pledgebook.sources.outputs import CURRENT_TABLES, LEDGER, LEDGER_LOADS
+from pledgebook.sources.scratch import materialize
 from tests.support import (
+    CATALOG,
     by_key,
     hours_ago,
     loan,
     physical_plan,
+    pledges,
     raw,
     run,
     stopped_at_commit,
@@ -114,3 +117,46 @@ def test_a_renewal_stays_known_after_a_later_load_recodes_it(make_book):
         assert by_key(loans, "contract_id", "payments") == {1: 1, 2: 1, 3: 0}
         assert any(OPERATIONS.name in path for path in loans.inputFiles()) == reads_the_raw_layer
         canonical.publish_operation_versions(book)
+
+
+def test_a_load_that_a_late_branch_adds_to_is_merged_again(make_book):
+    def branch(name, sums):
+        return [raw(op_id=key, op_sum=cents, source_blob=name) for key, cents in sums.items()]
+
+    earlier = [raw(op_id=key, op_sum=5, loaded_at=FIRST) for key in (1, 2)]
+    book = make_book({OPERATIONS: earlier + branch("b1", {1: 5, 4: 1})})
+    canonical.merge_ledger(book)
+    write_table(book.data_dir, OPERATIONS, branch("b2", {2: 6, 3: 7, 4: 2}))
+    ledger = canonical.merge_ledger(book)
+    assert by_key(ledger, "op_id", "op_sum", "is_deleted", "was_corrected") == {
+        1: (5, False, False),
+        2: (6, False, True),
+        3: (7, False, False),
+        4: (2, False, True),
+    }
+    at_once = raw_layer.operations_incremental_merge(book.spark, book.data_dir)
+    assert tuples(ledger) == tuples(at_once)
+
+
+def test_an_id_in_two_files_of_a_load_was_seen_once_and_the_last_file_wins(make_book):
+    rows = [loan(1, deposit_sum=cents, source_blob=f"b{cents}") for cents in (1, 3, 2)]
+    book = make_book({CONTRACTS: rows})
+    lineage = run(raw_layer.snapshot_dedup, book)
+    assert tuples(lineage, "source_blob", "raw_rows", "loads_seen") == [("b3", 3, 1)]
+    assert tuples(views.contracts(book), "deposit_sum") == [(3,)]
+
+
+def test_a_few_vehicles_come_from_the_published_table_only_while_it_is_current(make_book):
+    models = pledges({1: "Avrelo One", 2: "Brontek Mule"})
+    book = make_book({CONTRACTS: [loan(1), loan(2)], VEHICLE_CATALOG: CATALOG, **models})
+
+    def make_and_whether_rebuilt(contract_id):
+        wanted = materialize(views.contracts(book).filter(f"contract_id = {contract_id}"))
+        found = views.with_vehicle_of_few(book, wanted)
+        return found.first().vehicle_make, FIELD_VALUES.name in str(found.inputFiles())
+
+    canonical.publish_vehicles(book)
+    assert make_and_whether_rebuilt(2) == ("brontek", False)
+    moved = raw(id=2, id_obj=1, id_field=10, field_value="Brontek Mule", loaded_at=hours_ago(0))
+    write_table(book.data_dir, FIELD_VALUES, [moved])
+    assert [make_and_whether_rebuilt(n) for n in (1, 2)] == [("brontek", True), (None, True)]

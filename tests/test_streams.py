@@ -11,18 +11,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from pledgebook import Book, routines
-from pledgebook.queries import streams
+from pledgebook.queries import day, ingest, inspections, streams
 from pledgebook.queries.defaults import DRY_RUN
 from pledgebook.sources import inputs
 from pledgebook.sources.outputs import JOURNAL, OUTBOX, QUARANTINE
-from pledgebook.streaming import runner
+from pledgebook.sources.warehouse import Warehouse
 from tests.support import (
+    CATALOG,
     INPUT_TABLES,
+    TODAY,
     add_part,
     app_request,
     assert_matches_sql,
     by_key,
+    event,
+    export_file,
+    form,
     hours_ago,
+    loan,
     run,
     stopped_at_commit,
     tuples,
@@ -70,9 +76,9 @@ def run_with_stops(name: str, spark, sample, folder):
 
 @pytest.fixture(scope="module")
 def stopped_runs(spark, sample_books, tmp_path_factory):
-    """All streams at once, each in its own warehouse, compacting as often as they can."""
+    """All streams at once, each in its own warehouse."""
     sample, folder = sample_books / "sf0.001", tmp_path_factory.mktemp("streams")
-    with patch.object(runner, "COMPACT_AFTER", 2), ThreadPoolExecutor(5) as pool:
+    with ThreadPoolExecutor(5) as pool:
         return {
             name: pool.submit(run_with_stops, name, spark, sample, folder / name) for name in CASES
         }
@@ -102,13 +108,9 @@ def test_an_earlier_request_that_comes_late_moves_the_offer_to_its_contract(make
 
 
 def test_a_stored_event_is_never_replaced(make_book):
-    def event(event_id, age):
-        values = {"contract_id": 1, "event_type": "IMPORT", "idempotency_key": "key"}
-        return [{"event_id": event_id, "event_ts": hours_ago(age), **values}]
-
-    book = make_book({inputs.LOAN_EVENTS: event("came first", 1)})
+    book = make_book({inputs.LOAN_EVENTS: [event("came first", 1, 1, "key")]})
     run(streams.stream_journal_dedup, book)
-    write_table(book.data_dir, inputs.LOAN_EVENTS, event("happened first", 9_000))
+    write_table(book.data_dir, inputs.LOAN_EVENTS, [event("happened first", 1, 9_000, "key")])
     assert tuples(run(streams.stream_journal_dedup, book), "event_id") == [("came first",)]
 
 
@@ -135,3 +137,49 @@ def test_each_branch_gets_its_alerts_as_its_export_arrives(make_book):
     write_files(book.settings.landing_dir, export(2))
     run(routines.follow_exports, book)
     assert tuples(book.warehouse.read(OUTBOX), "contract_id") == [(1,), (2,)]
+
+
+def test_streams_see_landed_contracts_but_not_those_of_a_stopped_landing(make_book):
+    due_today = {"contract_id": 2, "contract_state": 0, "plan_close_date": TODAY}
+    book = make_book({inputs.CONTRACTS: [loan(1)]}, export_file(1, "CONTRACTS", due_today))
+    with stopped_at_commit(book.warehouse):
+        run(ingest.land_snapshot, book)
+    assert tuples(run(streams.stream_current_loans, book), "contract_id") == [(1,)]
+    run(ingest.land_snapshot, book)
+    assert tuples(run(streams.stream_current_loans, book), "contract_id") == [(1,), (2,)]
+    assert tuples(run(streams.stream_alerts, book), "contract_id") == [(2,)]
+
+
+def test_a_submitted_inspection_reaches_the_stream_of_deviations(make_book):
+    tables = {inputs.CONTRACTS: [loan(1, deposit_sum=150_001)], inputs.APP_REQUESTS: [form(1)]}
+    book = make_book({**tables, inputs.VEHICLE_CATALOG: CATALOG})
+    run(inspections.assessment_submit, book)
+    flagged = run(streams.stream_policy_deviations, book)
+    assert by_key(flagged, "contract_id", "reason") == {1: "over_max_loan"}
+
+
+def test_events_that_the_daily_run_raises_are_counted(make_book):
+    book = make_book({inputs.CONTRACTS: [loan(1, -6)], inputs.LOAN_EVENTS: [event("given", 2, 1)]})
+    run(day.daily_run, book, attempts=1)
+    counted = run(streams.stream_event_counts, book)
+    counts = by_key(counted, "event_type", "event_count", "contracts")
+    assert counts == {"ALERT_SENT": (2, 2), "STATUS_CHANGE": (1, 1)}
+
+
+def test_the_feed_knows_keys_that_other_jobs_stored_without_scanning_the_journal(make_book):
+    book = make_book({inputs.CONTRACTS: [loan(1, 0)]})
+    [(key,)] = tuples(run(day.daily_alerts, book), "idempotency_key")
+    write_table(book.data_dir, inputs.LOAN_EVENTS, [event("old", 1, 500, key), event("new", 1, 1)])
+    with patch.object(Warehouse, "_load", autospec=True, side_effect=Warehouse._load) as loads:
+        stored = run(streams.stream_journal_dedup, book)
+    assert tuples(stored, "idempotency_key") == [(key,), ("new",)]
+    *by_batches, _ = (call.args[2] for call in loads.call_args_list if call.args[1] is JOURNAL)
+    assert by_batches and not any(by_batches)
+
+
+def test_a_replayed_batch_is_checked_against_what_was_stored_since_it_was_planned(make_book):
+    book = make_book({inputs.LOAN_EVENTS: [event("once", 1, 1)]})
+    with stopped_at_commit(book.warehouse):
+        run(streams.stream_journal_dedup, book)
+    run(day.journal_append_dedup, book, attempts=1)
+    assert tuples(run(streams.stream_journal_dedup, book), "event_id") == [("once",)]

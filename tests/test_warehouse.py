@@ -1,12 +1,13 @@
 from dataclasses import replace
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from pledgebook.errors import ConfigError
+from pledgebook.errors import ConcurrentWrite, ConfigError
 from pledgebook.sources import warehouse as warehouse_module
+from pledgebook.sources.files import Files
 from pledgebook.sources.scratch import materialize, scratch_path, scratch_scope
 from pledgebook.sources.table import Table, WriteMode
 from pledgebook.sources.warehouse import Warehouse, side_by_side
@@ -29,14 +30,12 @@ def warehouse(spark, tmp_path):
         (WriteMode.UPSERT, [(1, "a"), (2, None)]),
     ],
 )
-def test_write_modes_before_and_after_compaction(spark, warehouse, mode, expected):
+def test_write_modes(spark, warehouse, mode, expected):
     table = replace(NOTES, mode=mode, key=("id",))
     assert tuples(warehouse.read(table)) == []
     for rows in ([(1, "a"), (2, "b")], [(2, None)]):
         warehouse.commit({table: frame(spark, table.ddl, rows)})
     assert tuples(warehouse.read(table)) == expected
-    warehouse.compact(table)
-    assert tuples(warehouse.read(table)) == expected
     assert len(warehouse.live_folders(table)) == 1
 
 
@@ -51,6 +50,39 @@ def test_a_stopped_commit_shows_in_no_table(spark, warehouse):
     assert [tuples(warehouse.read(table)) for table in tables] == [[(1, "a")]] * 2
 
 
+def test_a_commit_that_stops_after_its_marker_is_completed_by_the_next_reader(spark, warehouse):
+    rows = {NOTES: (1, "a"), BY_DAY: (2, TODAY)}
+    writes = {table: frame(spark, table.ddl, [row]) for table, row in rows.items()}
+    with stopped_at_commit(warehouse, once_visible=True):
+        warehouse.commit(writes, "once")
+    reader = Warehouse(spark, warehouse.root)
+    assert reader.has_label("once")
+    assert [tuples(reader.read(table), "id") for table in writes] == [[(1,)], [(2,)]]
+
+
+def test_the_second_of_two_writers_who_checked_the_same_table_is_refused(spark, warehouse):
+    rival, writes = Warehouse(spark, warehouse.root), {NOTES: frame(spark, NOTES.ddl, [(1, "a")])}
+    assert tuples(warehouse.read(NOTES)) == tuples(rival.read(NOTES)) == []
+    rival.commit({BY_DAY: BY_DAY.empty(spark)})
+    warehouse.commit(writes)
+    with pytest.raises(ConcurrentWrite, match="notes"):
+        rival.commit(writes)
+    assert tuples(rival.read(NOTES)) == [(1, "a")]
+    rival.commit(writes)
+
+
+def test_an_upsert_lists_reads_and_writes_only_the_partitions_it_touches(spark, warehouse):
+    table = Table("notes", NOTES.ddl, WriteMode.UPSERT, ("id",), "tens", "id DIV 10")
+    warehouse.commit({table: frame(spark, table.ddl, [(1, "a"), (11, "b"), (12, "c")])})
+    batch = frame(spark, table.ddl, [(12, "new")])
+    with patch.object(Files, "children", autospec=True, side_effect=Files.children) as listings:
+        assert all("tens=1/" in path for path in warehouse.read_near(table, batch).inputFiles())
+        commit = warehouse.commit({table: batch})
+    assert all(f"_commits/{commit}" in call.args[1] for call in listings.call_args_list)
+    assert tuples(warehouse.read_commit(table, commit)) == [(11, "b"), (12, "new")]
+    assert tuples(warehouse.read(table)) == [(1, "a"), (11, "b"), (12, "new")]
+
+
 def test_replacing_a_partition_leaves_the_others(spark, warehouse):
     table = replace(BY_DAY, mode=WriteMode.REPLACE_PARTITION)
     for day, ids in [(days_ago(2), [1]), (days_ago(1), [2]), (TODAY, [3]), (TODAY, [4])]:
@@ -64,7 +96,7 @@ def test_only_a_large_partition_is_split_over_files(spark, warehouse, monkeypatc
     rows = spark.range(600_000).selectExpr("xxhash64(id) AS id", f"DATE '{TODAY}' AS day")
 
     def id_ranges(commit):
-        files = Path(warehouse.root).glob(f"by_day/commit={commit}/day={TODAY}/*.parquet")
+        files = Path(warehouse.root).glob(f"by_day/day={TODAY}/commit={commit}/*.parquet")
         columns = [pq.read_table(path)["id"].to_pylist() for path in files]
         assert all(ids == sorted(ids) for ids in columns)
         return sorted((ids[0], ids[-1]) for ids in columns)
