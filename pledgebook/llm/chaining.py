@@ -78,13 +78,29 @@ def find_seeds(words: Words, matching: Matching) -> tuple[np.ndarray, np.ndarray
     is_seed = kmers == _sliding(np.maximum, padded, window)[: len(kmers)]
     at = np.flatnonzero(is_seed)
     at = at[words.counts[text_of[at]] >= matching.min_words]
+    at, seeds = _thin_periodic(at, kmers[at], text_of[at], matching)
+    return text_of[at], at - words.word_bounds[text_of[at]], seeds.view(np.int64)
 
-    # In periodic text every period ties. Two seeds per window are enough to cover it.
-    begins_run = np.ones(len(at), bool)
-    begins_run[1:] = (np.diff(kmers[at]) != 0) | (np.diff(text_of[at]) != 0)
-    lap = (at - np.maximum.accumulate(at * begins_run)) // max(window // 2, 1)
-    at = at[begins_run | (np.diff(lap, prepend=0) != 0)]
-    return text_of[at], at - words.word_bounds[text_of[at]], kmers[at].view(np.int64)
+
+def _thin_periodic(
+    at: np.ndarray, seeds: np.ndarray, text: np.ndarray, matching: Matching
+) -> tuple[np.ndarray, np.ndarray]:
+    """In periodic text every period ties for the minimum, though two per window cover it.
+
+    A seed that is followed by a whole passage of its period also gets a hash of its own. Otherwise
+    its first occurrence could lie in a stretch too short to be anybody's source.
+    """
+    begins_run = np.ones(len(at) + 1, bool)
+    begins_run[1:-1] = (np.diff(seeds) != 0) | (np.diff(text) != 0)
+    run = np.cumsum(begins_run[:-1]) - 1
+    first, last = at[begins_run[:-1]][run], at[begins_run[1:]][run]
+    period = np.diff(at, append=0)
+    is_long = last - at >= matching.min_words - matching.seed_words
+    seeds = seeds + (period * is_long).astype(np.uint64)
+    lap = (at - first) // max(matching.seed_window // 2, 1)
+    is_last_long = is_long & np.diff(is_long, append=False)
+    is_kept = begins_run[:-1] | (np.diff(lap, prepend=0) != 0) | is_last_long
+    return at[is_kept], seeds[is_kept]
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
@@ -163,15 +179,17 @@ def align_chain(
     Anchors only say where to look: every word that counts as a match was compared.
     """
     found: list[Alignment] = []
-    done = 0
     for at, source_at in chain:
-        if not (done <= at < len(words) and source_at < len(source)):
-            continue
-        if words[at] != source[source_at]:
-            continue
+        is_covered = found and at < found[-1].end and source_at < found[-1].source_end
         room, source_room = len(words) - at, len(source) - source_at
+        if is_covered or min(room, source_room) <= 0 or words[at] != source[source_at]:
+            continue
+        # An anchor near the last stretch's diagonal goes on from it. Any other starts afresh.
+        gap = at - found[-1].end if found else -1
+        goes_on = gap >= 0 and abs(source_at - found[-1].source_end - gap) <= matching.bridge
+        room_behind = gap if goes_on else at
         ahead = _extend(words, source, at, source_at, 1, room, source_room, matching)
-        behind = _extend(words, source, at - 1, source_at - 1, -1, at - done, source_at, matching)
+        behind = _extend(words, source, at - 1, source_at - 1, -1, room_behind, source_at, matching)
         stretch = Alignment(
             at - behind.words,
             at + ahead.words,
@@ -180,11 +198,10 @@ def align_chain(
             behind.matches + ahead.matches,
             behind.edits + ahead.edits,
         )
-        if found and (joined := _bridged(found[-1], stretch, matching)):
+        if goes_on and (joined := _bridged(found[-1], stretch, matching)):
             found[-1] = joined
         else:
             found.append(stretch)
-        done = stretch.end
     return [passage for passage in found if passage.end - passage.start >= matching.min_words]
 
 

@@ -48,8 +48,8 @@ def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching
     """Per row: ``doc_id``, its cleaned ``text``, ``removed_words`` and the removed ``passages``.
 
     A passage goes if it aligns with a document of smaller id, so its first occurrence stays. Its
-    words are counted from 0, ends excluded, and passages from different sources may overlap. Texts
-    are searched whole. The text on both sides of a cut is joined by a blank, or by a line break if
+    words are counted from 0, ends excluded, and passages may overlap but do not nest. Texts are
+    searched whole. The text on both sides of a cut is joined by a blank, or by a line break if
     one bordered the cut. A full copy of an earlier document becomes empty.
 
     Null, empty and short texts stay as they are. Rows that share an id are not each other's
@@ -157,10 +157,12 @@ def _cut(matching: Matching, passages_type: pa.DataType, batches: Batches) -> Ba
         texts, removed, passages = [], np.zeros(len(run), int), [[]] * len(run)
         found = zip(np.flatnonzero(is_suspect), _word_hashes(words), suspects["chains"])
         for number, (row, hashes, chains) in enumerate(found):
-            passages[row] = sorted(set(_passages(hashes.tolist(), chains.as_py(), matching)))
-            is_kept = np.ones(len(hashes), bool)
-            for start, end, *_ in passages[row]:
-                is_kept[start:end] = False
+            aligned = _passages(hashes.tolist(), chains.as_py(), matching)
+            passages[row], is_kept = [], np.ones(len(hashes), bool)
+            for passage in sorted(aligned, key=lambda found: (found[0], -found[1], found)):
+                if is_kept[passage[1] - 1]:
+                    passages[row].append(passage)
+                    is_kept[passage[0] : passage[1]] = False
             removed[row] = len(is_kept) - is_kept.sum()
             texts.append(_kept_text(words, number, is_kept))
         yield pa.record_batch(
