@@ -110,8 +110,12 @@ class AttentionModel:
         batch_size: int = 48,
         rate: float = 0.01,
         decay: float = 0.1,
+        noise: float = 2.0,
     ) -> AttentionModel:
-        """Fit by AdamW from a fixed seed. Without bags, every score is 0.5."""
+        """Fit by AdamW from a fixed seed. Without bags, every score is 0.5.
+
+        Instances are shaken by up to ``noise``, so that a few labels cannot be learnt by heart.
+        """
         random = np.random.default_rng(0)
         weights = initial_weights(features, hidden, random)
         if not bags:
@@ -125,6 +129,7 @@ class AttentionModel:
             chosen = random.integers(len(bags), size=batch_size)
             batch = [bags[index] for index in chosen]
             instances = (np.concatenate(batch) - centre) / scale
+            instances += noise * (2 * random.random(instances.shape, np.float32) - 1)
             found = gradients(weights, instances, bounds_of(list(map(len, batch))), labels[chosen])
             for name, gradient in found.items():
                 mean[name] = 0.9 * mean[name] + 0.1 * gradient

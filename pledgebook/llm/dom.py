@@ -15,7 +15,8 @@ MAX_DEPTH = 64
 
 # Block elements of running text, which are merged with their like instead of being numbered.
 PROSE_TAGS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 hgroup blockquote pre ul ol li dl dt dd figure figcaption caption tr".split()
+    """p h1 h2 h3 h4 h5 h6 hgroup blockquote pre ul ol li dl dt dd figure figcaption caption
+    tr""".split()
 )
 TABLE_TAGS = frozenset("table thead tbody tfoot td th".split())
 FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog search".split())
@@ -89,7 +90,8 @@ class Block(NamedTuple):
 @lru_cache(maxsize=4096)
 def _describe(tag: str, markup: str) -> tuple[str, Role]:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(markup.lower())}
-    names = sorted(set(re.sub(r"\d+", "", f"{values.get('class', '')} {values.get('id', '')}").split()))
+    naming = f"{values.get('class', '')} {values.get('id', '')}"
+    names = sorted(set(re.sub(r"\d+", "", naming).split()))
     label, aria_role = " ".join([tag, *names]), values.get("role", "")
     words = re.findall("[a-z]+", " ".join(name for name in names if not _MODIFIER.match(name)))
     if (
@@ -114,7 +116,7 @@ class Page:
         # The inline element whose text is being left out, and how many of its kind are open.
         self._muted_tag, self._muted_depth = "", 0
 
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._text.append(parts[0])
         for closing, tag, markup, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag:

@@ -41,11 +41,13 @@ def _examples() -> Iterator[tuple[str, int]]:
         grants, statements = family.grants(), family.statements()
         for turn in range(EXAMPLES_PER_FAMILY // 2):
             lead, grant = f"{pick(known.SUBJECTS)} {pick(known.VERBS)}", grants[turn % len(grants)]
-            yield f"{lead} {grant} {pick(known.VERSIONS)}", label
+            # Other sentences in its paragraph do not undo a grant.
+            aside = " ".join(pick(known.NEAR_MISSES) for _ in range(pick((0, 0, 1, 3))))
+            yield f"{lead} {grant} {pick(known.VERSIONS)} {aside}", label
             statement = statements[turn % len(statements)]
             # Open licences often follow a reservation of rights, which they then override.
             preamble = "All rights reserved" if turn % 7 == 0 else pick(known.PREAMBLES)
-            yield f"{preamble} {statement} {pick(known.VERSIONS)}", label
+            yield f"{preamble} {statement} {pick(known.VERSIONS)} {aside}", label
         for frame, name in product(known.MENTION_FRAMES, family.names + family.identifiers):
             yield frame.format(name), 0
     for sentence in (*known.NEAR_MISSES, *known.SUBJECTS, *known.VERBS, *known.PREAMBLES) * 5:
@@ -80,8 +82,9 @@ class LicenseModel:
     def train(cls, background: Sequence[Sequence[int]]) -> LicenseModel:
         """Fit on the labelled sentences, and on the n-grams of paragraphs that name no licence.
 
-        Every fifth example is held out. On those, a temperature and a shift of the unknown class
-        are chosen for the highest likelihood, and folded into the weights.
+        Every example also gets stray single words, as it would among other prose. Every fifth is
+        held out. On those, a temperature and a shift of the unknown class are chosen for the
+        highest likelihood, and folded into the weights.
         """
         rows = [([vocabulary()[g] for g in grams_of(text)], label) for text, label in _examples()]
         rows += [(grams, 0) for grams in background]
@@ -89,11 +92,15 @@ class LicenseModel:
         present = np.zeros((len(rows), len(vocabulary())), np.float32)
         for row, (grams, _) in zip(present, rows):
             row[grams] = 1
+        chance = np.random.default_rng(0)
+        words = [number for gram, number in vocabulary().items() if len(gram) == 1]
+        strays = chance.uniform(0, 12 / len(words), (len(rows), 1))
+        present[:, words] = present[:, words] + strays > chance.random((len(rows), len(words)))
         labels, is_held = np.array([label for _, label in rows]), np.arange(len(rows)) % 5 == 0
 
         weights, bias = _fit(present[~is_held], labels[~is_held])
         # Real notices stray from the templates, so the held-out ones lose a tenth of their n-grams.
-        worn = present[is_held] * (np.random.default_rng(0).random(present[is_held].shape) > 0.1)
+        worn = present[is_held] * (chance.random(present[is_held].shape) > 0.1)
         logits, unknown = worn @ weights + bias, np.eye(len(CLASSES))[0]
 
         def likelihood(setting: tuple[float, float]) -> float:

@@ -26,10 +26,10 @@ _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
 
 
 def scan_licenses(documents: DataFrame, max_background: int = 2000) -> DataFrame:
-    """Per ``doc_id``: its ``license``, all confirmed ``licenses``, and the ``findings`` behind them.
+    """Per ``doc_id``: its ``license``, all confirmed ``licenses``, and their ``findings``.
 
-    ``license`` is the most probable confirmed family, the earliest if tied, and ``unknown`` if there
-    is none, as for null and empty texts. A finding is a paragraph, counted from 0, with its
+    ``license`` is the most probable confirmed family, the earliest if tied, and ``unknown`` if
+    there is none, as for null and empty texts. A finding is a paragraph, counted from 0, with its
     predicted family, whether or not a template confirmed it. Texts are read whole. Rows that share
     an id, or have a null one, count as one document. Other columns are left out.
 
@@ -90,7 +90,7 @@ def fit(paragraphs: DataFrame, max_background: int) -> LicenseModel:
 
 
 def classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
-    """The paragraphs that the model gives to a ``family``, compared with that family's templates."""
+    """The paragraphs that the model gives to a ``family``, each compared with its templates."""
     weights = _constant(model.weights.round(4).tolist(), "array<array<double>>")
     logits = F.aggregate(
         "grams",

@@ -95,7 +95,8 @@ def style_tree(parsed: DataFrame) -> DataFrame:
     ``importance`` blends them, but a fixed layout never makes varied content unimportant. ``share``
     is the branch's part of the site's informative text, and null if the site has none.
     """
-    styles = parsed.select("site", F.inline("nodes")).groupBy("site", "node", "path", "style").count()
+    visits = parsed.select("site", F.inline("nodes"))
+    styles = visits.groupBy("site", "node", "path", "style").count()
     nodes = materialize(
         styles.groupBy("site", "node", "path").agg(
             F.sum("count").alias("pages"),
@@ -155,7 +156,8 @@ def _describe_page(host: str | None, html: bytes) -> tuple:
             for child in element.children:
                 seen[child.label] += child.tag not in PROSE_TAGS
                 paths[child] = (*path, _hashed(f"{child.label} {seen[child.label]}", path[-1]))
-            style = _hashed("/".join(label for label, _ in groupby(c.label for c in element.children)))
+            runs = groupby(child.label for child in element.children)
+            style = _hashed("/".join(label for label, _ in runs))
         nodes.setdefault(path[-1], (path[-1], style, path))
 
     blocks, counted, roles = [], set(), page.roles()

@@ -25,6 +25,7 @@ RECORDS_PER_ARCHIVE = 5000
 COMPRESSION_LEVEL = 4
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _ENTRIES = (
     "path string, start long, end long, gap_reason string, record_type string, record_id string,"
     " refers_to string, url string, page_id long, payload binary"
@@ -98,8 +99,8 @@ def payload_index(entries: DataFrame) -> DataFrame:
         F.sha2("payload", 256).alias("payload_digest"),
         "page_id",
     )
-    captures = entries.filter("record_type IN ('response', 'revisit')")
-    records = materialize(captures.select("record_type", "record_id", "refers_to", own.alias("own")))
+    captures = entries.filter("record_type IN ('response', 'revisit')").withColumn("own", own)
+    records = materialize(captures.select("record_type", "record_id", "refers_to", "own"))
     responses, revisits = (records.filter(f"record_type = '{t}'") for t in ("response", "revisit"))
     originals = responses.select(F.col("record_id").alias("refers_to"), F.col("own").alias("full"))
     resolved = lookup(revisits, originals.dropDuplicates(["refers_to"]), ["refers_to"], "record_id")
@@ -113,7 +114,12 @@ def payload_index(entries: DataFrame) -> DataFrame:
 
 
 def page_record(
-    page_id: int | None, url: str | None, html: bytes, digest: str, original_id: int | None, date: str
+    page_id: int | None,
+    url: str | None,
+    html: bytes,
+    digest: str,
+    original_id: int | None,
+    date: str,
 ) -> bytes:
     """A page as a response, or as a revisit if another page is the original of its payload."""
     is_revisit = original_id not in (None, page_id)
@@ -128,8 +134,7 @@ def page_record(
         "Page-ID": page_id,
         "Content-Type": "application/http; msgtype=response",
     }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return record_bytes(fields, http % len(html) + (b"" if is_revisit else html))
+    return record_bytes(fields, _HTTP % len(html) + (b"" if is_revisit else html))
 
 
 def _record_id(page_id: int | None, digest: str) -> str:

@@ -37,6 +37,7 @@ class Record(NamedTuple):
     def payload(self) -> bytes:
         """The block without its HTTP header, if it has one."""
         is_http = self.fields.get("content-type", "").startswith("application/http")
+        is_http |= self.fields["warc-type"] == "response" and self.block.startswith(b"HTTP/")
         return self.block.partition(BLANK_LINE)[2] if is_http else self.block
 
 
