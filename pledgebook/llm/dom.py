@@ -32,7 +32,7 @@ CONTROL_TAGS = frozenset("button select svg canvas object video audio".split())
 # ARIA roles, and words in a class or id, by which a page declares a part to be furniture.
 FURNITURE_WORDS = frozenset(
     """navigation banner contentinfo complementary dialog alert search nav navbar menu breadcrumb
-    breadcrumbs pagination masthead footer sidebar notice cookie cookies consent newsletter
+    breadcrumbs pagination masthead header footer sidebar notice cookie cookies consent newsletter
     subscribe popup modal ad ads advert adverts advertisement sponsor sponsored promo share social
     related comment comments""".split()
 )
@@ -76,9 +76,18 @@ class Element:
     role: Role
     parent: Element | None
     children: list[Element] = field(default_factory=list)
+    # Of the element's whole branch: its text, its links and their text, and whether it has an h1.
     chars: int = 0
+    links: int = 0
+    link_chars: int = 0
     holds_title: bool = False
 
+    @property
+    def is_link_list(self) -> bool:
+        """Whether the branch is several links with little more than separators or a caption."""
+        unlinked = self.chars - self.link_chars
+        return self.links > 1 and not self.holds_title and unlinked <= min(self.chars / 4, 60)
+
 
 class Block(NamedTuple):
     """A stretch of text between block boundaries, with single blanks and decoded references."""
@@ -115,6 +124,7 @@ class Page:
         self._text: list[str] = []
         # The inline element whose text is being left out, and how many of its kind are open.
         self._muted_tag, self._muted_depth = "", 0
+        self._is_in_link = False
 
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._text.append(parts[0])
@@ -123,40 +133,53 @@ class Page:
                 self._tag(tag.lower(), bool(closing), markup)
             if text and not self._muted_depth:
                 self._text.append(text)
+                if self._is_in_link:
+                    self._open[-1][1].link_chars += len(text.strip())
         self._end_block()
+        for element in reversed(self.elements[1:]):
+            element.parent.chars += element.chars
+            element.parent.links += element.links
+            element.parent.link_chars += element.link_chars
+            element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
 
     def roles(self) -> dict[Element, Role]:
         """What the markup says of each element's own text.
 
-        Furniture passes to all that it holds, unless it wraps the title and most of the text. If
-        there is an article, all outside it is furniture and its plain prose is certain.
+        Furniture passes to all that it holds, and an article to its plain prose. If a page declares
+        articles, all outside them is furniture, and one with the title goes before the others.
         """
-        for element in reversed(self.elements[1:]):
-            element.parent.chars += element.chars
-            element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
-
-        root = self.elements[0]
-        roles, in_article = {root: Role.UNDECLARED}, set()
+        roles = {self.elements[0]: Role.UNDECLARED}
         for element in self.elements[1:]:
-            role, above = element.role, roles[element.parent]
-            is_headline = element.tag == "header" and element.parent in in_article
-            if role is Role.FURNITURE and element.holds_title:
-                if is_headline or 2 * element.chars > root.chars and element.tag != "header":
-                    role = Role.UNDECLARED
+            role, above = self._own_role(element), roles[element.parent]
             is_plain = element.label == element.tag and element.tag != "div"
             if above is Role.FURNITURE or role is Role.UNDECLARED and is_plain:
                 role = above
+            if role is Role.UNDECLARED and element.is_link_list:
+                role = Role.FURNITURE
             roles[element] = role
-            if element.parent in in_article or role is Role.ARTICLE and element.chars:
-                in_article.add(element)
-        if in_article:
-            roles.update(dict.fromkeys(roles.keys() - in_article, Role.FURNITURE))
+
+        declared = [e for e in self.elements if roles[e] is e.role is Role.ARTICLE and e.chars]
+        inside = {e for e in declared if e.tag == "article" and e.holds_title} or set(declared)
+        for element in self.elements if inside else ():
+            if element.parent in inside:
+                inside.add(element)
+            elif element not in inside:
+                roles[element] = Role.FURNITURE
         return roles
 
+    def _own_role(self, element: Element) -> Role:
+        """Whatever its name, a headline or a wrapper of most of the page is not furniture."""
+        root = self.elements[0]
+        if element.role is not Role.FURNITURE or not element.holds_title:
+            return element.role
+        is_headline = "header" in element.label and element.parent is not root
+        is_wrapper = element.tag != "header" and 2 * element.chars > root.chars
+        return Role.UNDECLARED if is_headline or is_wrapper else Role.FURNITURE
+
     def _tag(self, tag: str, is_closing: bool, markup: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
-            self._muted_depth = 0
+            self._muted_depth, self._is_in_link = 0, False
             if is_closing:
                 self._close(tag)
             else:
@@ -171,6 +194,9 @@ class Page:
         elif not is_closing and _describe(tag, markup)[1] is Role.FURNITURE:
             if not self._open_tags["pre"]:
                 self._muted_tag, self._muted_depth = tag, 1
+        elif tag == "a":
+            self._is_in_link = not is_closing and "href" in markup.lower()
+            self._open[-1][1].links += self._is_in_link
 
     def _start(self, tag: str, markup: str) -> None:
         self._close("p")

@@ -18,8 +18,8 @@ CLASSES = (UNKNOWN, *known.FAMILIES)
 # Articles are skipped altogether. The other function words count only in a pair with a real word.
 ARTICLES = ("the", "a", "an")
 FUNCTION_WORDS = frozenset(
-    """0 1 2 3 4 all alle and any are be by c for he his in into is it los may more no of one or she
-    that this to was we what with""".split()
+    """0 1 2 3 4 all alle and any are be by c for he his in into is it los may mit more no of one or
+    she that this to was we what with""".split()
 )
 EXAMPLES_PER_FAMILY = 240
 

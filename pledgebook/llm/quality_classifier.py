@@ -25,12 +25,15 @@ from pledgebook.llm.tasks import (
     ship_library,
     utf8,
 )
+from pledgebook.sources.scratch import materialize
 
 THRESHOLD = 0.5
 
 
-def fit(documents: DataFrame, labels: DataFrame, max_examples: int = 4000) -> AttentionModel:
-    """Learn ``quality`` from at most ``max_examples`` labelled documents.
+def fit(
+    documents: DataFrame, labels: DataFrame, max_examples: int = 4000, max_bytes: int = 32 * 2**20
+) -> AttentionModel:
+    """Learn ``quality`` from at most ``max_examples`` whole documents of ``max_bytes`` together.
 
     Executors describe the passages, at half a kilobyte each, and only those vectors are gathered.
     Without any usable label, the model scores every text 0.5.
@@ -42,7 +45,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_examples: int = 4000) -> At
             passages = binary_array(features.ravel(), bounds * FEATURES)
             yield pa.record_batch({"label": run["label"], "passages": passages})
 
-    sample = labelled_sample(documents, labels, max_examples).select("label", utf8("text"))
+    drawn = labelled_sample(documents, labels, max_examples).select("doc_id", "label", utf8("text"))
+    sample = _within_budget(materialize(drawn), max_bytes)
     examples = sorted(map_batches(sample, describe, "label int, passages binary").collect())
     bags = [np.frombuffer(row.passages, np.float32).reshape(-1, FEATURES) for row in examples]
     return AttentionModel.train(bags, np.float32([row.label for row in examples]), FEATURES)
@@ -67,6 +71,18 @@ def keep_good(
     return documents.filter(_verdict(documents.sparkSession, model)["score"] >= threshold)
 
 
+def _within_budget(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """The rows of a bounded sample that fit, when they are taken in the order of a hash."""
+    sizes = sample.select(F.xxhash64("doc_id"), "doc_id", F.length("text")).collect()
+    left_out = []
+    for _, doc_id, size in sorted(sizes):
+        if size > max_bytes:
+            left_out.append(doc_id)
+        else:
+            max_bytes -= size
+    return sample.filter(~F.col("doc_id").isin(left_out))
+
+
 def _verdict(spark: SparkSession, model: AttentionModel) -> Column:
     ship_library(spark)
 

@@ -14,14 +14,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgebook.llm.tasks import Batches, in_runs, map_to_rows, utf8
+from pledgebook.llm.tasks import RUN_BYTES, Batches, in_runs, map_to_rows, utf8
 from pledgebook.llm.warc_format import GZIP_WINDOW, Gap, record_bytes, salvage
 from pledgebook.operators.joins import lookup
 from pledgebook.sources.files import Files
 from pledgebook.sources.scratch import materialize
 
 MIN_REVISIT_BYTES = 100
-RECORDS_PER_ARCHIVE = 5000
+ARCHIVE_BYTES = 32 * 2**20
 COMPRESSION_LEVEL = 4
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -37,7 +37,7 @@ def write_archives(
     folder: str,
     captured_at: dt.datetime,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
-    records_per_archive: int = RECORDS_PER_ARCHIVE,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Write a record per row of ``page_id``, ``url`` and ``html`` to ``*.warc.gz`` in a new folder.
 
@@ -46,7 +46,8 @@ def write_archives(
     sorts last. Null html is an empty payload, a null url becomes ``about:blank``, and whatever a
     header cannot hold is percent-encoded. Other columns are ignored.
 
-    Spark's own writer commits the files, so a retried task leaves no record twice.
+    Spark's own writer commits the files, so a retried task leaves no record twice. An archive ends
+    soon after ``archive_bytes``, which bounds what a reader has to hold.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", utf8("html"))
     rows = rows.withColumn("digest", F.sha2("html", 256))
@@ -57,11 +58,10 @@ def write_archives(
     )
     repeated = materialize(originals.filter("copies > 1").drop("copies"))
     date = captured_at.astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    members = map_to_rows(
-        lookup(rows, repeated, ["digest"], "page_id"), partial(_members, date), "member binary"
-    )
-    writer = members.select(F.col("member").cast("string")).write
-    writer.option("maxRecordsPerFile", records_per_archive).text(folder, "none", lineSep="\0")
+    marked, row_bytes = lookup(rows, repeated, ["digest"], "page_id"), min(archive_bytes, RUN_BYTES)
+    members = map_to_rows(marked, partial(_members, date, row_bytes), "members binary")
+    writer = members.select(F.col("members").cast("string")).write
+    writer.option("maxRecordsPerFile", archive_bytes // row_bytes).text(folder, "none", "\0")
 
     files = Files(pages.sparkSession)
     for name in files.children(folder):
@@ -141,17 +141,22 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest}').urn}>"
 
 
-def _members(date: str, batches: Batches) -> Iterator[tuple]:
-    """A gzip member per page, less the final zero byte, which the writer adds as its separator.
+def _members(date: str, row_bytes: int, batches: Batches) -> Iterator[tuple]:
+    """A gzip member per page, in rows that lack their final zero: the writer's line separator.
 
     A member ends with the top byte of its size. From 16 MB on, an empty member supplies the zero.
     """
+    row = bytearray()
     for run in in_runs(batches, "html"):
         for page in run.to_pylist():
-            member = zlib.compress(page_record(**page, date=date), COMPRESSION_LEVEL, GZIP_WINDOW)
-            if member[-1]:
-                member += zlib.compress(b"", wbits=GZIP_WINDOW)
-            yield (member[:-1],)
+            row += zlib.compress(page_record(**page, date=date), COMPRESSION_LEVEL, GZIP_WINDOW)
+            if row[-1]:
+                row += zlib.compress(b"", wbits=GZIP_WINDOW)
+            if len(row) >= row_bytes:
+                yield (bytes(row[:-1]),)
+                row.clear()
+    if row:
+        yield (bytes(row[:-1]),)
 
 
 def _entries(batches: Batches) -> Iterator[tuple]:

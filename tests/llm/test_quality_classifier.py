@@ -65,9 +65,10 @@ def test_one_bad_passage_in_eight_is_learnt_from_document_labels_and_pointed_out
     assert tuples(kept, "doc_id", "score") == [(156, "score")] * 2 + [(158, "score")] * 2
 
 
-def test_without_labels_every_score_is_a_half(spark):
+@pytest.mark.parametrize("known, max_bytes", [([], 100), ([(1, 0)], 3)])
+def test_without_an_example_that_fits_every_score_is_a_half(spark, known, max_bytes):
     given = documents(spark, [(1, "text")])
-    model = quality_classifier.fit(given, labels(spark, []))
+    model = quality_classifier.fit(given, labels(spark, known), max_bytes=max_bytes)
     assert tuples(quality_classifier.score(given, model), "score") == [(0.5,)]
     assert tuples(quality_classifier.score(given.limit(0), model)) == []
 

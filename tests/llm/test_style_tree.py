@@ -28,6 +28,8 @@ def pages(spark, rows):
         ('<div class="top-ad">a</div><div class="load">b</div><div id=comments><p>c', ["b"]),
         ("<header>a</header><article><header><h1>b</h1></header>c<footer>d</article>e", ["b", "c"]),
         ("<form><div class='sidebar-layout'><h1>top</h1><aside>b</aside></div></form>", ["top"]),
+        ("<main><article><h1>a</h1></article><article>reply</article></main>", ["a"]),
+        ("<p><a href=a>a</a> or <a href=b>b</a><p><a href=c>c</a><a href=d>d", ["a or b"]),
         ("<p>a</p><aside><article>teaser</article></aside>", ["a"]),
         ("<div>" * 5_000 + "deep" + "</div>" * 5_000 + "</div></p>end<a href='", ["deep", "end"]),
     ],

@@ -82,7 +82,7 @@ def test_odd_pages_come_back_from_valid_gzip_files(spark, tmp_path, without_broa
     htmls |= dict.fromkeys(range(7, 60), limit)
     rows = [(key, None if key == 1 else "http://a b\r\nX: é", html) for key, html in htmls.items()]
     given = pages(spark, [*rows, rows[5]])
-    warc.write_archives(given, f"{tmp_path}/out", NOW, records_per_archive=9)
+    warc.write_archives(given, f"{tmp_path}/out", NOW, archive_bytes=2_000)
 
     def expected(key):
         payload, is_revisit = (htmls[key] or "").encode(), htmls[key] == limit and key != 5
@@ -94,7 +94,7 @@ def test_odd_pages_come_back_from_valid_gzip_files(spark, tmp_path, without_broa
     assert tuples(warc.payload_index(entries)) == list(map(expected, keys))
     assert set(tuples(entries, "url")) == {("about:blank",), ("http://a%20b%0D%0AX:%20%C3%A9",)}
     archives = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.warc.gz")]
-    assert len(archives) >= 7 and sum(data.count(b"WARC/1.1\r\n") for data in archives) == len(keys)
+    assert len(archives) > 10 and sum(data.count(b"WARC/1.1\r\n") for data in archives) == len(keys)
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
