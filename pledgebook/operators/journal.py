@@ -45,6 +45,11 @@ def on_days(journal: DataFrame, first_day: date, last_day: date) -> DataFrame:
     )
 
 
+def event_days(events: DataFrame) -> list[date]:
+    """The distinct values of ``event_date``, which the calendar bounds."""
+    return events.agg(F.collect_set("event_date")).first()[0]
+
+
 def with_key(rows: DataFrame, event_type: str | Column, occasion: str) -> DataFrame:
     """Add ``event_type`` and the ``idempotency_key`` of the event that each row calls for.
 

@@ -91,10 +91,10 @@ def loans_of_the_day(book: Book) -> DataFrame:
 
 def writes_for_alerts(book: Book, new: DataFrame) -> dict[Table, DataFrame]:
     """The events of new alerts, each under its own day, and their messages."""
-    at = same_time_on("event_date", book.now)
+    at, days = same_time_on("event_date", book.now), journal.event_days(new)
     return {
         JOURNAL: journal.as_events(new, at, ["offset_days", "message_kind", "recipients"]),
-        OUTBOX: unsent(book, messages.for_alerts(new, book.policy)),
+        OUTBOX: unsent(book, messages.for_alerts(new, book.policy), days),
     }
 
 

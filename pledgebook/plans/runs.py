@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ def labelled(prefix: str, column: str) -> Column:
     return F.concat(F.lit(f"{prefix}:"), F.col(column).cast("string"))
 
 
-def unsent(book: Book, messages: DataFrame) -> DataFrame:
-    """The messages that the outbox does not hold yet."""
-    return missing_from(messages, book.warehouse.read(OUTBOX), "message_id")
+def unsent(book: Book, messages: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+    """Of messages dated today, or on the given days, those that the outbox does not hold yet."""
+    queued = book.warehouse.read(OUTBOX, [book.today] if days is None else days)
+    return missing_from(messages, queued, "message_id")

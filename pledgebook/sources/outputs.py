@@ -16,6 +16,7 @@ OUTBOX = Table(
     """message_id string, message_date date, message_kind int, recipient string,
     contract_id bigint, text string, card_link string,
     buttons array<struct<label string, action string>>""",
+    partition_by="message_date",
 )
 
 # Landing

@@ -45,7 +45,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(
-    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+    rows: DataFrame,
+    spark: SparkSession | None = None,
+    partition_by: str | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Compute rows once into a scratch table and read them back, in ``spark`` if one is given.
 
@@ -55,7 +58,7 @@ def materialize(
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

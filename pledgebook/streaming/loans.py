@@ -40,7 +40,7 @@ def _not_yet_logged(
     The journal itself is the memory of what was raised, so these streams need no state.
     """
     due = materialize(due, book.spark)
-    days = due.agg(F.collect_set("event_date")).first()[0]
+    days = journal.event_days(due)
     if not days:
         return due
     return journal.with_already_logged(due, logged_on(days)).filter(~F.col("already_logged"))

@@ -31,7 +31,10 @@ def route_offers(book: Book) -> DataFrame:
     recorded = book.read(OFFERS)
 
     def writes_for(batch: DataFrame) -> Writes:
-        key, requested = list(LIVE_OFFERS.key), offers.unrecorded(batch, recorded)
+        # The range of the batch's ids lets Parquet skip the files of older offers.
+        id_range = batch.agg(F.min("offer_id"), F.max("offer_id")).first()
+        nearby = recorded.filter(F.col("offer_id").between(*id_range))
+        key, requested = list(LIVE_OFFERS.key), offers.unrecorded(batch, nearby)
         filings = requested.select("offer_id", F.explode("filed_on").alias("contract_id"))
         routed = filings.join(offers.route_requests(requested, floors), key, "left")
         changed = materialize(LIVE_OFFERS.conform(routed))
