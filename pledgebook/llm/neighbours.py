@@ -163,6 +163,8 @@ def _search_shard(
     """For each visitor, the best ``k`` of the shard that lie within its radius."""
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if len(shard) and len(visitors):
+        # In a fixed order, a retried task finds exactly what its first attempt found.
+        shard = shard.sort_by("vec_id")
         ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], projection)
         tree = KdTree(vectors @ projection)
         queries = _matrix(visitors["embedding"], projection)

@@ -41,7 +41,8 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     has fingerprint 0. The result is signed, as Spark's longs are.
     """
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
+    shifted = (islice(words, at, None) for at in range(min(shingle_words, len(words))))
+    shingles = map(b" ".join, zip(*shifted))
     hashes = map(xxh64_intdigest, shingles, repeat(HASH_SEED))
     votes, total = np.zeros(BITS, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _HASHES_AT_ONCE), np.uint64)):
@@ -133,7 +134,8 @@ def close_links(codes: DataFrame, max_distance: int) -> DataFrame:
     close = f"filter(members, other -> other < code AND bit_count(other ^ code) <= {max_distance})"
     found = map_batches(codes, probe, schema).join(slices, "bucket")
     verified = found.selectExpr("code", f"{close} AS close").filter("size(close) > 0")
-    return map_batches(verified, _spanning_links, "a long, b long")
+    # A retried task may pick another forest, so each task's links are stored as a whole.
+    return materialize(map_batches(verified, _spanning_links, "a long, b long"))
 
 
 def plan_probes(codes: DataFrame, max_distance: int) -> ProbePlan:
