@@ -159,7 +159,7 @@ def test_a_stopped_append_stores_each_key_once(make_book):
     stored = run(day.journal_append_dedup, book)
     assert by_key(stored, "event_id", "dropped_rows") == {"b": 3, "c": 1}
     [folder] = book.warehouse.live_folders(JOURNAL)
-    assert {f"event_date={days_ago(2)}", f"event_date={TODAY}"} < set(book.files.children(folder))
+    assert book.files.children(folder) == [f"event_date={days_ago(2)}", f"event_date={TODAY}"]
 
 
 def test_all_thirteen_kinds_of_message_are_rendered(spark, sample_books):
