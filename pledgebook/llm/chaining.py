@@ -90,8 +90,10 @@ def _thin_periodic(
     A seed that is followed by a whole passage of its period also gets a hash of its own. Otherwise
     its first occurrence could lie in a stretch too short to be anybody's source.
     """
-    begins_run = np.ones(len(at) + 1, bool)
-    begins_run[1:-1] = (np.diff(seeds) != 0) | (np.diff(text) != 0)
+    steps = np.full(len(at) + 3, np.inf)
+    steps[2:-2] = np.where((np.diff(seeds) == 0) & (np.diff(text) == 0), np.diff(at), np.inf)
+    # A run is one seed at even steps. A longer step than those beside it is an interruption.
+    begins_run = np.isinf(steps[1:-1]) | (steps[1:-1] > np.minimum(steps[:-2], steps[2:]))
     run = np.cumsum(begins_run[:-1]) - 1
     first, last = at[begins_run[:-1]][run], at[begins_run[1:]][run]
     period = np.diff(at, append=0)
