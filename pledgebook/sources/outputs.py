@@ -235,8 +235,8 @@ def _upserted(name: str, ddl: str, key: tuple[str, ...], partition_rule: str) ->
     return Table(name, ddl, WriteMode.UPSERT, key, "part", partition_rule)
 
 
-# Ranges of contracts multiply as the book grows, and old ones fall quiet.
-_BY_CONTRACT = "contract_id DIV 65536"
+# Ranges of contracts multiply as the book grows, up to a limit, and old ones fall quiet.
+_BY_CONTRACT = "pmod(contract_id DIV 65536, 4096)"
 _BY_OFFER = "pmod(xxhash64(offer_id), 64)"
 
 LIVE_CONTRACTS = _upserted(

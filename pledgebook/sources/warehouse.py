@@ -96,9 +96,13 @@ class Warehouse:
         self._files.make_folder(f"{staged}/{_LABELS}/{label}")
         number = self.newest_commit() + 1
         self._refuse_if_overtaken(writes, label, number)
-        self._files.rename(staged, self._marker(number))
-        # Of two renames to one name, the later ends up inside the earlier.
-        if self._files.exists(f"{self._marker(number)}/{token}"):
+        try:
+            self._files.rename(staged, self._marker(number))
+        except OSError:
+            if not (self._files.exists(staged) and self._files.exists(self._marker(number))):
+                raise
+        # Of two renames to one name, the later fails or ends up inside the earlier.
+        if self._files.exists(staged) or self._files.exists(f"{self._marker(number)}/{token}"):
             raise ConcurrentWrite(f"another job made commit {number} at the same moment")
         self.newest_commit()
         return number

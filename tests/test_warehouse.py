@@ -71,6 +71,16 @@ def test_the_second_of_two_writers_who_checked_the_same_table_is_refused(spark,
     rival.commit(writes)
 
 
+def test_a_writer_who_loses_the_race_for_a_marker_is_refused(spark, warehouse):
+    def let_a_rival_in(*_):
+        Warehouse(spark, warehouse.root).commit({NOTES: frame(spark, NOTES.ddl, [(1, "first")])})
+
+    with patch.object(warehouse, "_refuse_if_overtaken", let_a_rival_in):
+        with pytest.raises(ConcurrentWrite, match="same moment"):
+            warehouse.commit({NOTES: frame(spark, NOTES.ddl, [(1, "second")])})
+    assert tuples(warehouse.read(NOTES)) == [(1, "first")]
+
+
 def test_an_upsert_lists_reads_and_writes_only_the_partitions_it_touches(spark, warehouse):
     table = Table("notes", NOTES.ddl, WriteMode.UPSERT, ("id",), "tens", "id DIV 10")
     warehouse.commit({table: frame(spark, table.ddl, [(1, "a"), (11, "b"), (12, "c")])})
