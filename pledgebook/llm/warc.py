@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pledgebook.llm.tasks import RUN_BYTES, Batches, in_runs, map_to_rows, utf8
 from pledgebook.llm.warc_format import GZIP_WINDOW, Gap, record_bytes, salvage
-from pledgebook.operators.joins import lookup
+from pledgebook.operators.joins import lookup, salted_lookup
 from pledgebook.sources.files import Files
 from pledgebook.sources.scratch import materialize
 
@@ -103,7 +103,8 @@ def payload_index(entries: DataFrame) -> DataFrame:
     records = materialize(captures.select("record_type", "record_id", "refers_to", "own"))
     responses, revisits = (records.filter(f"record_type = '{t}'") for t in ("response", "revisit"))
     originals = responses.select(F.col("record_id").alias("refers_to"), F.col("own").alias("full"))
-    resolved = lookup(revisits, originals.dropDuplicates(["refers_to"]), ["refers_to"], "record_id")
+    key = ["refers_to"]
+    resolved = salted_lookup(revisits, originals.dropDuplicates(key), key, "record_id")
     return responses.withColumn("full", F.col("own")).unionByName(resolved).select(
         "own.page_id",
         "full.payload_bytes",
