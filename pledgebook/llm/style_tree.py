@@ -49,12 +49,12 @@ def main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataF
     whose pages are all alike has no template to tell apart, and loses only declared furniture.
     Repeated rows each give a row, ids may be null, and other columns are left out.
     """
-    parsed = materialize(parse_pages(pages))
+    parsed = materialize(parse_pages(pages), compression="zstd")
     is_noise = (F.col("importance") < min_importance) & (F.col("share") < ESSENTIAL_SHARE)
     noise = style_tree(parsed).filter(is_noise).select(F.col("node").alias("branch"))
 
     # Pages with the same nodes lose the same ones, so the verdicts are gathered per layout.
-    layouts = parsed.select("layout", F.inline("nodes")).dropDuplicates(["layout", "node"])
+    layouts = parsed.select("layout", F.inline("nodes")).drop("style").distinct()
     removed = (
         layouts.select("layout", "node", F.explode("path").alias("branch"))
         .join(materialize(noise), "branch", "semi")
