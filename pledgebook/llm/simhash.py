@@ -20,7 +20,7 @@ from pledgebook.llm.pigeonhole import BITS, SEGMENT_BITS, ProbePlan, bit_matrix,
 from pledgebook.llm.tables import gather_in_slices
 from pledgebook.llm.tasks import Batches, map_batches, ship_library, utf8
 from pledgebook.operators.graph import connected_components
-from pledgebook.operators.joins import lookup, may_broadcast
+from pledgebook.operators.joins import may_broadcast, salted_lookup
 from pledgebook.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -172,8 +172,8 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
         )
     )
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    per_code = materialize(lookup(grouped, smallest, ["component"], "fingerprint").drop("first_id"))
-    return lookup(prints, per_code, ["fingerprint"], "doc_id")
+    named = salted_lookup(grouped, smallest, ["component"], "fingerprint").drop("first_id")
+    return salted_lookup(prints, materialize(named), ["fingerprint"], "doc_id")
 
 
 def _fingerprint_column(spark: SparkSession, shingle_words: int) -> Column:
