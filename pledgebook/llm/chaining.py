@@ -64,6 +64,17 @@ class Alignment(NamedTuple):
         return self.matches / (self.matches + self.edits)
 
 
+class Passage(NamedTuple):
+    """Words ``start`` to ``end`` of a text, and the words of an earlier one that they repeat."""
+
+    start: int
+    end: int
+    source_id: int
+    source_start: int
+    source_end: int
+    identity: float
+
+
 def find_seeds(words: Words, matching: Matching) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, place and hash of each minimizer, in order. Too short texts have none.
 
@@ -72,10 +83,10 @@ def find_seeds(words: Words, matching: Matching) -> tuple[np.ndarray, np.ndarray
     window = matching.seed_window
     kmers = gram_hashes(words.hashes(), matching.seed_words)
     text_of = np.repeat(np.arange(len(words.counts)), words.counts)
-    smallest = _sliding(np.minimum, kmers, window)
+    smallest = sliding(np.minimum, kmers, window)
     is_whole = text_of[: len(smallest)] == text_of[window + matching.seed_words - 2 :]
     padded = np.pad(np.where(is_whole, smallest, 0), window - 1)
-    is_seed = kmers == _sliding(np.maximum, padded, window)[: len(kmers)]
+    is_seed = kmers == sliding(np.maximum, padded, window)[: len(kmers)]
     at = np.flatnonzero(is_seed)
     at = at[words.counts[text_of[at]] >= matching.min_words]
     at, seeds = _thin_periodic(at, kmers[at], text_of[at], matching)
@@ -105,7 +116,8 @@ def _thin_periodic(
     return at[is_kept], seeds[is_kept]
 
 
-def _sliding(pick: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
+def sliding(pick: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
+    """The minimum or maximum of every ``window`` consecutive values, by doubling."""
     covered = 1
     while covered < window:
         step = min(covered, window - covered)

@@ -2,12 +2,13 @@
 
 Each seed is joined to its first occurrence only, so a passage that a million documents share makes
 a million anchors and never their pairs. Anchors are chained per document. Each chain fetches an
-excerpt of its source as word hashes, and is aligned where its own document lies.
+excerpt of its source as word hashes, and is aligned where its own document lies. An exact check
+follows, for the passages whose seeds all lead to documents that hold only a part of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from pledgebook.llm.chaining import Matching, align_chain, find_seeds, promising_chains
+from pledgebook.llm.chaining import Matching, Passage, align_chain, find_seeds, promising_chains
+from pledgebook.llm.exact_repeats import find_exact_repeats, missed_passages
 from pledgebook.llm.tables import gather_in_slices
 from pledgebook.llm.tasks import (
     Batches,
@@ -34,6 +36,8 @@ from pledgebook.sources.scratch import materialize, scratch_path, scratch_scope
 
 # A source's text is read once for about this many of the chains that lead to it.
 CHAINS_PER_SLICE = 256
+# 32 bits of their hashes are plenty to compare two given words.
+_SHORT_HASH = "<u4"
 
 _SEEDS = "seed long, doc_id long, place int, is_first boolean"
 _CHAINS = "doc_id long, source_id long, anchors binary"
@@ -50,7 +54,8 @@ def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching
     A passage goes if it aligns with a document of smaller id, so its first occurrence stays. Its
     words are counted from 0, ends excluded, and passages may overlap but do not nest. Texts are
     searched whole. The text on both sides of a cut is joined by a blank, or by a line break if
-    one bordered the cut. A full copy of an earlier document becomes empty.
+    one bordered the cut. A full copy of an earlier document becomes empty. Every exact repeat of
+    ``min_words`` is found, and a fuzzy one if its source is the first holder of some of its seeds.
 
     Null, empty and short texts stay as they are. Rows that share an id are not each other's
     sources, and each loses only what it repeats itself. A row with a null id is no source and
@@ -94,7 +99,7 @@ def find_chains(documents: DataFrame, matching: Matching) -> DataFrame:
 
 def _cleaned(documents: DataFrame, matching: Matching) -> DataFrame:
     """The columns of ``_CLEANED``, after a struct ``rest`` of all input columns but the text."""
-    chains = find_chains(documents, matching)
+    chains, repeats = find_chains(documents, matching), find_exact_repeats(documents, matching)
     wanted = chains.select("source_id", F.struct("doc_id", "anchors").alias("chain"))
     requests = gather_in_slices(wanted, "source_id", "chain", CHAINS_PER_SLICE)
 
@@ -114,7 +119,8 @@ def _cleaned(documents: DataFrame, matching: Matching) -> DataFrame:
     )
     schema = StructType([rows.schema["rest"], *StructType.fromDDL(_CLEANED)])
     work = partial(_cut, matching, to_arrow_type(schema["passages"].dataType))
-    cut = map_batches(named.join(evidence, "doc_id", "left"), work, schema)
+    informed = named.join(evidence, "doc_id", "left").join(repeats, "doc_id", "left")
+    cut = map_batches(informed, work, schema)
     unnamed = rows.filter("doc_id IS NULL").select("rest", "text", F.lit(0), F.array())
     return cut.union(unnamed).withColumn("text", F.col("text").cast("string"))
 
@@ -146,23 +152,25 @@ def _excerpts(matching: Matching, batches: Batches) -> Iterator[tuple]:
                 places = np.frombuffer(chain["anchors"], "<i4")[1::2]
                 start = max(int(places[0]) - matching.margin, 0)
                 excerpt = hashes[start : places[-1] + matching.seed_words + matching.margin]
-                yield chain["doc_id"], source_id, chain["anchors"], start, excerpt.tobytes()
+                packed = excerpt.astype(_SHORT_HASH).tobytes()
+                yield chain["doc_id"], source_id, chain["anchors"], start, packed
 
 
 def _cut(matching: Matching, passages_type: pa.DataType, batches: Batches) -> Batches:
     for run in in_runs(batches, "text"):
-        is_suspect = pc.and_(run["chains"].is_valid(), run["text"].is_valid())
+        has_evidence = pc.or_(run["chains"].is_valid(), run["repeats"].is_valid())
+        is_suspect = pc.and_(has_evidence, run["text"].is_valid())
         suspects = run.filter(is_suspect)
         words = Words.of(suspects["text"])
         texts, removed, passages = [], np.zeros(len(run), int), [[]] * len(run)
-        found = zip(np.flatnonzero(is_suspect), _word_hashes(words), suspects["chains"])
-        for number, (row, hashes, chains) in enumerate(found):
-            aligned = _passages(hashes.tolist(), chains.as_py(), matching)
-            passages[row], is_kept = [], np.ones(len(hashes), bool)
-            for passage in sorted(aligned, key=lambda found: (found[0], -found[1], found)):
-                if is_kept[passage[1] - 1]:
-                    passages[row].append(passage)
-                    is_kept[passage[0] : passage[1]] = False
+        rows = np.flatnonzero(is_suspect)
+        found = zip(rows, _word_hashes(words), suspects["chains"], suspects["repeats"])
+        for number, (row, hashes, chains, repeats) in enumerate(found):
+            aligned = _aligned(hashes, chains.as_py() or [], matching)
+            passages[row], is_kept = _outermost(aligned, len(hashes))
+            if repeats.is_valid and is_kept.any():
+                missed = missed_passages(hashes, is_kept, repeats.values, matching)
+                passages[row], is_kept = _outermost(passages[row] + missed, len(hashes))
             removed[row] = len(is_kept) - is_kept.sum()
             texts.append(_kept_text(words, number, is_kept))
         yield pa.record_batch(
@@ -176,19 +184,29 @@ def _cut(matching: Matching, passages_type: pa.DataType, batches: Batches) -> Ba
 
 
 def _word_hashes(words: Words) -> list[np.ndarray]:
-    """Per text, 32 bits of each word's hash, which is plenty to compare two given words."""
-    hashes = words.hashes().astype("<u4")
+    hashes = words.hashes()
     return [hashes[start:end] for start, end in pairwise(words.word_bounds)]
 
 
-def _passages(hashes: list[int], chains: list[dict], matching: Matching) -> Iterator[tuple]:
+def _aligned(hashes: np.ndarray, chains: list[dict], matching: Matching) -> Iterator[Passage]:
+    words = hashes.astype(_SHORT_HASH).tolist()
     for chain in chains:
         shift = chain["excerpt_start"]
         anchors = (np.frombuffer(chain["anchors"], "<i4").reshape(-1, 2) - [0, shift]).tolist()
-        excerpt = np.frombuffer(chain["excerpt"], "<u4").tolist()
-        for found in align_chain(hashes, excerpt, anchors, matching):
+        excerpt = np.frombuffer(chain["excerpt"], _SHORT_HASH).tolist()
+        for found in align_chain(words, excerpt, anchors, matching):
             origin = chain["source_id"], found.source_start + shift, found.source_end + shift
-            yield found.start, found.end, *origin, found.identity
+            yield Passage(found.start, found.end, *origin, found.identity)
+
+
+def _outermost(passages: Iterable[Passage], n_words: int) -> tuple[list[Passage], np.ndarray]:
+    """In order, the passages that lie in no other, and which words none of them holds."""
+    outermost, is_kept = [], np.ones(n_words, bool)
+    for passage in sorted(passages, key=lambda found: (found.start, -found.end, found)):
+        if is_kept[passage.end - 1]:
+            outermost.append(passage)
+            is_kept[passage.start : passage.end] = False
+    return outermost, is_kept
 
 
 def _kept_text(words: Words, number: int, is_kept: np.ndarray) -> bytes:

@@ -91,6 +91,45 @@ def test_rows_that_share_an_id_lose_only_what_they_repeat_and_keep_their_columns
     assert tuples(cleaned) == tuples(expected)
 
 
+def test_a_passage_goes_although_all_its_seeds_first_occur_in_fragments(spark, without_broadcasts):
+    passage = words(70, "scattered")
+    whole = " ".join(passage)
+    fragments = [(at, f"{prose(60, at)} {' '.join(passage[at : at + 30])}") for at in (0, 20, 40)]
+    same = [*fragments, (50, f"first {whole} holder"), (51, prose(72, "twin")), (51, "few")]
+    later = [(key, f"one two {whole} three") for key in (51, 52)]
+    cleaned = substrings.remove_repeated_passages(documents(spark, same + later))
+    expected = [(*row, 0) for row in same] + [(51, "one two three", 70), (52, "", 73)]
+    rows = cleaned.collect()
+    assert sorted(row[:3] for row in rows) == sorted(expected)
+    [[found]] = [row.passages for row in rows if row.doc_id == 51 and row.passages]
+    assert tuple(found) == (2, 72, 50, 1, 71, 1.0)
+
+
+def test_no_repeated_window_survives_in_a_patchwork_of_excerpts(spark):
+    chance = random.Random(0)
+    stock = [words(400, "stock"), ["a", "b", "c"] * 60, ["la"] * 150, words(23, "loop") * 8]
+
+    def excerpt(longest):
+        source = chance.choice(stock)
+        start = chance.randrange(len(source) - 20)
+        return source[start : start + chance.randrange(10, longest)]
+
+    texts = [sum((excerpt(30 + key) for _ in range(4)), []) for key in range(120)]
+    rows = [(key, " ".join(text)) for key, text in enumerate(texts)]
+    found = by_key(substrings.remove_repeated_passages(documents(spark, rows)))
+    first_holder = {}
+    for key, text in enumerate(texts):
+        removed = set()
+        for passage in found[key][2]:
+            start, end, source, source_start, source_end, identity = passage.values()
+            assert source < key
+            assert identity < 1 or text[start:end] == texts[source][source_start:source_end]
+            removed.update(range(start, end))
+        for at in range(len(text) - 49):
+            if first_holder.setdefault(tuple(text[at : at + 50]), key) != key:
+                assert removed.issuperset(range(at, at + 50))
+
+
 def test_no_documents_give_no_rows(spark):
     assert tuples(substrings.remove_repeated_passages(documents(spark, []))) == []
 
