@@ -37,30 +37,20 @@ class _Stretches(NamedTuple):
     core: np.ndarray
 
 
-def find_exact_repeats(documents: DataFrame, matching: Matching) -> DataFrame:
-    """Per ``doc_id``, ``repeats`` that together hold each window that a smaller id holds too."""
-    spark = documents.sparkSession
-    named = ids_and_texts(documents).filter("doc_id IS NOT NULL")
-    path = scratch_path(spark, "repeats")
-    with scratch_scope(spark):
-        stretches = materialize(map_batches(named, partial(_all_stretches, matching), _STRETCHES))
-        cores = stretches.groupBy("core").agg(
-            (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
-            (F.min("digest") < F.max("digest")).alias("varies"),
-        )
-        shared = stretches.join(materialize(cores.filter("is_shared").drop("is_shared")), "core")
-        traced = materialize(_with_first_holder(materialize(shared)))
+def find_exact_repeats(named: DataFrame, matching: Matching) -> DataFrame:
+    """Per ``doc_id``, ``repeats`` that together hold each window that a smaller id holds too.
 
-        unsettled = traced.filter("varies AND (source_id < doc_id) IS NOT TRUE")
-        places = unsettled.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-        holders = named.join(materialize(places), "doc_id")
-        windows = materialize(map_batches(holders, partial(_single_windows, matching), _STRETCHES))
-
-        found = traced.drop("varies").unionByName(_with_first_holder(windows))
-        later = found.filter("source_id < doc_id").groupBy("doc_id")
-        repeats = later.agg(F.collect_set(F.struct(*_REPEAT)).alias("repeats"))
-        repeats.write.parquet(path)
-    return spark.read.schema(repeats.schema).parquet(path)
+    ``named`` has a long ``doc_id`` that is never null, and a binary ``text``. It is joined by id
+    with all its columns, so a caller that does the same shares that shuffle of the texts.
+    """
+    traced = _shared_stretches(named, matching)
+    unsettled = traced.filter("varies AND (source_id < doc_id) IS NOT TRUE")
+    places = unsettled.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    holders = named.join(places, "doc_id")
+    windows = map_batches(holders, partial(_single_windows, matching), _STRETCHES)
+    found = traced.drop("varies").unionByName(_with_first_holder(windows))
+    later = found.filter("source_id < doc_id").groupBy("doc_id")
+    return later.agg(F.collect_set(F.struct(*_REPEAT)).alias("repeats"))
 
 
 def missed_passages(
@@ -94,16 +84,34 @@ def missed_passages(
     return found
 
 
+def _shared_stretches(named: DataFrame, matching: Matching) -> DataFrame:
+    """The stretches whose core several documents have, and whether that core ``varies``."""
+    spark = named.sparkSession
+    path = scratch_path(spark, "stretches")
+    with scratch_scope(spark):
+        work = partial(_all_stretches, matching)
+        stretches = materialize(map_batches(ids_and_texts(named), work, _STRETCHES))
+        cores = stretches.groupBy("core").agg(
+            (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
+            (F.min("digest") < F.max("digest")).alias("varies"),
+        )
+        shared = stretches.join(materialize(cores.filter("is_shared").drop("is_shared")), "core")
+        traced = _with_first_holder(materialize(shared))
+        traced.write.parquet(path)
+    return spark.read.schema(traced.schema).parquet(path)
+
+
 def _with_first_holder(stretches: DataFrame) -> DataFrame:
     """Add ``source_id`` and ``source_place``, which are null where only one document holds it."""
-    holders = stretches.groupBy("core", "digest").agg(
+    # Grouped by a struct, the holders get a shuffle of their own for the join. Only then is
+    # adaptive execution free to split the rows of a hot stretch.
+    holders = stretches.groupBy(F.struct("digest", "core").alias("key")).agg(
         F.min("doc_id").alias("source_id"),
         F.min_by("place", "doc_id").alias("source_place"),
         F.max("doc_id").alias("last_id"),
     )
-    # Against a stored table, adaptive execution is free to split the rows of a hot stretch.
-    shared = materialize(holders.filter("source_id < last_id").drop("last_id"))
-    return stretches.join(shared, ["core", "digest"], "left")
+    shared = holders.filter("source_id < last_id").select("key.*", "source_id", "source_place")
+    return stretches.join(shared, ["digest", "core"], "left")
 
 
 def _all_stretches(matching: Matching, batches: Batches) -> Batches:

@@ -99,7 +99,7 @@ def find_chains(documents: DataFrame, matching: Matching) -> DataFrame:
 
 def _cleaned(documents: DataFrame, matching: Matching) -> DataFrame:
     """The columns of ``_CLEANED``, after a struct ``rest`` of all input columns but the text."""
-    chains, repeats = find_chains(documents, matching), find_exact_repeats(documents, matching)
+    chains = find_chains(documents, matching)
     wanted = chains.select("source_id", F.struct("doc_id", "anchors").alias("chain"))
     requests = gather_in_slices(wanted, "source_id", "chain", CHAINS_PER_SLICE)
 
@@ -108,7 +108,7 @@ def _cleaned(documents: DataFrame, matching: Matching) -> DataFrame:
         F.col("row.text").cast("string").cast("binary").alias("text"),
         F.col("row").dropFields("text").alias("rest"),
     )
-    # Both joins take these very rows with all their columns, so Spark shuffles the texts once.
+    # All joins take these very rows with all their columns, so Spark shuffles the texts once.
     named = rows.filter("doc_id IS NOT NULL")
     sources = named.join(requests.withColumnRenamed("source_id", "doc_id"), "doc_id")
     chain = F.struct("source_id", "anchors", "excerpt_start", "excerpt")
@@ -119,6 +119,7 @@ def _cleaned(documents: DataFrame, matching: Matching) -> DataFrame:
     )
     schema = StructType([rows.schema["rest"], *StructType.fromDDL(_CLEANED)])
     work = partial(_cut, matching, to_arrow_type(schema["passages"].dataType))
+    repeats = find_exact_repeats(named, matching)
     informed = named.join(evidence, "doc_id", "left").join(repeats, "doc_id", "left")
     cut = map_batches(informed, work, schema)
     unnamed = rows.filter("doc_id IS NULL").select("rest", "text", F.lit(0), F.array())

@@ -1,6 +1,7 @@
 """Repeated passages against planted ones, a quadratic chainer and a table of all 50-grams."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -130,6 +131,13 @@ def test_no_repeated_window_survives_in_a_patchwork_of_excerpts(spark):
                 assert removed.issuperset(range(at, at + 50))
 
 
+def test_texts_are_shuffled_once(spark, sample, without_broadcasts):
+    cleaned = queries.substring_dedup(spark, str(sample))
+    cleaned.collect()
+    plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#.*isnotnull\(doc_id", plan)) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert tuples(substrings.remove_repeated_passages(documents(spark, []))) == []
 
