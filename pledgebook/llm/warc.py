@@ -7,14 +7,18 @@ import re
 import string
 import uuid
 import zlib
-from collections.abc import Iterator
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from urllib.parse import quote
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgebook.llm.tasks import RUN_BYTES, Batches, in_runs, map_to_rows, utf8
+from pledgebook.llm.tasks import RUN_BYTES, Batches, in_runs, map_to_rows, raw_bytes, utf8
 from pledgebook.llm.warc_format import GZIP_WINDOW, Gap, record_bytes, salvage
 from pledgebook.operators.joins import lookup, salted_lookup
 from pledgebook.sources.files import Files
@@ -74,12 +78,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Every row has ``path``, ``start`` and ``end``. A gap has a ``gap_reason``, and its raw bytes as
     ``payload``. A record has ``record_type``, ``record_id``, ``refers_to``, ``url``, ``page_id``
-    and its ``payload``. Empty files and folders give no rows. A task holds one archive at a time,
-    which Spark limits to 2 GB, and inflates one member at a time.
+    and its ``payload``. Empty files and folders give no rows, and a byte-order mark that opens a
+    file is neither read nor counted. An archive may have any size: it streams through its task,
+    which holds one record or gzip member at a time.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    archives = reader.option("recursiveFileLookup", True).load(folder)
-    return map_to_rows(archives.select("path", "content"), _entries, _ENTRIES)
+    lines = _raw_lines(spark, folder, ".warc.gz").union(_raw_lines(spark, folder, ".warc"))
+    return map_to_rows(lines, _entries, _ENTRIES)
 
 
 def quarantine(entries: DataFrame) -> DataFrame:
@@ -160,18 +164,51 @@ def _members(date: str, row_bytes: int, batches: Batches) -> Iterator[tuple]:
         yield (bytes(row[:-1]),)
 
 
+def _raw_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The bytes of each file, in order, as rows that end with a line feed.
+
+    Hadoop's pass-through codec keeps Spark from splitting a file, and from inflating it, which
+    would fail at the first damaged member.
+    """
+    codec = "org.apache.hadoop.io.compress.PassthroughCodec"
+    # Shaded builds of Hadoop rename this option, so the class is asked for its name.
+    suffix_option = getattr(spark.sparkContext._jvm, codec).OPT_EXTENSION
+    reader = spark.read.option("io.compression.codecs", codec).option(suffix_option, suffix)
+    lines = reader.text(folder, lineSep="\n", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
+    line = F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("line")
+    return lines.select("_metadata.file_path", "_metadata.file_size", line)
+
+
 def _entries(batches: Batches) -> Iterator[tuple]:
     names = ("warc-type", "warc-record-id", "warc-refers-to", "warc-target-uri")
+    for (path, size), chunks in groupby(_chunks(batches), itemgetter(0, 1)):
+        for found in salvage(_as_stored(map(itemgetter(2), chunks), size)):
+            place = path, found.start, found.end
+            if isinstance(found, Gap):
+                yield *place, found.reason, *[None] * 5, found.content
+            else:
+                fields = found.fields
+                yield *place, None, *map(fields.get, names), _page_id(fields), found.payload
+
+
+def _chunks(batches: Batches) -> Iterator[tuple[str, int, bytes]]:
+    """A file's path and size, and its lines end to end, for each file in each batch."""
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            data = content.as_py()
-            for found in salvage(data):
-                place = path, found.start, found.end
-                if isinstance(found, Gap):
-                    yield *place, found.reason, *[None] * 5, data[found.start : found.end]
-                else:
-                    fields = found.fields
-                    yield *place, None, *map(fields.get, names), _page_id(fields), found.payload
+        data, bounds = raw_bytes(batch["line"])
+        ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
+        for start, end in pairwise([0, *ends]):
+            path, size = (batch[name][start].as_py() for name in ("file_path", "file_size"))
+            yield path, size, data[bounds[start] : bounds[end]].tobytes()
+
+
+def _as_stored(chunks: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """A file's chunks, with the last line feed only if the file's size shows that it has one."""
+    held = b""
+    for chunk in chunks:
+        yield from (held, chunk[:-1])
+        held, size = chunk[-1:], size - len(chunk)
+    if size in (0, len(BOM_UTF8)):
+        yield held
 
 
 def _page_id(fields: dict[str, str]) -> int | None:

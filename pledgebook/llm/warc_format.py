@@ -6,18 +6,22 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 GZIP_WINDOW = 31
 GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
-# Beyond these sizes a header or an inflated member counts as damage.
+# Beyond these sizes a header, and a block or an inflated member, count as damage.
 MAX_HEADER_BYTES = 2**22
-MAX_MEMBER_BYTES = 2**30
+MAX_RECORD_BYTES = 2**30
+# Longer damage is reported as several gaps in a row.
+MAX_GAP_BYTES = 2**22
 
-_VERSION = re.compile(rb"WARC/\d\.\d+\r\n")
+_VERSION = re.compile(rb"WARC/\d\.\d{1,7}\r\n")
+_HEADER_END = re.compile(BLANK_LINE)
 _RESTART = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION.pattern)
+_LONGEST_MARK = 16
 _FOLD = re.compile(r"\r\n[ \t]+")
 _FIELD = re.compile(r"([\w-]+):([^\r\n]*)")
 _MANDATORY = {"warc-type", "warc-record-id", "warc-date", "content-length"}
@@ -42,17 +46,55 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that held no valid record, and the check that failed where they begin."""
+    """Bytes that held no valid record, and the check that failed where the damage begins.
+
+    Inside an intact gzip member, ``content`` is inflated and the range is the member's.
+    """
 
     start: int
     end: int
     reason: str
+    content: bytes
 
 
 class _Damage(Exception):
     pass
 
 
+class _Window:
+    """The part of a stream from ``start`` to as far as was asked for, by offsets in the stream."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._held, self.start = iter(chunks), bytearray(), 0
+
+    def reach(self, end: int) -> int:
+        """Read on to ``end``, and return it, or the end of the stream if that comes first."""
+        while self.start + len(self._held) < end:
+            if (chunk := next(self._chunks, None)) is None:
+                return self.start + len(self._held)
+            self._held += chunk
+        return end
+
+    def take(self, start: int, size: int) -> bytes:
+        end = self.reach(start + size)
+        return bytes(memoryview(self._held)[start - self.start : end - self.start])
+
+    def find(self, mark: re.Pattern[bytes], start: int, limit: int) -> int:
+        """Where the next mark begins, but no further than ``limit`` or the end of the stream."""
+        end = self.reach(limit + _LONGEST_MARK)
+        found = mark.search(self._held, start - self.start, end - self.start)
+        return min(self.start + found.start() if found else end, limit)
+
+    def release(self, end: int) -> None:
+        del self._held[: end - self.start]
+        self.start = end
+
+    def give_up(self, end: int, reason: str) -> Gap:
+        gap = Gap(self.start, end, reason, self.take(self.start, end - self.start))
+        self.release(end)
+        return gap
+
+
 def digest_label(data: bytes) -> str:
     return f"sha256:{hashlib.sha256(data).hexdigest()}"
 
@@ -64,35 +106,39 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def salvage(data: bytes) -> Iterator[Record | Gap]:
+def salvage(archive: bytes | Iterable[bytes]) -> Iterator[Record | Gap]:
     """The valid records of an archive, plain or gzipped, and the gaps between them.
 
     After a failed check the reader tries each later gzip member or version line until one passes.
-    Every byte of the archive lies in a gap or belongs to a record.
+    Every byte of the archive lies in a gap or belongs to a record. The archive may come in chunks
+    cut anywhere, of which only the current record and a few megabytes around it are held.
     """
-    position, damage = 0, None
-    while position < len(data):
+    window = _Window([archive] if isinstance(archive, bytes) else archive)
+    position, reason = 0, None
+    while window.reach(position + 1) > position:
         try:
-            read = _member if data.startswith(GZIP_MAGIC, position) else _record
-            found, end = read(data, position)
+            read = _member if window.take(position, len(GZIP_MAGIC)) == GZIP_MAGIC else _record
+            found, end = read(window, position)
         except _Damage as failure:
-            damage = damage or Gap(position, len(data), str(failure))
-            restart = _RESTART.search(data, position + 1)
-            position = restart.start() if restart else len(data)
+            reason, limit = reason or str(failure), window.start + MAX_GAP_BYTES
+            position = window.find(_RESTART, position + 1, limit)
+            if position == limit:
+                yield window.give_up(position, reason)
             continue
-        if damage:
-            yield damage._replace(end=position)
+        if position > window.start:
+            yield window.give_up(position, reason)
+        window.release(end)
         yield from found
-        position, damage = end, None
-    if damage:
-        yield damage
+        position, reason = end, None
+    if position > window.start:
+        yield window.give_up(position, reason)
 
 
-def _member(data: bytes, start: int) -> tuple[list[Record | Gap], int]:
+def _member(window: _Window, start: int) -> tuple[list[Record | Gap], int]:
     """What one gzip member holds, all placed at the member's own bytes, and where it ends."""
     inflater, parts, size, position = zlib.decompressobj(GZIP_WINDOW), [], 0, start
     while not inflater.eof:
-        step = data[position : position + _INFLATE_STEP]
+        step = window.take(position, _INFLATE_STEP)
         if not step:
             raise _Damage("truncated gzip member")
         try:
@@ -100,30 +146,32 @@ def _member(data: bytes, start: int) -> tuple[list[Record | Gap], int]:
         except zlib.error as error:
             raise _Damage("corrupt gzip member") from error
         position, size = position + len(step), size + len(parts[-1])
-        if size > MAX_MEMBER_BYTES:
+        if size > MAX_RECORD_BYTES:
             raise _Damage("oversized gzip member")
-    content, end = b"".join(parts), position - len(inflater.unused_data)
-    if content and not _VERSION.match(content):
+    end = position - len(inflater.unused_data)
+    if size and not _VERSION.match(_Window(parts).take(0, _LONGEST_MARK)):
         raise _Damage("no version line")
-    return [found._replace(start=start, end=end) for found in salvage(content)], end
+    return [found._replace(start=start, end=end) for found in salvage(parts)], end
 
 
-def _record(data: bytes, start: int) -> tuple[list[Record], int]:
-    version = _VERSION.match(data, start)
+def _record(window: _Window, start: int) -> tuple[list[Record], int]:
+    version = _VERSION.match(window.take(start, _LONGEST_MARK))
     if not version:
         raise _Damage("no version line")
-    header_end = data.find(BLANK_LINE, start, start + MAX_HEADER_BYTES)
-    if header_end < 0:
+    header_end = window.find(_HEADER_END, start, start + MAX_HEADER_BYTES)
+    if window.take(header_end, len(BLANK_LINE)) != BLANK_LINE:
         raise _Damage("unterminated header")
-    fields = _fields(data[version.end() : header_end].decode(errors="replace"))
-    block_start = header_end + len(BLANK_LINE)
-    block_end = block_start + int(fields["content-length"])
-    if not data.startswith(BLANK_LINE, block_end):
+    header = window.take(start, header_end - start)
+    fields = _fields(header[version.end() :].decode(errors="replace"))
+    block_start, length = header_end + len(BLANK_LINE), int(fields["content-length"])
+    if length > MAX_RECORD_BYTES:
+        raise _Damage("oversized block")
+    if window.take(block_start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise _Damage("block does not end at its length")
-    block = data[block_start:block_end]
+    block = window.take(block_start, length)
     if not _matches(fields.get("warc-block-digest", ""), block):
         raise _Damage("block digest mismatch")
-    end = block_end + len(BLANK_LINE)
+    end = block_start + length + len(BLANK_LINE)
     return [Record(start, end, fields, block)], end
 
 

@@ -4,11 +4,14 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
+from codecs import BOM_UTF8
+from itertools import chain, repeat
 
 import duckdb
 import pytest
 
-from pledgebook.llm import queries, warc
+from pledgebook.llm import queries, warc, warc_format
 from pledgebook.llm.statements import ARCHIVED_PAGES
 from pledgebook.llm.warc_format import Gap, Record, salvage
 from tests.llm.corpus import prose, with_clashes
@@ -47,6 +50,56 @@ def test_damage_costs_at_most_the_record_that_it_hits(pack, harm):
         assert [0, *(each.end for each in found)] == [*(each.start for each in found), len(data)]
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 500])
+def test_long_damage_is_logged_in_pieces_wherever_chunks_end(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(warc_format, "MAX_GAP_BYTES", 100)
+    first, second = record(0, PAYLOADS[0]), gzip.compress(record(1, PAYLOADS[1]))
+    for noise in (b"?" * size for size in range(185, 215)):
+        data = noise + first + noise + second + noise
+        chunks = (data[at : at + chunk_bytes] for at in range(0, len(data), chunk_bytes))
+        found = list(salvage(chunks))
+        gaps = [each for each in found if isinstance(each, Gap)]
+        assert found == list(salvage(data))
+        assert [each.payload for each in found if isinstance(each, Record)] == PAYLOADS[:2]
+        assert b"".join(gap.content for gap in gaps) == noise * 3
+        assert all(0 < len(gap.content) == gap.end - gap.start <= 100 for gap in gaps)
+
+
+def test_memory_follows_the_record_and_not_the_archive_or_its_damage():
+    whole = record(1, bytes(2**20))
+    overlong = whole.replace(b"Content-Length: ", b"Content-Length: 9999", 1)
+    chunks = chain(repeat(whole, 100), [overlong], repeat(bytes(2**20), 50), repeat(whole, 100))
+    tracemalloc.start()
+    try:
+        saved = sum(isinstance(found, Record) for found in salvage(chunks))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert saved == 200 and peak < 32 * 2**20
+
+
+def test_files_longer_than_a_split_and_a_batch_are_read_byte_for_byte(spark, tmp_path):
+    lines = bytes(random.Random(0).choices(b"\r\n\0\xff", k=100_000))
+    plain = record(1, lines) + lines + record(2, b"\n")
+    packed = gzip.compress(record(3, lines), 0) + lines + gzip.compress(record(4, b""))
+    files = {"a.warc": plain, "b.warc": plain + b"\r", "c.warc.gz": packed, "d.warc.gz": b"\n"}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+        (tmp_path / f"marked-{name}").write_bytes(BOM_UTF8 + data)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        entries = warc.read_archives(spark, str(tmp_path))
+        found = tuples(entries, "path", "start", "end", "payload")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == [
+        (mark + name, each.start, each.end, each.content if isinstance(each, Gap) else each.payload)
+        for mark in ("", "marked-")
+        for name, data in files.items()
+        for each in salvage(data)
+    ]
+
+
 def test_a_record_inside_a_payload_is_not_taken_for_one():
     [found] = salvage(record(1, record(2, b"inner")))
     assert found.payload == record(2, b"inner")
