@@ -12,7 +12,8 @@ from tests.support import INPUT_TABLES, NOW, stoppable, write_files, write_table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A task gets a second attempt, as it does on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
