@@ -5,7 +5,8 @@ its texts and its layouts differ from page to page, and a template is what does
 table built by aggregation, so no task ever holds the pages of a site.
 
 Entropy says nothing about a site of one page, and takes reader comments and rotating adverts for
-content. So where the markup declares an article or furniture, that declaration comes first.
+content. So a check of the markup follows, which removes the declared furniture that the tree left.
+The tree never removes the plain prose of a declared article, however many pages repeat it.
 """
 
 from __future__ import annotations
@@ -48,6 +49,9 @@ def main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataF
     empty html gives an empty text. Pages without a host are not compared with any other. A site
     whose pages are all alike has no template to tell apart, and loses only declared furniture.
     Repeated rows each give a row, ids may be null, and other columns are left out.
+
+    ``template_chars`` counts the text that the tree removed, and ``furniture_chars`` the text that
+    only the markup gave away.
     """
     parsed = materialize(parse_pages(pages), compression="zstd")
     is_noise = (F.col("importance") < min_importance) & (F.col("share") < ESSENTIAL_SHARE)
@@ -61,12 +65,15 @@ def main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataF
         .groupBy("layout")
         .agg(F.collect_set("node").alias("removed"))
     )
-    stays = f"""block -> block.role = {Role.ARTICLE} OR block.role = {Role.UNDECLARED}
-        AND array_contains(removed, block.node) IS NOT TRUE"""
-    text = F.expr(f"array_join(filter(blocks, {stays}).text, '\\n')")
-    texts = lookup(parsed, materialize(removed), ["layout"], "page_id")
-    return texts.select("page_id", "url", text.alias("text")).withColumn(
-        "n_chars", F.length("text").cast("long")
+    stays = f"block.role = {Role.ARTICLE} OR array_contains(removed, block.node) IS NOT TRUE"
+    pruned = F.expr(f"filter(blocks, block -> {stays})")
+    kept = F.filter(pruned, lambda block: block["role"] != int(Role.FURNITURE))
+    text = F.array_join(kept["text"], "\n")
+    return lookup(parsed, materialize(removed), ["layout"], "page_id").select(
+        *("page_id", "url", text.alias("text")),
+        F.length(text).cast("long").alias("n_chars"),
+        (_chars(F.col("blocks")) - _chars(pruned)).alias("template_chars"),
+        (_chars(pruned) - _chars(kept)).alias("furniture_chars"),
     )
 
 
@@ -140,6 +147,10 @@ def style_tree(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _chars(blocks: Column) -> Column:
+    return F.aggregate(blocks["text"], F.lit(0).cast("long"), lambda n, text: n + F.length(text))
+
+
 def _hashed(text: str | bytes, parent: int = 0) -> int:
     return xxh3_64_intdigest(text.encode() if isinstance(text, str) else text, parent) >> 1
 

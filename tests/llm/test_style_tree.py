@@ -72,6 +72,8 @@ def test_entropy_alone_removes_a_template_and_odd_pages_survive(spark, without_b
     texts = [(None, "no id"), *((n, "\n".join(article(max(n, 10)))) for n in range(1, 31))]
     texts += [(40, "Parked"), (41, "Parked"), (41, "Parked"), (50, ""), (51, ""), (52, long)]
     assert found == [(key, text, len(text)) for key, text in texts]
+    removed = extracted.selectExpr("page_id", "template_chars > 0", "furniture_chars")
+    assert tuples(removed.filter("page_id IN (1, 40)")) == [(1, True, 0), (40, False, len("menu"))]
 
 
 def test_no_pages_give_no_rows(spark):
