@@ -38,6 +38,9 @@ def train_risk_model(book: Book) -> DataFrame:
         model = learning.fit_risk_model(examples.filter("split = 'train'"), train.rows)
         path = f"_models/nonredemption-{uuid.uuid4().hex}"
         model.save(f"{book.warehouse.root}/{path}")
+        # A fresh model holds its training summary, and through it the session, which cannot be
+        # sent to executors once any job has observed a metric. The saved model holds neither.
+        model = PipelineModel.load(f"{book.warehouse.root}/{path}")
     scored = learning.score_risk(examples, model, base_rate)
     if holdout.rows and 0 < holdout.rate < 1:
         auc = learning.area_under_curve(scored.filter("split = 'holdout'"))

@@ -8,6 +8,8 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from pledgebook import Book, routines
 from pledgebook.queries import accruals, inspections, portfolio
@@ -81,6 +83,13 @@ def test_risk_ranks_held_out_loans_and_the_saved_model_scores_alike(sample):
     assert tuples(run(routines.score_risk, sample)) == tuples(scored)
 
 
+def test_risk_is_scored_in_a_session_that_has_observed_a_metric(spark, make_book):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    book = make_book({CONTRACTS: [loan(n, contract_state=1 + n % 2) for n in range(20)]})
+    risks = tuples(run(portfolio.nonredemption_risk_model, book), "risk")
+    assert risks == [(pytest.approx(0.5, abs=0.01),)] * 20
+
+
 def test_held_out_labels_are_not_learned_from(make_book):
     contracts = [loan(n, contract_state=2 if n % 5 == 0 else 1) for n in range(20)]
     book = make_book({CONTRACTS: [*contracts, loan(20)]})
