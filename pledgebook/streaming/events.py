@@ -17,20 +17,17 @@ def feed_journal(book: Book) -> DataFrame:
 
     The keys are Spark's keyed state, so a batch does not scan the journal. The stream also follows
     the journal itself, to learn the keys that other jobs store. Only the commits that it has not
-    followed yet are checked by a join.
+    followed yet are checked by a join. Of events that arrive together, the earliest is stored.
     """
     key, warehouse = "idempotency_key", book.warehouse
     arriving = book.stream(LOAN_EVENTS).select(key, F.struct("*").alias("event"))
     stored = book.stream_commits(JOURNAL).select(key, "commit")
+    # A stored key comes first and has no event, so the state then lets go of the one it held.
+    precedence = F.struct(F.col("commit").isNull(), "event.event_ts", "event.event_id")
     per_key = (
-        arriving.dropDuplicates([key])
-        .unionByName(stored, allowMissingColumns=True)
+        arriving.unionByName(stored, allowMissingColumns=True)
         .groupBy(key)
-        # Once its key is stored, the state lets go of the event.
-        .agg(
-            F.max_by("event", F.col("commit").isNotNull()).alias("event"),
-            F.max("commit").alias("known_through"),
-        )
+        .agg(F.min_by("event", precedence).alias("event"), F.max("commit").alias("known_through"))
     )
 
     def writes_for(batch: DataFrame) -> Writes:

@@ -177,6 +177,14 @@ def test_the_feed_knows_keys_that_other_jobs_stored_without_scanning_the_journal
     assert by_batches and not any(by_batches)
 
 
+def test_the_feed_stores_the_earliest_event_of_a_batch_and_never_replaces_it(make_book):
+    together = [event(f"{age} hours old", 1, age, "key") for age in (1, 3, 2)]
+    book = make_book({inputs.LOAN_EVENTS: together})
+    assert tuples(run(streams.stream_journal_dedup, book), "event_id") == [("3 hours old",)]
+    write_table(book.data_dir, inputs.LOAN_EVENTS, [event("late", 1, 9, "key"), *together])
+    assert tuples(run(streams.stream_journal_dedup, book), "event_id") == [("3 hours old",)]
+
+
 def test_a_replayed_batch_is_checked_against_what_was_stored_since_it_was_planned(make_book):
     book = make_book({inputs.LOAN_EVENTS: [event("once", 1, 1)]})
     with stopped_at_commit(book.warehouse):
