@@ -176,13 +176,10 @@ def with_vehicle_of_few(book: Book, rows: DataFrame) -> DataFrame:
         published = _among(book.warehouse.read(VEHICLES), "contract_id", rows.select("contract_id"))
         return rows.join(published, "contract_id", "left")
 
-    def ids_ever_on(table: inputs.RawTable, column: str, owners: DataFrame) -> DataFrame:
-        return materialize(_among(book.read(table), column, owners).select("id").distinct())
-
-    if not may_broadcast(rows.select("contract_id")):
+    if not may_broadcast(owners := rows.select("contract_id")):
         return with_vehicle(book, rows)
-    subject_ids = ids_ever_on(inputs.SUBJECTS, "id_contract", rows.select("contract_id"))
-    value_ids = ids_ever_on(inputs.FIELD_VALUES, "id_obj", subject_ids)
+    subject_ids = _ids_ever_on(book.read(inputs.SUBJECTS), "id", "id_contract", owners)
+    value_ids = _ids_ever_on(book.read(inputs.FIELD_VALUES), "id", "id_obj", subject_ids)
 
     def wanted_texts(values: DataFrame) -> DataFrame:
         return vehicles.blank_other_texts(_among(values, "id", value_ids))
@@ -193,6 +190,23 @@ def with_vehicle_of_few(book: Book, rows: DataFrame) -> DataFrame:
     return vehicles.with_make_and_model(identified, book.read(inputs.VEHICLE_CATALOG))
 
 
+def with_offers_of_few(book: Book, rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """Add the summary of offers, shuffling only those that were ever made on ``owners``.
+
+    Args:
+        owners: The stored ``contract_id`` of the rows.
+    """
+    offers = book.read(inputs.OFFERS)
+    if book.has(inputs.OFFERS) and may_broadcast(owners):
+        offers = _among(offers, "offer_id", _ids_ever_on(offers, "offer_id", "contract_id", owners))
+    return with_offer_summary(rows, offers)
+
+
+def _ids_ever_on(history: DataFrame, key: str, column: str, owners: DataFrame) -> DataFrame:
+    """The keys of which any row, current or not, names one of the owners in a column."""
+    return materialize(_among(history, column, owners).select(key).distinct())
+
+
 def _among(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows whose column is one of the keys; all rows if the keys are too many to broadcast."""
     if not may_broadcast(keys):
@@ -225,15 +239,18 @@ def with_alert_facts(book: Book, alerts: DataFrame) -> DataFrame:
     """Add what messages say of stored alerts, as of each one's own ``event_date``.
 
     That is the vehicle, cycle day, prices and offers, as far as the book has the tables for them.
+    While the alerts are few, no row of another contract is shuffled.
     """
-    day = F.col("event_date")
+    day, owners = F.col("event_date"), alerts.select("contract_id")
     if book.has(*VEHICLE_SOURCES):
         valued = with_valuation(book, with_catalog_entry(book, alerts, few=True))
         by_then = F.when(F.col("assessed_on") <= day, F.col("base_price"))
         alerts = pricing.with_prices(valued.withColumn("base_price", by_then), day, book.policy)
     if book.has(inputs.OPERATIONS):
-        alerts = with_renewal(book, alerts).withColumn("cycle_day", cycle_day(day))
-    return with_offer_summary(alerts, book.read(inputs.OFFERS))
+        ledger = _among(operation_versions(book), "deposit_id", owners)
+        renewed = loans.with_renewal(alerts, ledger, book.policy)
+        alerts = renewed.withColumn("cycle_day", cycle_day(day))
+    return with_offers_of_few(book, alerts, owners)
 
 
 def loans_in_realization(book: Book, only: Column | None = None) -> DataFrame:

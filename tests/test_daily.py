@@ -7,10 +7,19 @@ import pytest
 
 from pledgebook import Book
 from pledgebook.errors import ConfigError
-from pledgebook.plans import daily
+from pledgebook.plans import daily, views
 from pledgebook.queries import day, realization, streams
-from pledgebook.sources.inputs import ASSESSMENTS, CONTRACTS, LOAN_EVENTS, TERMS, VEHICLE_CATALOG
+from pledgebook.sources.inputs import (
+    ASSESSMENTS,
+    CONTRACTS,
+    LOAN_EVENTS,
+    OFFERS,
+    OPERATIONS,
+    TERMS,
+    VEHICLE_CATALOG,
+)
 from pledgebook.sources.outputs import JOURNAL, OUTBOX, PRICES
+from pledgebook.sources.scratch import materialize
 from tests.support import (
     CATALOG,
     TODAY,
@@ -21,6 +30,7 @@ from tests.support import (
     inspection,
     later,
     loan,
+    physical_plan,
     pledges,
     raw,
     records,
@@ -172,3 +182,20 @@ def test_all_thirteen_kinds_of_message_are_rendered(spark, sample_books):
         assert len(message["buttons"]) == (2 if message["message_kind"] == 8 else 0)
         if message["contract_id"] is not None:
             assert message["card_link"] == f"/loan?id={message['contract_id']}"
+
+
+def test_alerts_shuffle_only_the_ledger_and_offers_of_their_own_loans(make_book):
+    payments = [raw(op_id=n, deposit_id=n, op_vid=0, op_date=days_ago(3 * n)) for n in (1, 2)]
+    offers = [
+        {"offer_id": "stays", "contract_id": 1, "offer_amount": Decimal(10)},
+        {"offer_id": "moves", "contract_id": 1, "offer_amount": Decimal(20)},
+        {"offer_id": "moves", "contract_id": 2, "decided_at": hours_ago(1)},
+    ]
+    book = make_book({CONTRACTS: [loan(1, 2), loan(2)], OPERATIONS: payments, OFFERS: offers})
+    first = views.contracts(book).filter("contract_id = 1")
+    alerts = materialize(first.selectExpr(*daily.ALERTED_COLUMNS, f"DATE '{TODAY}' AS event_date"))
+    facts = views.with_alert_facts(book, alerts).select("cycle_day", "offer_count", "best_offer")
+    stages = physical_plan(facts).split("Exchange hashpartitioning")
+    scans = [stage for stage in stages if "op_vid:bigint" in stage or "decided_at:time" in stage]
+    assert len(scans) == 2 and all("LeftSemi, BuildRight" in stage for stage in scans)
+    assert tuples(facts) == [(3, 1, Decimal(10))]
