@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgebook.errors import ConcurrentWrite, ConfigError
+from pledgebook.operators.frames import estimated_bytes
 from pledgebook.sources.files import Files, glob_literal
 from pledgebook.sources.table import Table, WriteMode
 
@@ -36,6 +37,9 @@ Result = TypeVar("Result")
 
 # A partition that gets more rows than this from one commit may be written by several tasks.
 ONE_FILE_ROWS = 200_000
+# Rows known to be no larger than this are written by a few tasks, without being counted first.
+SMALL_WRITE_BYTES = 2**21
+_SMALL_WRITE_TASKS = 8
 
 # A folder's newest version is looked for among this many commits before the folder is listed.
 _RECENT_COMMITS = 4
@@ -265,11 +269,13 @@ def _clustered(rows: DataFrame, table: Table) -> DataFrame:
     A daily append is one small partition and a backfill is thousands of them. Left to adaptive
     execution, which goes by bytes, one task would create all those files in turn.
     """
+    order = [table.partition_by, *table.cluster_by]
+    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+        return rows.repartition(_SMALL_WRITE_TASKS, table.partition_by).sortWithinPartitions(*order)
     sizes = rows.groupBy(table.partition_by).count()
     partitions, largest = sizes.agg(F.count("*"), F.max("count")).first()
     if not partitions:
         return rows.limit(0)
-    order = [table.partition_by, *table.cluster_by]
     if largest <= ONE_FILE_ROWS:
         tasks = min(partitions, rows.sparkSession.sparkContext.defaultParallelism)
         return rows.repartition(tasks, table.partition_by).sortWithinPartitions(*order)
