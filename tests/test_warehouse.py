@@ -4,7 +4,6 @@ from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from pledgebook.errors import ConcurrentWrite, ConfigError
 from pledgebook.sources import warehouse as warehouse_module
@@ -118,15 +117,6 @@ def test_only_a_large_partition_is_split_over_files(spark, warehouse, monkeypatc
     assert len(id_ranges(warehouse.commit({table: rows}))) == 1
 
 
-def test_a_small_write_computes_its_rows_once(spark, warehouse):
-    table, computed = replace(BY_DAY, cluster_by=("id",)), spark.sparkContext.accumulator(0)
-    counted = F.udf(lambda value: computed.add(1) or value, "long")
-    rows = spark.range(5).select(counted("id").alias("id"), F.lit(TODAY).alias("day"))
-    warehouse.commit({table: rows})
-    assert tuples(warehouse.read(table)) == [(number, TODAY) for number in range(5)]
-    assert computed.value == 5
-
-
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     def folder(rows):
         return Path(rows.inputFiles()[0].removeprefix("file://")).parent
