@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +50,20 @@ class Matching:
         """The cost, in matches, at which ``min_identity`` breaks even."""
         return self.min_identity / (1 - self.min_identity)
 
+    @cached_property
+    def intact_words(self) -> int:
+        """The length of an unedited run that every passage of ``min_identity`` holds."""
+        lengths = np.arange(self.min_words, 2 * self.min_words + math.ceil(self.edit_cost))
+        edits = np.floor(lengths * (1 - self.min_identity) + 1e-9)
+        return int(np.ceil((lengths - edits) / (edits + 1)).min())
+
+    @cached_property
+    def unseeded_words(self) -> int:
+        """How far an alignment can get from one such run without meeting the next."""
+        runs = self.patience * self.edit_cost / (self.edit_cost - self.intact_words + 1)
+        longest = max(math.ceil(runs) * self.intact_words, self.bridge, self.min_words)
+        return longest + self.intact_words
+
 
 class Alignment(NamedTuple):
     """Words ``start`` to ``end`` repeat the source's ``source_start`` to ``source_end``."""

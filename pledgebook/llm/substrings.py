@@ -4,6 +4,9 @@ Each seed is joined to its first occurrence only, so a passage that a million do
 a million anchors and never their pairs. Anchors are chained per document. Each chain fetches an
 excerpt of its source as word hashes, and is aligned where its own document lies. An exact check
 follows, for the passages whose seeds all lead to documents that hold only a part of them.
+
+That settles most repeats cheaply. What is still kept is then searched with dense seeds, which edits
+cannot all break; see :mod:`pledgebook.llm.fuzzy_repeats`.
 """
 
 from __future__ import annotations
@@ -17,11 +20,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_digest
 
 from pledgebook.llm.chaining import Matching, Passage, align_chain, find_seeds, promising_chains
 from pledgebook.llm.exact_repeats import find_exact_repeats, missed_passages
+from pledgebook.llm.fuzzy_repeats import (
+    choose_probes,
+    dense_alignments,
+    find_leads,
+    forks_by_document,
+    sketch,
+)
 from pledgebook.llm.tables import gather_in_slices
 from pledgebook.llm.tasks import (
     Batches,
@@ -42,10 +53,16 @@ _SHORT_HASH = "<u4"
 _SEEDS = "seed long, doc_id long, place int, is_first boolean"
 _CHAINS = "doc_id long, source_id long, anchors binary"
 _EXCERPTS = f"{_CHAINS}, excerpt_start long, excerpt binary"
-_CLEANED = (
-    "text binary, removed_words long, passages array<struct<start_word: long, end_word: long,"
+_PASSAGES = (
+    "passages array<struct<start_word: long, end_word: long,"
     " source_id: long, source_start_word: long, source_end_word: long, identity: double>>"
 )
+_SEARCHED = (
+    f"doc_id long, digest binary, {_PASSAGES}, sketch binary, probes array<boolean>,"
+    " forks array<struct<place: int, seed: long, holders: long>>"
+)
+_SOURCES = "doc_id long, source_id long, excerpt_start long, excerpt binary"
+_CLEANED = f"text binary, removed_words long, {_PASSAGES}"
 
 
 def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -55,7 +72,7 @@ def remove_repeated_passages(documents: DataFrame, matching: Matching = Matching
     words are counted from 0, ends excluded, and passages may overlap but do not nest. Texts are
     searched whole. The text on both sides of a cut is joined by a blank, or by a line break if
     one bordered the cut. A full copy of an earlier document becomes empty. Every exact repeat of
-    ``min_words`` is found, and a fuzzy one if its source is the first holder of some of its seeds.
+    ``min_words`` is found. A fuzzy one counts from its first to its last run of intact words.
 
     Null, empty and short texts stay as they are. Rows that share an id are not each other's
     sources, and each loses only what it repeats itself. A row with a null id is no source and
@@ -99,33 +116,62 @@ def find_chains(documents: DataFrame, matching: Matching) -> DataFrame:
 
 def _cleaned(documents: DataFrame, matching: Matching) -> DataFrame:
     """The columns of ``_CLEANED``, after a struct ``rest`` of all input columns but the text."""
-    chains = find_chains(documents, matching)
-    wanted = chains.select("source_id", F.struct("doc_id", "anchors").alias("chain"))
-    requests = gather_in_slices(wanted, "source_id", "chain", CHAINS_PER_SLICE)
-
     rows = documents.select(F.struct("*").alias("row")).select(
         F.col("row.doc_id").cast("long").alias("doc_id"),
         F.col("row.text").cast("string").cast("binary").alias("text"),
         F.col("row").dropFields("text").alias("rest"),
     )
-    # All joins take these very rows with all their columns, so Spark shuffles the texts once.
+    # All joins of a pass take the same rows with all their columns, so it shuffles the texts once.
     named = rows.filter("doc_id IS NOT NULL")
-    sources = named.join(requests.withColumnRenamed("source_id", "doc_id"), "doc_id")
-    chain = F.struct("source_id", "anchors", "excerpt_start", "excerpt")
+    searched = _first_pass(named.drop("rest"), matching)
+    leads = materialize(find_leads(searched, matching))
+    wanted = leads.select("source_id", F.struct("doc_id", "start", "end").alias("request"))
     evidence = (
-        map_to_rows(sources, partial(_excerpts, matching), _EXCERPTS)
+        map_to_rows(_with_requests(named, wanted), _sources, _SOURCES)
         .groupBy("doc_id")
-        .agg(F.collect_list(chain).alias("chains"))
+        .agg(F.collect_list(F.struct("source_id", "excerpt_start", "excerpt")).alias("sources"))
+    )
+    settled = (
+        searched.filter("size(passages) > 0")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("digest", "passages")).alias("settled"))
     )
     schema = StructType([rows.schema["rest"], *StructType.fromDDL(_CLEANED)])
     work = partial(_cut, matching, to_arrow_type(schema["passages"].dataType))
-    repeats = find_exact_repeats(named, matching)
-    informed = named.join(evidence, "doc_id", "left").join(repeats, "doc_id", "left")
+    informed = named.join(evidence, "doc_id", "left").join(settled, "doc_id", "left")
     cut = map_batches(informed, work, schema)
     unnamed = rows.filter("doc_id IS NULL").select("rest", "text", F.lit(0), F.array())
     return cut.union(unnamed).withColumn("text", F.col("text").cast("string"))
 
 
+def _first_pass(named: DataFrame, matching: Matching) -> DataFrame:
+    """Per row, what minimizers and the exact check find in it, and where to search on."""
+    spark = named.sparkSession
+    path = scratch_path(spark, "searched")
+    with scratch_scope(spark):
+        forks = forks_by_document(named, matching)
+        chains = find_chains(named, matching)
+        wanted = chains.select("source_id", F.struct("doc_id", "anchors").alias("request"))
+        chain = F.struct("source_id", "anchors", "excerpt_start", "excerpt")
+        evidence = (
+            map_to_rows(_with_requests(named, wanted), partial(_excerpts, matching), _EXCERPTS)
+            .groupBy("doc_id")
+            .agg(F.collect_list(chain).alias("chains"))
+        )
+        informed = named
+        for known in (evidence, find_exact_repeats(named, matching), forks):
+            informed = informed.join(known, "doc_id", "left")
+        work = partial(_search, matching, to_arrow_schema(StructType.fromDDL(_SEARCHED)))
+        map_batches(informed, work, _SEARCHED).write.parquet(path)
+    return spark.read.schema(_SEARCHED).parquet(path)
+
+
+def _with_requests(named: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of each ``source_id``, with slices of its ``request`` values as ``members``."""
+    requests = gather_in_slices(wanted, "source_id", "request", CHAINS_PER_SLICE)
+    return named.join(requests.withColumnRenamed("source_id", "doc_id"), "doc_id")
+
+
 def _seeds(matching: Matching, batches: Batches) -> Batches:
     for run in in_runs(batches, "text"):
         text, place, seed = find_seeds(Words.of(run["text"]), matching)
@@ -157,21 +203,51 @@ def _excerpts(matching: Matching, batches: Batches) -> Iterator[tuple]:
                 yield chain["doc_id"], source_id, chain["anchors"], start, packed
 
 
+def _search(matching: Matching, types: pa.Schema, batches: Batches) -> Batches:
+    for run in in_runs(batches, "text"):
+        run, rows = run.filter(run["text"].is_valid()), []
+        if not len(run):
+            continue
+        known = run["chains"], run["repeats"], run["forks"]
+        for hashes, chains, repeats, forks in zip(_word_hashes(Words.of(run["text"])), *known):
+            aligned = _aligned(hashes, chains.as_py(), matching) if chains.is_valid else []
+            passages, is_kept = _outermost(aligned, len(hashes))
+            if repeats.is_valid and is_kept.any():
+                missed = missed_passages(hashes, is_kept, repeats.values, matching)
+                passages, is_kept = _outermost(passages + missed, len(hashes))
+            probes = None
+            if forks.is_valid:
+                places, _, holders = (column.to_numpy() for column in forks.values.flatten())
+                probes = choose_probes(places, holders, is_kept, matching).tolist()
+            rows.append((xxh3_64_digest(hashes), passages, sketch(hashes, matching), probes))
+        yield pa.record_batch([run["doc_id"], *zip(*rows), run["forks"]], schema=types)
+
+
+def _sources(batches: Batches) -> Iterator[tuple]:
+    for run in in_runs(batches, "text"):
+        texts = _word_hashes(Words.of(run["text"]))
+        for source_id, hashes, leads in zip(run["doc_id"].to_pylist(), texts, run["members"]):
+            for lead in leads.as_py():
+                packed = hashes[lead["start"] : lead["end"]].astype(_SHORT_HASH).tobytes()
+                yield lead["doc_id"], source_id, lead["start"], packed
+
+
 def _cut(matching: Matching, passages_type: pa.DataType, batches: Batches) -> Batches:
     for run in in_runs(batches, "text"):
-        has_evidence = pc.or_(run["chains"].is_valid(), run["repeats"].is_valid())
+        has_evidence = pc.or_(run["settled"].is_valid(), run["sources"].is_valid())
         is_suspect = pc.and_(has_evidence, run["text"].is_valid())
         suspects = run.filter(is_suspect)
         words = Words.of(suspects["text"])
         texts, removed, passages = [], np.zeros(len(run), int), [[]] * len(run)
         rows = np.flatnonzero(is_suspect)
-        found = zip(rows, _word_hashes(words), suspects["chains"], suspects["repeats"])
-        for number, (row, hashes, chains, repeats) in enumerate(found):
-            aligned = _aligned(hashes, chains.as_py() or [], matching)
-            passages[row], is_kept = _outermost(aligned, len(hashes))
-            if repeats.is_valid and is_kept.any():
-                missed = missed_passages(hashes, is_kept, repeats.values, matching)
-                passages[row], is_kept = _outermost(passages[row] + missed, len(hashes))
+        found = zip(rows, _word_hashes(words), suspects["settled"], suspects["sources"])
+        for number, (row, hashes, settled, sources) in enumerate(found):
+            by_digest = {each["digest"]: each["passages"] for each in settled.as_py() or []}
+            own = (Passage(*each.values()) for each in by_digest.get(xxh3_64_digest(hashes), []))
+            passages[row], is_kept = _outermost(own, len(hashes))
+            if sources.is_valid:
+                fuzzy = _densely_aligned(hashes, is_kept, sources.as_py(), matching)
+                passages[row], is_kept = _outermost([*passages[row], *fuzzy], len(hashes))
             removed[row] = len(is_kept) - is_kept.sum()
             texts.append(_kept_text(words, number, is_kept))
         yield pa.record_batch(
@@ -200,6 +276,19 @@ def _aligned(hashes: np.ndarray, chains: list[dict], matching: Matching) -> Iter
             yield Passage(found.start, found.end, *origin, found.identity)
 
 
+def _densely_aligned(
+    hashes: np.ndarray, is_kept: np.ndarray, sources: list[dict], matching: Matching
+) -> Iterator[Passage]:
+    """From the earliest source on, each passage that removes a word more."""
+    words, is_kept = hashes.astype(_SHORT_HASH), is_kept.copy()
+    for source_id, shift, packed in sorted(tuple(source.values()) for source in sources):
+        for found in dense_alignments(words, np.frombuffer(packed, _SHORT_HASH), is_kept, matching):
+            if is_kept[found.start : found.end].any():
+                is_kept[found.start : found.end] = False
+                origin = source_id, found.source_start + shift, found.source_end + shift
+                yield Passage(found.start, found.end, *origin, found.identity)
+
+
 def _outermost(passages: Iterable[Passage], n_words: int) -> tuple[list[Passage], np.ndarray]:
     """In order, the passages that lie in no other, and which words none of them holds."""
     outermost, is_kept = [], np.ones(n_words, bool)

@@ -106,6 +106,17 @@ def test_a_passage_goes_although_all_its_seeds_first_occur_in_fragments(spark, w
     assert tuple(found) == (2, 72, 50, 1, 71, 1.0)
 
 
+def test_a_passage_goes_although_edits_leave_only_short_runs_of_it(spark):
+    rows, expected = [], {}
+    for key, (length, every) in enumerate([(54, 5), (59, 6), (119, 8), (199, 5), (79, 20)]):
+        passage = words(length, f"edited {key}")
+        copy = [word if at % every else f"edit{at}" for at, word in enumerate(passage, 1)]
+        rows += [(key, " ".join(passage)), (100 + key, f"a{key} {' '.join(copy)} z{key}")]
+        expected |= {key: " ".join(passage), 100 + key: f"a{key} z{key}"}
+    found = by_key(substrings.remove_repeated_passages(documents(spark, rows)))
+    assert {key: row[0] for key, row in found.items()} == expected
+
+
 def test_no_repeated_window_survives_in_a_patchwork_of_excerpts(spark):
     chance = random.Random(0)
     stock = [words(400, "stock"), ["a", "b", "c"] * 60, ["la"] * 150, words(23, "loop") * 8]
