@@ -1,7 +1,7 @@
 """A dense search for the edited repeats that minimizers leave behind.
 
 Its seeds are the forks among k-mers so short that no passage of ``min_identity`` can lack them.
-Those that could lead to a word which is still kept are *probes*. A probe meets the first holder
+Those that could lead to a word which is still kept are *probes*. A probe meets the earlier holders
 of its seed, and where the words around both could align, the two texts are compared in full.
 """
 
@@ -164,7 +164,9 @@ def _leads(matching: Matching, batches: Batches) -> Iterator[tuple]:
         cell_bounds = group_bounds(cells)
         cell, _ = spread(np.diff(cell_bounds))
         holders = np.flatnonzero(holds)
-        holders = np.sort(holders[np.unique(cell[holders], return_index=True)[1]])
+        # Of the holders with the same surroundings, the first stands for all.
+        kinds = cell * len(batch) + batch["around"].dictionary_encode().indices.to_numpy()
+        holders = np.sort(holders[np.unique(kinds[holders], return_index=True)[1]])
 
         probes = np.flatnonzero(probes)
         _, own_before = spread(np.diff(group_bounds(ids)))

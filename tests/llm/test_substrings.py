@@ -117,6 +117,21 @@ def test_a_passage_goes_although_edits_leave_only_short_runs_of_it(spark):
     assert {key: row[0] for key, row in found.items()} == expected
 
 
+def test_an_edited_passage_goes_whole_although_earlier_texts_quote_fragments_of_it(spark):
+    same, later = [], []
+    for length, quoted_from, edits in [(70, 0, [35]), (300, 60, range(15, 300, 30))]:
+        passage = words(length, f"quoted {length}")
+        for at in range(quoted_from, length - 20, 10):
+            quote = " ".join(passage[at : at + 30])
+            same.append((len(same), f"{prose(60, [length, at])} {quote}"))
+        same.append((1_000 + length, " ".join(passage)))
+        copy = ["new" if at in edits else word for at, word in enumerate(passage)]
+        later.append((2_000 + length, f"one {' '.join(copy)} two"))
+    found = by_key(substrings.remove_repeated_passages(documents(spark, same + later)))
+    expected = dict(same) | {key: "one two" for key, _ in later}
+    assert {key: row[0] for key, row in found.items()} == expected
+
+
 def test_no_repeated_window_survives_in_a_patchwork_of_excerpts(spark):
     chance = random.Random(0)
     stock = [words(400, "stock"), ["a", "b", "c"] * 60, ["la"] * 150, words(23, "loop") * 8]
