@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# Elements nested deeper than this share their ancestor's node. Their text is kept.
-MAX_DEPTH = 64
-
 # Block elements of running text, which are merged with their like instead of being numbered.
 PROSE_TAGS = frozenset(
     """p h1 h2 h3 h4 h5 h6 hgroup blockquote pre ul ol li dl dt dd figure figcaption caption
@@ -120,7 +117,7 @@ class Page:
         self.elements = [Element("", "", Role.UNDECLARED, None)]
         self.blocks: list[Block] = []
         self._open = [("", self.elements[0])]
-        self._open_tags: Counter[str] = Counter()
+        self._open_depths: defaultdict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
         # The inline element whose text is being left out, and how many of its kind are open.
         self._muted_tag, self._muted_depth = "", 0
@@ -192,7 +189,7 @@ class Page:
             if tag == self._muted_tag:
                 self._muted_depth += -1 if is_closing else 1
         elif not is_closing and _describe(tag, markup)[1] is Role.FURNITURE:
-            if not self._open_tags["pre"]:
+            if not self._open_depths["pre"]:
                 self._muted_tag, self._muted_depth = tag, 1
         elif tag == "a":
             self._is_in_link = not is_closing and "href" in markup.lower()
@@ -202,23 +199,21 @@ class Page:
         self._close("p")
         if tag in _IMPLIED_ENDS:
             ended, shields = _IMPLIED_ENDS[tag]
-            for open_tag, _ in reversed(self._open[-MAX_DEPTH:]):
-                if open_tag in ended:
-                    self._close(open_tag)
-                if open_tag in ended or open_tag in shields:
-                    break
-        element = self._open[-1][1]
-        if len(self._open) <= MAX_DEPTH:
-            parent, element = element, Element(tag, *_describe(tag, markup), element)
-            parent.children.append(element)
-            self.elements.append(element)
+            depths = (depth for name in ended | shields for depth in self._open_depths[name][-1:])
+            innermost, _ = self._open[max(depths, default=0)]
+            if innermost in ended:
+                self._close(innermost)
+        parent = self._open[-1][1]
+        element = Element(tag, *_describe(tag, markup), parent)
+        parent.children.append(element)
+        self.elements.append(element)
+        self._open_depths[tag].append(len(self._open))
         self._open.append((tag, element))
-        self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
-        while self._open_tags[tag]:
+        while self._open_depths[tag]:
             closed, _ = self._open.pop()
-            self._open_tags[closed] -= 1
+            self._open_depths[closed].pop()
             if closed == tag:
                 return
 

@@ -32,6 +32,8 @@ MIN_IMPORTANCE = 0.5
 ESSENTIAL_SHARE = 0.2
 # With n layouts, content has this weight to the power n, and presentation has the rest.
 ATTENUATION = 0.9
+# A node's stored path has at most this many nodes from either end. Its id covers the whole path.
+PATH_END = 64
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _NUMBER = re.compile(r"(?<=[^\W\d] )[0-9][0-9.,:/-]*")
@@ -155,6 +157,11 @@ def _hashed(text: str | bytes, parent: int = 0) -> int:
     return xxh3_64_intdigest(text.encode() if isinstance(text, str) else text, parent) >> 1
 
 
+def _path_below(path: tuple[int, ...], step: str) -> tuple[int, ...]:
+    longer = (*path, _hashed(step, path[-1]))
+    return longer if len(longer) <= 2 * PATH_END else longer[:PATH_END] + longer[-PATH_END:]
+
+
 def _describe_page(host: str | None, html: bytes) -> tuple:
     """The columns of ``_PARSED``. A text that recurs within one node has its ``chars`` once."""
     page = Page(html.decode(errors="replace"))
@@ -166,7 +173,7 @@ def _describe_page(host: str | None, html: bytes) -> tuple:
             seen: Counter[str] = Counter()
             for child in element.children:
                 seen[child.label] += child.tag not in PROSE_TAGS
-                paths[child] = (*path, _hashed(f"{child.label} {seen[child.label]}", path[-1]))
+                paths[child] = _path_below(path, f"{child.label} {seen[child.label]}")
             runs = groupby(child.label for child in element.children)
             style = _hashed("/".join(label for label, _ in runs))
         nodes.setdefault(path[-1], (path[-1], style, path))
@@ -175,7 +182,7 @@ def _describe_page(host: str | None, html: bytes) -> tuple:
     for element, text in page.blocks:
         path = paths[element]
         if element.children:
-            path = (*path, _hashed("#text", path[-1]))
+            path = _path_below(path, "#text")
             nodes.setdefault(path[-1], (path[-1], None, path))
         # Dates and counters in a short line must not hide that the line is always there.
         feature = _hashed(_NUMBER.sub("0", text) if len(text) <= _SHORT_BLOCK else text, path[-1])

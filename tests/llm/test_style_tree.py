@@ -32,6 +32,8 @@ def pages(spark, rows):
         ("<p><a href=a>a</a> or <a href=b>b</a><p><a href=c>c</a><a href=d>d", ["a or b"]),
         ("<p>a</p><aside><article>teaser</article></aside>", ["a"]),
         ("<div>" * 5_000 + "deep" + "</div>" * 5_000 + "</div></p>end<a href='", ["deep", "end"]),
+        ("<div>" * 70 + "<nav>a</nav><article>b<div class=comments>c</div></article>d", ["b"]),
+        ("<ul><li class=ad>a" + "<div>" * 70 + "b<li>c", ["c"]),
     ],
     ids=lambda value: str(value)[:24],
 )
@@ -76,6 +78,17 @@ def test_entropy_alone_removes_a_template_and_odd_pages_survive(spark, without_b
     assert tuples(removed.filter("page_id IN (1, 40)")) == [(1, True, 0), (40, False, len("menu"))]
 
 
+def test_templates_and_furniture_go_at_any_depth(spark):
+    deep = "<div>" * 300
+    texts = {n: prose(40, n) for n in range(1, 9)}
+    rows = [(n, "//a.example", f"{deep}<div>Tell a friend</div><p>{texts[n]}") for n in texts]
+    rows.append((0, "//b.example", f"{deep}<nav>menu</nav><article>story</article><footer>end"))
+    given = pages(spark, rows)
+    assert by_key(style_tree.main_text(given), "page_id", "text") == texts | {0: "story"}
+    nodes = style_tree.parse_pages(given).selectExpr("inline(nodes)")
+    assert tuples(nodes.selectExpr("max(size(path))")) == [(2 * style_tree.PATH_END,)]
+
+
 def test_no_pages_give_no_rows(spark):
     assert tuples(style_tree.main_text(pages(spark, []))) == []
 
