@@ -11,7 +11,7 @@ import xxhash
 from pledgebook.llm import pigeonhole, queries, simhash
 from pledgebook.llm.tables import gather_in_slices
 from tests.llm.corpus import documents, prose, table_rows
-from tests.support import by_key, frame, tuples
+from tests.support import by_key, frame, physical_plan, tuples
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -79,6 +79,19 @@ def test_links_connect_what_all_close_pairs_do(spark, monkeypatch, distance, par
     assert smallest_reachable(codes, links) == plain_groups(codes, distance)
 
 
+def test_the_many_probes_of_a_small_table_of_codes_are_not_broadcast(spark, monkeypatch):
+    store, plans = simhash.materialize, []
+
+    def watched(rows):
+        plans.append(physical_plan(rows))
+        return store(rows)
+
+    codes = store(spark.range(500).selectExpr("xxhash64(id DIV 2) ^ (id % 2) AS fingerprint"))
+    monkeypatch.setattr(simhash, "materialize", watched)
+    assert simhash.close_links(codes, 4).count() == 250
+    assert re.findall(r"(\w+Join) \[bucket#.*, Inner", *plans) == ["SortMergeJoin"]
+
+
 def test_a_hot_key_is_gathered_in_many_small_slices(spark):
     rows = spark.range(3_000).selectExpr("if(id < 2000, -1, id) AS key", "id")
     slices = [members for _, members in tuples(gather_in_slices(rows, "key", "id", 100))]
