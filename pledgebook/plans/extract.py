@@ -16,10 +16,16 @@ from pledgebook.sources.files import glob_literal
 from pledgebook.sources.landing import EXPORTS, STORED_FINGERPRINT
 from pledgebook.sources.warehouse import side_by_side
 
+# One task reads a compressed file whole, so a large table is written as many.
+LINES_PER_PART = 250_000
 
-def export_sources(book: Book, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
+
+def export_sources(
+    book: Book, sources: Mapping[str, DataFrame], root: str, compression: str = "gzip"
+) -> DataFrame:
     """Export source tables, given by name, to ``<root>/agent/<date>/<TABLE>/`` as JSON lines.
 
+    Every line repeats all keys, so the files are compressed, unless ``compression`` is ``"none"``.
     The day's folder appears in one rename once all tables are written, so the loader never sees
     half an export. An earlier export of the same day is kept under ``<root>/superseded/``.
     Returns the lines as read back from the files.
@@ -29,7 +35,8 @@ def export_sources(book: Book, sources: Mapping[str, DataFrame], root: str) -> D
     _guard_sources(book, sources, f"{root}/{STORED_FINGERPRINT}", f"{draft}.csv")
 
     def export(name: str) -> None:
-        exports.json_lines(sources[name]).write.text(f"{draft}/{name}")
+        writer = exports.json_lines(sources[name]).write.option("maxRecordsPerFile", LINES_PER_PART)
+        writer.text(f"{draft}/{name}", compression)
 
     side_by_side(book.spark, export, sources)
     if book.files.exists(f"{root}/{folder}"):

@@ -1,5 +1,6 @@
 """From source tables through files on disk to the raw layer."""
 
+import gzip
 import json
 from datetime import date
 from decimal import Decimal
@@ -69,6 +70,20 @@ def test_export_and_landing_lose_no_value(make_book):
     assert any('"DEPOSIT_PERC":"-9999999.00001"' in line["json_line"] for line in lines)
 
 
+def test_an_export_is_compressed_in_parts_of_bounded_size(spark, make_book, monkeypatch):
+    monkeypatch.setattr(extract, "LINES_PER_PART", 1_000)
+    book = make_book(files={})
+    root = book.settings.landing_dir
+    source = spark.range(0, 3_000, 1, 1).withColumn("state_name", F.lit("Закрыт"))
+    returned = tuples(extract.export_sources(book, {"ONE": source}, root), "json_line")
+
+    parts = [path.read_bytes() for path in Path(root, "agent/2025-06-20/ONE").glob("part-*")]
+    text = b"".join(map(gzip.decompress, parts))
+    expected = sorted(f'{{"ID":{key},"STATE_NAME":"Закрыт"}}' for key in range(3_000))
+    assert sorted(text.decode().splitlines()) == sorted(line for line, in returned) == expected
+    assert len(parts) == 3 and 5 * sum(map(len, parts)) < len(text)
+
+
 def test_a_changed_source_schema_stops_every_export(spark, make_book):
     book = make_book(files={})
     root = book.settings.landing_dir
