@@ -3,11 +3,13 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from pledgebook.llm import queries, substrings
 from pledgebook.llm.chaining import Matching, align_chain, collinear_chains, find_seeds
+from pledgebook.llm.fuzzy_repeats import dense_alignments
 from pledgebook.llm.tasks import whole_groups
 from pledgebook.llm.words import Words
 from tests.llm.corpus import documents, prose, table_rows, words
@@ -132,6 +134,56 @@ def test_an_edited_passage_goes_whole_although_earlier_texts_quote_fragments_of_
     assert {key: row[0] for key, row in found.items()} == expected
 
 
+@pytest.fixture
+def search_sizes(monkeypatch):
+    """The numbers of probes and of compared pairs in the dense search."""
+    find_leads, sizes = substrings.find_leads, {}
+
+    def counted(searched, matching):
+        leads = find_leads(searched, matching)
+        sizes.update(probes=searched.selectExpr("explode(probes)").count(), pairs=leads.count())
+        return leads
+
+    monkeypatch.setattr(substrings, "find_leads", counted)
+    return sizes
+
+
+def test_texts_that_share_less_than_a_passage_are_not_compared_in_pairs(spark, search_sizes):
+    # The stuttered word is made up for the test.
+    shared = [prose(44, "footer"), " ".join(["la"] * 44)]
+    texts = {key: f"{prose(40, key)} a{key} {shared[key % 2]} z{key}" for key in range(200)}
+    found = by_key(substrings.remove_repeated_passages(documents(spark, list(texts.items()))))
+    assert {key: row[0] for key, row in found.items()} == texts
+    assert search_sizes == {"probes": 0, "pairs": 0}
+
+
+def test_the_search_passes_over_mere_quoters_and_ends_at_a_whole_source(spark, search_sizes):
+    passage = words(59, "popular")
+    quotes = [" ".join(passage[at : at + 17]) for at in (0, 18, 36, 42)]
+    same = {key: f"{prose(40, key)} a{key} {quotes[key % 4]} z{key}" for key in range(120)}
+    copies = {
+        key: " ".join(word if at % 6 else f"edit{key}" for at, word in enumerate(passage, 1))
+        for key in range(200, 300)
+    }
+    rows = [*same.items(), *copies.items()]
+    found = by_key(substrings.remove_repeated_passages(documents(spark, rows)))
+    expected = same | dict.fromkeys(copies, "") | {200: copies[200]}
+    assert {key: row[0] for key, row in found.items()} == expected
+    assert search_sizes["pairs"] <= 2 * len(copies)
+
+
+def test_a_passage_is_followed_from_a_cut_into_a_long_loop(spark):
+    # The stuttered words are made up for the test.
+    source = ["do"] * 36 + ["re"] * 36 + ["mi"] * 36 + ["fa"] * 36
+    rows = [(1, " ".join(source)), (2, " ".join(["re"] * 78 + ["mi"] * 200))]
+    found = by_key(substrings.remove_repeated_passages(documents(spark, rows)))
+    own, later = (Words.of(pa.array([text], pa.binary())).hashes() for _, text in rows)
+    aligned = dense_alignments(later, own, np.ones(len(later), bool), Matching())
+    expected = {at for each in aligned for at in range(each.start, each.end)}
+    removed = {at for each in found[2][2] for at in range(each["start_word"], each["end_word"])}
+    assert removed >= expected >= set(range(42, 114))
+
+
 def test_no_repeated_window_survives_in_a_patchwork_of_excerpts(spark):
     chance = random.Random(0)
     stock = [words(400, "stock"), ["a", "b", "c"] * 60, ["la"] * 150, words(23, "loop") * 8]
