@@ -26,6 +26,12 @@ def prose(count: int, seed: object) -> str:
     return " ".join(words(count, seed))
 
 
+def garbled(passage: list[str], key: int, burst: int) -> list[str]:
+    """The passage with a burst of edits after 100 words, and an edit at every eighth from there."""
+    edits = {*range(100, 100 + burst), *range(99 + burst, len(passage), 8)}
+    return [f"edit{key}.{at}" if at in edits else word for at, word in enumerate(passage)]
+
+
 def junk(count: int, seed: int) -> str:
     """One of three kinds of bad text: a menu, shouting, or words strewn with symbols."""
     plain = words(count, seed)

@@ -2,17 +2,21 @@
 
 import random
 import re
+import time
+from collections import Counter
+from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from pledgebook.llm import queries, substrings
+from pledgebook.llm import families, queries, substrings
 from pledgebook.llm.chaining import Matching, align_chain, collinear_chains, find_seeds
 from pledgebook.llm.fuzzy_repeats import dense_alignments
 from pledgebook.llm.tasks import whole_groups
 from pledgebook.llm.words import Words
-from tests.llm.corpus import documents, prose, table_rows, words
+from tests.llm.corpus import documents, garbled, prose, table_rows, words
 from tests.support import by_key, tuples
 
 
@@ -172,6 +176,78 @@ def test_the_search_passes_over_mere_quoters_and_ends_at_a_whole_source(spark, s
     assert search_sizes["pairs"] <= 2 * len(copies)
 
 
+def test_near_copies_are_not_listed_in_pairs(spark, search_sizes):
+    passage = words(138, "copied")
+    texts = {key: " ".join(garbled(passage, key, 7)) for key in range(150)}
+    found = by_key(substrings.remove_repeated_passages(documents(spark, list(texts.items()))))
+    assert {key: row[0] for key, row in found.items()} == dict.fromkeys(texts, "") | {0: texts[0]}
+    assert search_sizes["pairs"] <= 3 * len(texts)
+
+
+def test_the_only_near_copy_that_removes_more_is_found_in_any_slice(
+    spark, monkeypatch, without_broadcasts
+):
+    monkeypatch.setattr(families, "WORDS_PER_SLICE", 2_000)
+    copies = {key: garbled(words(151, "copied"), key, 20) for key in range(100)}
+    # Too few of these words stand in a row to make a seed.
+    for at in {*range(100, 119)} - {*range(100, 119, 4)}:
+        copies[99][at] = copies[77][at]
+    rows = [(key, " ".join(copy)) for key, copy in copies.items()]
+    odd = [(99, None), (99, "few"), (77, ""), (77, prose(200, "twin"))]
+    cleaned = substrings.remove_repeated_passages(documents(spark, [*rows, rows[99], *odd]))
+    tails = [(key, " ".join(copies[key][100:])) for key in range(1, 99)]
+    expected = [rows[0], *tails, (99, ""), (99, ""), *odd]
+    assert Counter(row[:2] for row in cleaned.collect()) == Counter(expected)
+
+
+def family_sources(texts: list[np.ndarray], matching: Matching) -> list[tuple[int, int]]:
+    """The ids of each text and its sources, in a family whose members all ask."""
+    rows = [
+        {"cell": 0, "asks": asks, "doc_id": key, "excerpt_start": 0}
+        | {"excerpt": text.tobytes(), "kept": b"\1" * len(text)}
+        for asks in (False, True)
+        for key, text in enumerate(texts)
+    ]
+    batches = pa.Table.from_pylist(rows).to_batches(7)
+    return [row[:2] for row in families.sources_in_families(matching, iter(batches))]
+
+
+def short_hashes(text: list[str]) -> np.ndarray:
+    return Words.of(pa.array([" ".join(text)], pa.binary())).hashes().astype("<u4")
+
+
+@pytest.mark.parametrize("vocabulary", [12, 10_000])
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(bridge=2), Matching(min_identity=0.9, patience=3)]
+)
+def test_a_family_finds_the_sources_that_aligning_all_its_pairs_finds(vocabulary, matching):
+    chance = random.Random(vocabulary)
+    passage, texts, expected = chance.choices(range(vocabulary), k=180), [], []
+    for key in range(50):
+        copy = passage.copy()
+        for _ in range(chance.randrange(14)):
+            at, count = chance.randrange(len(copy)), chance.choice([0, 1, 1, 2, 3, 6, 20])
+            added = max(count + chance.randint(-1, 1), 0)
+            copy[at : at + count] = chance.choices(range(vocabulary), k=added)
+        text, is_kept = np.array(copy, "<u4"), np.ones(len(copy), bool)
+        for source_id, source in enumerate(texts):
+            kept = is_kept.sum()
+            for found in dense_alignments(text, source, is_kept, matching):
+                is_kept[found.start : found.end] = False
+            if is_kept.sum() < kept:
+                expected.append((key, source_id))
+        texts.append(text)
+    assert expected and family_sources(texts, matching) == expected
+
+
+def test_a_family_does_not_align_its_pairs_for_words_that_none_can_reach(monkeypatch):
+    counted = Mock(wraps=dense_alignments)
+    monkeypatch.setattr(families, "dense_alignments", counted)
+    texts = [short_hashes(garbled(words(151, "copied"), key, 20)) for key in range(60)]
+    assert family_sources(texts, Matching()) == [(key, 0) for key in range(1, 60)]
+    assert counted.call_count == 59
+
+
 def test_a_passage_is_followed_from_a_cut_into_a_long_loop(spark):
     # The stuttered words are made up for the test.
     source = ["do"] * 36 + ["re"] * 36 + ["mi"] * 36 + ["fa"] * 36
@@ -216,6 +292,23 @@ def test_texts_are_shuffled_once(spark, sample, without_broadcasts):
     assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#.*isnotnull\(doc_id", plan)) == 1
 
 
+def test_the_shuffles_of_finished_steps_do_not_stay_on_disk(spark):
+    def shuffle_files():
+        disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {file for root in disks.localDirsString() for file in Path(root).glob("*/shuffle_*")}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier, configured = shuffle_files(), spark.conf.get(setting)
+    rows = [(key, prose(60, "twice")) for key in (1, 2)]
+    cleaned = substrings.remove_repeated_passages(documents(spark, rows))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert spark.conf.get(setting) == configured
+    assert tuples(cleaned, "doc_id", "removed_words") == [(1, 0), (2, 60)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert tuples(substrings.remove_repeated_passages(documents(spark, []))) == []
 
