@@ -1,9 +1,12 @@
 """Each stage of the pipeline removes what was planted for it, and nothing else."""
 
+from unittest.mock import Mock
+
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import junk, labels, prose, with_clashes
+from pledgebook.llm import substrings
+from tests.llm.corpus import garbled, junk, labels, prose, with_clashes, words
 from tests.support import by_key, frame, records, tuples
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -50,5 +53,20 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenizer, stage_inputs):
     assert sum(len(piece["token_bytes"]) for piece in pieces) == 4 * tokens
 
 
+def test_near_copies_lose_what_they_share_without_a_row_per_pair(spark, tmp_path, monkeypatch):
+    stored = Mock(wraps=substrings.materialize)
+    monkeypatch.setattr(substrings, "materialize", stored)
+    own = {key: f"own{key} {prose(20, key)}" for key in range(150)}
+    texts = {key: " ".join([*garbled(words(138, "copied"), key, 7), own[key]]) for key in own}
+    rows = [(key, text, None, "web", len(text)) for key, text in texts.items()]
+    docs = frame(spark, DOCUMENTS, rows)
+    cleaned = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+
+    expected = {key: (text, len(text)) for key, text in (own | {0: texts[0]}).items()}
+    assert by_key(cleaned, "doc_id", "text", "n_chars") == expected
+    [leads] = stored.call_args.args
+    assert leads.count() <= 3 * len(texts)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))) == []
